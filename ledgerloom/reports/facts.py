@@ -1,0 +1,48 @@
+"""Definitions that many jobs and reports share: which orders count, and what is owed on an invoice."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def not_cancelled(documents: DataFrame) -> DataFrame:
+    """The orders or invoices that count. Drafts and future dates do."""
+    return documents.where(F.col("status") != "cancelled")
+
+
+def lines_of(items: DataFrame, orders: DataFrame, *order_columns: Column | str) -> DataFrame:
+    """The lines of the given orders, with the listed columns of their order."""
+    return items.join(orders.select(F.col("id").alias("order_id"), *order_columns), "order_id")
+
+
+def units_by_product(rows: DataFrame, name: str) -> DataFrame:
+    """The summed ``quantity`` of each product, negative quantities included, in the column ``name``."""
+    return rows.groupBy("product_id").agg(F.sum("quantity").alias(name))
+
+
+def is_unsettled() -> Column:
+    """Whether an invoice's status says that it still awaits payment."""
+    return F.col("status").isin("pending", "overdue")
+
+
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """``payment_count``, ``paid_total`` and ``last_paid_at`` by ``invoice_id``. Refunds count like any row."""
+    return payments.groupBy("invoice_id").agg(
+        F.count("*").alias("payment_count"), F.sum("amount").alias("paid_total"), F.max("paid_at").alias("last_paid_at")
+    )
+
+
+def with_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Invoices with their ``payment_totals``, zero where there are none, and the ``balance`` left to pay."""
+    totals = payment_totals(payments).withColumnRenamed("invoice_id", "id")
+    return invoices.join(totals, "id", "left").withColumns(
+        {
+            "payment_count": F.zeroifnull("payment_count"),
+            "paid_total": F.zeroifnull("paid_total"),
+            "balance": (F.col("amount") - F.zeroifnull("paid_total")).cast("decimal(24,2)"),
+        }
+    )
+
+
+def open_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Pending and overdue invoices that have a ``balance`` above zero."""
+    return with_payments(invoices.where(is_unsettled()), payments).where(F.col("balance") > 0)
