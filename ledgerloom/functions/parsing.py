@@ -7,20 +7,32 @@ These expressions accept exactly one written form per type and never fail on bad
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_HOUR_MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
+_YEAR = r"(?!0000)[0-9]{4}"
+_HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_TIME = rf"T{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?"
+_FRACTION = r"(?:\.[0-9]+)?"
 
 # The written form of each type other than text.
 _FORMS = {
     "int": r"-?[0-9]+",
     "bigint": r"-?[0-9]+",
-    "decimal": r"-?[0-9]+(\.[0-9]+)?",
+    "decimal": rf"-?[0-9]+{_FRACTION}",
     "boolean": r"true|false",
-    "date": _DATE,
-    "timestamp": rf"{_DATE}T{_HOUR_MINUTE}:[0-5][0-9](\.[0-9]{{1,6}})?(Z|[+-]{_HOUR_MINUTE})",
+    "date": rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}",
+    "timestamp": rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}{_TIME}(?:Z|[+-]{_HOUR_MINUTE})",
 }
 _NUMERIC_TYPES = ("int", "bigint", "decimal")
 
+# Narrower forms that cannot be out of range: fewer digits than the limit, and days that every year has.
+_SAFE_DATE = rf"{_YEAR}-(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_SAFE_FORMS = {
+    "int": r"-?[0-9]{1,9}",
+    "bigint": r"-?[0-9]{1,18}",
+    "boolean": _FORMS["boolean"],
+    "date": _SAFE_DATE,
+    "timestamp": rf"{_SAFE_DATE}{_TIME}(?:Z|[+-](?:0[0-9]|1[0-4]):[0-5][0-9])",
+}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -52,9 +64,18 @@ def _whole_object(text: Column, original: Column) -> Column:
     return F.transform(parsed_once, lambda both: F.when(F.get(both, 1)["end"] == mark, F.get(both, 0)))[0]
 
 
-def type_fault(text: Column, sql_type: str) -> Column:
-    """Why a text is no value of a type: ``unreadable``, ``overflow``, or null if it is one."""
+def type_fault_sql(text: str, sql_type: str) -> str:
+    """SQL for why a text that is not null is no value of a type: ``unreadable``, ``overflow`` or null."""
     kind = sql_type.partition("(")[0]
-    beyond_range = "overflow" if kind in _NUMERIC_TYPES else "unreadable"
-    in_form = text.rlike(rf"\A(?:{_FORMS[kind]})\z")
-    return F.when(~in_form, "unreadable").when(in_form & text.try_cast(sql_type).isNull(), beyond_range)
+    return f"""CASE
+        WHEN {text} NOT RLIKE r'\\A(?:{_FORMS[kind]})\\z' THEN 'unreadable'
+        WHEN try_cast({text} AS {sql_type}) IS NULL THEN '{"overflow" if kind in _NUMERIC_TYPES else "unreadable"}'
+    END"""
+
+
+def safe_form(sql_type: str) -> str:
+    """A pattern for texts that are certainly values of a type. Those near its limits do not match."""
+    if sql_type.startswith("decimal"):
+        precision, scale = map(int, sql_type.removeprefix("decimal(").removesuffix(")").split(","))
+        return rf"-?[0-9]{{1,{precision - scale - 1}}}{_FRACTION}"
+    return _SAFE_FORMS[sql_type]

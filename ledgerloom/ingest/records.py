@@ -12,16 +12,16 @@ object. Otherwise it is *invalid* if a column has a fault, and *valid* if none h
 """
 
 import json
+import re
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.parsing import json_members, type_fault
-from ledgerloom.operators.changes import default_value
-from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, Field, Table
+from ledgerloom.functions.parsing import json_members, safe_form, type_fault_sql
+from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, NOW, Field, Table
 
-WRITE_MODES = ("insert", "upsert")
 REQUIRED_FAULTS = ("omitted", "explicit_null")
 BOUND_FAULTS = ("unreadable", "overflow", "too_long")
 DOMAIN_FAULTS = ("outside_domain",)
@@ -31,6 +31,29 @@ _RULE_TYPE = (
 )
 _PARSED_TYPES = sorted({field.type for table in LOADABLE_TABLES for field in table.fields} - {"string"})
 
+_DEFECT_SQL = f"""CASE
+    WHEN table_name NOT IN {tuple(table.name for table in LOADABLE_TABLES)} THEN 'unknown table'
+    WHEN write_mode NOT IN ('insert', 'upsert') THEN 'unknown write mode'
+    WHEN members IS NULL THEN 'payload is not a JSON object'
+END"""
+_COLUMN_FAULT_SQL = f"""CASE
+    WHEN value IS NULL AND map_contains_key(members, rule.name) THEN if(rule.required, 'explicit_null', NULL)
+    WHEN value IS NULL THEN if(rule.must_be_sent, 'omitted', NULL)
+    WHEN rule.domain IS NOT NULL THEN if(array_contains(rule.domain, value), NULL, 'outside_domain')
+    WHEN rule.type = 'string' THEN if(length(value) > rule.max_length, 'too_long', NULL)
+    {" ".join(f"WHEN rule.type = '{name}' THEN {type_fault_sql('value', name)}" for name in _PARSED_TYPES)}
+END"""
+_FAULTS_SQL = f"""filter(
+    zip_with(
+        rules,
+        transform(rules, rule -> members[rule.name]),
+        (rule, value) -> named_struct('column_name', rule.name, 'fault', {_COLUMN_FAULT_SQL}, 'value', value)
+    ),
+    checked -> checked.fault IS NOT NULL
+)"""
+_VERDICT_SQL = "CASE WHEN defect IS NOT NULL THEN 'malformed' WHEN size(faults) > 0 THEN 'invalid' ELSE 'valid' END"
+_REASON_SQL = "if(size(faults) > 0, array_join(transform(faults, f -> f.column_name || ': ' || f.fault), '; '), defect)"
+
 
 def records_for(records: DataFrame, table: Table, write_mode: str) -> DataFrame:
     """The records that name one table and write mode."""
@@ -44,40 +67,39 @@ def examine(records: DataFrame) -> DataFrame:
     of each failing column), ``verdict`` (valid, invalid or malformed) and ``reason``, null if valid.
     Repeated deliveries stay repeated.
     """
-    members = F.col("members")
-    rules = _rules_by_table()[F.col("table_name")]
-    faults = F.filter(F.transform(rules, lambda rule: _check(members, rule)), lambda check: check["fault"].isNotNull())
-    defect = (
-        F.when(rules.isNull(), "unknown table")
-        .when(~F.col("write_mode").isin(*WRITE_MODES), "unknown write mode")
-        .when(members.isNull(), "payload is not a JSON object")
-    )
-    findings = F.struct(members, F.when(defect.isNull(), faults).alias("faults"), defect.alias("defect"))
-    # Filters cannot be pushed below a generator, where each would parse the payload once more.
-    examined = records.withColumn("members", json_members(F.col("payload"))).select(
-        *INBOUND_RECORDS.columns, F.inline(F.array(findings))
+    members, rules = _members_and_rules()
+    findings = f"struct(members, if(plain OR defect IS NOT NULL, array(), {_FAULTS_SQL}) AS faults, defect)"
+    return (
+        records.withColumn("plain", is_plainly_valid())
+        .withColumns({"members": members, "rules": rules})
+        .withColumn("defect", F.expr(_DEFECT_SQL))
+        # Filters cannot be pushed below a generator, where each would parse the payload once more.
+        .selectExpr(*INBOUND_RECORDS.columns, f"inline(array({findings}))")
+        .selectExpr("* EXCEPT (defect)", f"{_VERDICT_SQL} AS verdict", f"{_REASON_SQL} AS reason")
     )
 
-    is_malformed, is_invalid = F.col("defect").isNotNull(), F.size("faults") > 0
-    listed = F.transform("faults", lambda check: F.concat_ws(": ", check["column_name"], check["fault"]))
-    return examined.withColumns(
-        {
-            "verdict": F.when(is_malformed, "malformed").when(is_invalid, "invalid").otherwise("valid"),
-            "reason": F.when(is_malformed, F.col("defect")).when(is_invalid, F.array_join(listed, "; ")),
-        }
-    ).drop("defect")
+
+def is_plainly_valid() -> Column:
+    """Whether a single pattern shows a payload to be free of faults, as it does for most.
+
+    It is a shortcut only: any other payload is checked column by column, at several times the cost.
+    """
+    cases = (f"WHEN '{table.name}' THEN payload RLIKE r'{_plain_payload(table)}'" for table in LOADABLE_TABLES)
+    return F.expr(f"CASE table_name {' '.join(cases)} END IS TRUE")
 
 
-def typed_value(field: Field) -> Column:
-    """A column of a valid examined record. If omitted, it takes its default, with the arrival as "now"."""
-    sent = F.col("members")[field.name].try_cast(field.type)
-    return sent if field.default is None else F.coalesce(sent, default_value(field, F.col("received_at")))
+def typed_value_sql(field: Field) -> str:
+    """SQL for a column of a valid examined record. If omitted, it takes its default; "now" is the arrival."""
+    sent = f"try_cast(members['{field.name}'] AS {field.type})"
+    if field.default is None:
+        return sent
+    return f"coalesce({sent}, CAST({'received_at' if field.default is NOW else repr(field.default)} AS {field.type}))"
 
 
 def typed_rows(examined: DataFrame, table: Table, keep: Sequence[str] = ("record_id", "received_at")) -> DataFrame:
     """The valid records of a table as its typed columns, after their own in ``keep``. An omitted id is null."""
-    valid = examined.where((F.col("table_name") == table.name) & (F.col("verdict") == "valid"))
-    return valid.select(*keep, *(typed_value(field).alias(field.name) for field in table.fields))
+    valid = examined.where(f"table_name = '{table.name}' AND verdict = 'valid'")
+    return valid.selectExpr(*keep, *(f"{typed_value_sql(field)} AS {field.name}" for field in table.fields))
 
 
 def valid_rows(records: DataFrame, table: Table, write_mode: str) -> DataFrame:
@@ -85,35 +107,28 @@ def valid_rows(records: DataFrame, table: Table, write_mode: str) -> DataFrame:
     return typed_rows(examine(records_for(records, table, write_mode)), table)
 
 
-def _rules_by_table() -> Column:
-    """The declared rules as a constant map from table name to the rules of its columns."""
+def _plain_payload(table: Table) -> str:
+    """A pattern for a flat object of declared columns only, each a string of a safe form without escapes."""
+
+    def text_of(field: Field) -> str:
+        if field.domain:
+            return "|".join(map(re.escape, field.domain))
+        return rf'[^"\\\x00-\x1f]{{0,{field.max_length}}}+' if field.type == "string" else safe_form(field.type)
+
+    all_sent = "".join(f'(?=.*?"{field.name}":)' for field in table.fields if field.must_be_sent)
+    member = "|".join(f'{field.name}": ?"(?:{text_of(field)})' for field in table.fields)
+    return rf'\A{all_sent}\{{(?:"(?:{member})"(?:, ?(?=")|(?=\}})))++\}}\z'
+
+
+@cache
+def _members_and_rules() -> tuple[Column, Column]:
+    """A record's payload as a map, and, unless it is ``plain``, the rules of its table's columns."""
+    attributes = ("name", "type", "max_length", "domain", "required", "must_be_sent")
     rules = {
-        table.name: [
-            {
-                "name": field.name,
-                "type": field.type,
-                "max_length": field.max_length,
-                "domain": field.domain,
-                "required": field.required,
-                "must_be_sent": field.required and field.default is None and not field.generated,
-            }
-            for field in table.fields
-        ]
+        table.name: [{name: getattr(field, name) for name in attributes} for field in table.fields]
         for table in LOADABLE_TABLES
     }
-    return F.from_json(F.lit(json.dumps(rules)), f"map<string, array<{_RULE_TYPE}>>")
-
-
-def _check(members: Column, rule: Column) -> Column:
-    """The result of checking one column of a payload; its ``fault`` is null if the column passes."""
-    name, sql_type, domain = rule["name"], rule["type"], rule["domain"]
-    value = members[name]
-    fault = (
-        F.when(~F.map_contains_key(members, name), F.when(rule["must_be_sent"], "omitted"))
-        .when(value.isNull(), F.when(rule["required"], "explicit_null"))
-        .when(domain.isNotNull(), F.when(~F.array_contains(domain, value), "outside_domain"))
-        .when(sql_type == "string", F.when(F.length(value) > rule["max_length"], "too_long"))
-    )
-    for parsed_type in _PARSED_TYPES:
-        fault = fault.when(sql_type == parsed_type, type_fault(value, parsed_type))
-    return F.struct(name.alias("column_name"), fault.alias("fault"), value.alias("value"))
+    rules_by_table = F.from_json(F.lit(json.dumps(rules)), f"map<string, array<{_RULE_TYPE}>>")
+    payload, plain = F.col("payload"), F.col("plain")
+    members = F.when(plain, F.from_json(payload, "map<string,string>")).otherwise(json_members(payload))
+    return members, F.when(~plain, rules_by_table[F.col("table_name")])

@@ -1,10 +1,10 @@
 """Staging: valid records, typed and with defaults, in one folder per table, ready to be loaded."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest.quarantine import quarantine
-from ledgerloom.ingest.records import examine, typed_value
+from ledgerloom.ingest.records import examine, typed_value_sql
 from ledgerloom.operators.joins import lookup
 from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, Table, plain_table
 from ledgerloom.sources.scratch import materialize
@@ -21,17 +21,18 @@ STAGING = plain_table("staging", **_RECORD_TYPES, **_VALUE_TYPES)
 def stage(transaction: Transaction, examined: DataFrame) -> None:
     """Write the valid records to the staging folders of their tables, unless they are there already."""
 
-    def value(name: str) -> Column:
-        by_table = [
-            F.when(F.col("table_name") == table.name, typed_value(field))
+    def value_sql(name: str) -> str:
+        cases = (
+            f"WHEN '{table.name}' THEN {typed_value_sql(field)}"
             for table in LOADABLE_TABLES
             for field in table.fields
             if field.name == name
-        ]
-        return F.coalesce(*by_table).alias(name)
+        )
+        return f"CASE table_name {' '.join(cases)} END AS {name}"
 
     unseen = examined.where(F.col("verdict") == "valid").join(transaction.read(STAGING), "record_id", "anti")
-    transaction.append_in_folders(STAGING, unseen.select(*_RECORD_TYPES, *map(value, _VALUE_TYPES)), "table_name")
+    typed = unseen.selectExpr(*_RECORD_TYPES, *map(value_sql, _VALUE_TYPES))
+    transaction.append_in_folders(STAGING, typed, "table_name")
 
 
 def staged_rows(staging: DataFrame, table: Table) -> DataFrame:

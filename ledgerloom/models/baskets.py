@@ -11,8 +11,8 @@ from ledgerloom.sources.tables import scan_tables
 
 def sets_ordered_together(items: DataFrame, orders: DataFrame, min_orders: int) -> DataFrame:
     """Every set of two or more products that at least ``min_orders`` orders contain. Returns do not count."""
-    bought = lines_of(items.where(F.col("quantity") > 0), not_cancelled(orders))
-    return frequent_itemsets(bought.select("order_id", "product_id").toDF("basket", "item"), min_orders).select(
+    bought = items.where(F.col("quantity") > 0).select("order_id", "product_id").distinct()
+    return frequent_itemsets(lines_of(bought, not_cancelled(orders)).toDF("basket", "item"), min_orders).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("support").alias("order_count"),

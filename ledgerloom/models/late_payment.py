@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.clock import EXTRACT_CLOCK, day_of
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.operators.joins import lookup
-from ledgerloom.reports.facts import not_cancelled, with_payments
+from ledgerloom.reports.facts import not_cancelled
 from ledgerloom.schema import HOME_CURRENCY, INVOICES, PAYMENTS, SALES_ORDERS
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import scan_tables
@@ -27,11 +27,19 @@ def invoice_outcomes(invoices: DataFrame, payments: DataFrame, orders: DataFrame
     """The invoices that are not cancelled, with their order's customer and currency, and whether they were ``late``."""
     live = not_cancelled(invoices)
     due_dates = live.select(F.col("id").alias("invoice_id"), "due_date")
-    in_time = payments.join(due_dates, "invoice_id").where(utc_date("paid_at") <= F.col("due_date"))
+    in_time = (
+        payments.groupBy("invoice_id", utc_date("paid_at").alias("paid_on"))
+        .agg(F.sum("amount").alias("paid"))
+        .join(due_dates, "invoice_id")
+        .where(F.col("paid_on") <= F.col("due_date"))
+        .groupBy(F.col("invoice_id").alias("id"))
+        .agg(F.sum("paid").alias("paid"))
+    )
+    late = F.zeroifnull("paid") < F.col("amount")
     return (
-        with_payments(live, in_time)
+        live.join(in_time, "id", "left")
         .join(orders.select(F.col("id").alias("order_id"), "customer_id", "currency"), "order_id", "left")
-        .select("id", "issue_date", "due_date", "amount", "customer_id", "currency", (F.col("balance") > 0).alias("late"))
+        .select("id", "issue_date", "due_date", "amount", "customer_id", "currency", late.alias("late"))
     )
 
 

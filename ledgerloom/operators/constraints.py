@@ -1,7 +1,7 @@
 """Declared rules as queries over typed rows. Each returns the violations; none means the rule holds."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,16 +51,15 @@ def check_foreign_key(children: DataFrame, parents: DataFrame, column: str) -> D
     return children.where(F.col(column).isNotNull()).join(parent_ids, F.col(column) == F.col("_parent_id"), "anti")
 
 
-def key_entries(table: Table, value_of: Callable[[Field], Column] = lambda field: F.col(field.name)) -> Column:
-    """A row's keys as an array of ``key_name`` and ``key_value``, the parts of each joined by ``|``."""
-    fields = {field.name: field for field in table.fields}
+def key_entries_sql(table: Table, value_sql: Callable[[Field], str] = attrgetter("name")) -> str:
+    """SQL for a row's keys as an array of ``key_name`` and ``key_value``, the parts of each joined by ``|``."""
+    texts = {field.name: f"CAST({value_sql(field)} AS string)" for field in table.fields}
 
-    def entry(key: Sequence[str]) -> Column:
-        parts = [value_of(fields[name]).cast("string") for name in key]
-        text = reduce(lambda joined, part: F.concat(joined, F.lit("|"), part), parts)
-        return F.struct(F.lit("|".join(key)).alias("key_name"), text.alias("key_value"))
+    def entry(key: Sequence[str]) -> str:
+        joined = " || '|' || ".join(texts[name] for name in key)
+        return f"named_struct('key_name', '{'|'.join(key)}', 'key_value', {joined})"
 
-    return F.array(*map(entry, table.keys))
+    return f"array({', '.join(map(entry, table.keys))})"
 
 
 def _missing(column: str) -> Column:

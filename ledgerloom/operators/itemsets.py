@@ -21,11 +21,11 @@ _ENTRIES_PER_SHARD = 1_000_000
 def frequent_itemsets(entries: DataFrame, min_baskets: int) -> DataFrame:
     """All sets of two or more ``items`` that at least ``min_baskets`` baskets contain, with their ``support``.
 
-    ``entries`` has the columns ``basket`` and ``item``, a bigint. Every set is counted in the shard of its
+    ``entries`` has one row per ``basket`` and ``item``, a bigint. Every set is counted in the shard of its
     rarest item, which receives the baskets with that item, cut after it. A very common item therefore
     costs little: only the few items still more common come before it, and equal cuts are sent once.
     """
-    entries, entry_count = materialize_and_count(entries.select("basket", "item").distinct())
+    entries, entry_count = materialize_and_count(entries)
     shard_count = max(entry_count // _ENTRIES_PER_SHARD, entries.sparkSession.sparkContext.defaultParallelism)
     frequent = entries.groupBy("item").agg((-F.count("*")).alias("rarity")).where(-F.col("rarity") >= min_baskets)
     baskets = (

@@ -1,8 +1,8 @@
 """Previous values, running totals and as-of joins for keys of any size.
 
-A plain window sorts all rows of a key in one task. Here the rows, ordered by key and then by time, are
-cut into slices of about equal size, so that a hot key, or a hot instant, spreads over many tasks. Each
-slice is windowed alone and then completed with what its key carries over from earlier slices.
+A plain window sorts all rows of a key in one task. Here a key that a sample shows to be large is cut into
+slices of about equal size, so that a hot key, or a hot instant, spreads over many tasks. Each slice is
+windowed alone and then completed with what its key carries over from earlier slices.
 """
 
 from collections.abc import Mapping, Sequence
@@ -36,18 +36,18 @@ def look_back(
     The input is scanned several times, so materialize it first if it is costly to compute.
     """
     last, total = last or {}, total or {}
-    sliced = _with_slices(rows, keys, order)
-    group = ["_slice", *keys]
-    in_slice = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    cuts, cut_count = _cut_points(rows, keys, order)
+    if not cut_count:
+        return rows.withColumns(_over_earlier_rows(keys, order, last, total))
 
-    # At most two keys reach the edges of a slice, so this has at most 2 * MAX_SLICES rows.
+    sliced = _with_slices(rows, keys, order, cuts, cut_count)
+    group = ["_slice", *keys]
+    # At most two keys reach the edges of a slice, so this has about 2 * MAX_SLICES rows at most.
     carries = _carries(sliced.where("_at_edge"), keys, order, last, total)
-    carry = F.col("_carry")
     results = {
-        name: F.coalesce(F.last(value, ignorenulls=True).over(in_slice), carry[name]) for name, value in last.items()
+        name: F.coalesce(value, f"_carry.{name}") if name in last else value + F.zeroifnull(f"_carry.{name}")
+        for name, value in _over_earlier_rows(group, order, last, total).items()
     }
-    for name, value in total.items():
-        results[name] = F.zeroifnull(F.sum(value).over(in_slice)) + F.zeroifnull(carry[name])
     return (
         sliced.join(F.broadcast(carries), F.struct(*group) == F.col("_group"), "left")
         .withColumns(results)
@@ -65,54 +65,65 @@ def as_of_join(
     """
     values = [name for name in history.columns if name not in keys]
     events = append_rows(
-        rows.withColumns({"_time": F.col(time), "_asks": F.lit(True)}),
+        # The hash gives rows of one key and instant an order, so that they too can be cut into slices.
+        rows.withColumns({"_time": F.col(time), "_asker": F.xxhash64(*rows.columns)}),
         history.select(
             *keys,
             F.col(history_time).alias("_time"),
-            F.lit(False).alias("_asks"),
             F.col(tie_break).alias("_tie"),
             F.struct(*values).alias("_values"),
         ),
     )
-    matched = look_back(events, keys, ["_time", "_asks", "_tie"], last={"_in_force": F.col("_values")})
-    return matched.where("_asks").select(*rows.columns, "_in_force.*")
-
-
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``_slice``, and ``_at_edge``: whether its key may go on in a neighbouring slice."""
-    position = F.struct(*keys, *order)
-    cuts, cut_count = _cut_points(rows.select(position.alias("position")))
-    halving_steps = F.lit([2**power for power in range(cut_count.bit_length(), -1, -1)])
-    cuts_below = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda below, step: F.when(position > F.get(cuts, below + step - 1), below + step).otherwise(below),
-    )
+    matched = look_back(events, keys, ["_time", "_asker", "_tie"], last={"_in_force": F.col("_values")})
+    return matched.where(F.col("_asker").isNotNull()).select(*rows.columns, "_in_force.*")
 
-    def shares_key_with(cut: Column) -> Column:
-        return F.struct(*keys) == F.struct(*(cut[key].alias(key) for key in keys)) if keys else F.lit(True)
 
-    number = F.col("_slice")
-    at_edge = shares_key_with(F.get(cuts, number - 1)) | shares_key_with(F.get(cuts, number))
-    # Exploding a single value keeps later filters from repeating the binary search.
-    return rows.select("*", F.explode(F.array(cuts_below)).alias("_slice")).withColumn("_at_edge", at_edge)
+def _over_earlier_rows(
+    keys: Sequence[str], order: Sequence[str], last: Mapping[str, Column], total: Mapping[str, Column]
+) -> dict[str, Column]:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        **{name: F.last(value, ignorenulls=True).over(earlier) for name, value in last.items()},
+        **{name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in total.items()},
+    }
 
 
-def _cut_points(positions: DataFrame) -> tuple[Column, int]:
-    """Sorted positions that divide the rows evenly, as a constant array, and how many they are.
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, int]:
+    """The sorted positions at which to cut the large keys, as a constant array, and how many they are.
 
     They come from a sample. That affects how even the slices are, never the result.
     """
-    row_count = positions.count()
-    cores = positions.sparkSession.sparkContext.defaultParallelism
+    row_count = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(max(row_count // ROWS_PER_SLICE, cores * _SLICES_PER_CORE), MAX_SLICES)
+    positions = rows.select(F.struct(*keys, *order).alias("position"))
     sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1)), seed=0)
-    cuts = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    as_json, cut_count = sample.agg(F.to_json(cuts, _EXACT_TIMES), F.size(cuts)).first()
+    key_fills_slice = _same_key_sql(keys, "cut", f"get(sample, place - {_SAMPLES_PER_SLICE - 1})")
+    cuts = F.expr(f"filter(sample, (cut, place) -> (place + 1) % {_SAMPLES_PER_SLICE} = 0 AND {key_fills_slice})")
+    as_json, cut_count = (
+        sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
+        .select(F.to_json(cuts, _EXACT_TIMES), F.size(cuts))
+        .first()
+    )
     cut_type = ArrayType(positions.schema["position"].dataType)
     return F.sort_array(F.from_json(F.lit(as_json), cut_type, _EXACT_TIMES)), cut_count
 
 
+def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, cut_count: int) -> DataFrame:
+    """Add each row's ``_slice``, and ``_at_edge``: whether its key may go on in a neighbouring slice."""
+    search = rows.withColumns({"_cuts": cuts, "_position": F.struct(*keys, *order), "_below": F.lit(0)})
+    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+        halved = f"_below + if(_position > get(_cuts, _below + {step - 1}), {step}, 0)"
+        search = search.withColumn("_below", F.expr(halved))
+    at_edge = " OR ".join(_same_key_sql(keys, "_position", f"get(_cuts, {cut})") for cut in ("_slice - 1", "_slice"))
+    # Exploding a single value keeps later filters from repeating the binary search.
+    return search.selectExpr("*", "explode(array(_below)) AS _slice").withColumn("_at_edge", F.expr(at_edge))
+
+
+def _same_key_sql(keys: Sequence[str], position: str, other: str) -> str:
+    return " AND ".join(f"{position}.{key} <=> {other}.{key}" for key in keys) or "true"
+
+
 def _carries(
     edge_rows: DataFrame,
     keys: Sequence[str],
@@ -125,9 +136,7 @@ def _carries(
         *(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in last.items()),
         *(F.sum(value).alias(name) for name, value in total.items()),
     )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in last),
-        *(F.sum(name).over(earlier).alias(name) for name in total),
+    carried = _over_earlier_rows(keys, ["_slice"], *({name: F.col(name) for name in kind} for kind in (last, total)))
+    return per_slice.withColumns(carried).select(
+        F.struct("_slice", *keys).alias("_group"), F.struct(*carried).alias("_carry")
     )
-    return per_slice.select(F.struct("_slice", *keys).alias("_group"), carry.alias("_carry"))

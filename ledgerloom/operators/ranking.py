@@ -14,7 +14,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that has the highest values in ``order``."""
-    return top_per_key(rows, keys, [F.desc(name) for name in order], 1).drop("place")
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
+    return latest.select(*keys, "_row.*").select(*rows.columns)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:

@@ -2,24 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.ingest.records import BOUND_FAULTS, DOMAIN_FAULTS, REQUIRED_FAULTS, examine, typed_value
+from ledgerloom.ingest.records import (
+    BOUND_FAULTS,
+    DOMAIN_FAULTS,
+    REQUIRED_FAULTS,
+    examine,
+    is_plainly_valid,
+    typed_value_sql,
+)
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.operators.constraints import check_unique, key_entries
+from ledgerloom.operators.constraints import check_unique, key_entries_sql
 from ledgerloom.operators.joins import lookup
 from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, Table
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import scan_table, scan_tables
 
-_REFERENCES = [(table, field) for table in LOADABLE_TABLES for field in table.foreign_keys]
-_PARENT_TABLES = [table for table in LOADABLE_TABLES if any(field.references == table.name for _, field in _REFERENCES)]
+_PARENT_NAMES = {field.references for table in LOADABLE_TABLES for field in table.foreign_keys}
+_PARENT_TABLES = [table for table in LOADABLE_TABLES if table.name in _PARENT_NAMES]
 
 
 def column_faults(records: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """One row per record and column with a fault of these kinds. Only the faults are shuffled."""
-    faults = examine(records).select("record_id", "table_name", F.inline("faults"))
+    faults = examine(records.where(~is_plainly_valid())).select("record_id", "table_name", F.inline("faults"))
     return faults.where(F.col("fault").isin(*kinds)).distinct()
 
 
@@ -45,14 +52,12 @@ def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_clashes(records: DataFrame, stored: dict[Table, DataFrame]) -> DataFrame:
     """Ids and natural keys that are held twice or more among the stored rows and the valid inserts."""
-    keys_of_record = F.coalesce(
-        *(F.when(F.col("table_name") == table.name, key_entries(table, typed_value)) for table in stored)
-    )
+    keys_by_table = {table: key_entries_sql(table, typed_value_sql) for table in stored}
     inserts = examine(records.where(F.col("write_mode") == "insert")).where(F.col("verdict") == "valid")
     holders = append_rows(
-        inserts.select("table_name", F.inline(keys_of_record), "record_id").dropna().distinct(),
+        inserts.select("table_name", _inline_by_table(keys_by_table), "record_id").dropna().distinct(),
         *(
-            rows.select(F.lit(table.name).alias("table_name"), F.inline(key_entries(table)))
+            rows.selectExpr(f"'{table.name}' AS table_name", f"inline({key_entries_sql(table)})")
             for table, rows in stored.items()
         ),
     )
@@ -76,19 +81,22 @@ def missing_parents(records: DataFrame, stored: dict[Table, DataFrame]) -> DataF
 
     A sent parent counts even if it could not be loaded itself, so findings do not cascade.
     """
-    # A record's own id is listed like a reference to itself, so one pass finds parents and children.
-    mentions = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.references or table.name).alias("parent_table"),
-            F.when(F.col("table_name") == table.name, typed_value(field)).alias("id"),
+
+    def mentions_sql(table: Table) -> str:
+        """A record's own id is listed like a reference to itself, so one pass finds parents and children."""
+        mentions = (
+            f"struct('{field.name}' AS column_name, '{field.references or table.name}' AS parent_table, "
+            f"{typed_value_sql(field)} AS id)"
+            for field in table.fields
+            if field.references or field.generated
         )
-        for table, field in (*_REFERENCES, *((table, table.fields[0]) for table in stored))
-    ]
+        return f"array({', '.join(mentions)})"
+
+    mentions_by_table = {table: mentions_sql(table) for table in LOADABLE_TABLES}
     mentioned = materialize(
         examine(records)
         .where(F.col("verdict") == "valid")
-        .select("record_id", "table_name", "write_mode", F.inline(F.array(*mentions)))
+        .select("record_id", "table_name", "write_mode", _inline_by_table(mentions_by_table))
         .dropna()
     )
     is_own_id = F.col("column_name") == "id"
@@ -104,3 +112,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbound references that have no parent; see ``missing_parents``."""
     records, *stored = scan_tables(spark, data_dir, INBOUND_RECORDS, *_PARENT_TABLES)
     return missing_parents(records, dict(zip(_PARENT_TABLES, stored)))
+
+
+def _inline_by_table(array_sql: dict[Table, str]) -> Column:
+    """One row per struct of the array that is given for the record's table."""
+    cases = (f"WHEN '{table.name}' THEN {sql}" for table, sql in array_sql.items())
+    return F.expr(f"inline(CASE table_name {' '.join(cases)} END)")

@@ -30,7 +30,7 @@ _HOUR = timedelta(hours=1)
 
 
 def latest_rates(rates: DataFrame) -> DataFrame:
-    """The newest quote of each pair, however old it is."""
+    """The newest quote of each pair, however old it is. Also works on a stream."""
     return latest_per_key(rates, PAIR, QUOTE_ORDER)
 
 

@@ -97,10 +97,11 @@ def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_sellers_by_category(items: DataFrame, orders: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """The products that sold most units, net of returns, in each month and category. Ties go to the lower id."""
+    merged_lines = items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"))
     sold = (
-        lines_of(items, not_cancelled(orders), utc_month("order_date").alias("order_month"))
+        lines_of(merged_lines, not_cancelled(orders), utc_month("order_date").alias("order_month"))
         .groupBy("order_month", "product_id")
-        .agg(F.sum("quantity").alias("units"), F.count_distinct("order_id").alias("order_count"))
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("order_count"))
         .where(F.col("units") > 0)
         .join(products.select(F.col("id").alias("product_id"), "category_id"), "product_id")
     )

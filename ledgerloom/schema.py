@@ -23,6 +23,10 @@ class Field:
     references: str | None = None
     generated: bool = False
 
+    @property
+    def must_be_sent(self) -> bool:
+        return self.required and self.default is None and not self.generated
+
 
 @dataclass(frozen=True)
 class Table:

@@ -1,10 +1,9 @@
 """The current rate of every currency pair, kept up as quotes arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.reports.rates import PAIR, QUOTE_ORDER
+from ledgerloom.reports.rates import PAIR, latest_rates
 from ledgerloom.schema import EXCHANGE_RATES, plain_table
 from ledgerloom.sources.state import StateFolder, Transaction, open_state
 from ledgerloom.streaming.replay import replay
@@ -15,12 +14,11 @@ CURRENT_RATES = plain_table("current_rates", **{field.name: field.type for field
 
 def follow_quotes(state: StateFolder, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the newest quote of each pair. The stream's state is that one quote, so a late one never wins."""
-    newest = quotes.groupBy(*PAIR).agg(F.max(F.struct(*QUOTE_ORDER, "rate")).alias("quote")).select(*PAIR, "quote.*")
 
     def store(transaction: Transaction, changed: DataFrame) -> None:
         overwrite_keys(transaction, CURRENT_RATES, changed, PAIR)
 
-    return start_stream(state, "latest_rates", newest, store, every)
+    return start_stream(state, "latest_rates", latest_rates(quotes), store, every)
 
 
 def stream_latest_rates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
