@@ -28,20 +28,23 @@ def load_erp_tables(spark: SparkSession, data_dir: str, state_dir: str | None =
     return load_inserts(open_state(spark, data_dir, state_dir), scan_table(spark, data_dir, INBOUND_RECORDS))
 
 
-def load_inserts(state: StateFolder, records: DataFrame) -> DataFrame:
+def load_inserts(state: StateFolder, records: DataFrame, tables: Sequence[Table] = LOADABLE_TABLES) -> DataFrame:
     """Load records, parents first, and return each one's ``record_id``, ``table_name`` and ``outcome``.
 
     The outcome is ``malformed``, ``invalid``, or what ``admit`` decides. A child may refer to a stored
     parent or to the sent id of a loaded one, so the children of a rejected parent become orphans. The
     first load also writes each table's stored rows to the state folder; later ones only append.
+    Records of loadable tables that are not among ``tables`` are left for another load.
     """
+    left_out = [table.name for table in LOADABLE_TABLES if table not in tables]
+    inserts = records.where((F.col("write_mode") != "upsert") & ~F.col("table_name").isin(left_out))
     with state.transaction() as transaction:
-        examined = _examine_new(transaction, records.where(F.col("write_mode") != "upsert"))
+        examined = _examine_new(transaction, inserts)
         decided: dict[Table, DataFrame] = {}
 
         def parent_rows(parent: Table) -> DataFrame:
-            sent = _loaded(decided[parent]).select("id").dropna()
-            return transaction.read(parent).select("id").union(sent)
+            stored = transaction.read(parent).select("id")
+            return stored.union(_loaded(decided[parent]).select("id").dropna()) if parent in decided else stored
 
         def decide(table: Table) -> None:
             rows = flag_orphans(typed_rows(examined, table), table, parent_rows)
@@ -54,9 +57,9 @@ def load_inserts(state: StateFolder, records: DataFrame) -> DataFrame:
             else:
                 transaction.replace(table, append_rows(transaction.read(table), rows))
 
-        for generation in _parents_first(LOADABLE_TABLES):
+        for generation in _parents_first(tables):
             run_concurrently(state.spark, decide, generation)
-        run_concurrently(state.spark, store, LOADABLE_TABLES)
+        run_concurrently(state.spark, store, tables)
         return _record_outcomes(transaction, examined, decided)
 
 
@@ -162,5 +165,5 @@ def _parents_first(tables: Sequence[Table]) -> Iterator[list[Table]]:
     sorter.prepare()
     while sorter.is_active():
         names = sorter.get_ready()
-        yield [by_name[name] for name in names]
+        yield [by_name[name] for name in names if name in by_name]
         sorter.done(*names)

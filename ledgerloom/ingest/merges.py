@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.ingest.loads import load_inserts
 from ledgerloom.ingest.quarantine import flag_orphans, not_valid, quarantine
 from ledgerloom.ingest.records import examine, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows, upsert
 from ledgerloom.operators.ranking import latest_per_key
-from ledgerloom.schema import INBOUND_RECORDS, INVENTORY, SALES_ORDERS, Table
+from ledgerloom.schema import INBOUND_RECORDS, INVENTORY, PRODUCT_CATEGORIES, PRODUCTS, SALES_ORDERS, Table
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.state import StateFolder, open_state
 from ledgerloom.sources.tables import scan_table
@@ -26,6 +27,14 @@ def merge_order_changes(spark: SparkSession, data_dir: str, state_dir: str | Non
     return merge_upserts(open_state(spark, data_dir, state_dir), records, SALES_ORDERS)
 
 
+def merge_product_changes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Load the inbound product categories, then merge new versions of products by SKU. The last received wins."""
+    records = scan_table(spark, data_dir, INBOUND_RECORDS)
+    state = open_state(spark, data_dir, state_dir)
+    load_inserts(state, records_for(records, PRODUCT_CATEGORIES, "insert"), [PRODUCT_CATEGORIES])
+    return merge_upserts(state, records, PRODUCTS)
+
+
 def merge_upserts(state: StateFolder, records: DataFrame, table: Table, version: str | None = None) -> DataFrame:
     """Apply a table's upsert records, and quarantine those that are not valid or lack a parent.
 

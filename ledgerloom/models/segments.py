@@ -11,7 +11,7 @@ from ledgerloom.clock import EXTRACT_CLOCK, day_of
 from ledgerloom.functions.dates import day_start, utc_date
 from ledgerloom.reports.facts import not_cancelled
 from ledgerloom.schema import SALES_ORDERS
-from ledgerloom.sources.scratch import materialize_and_count
+from ledgerloom.sources.scratch import materialize, materialize_and_count
 from ledgerloom.sources.tables import scan_table
 
 _MEASURES = ("recency_days", "order_count", "revenue")
@@ -64,12 +64,11 @@ def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
 
 def _centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
     cell = F.array(*(F.round(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for x in point))
-    cells = (
-        rows.groupBy(cell.alias("cell"))
-        .agg(F.count("*").alias("customers"))
-        .repartition(_TRAINING_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector("cell").alias("features"), "customers")
-    )
-    model = KMeans(k=segments, weightCol="customers", seed=0, tol=0.01).fit(cells)
-    return sorted((centre.round(_PLACES).tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
+    cells = materialize(rows.groupBy(cell.alias("cell")).agg(F.count("*").alias("customers")))
+    centres = [row.cell for row in cells.take(segments + 1)]
+    if len(centres) > segments:
+        laid_out = cells.repartition(_TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
+        training = laid_out.select(array_to_vector("cell").alias("features"), "customers")
+        model = KMeans(k=segments, weightCol="customers", seed=0, tol=0.01).fit(training)
+        centres = [centre.round(_PLACES).tolist() for centre in model.clusterCenters()]
+    return sorted(centres, key=lambda centre: centre[::-1])

@@ -1,5 +1,6 @@
 """Declared rules as queries over typed rows. Each returns the violations; none means the rule holds."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from operator import attrgetter
 
@@ -25,15 +26,21 @@ def check_bounds(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def check_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """The required, domain and bound checks of all of a table's columns, in one pass."""
+    """The required, domain and length checks of rows in a table's declared types, in one pass."""
+    return _faults(rows, {field.name: F.coalesce(*tests.values()) for field, tests in column_rules(table).items()})
 
-    def first_fault(field: Field) -> Column:
-        faults = [_missing(field.name)] if field.required else []
-        if field.domain:
-            faults.append(_outside_domain(field.name, field.domain))
-        return F.coalesce(*faults, _out_of_bounds(field))
 
-    return _faults(rows, {field.name: first_fault(field) for field in table.fields})
+def column_rules(table: Table) -> dict[Field, dict[str, Column]]:
+    """For each column with rules beyond its type, the fault that each of them finds, or null."""
+    rules = defaultdict(dict)
+    for field in table.fields:
+        if field.required:
+            rules[field]["required"] = _missing(field.name)
+        if field.domain:
+            rules[field]["domain"] = _outside_domain(field.name, field.domain)
+        if field.max_length:
+            rules[field]["length"] = _out_of_bounds(field)
+    return dict(rules)
 
 
 def check_unique(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:

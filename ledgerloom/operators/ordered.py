@@ -35,7 +35,7 @@ def look_back(
 
     The input is scanned several times, so materialize it first if it is costly to compute.
     """
-    last, total = last or {}, total or {}
+    last, total, order = last or {}, total or {}, [name for name in order if name not in keys]
     cuts, cut_count = _cut_points(rows, keys, order)
     if not cut_count:
         return rows.withColumns(_over_earlier_rows(keys, order, last, total))

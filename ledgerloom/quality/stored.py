@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.operators.constraints import check_foreign_key
+from ledgerloom.operators.constraints import check_foreign_key, check_unique, column_rules
 from ledgerloom.schema import ERP_TABLES, OPTIONAL_TABLES, TABLES_BY_NAME, Table
 from ledgerloom.sources.tables import scan_tables
 
@@ -32,3 +32,26 @@ def audit_stored_references(
 ) -> DataFrame:
     """The orphans among the stored tables; see ``orphaned_rows``."""
     return orphaned_rows(dict(zip(tables, scan_tables(spark, data_dir, *tables))))
+
+
+def rule_scorecard(rows: DataFrame, table: Table) -> DataFrame:
+    """For each required, length, domain and unique rule of a table, the number of rows that break it."""
+    results = [
+        check_unique(rows, key).selectExpr(
+            f"'{'|'.join(key)}' AS column_name", "'unique' AS rule", "coalesce(sum(holders), 0) AS violations"
+        )
+        for key in table.keys
+    ]
+    tallies = [
+        F.named_struct(*map(F.lit, ("column_name", field.name, "rule", rule, "violations", F.count(fault))))
+        for field, faults in column_rules(table).items()
+        for rule, fault in faults.items()
+    ]
+    if tallies:
+        results.append(rows.select(F.inline(F.array(*tallies))))
+    return append_rows(*results).select(F.lit(table.name).alias("table_name"), "*")
+
+
+def audit_stored_rules(spark: SparkSession, data_dir: str, tables: tuple[Table, ...] = EXTRACTED_TABLES) -> DataFrame:
+    """Every declared rule of the stored tables, references aside, with its violations; see ``rule_scorecard``."""
+    return append_rows(*map(rule_scorecard, scan_tables(spark, data_dir, *tables), tables))

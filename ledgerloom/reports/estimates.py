@@ -18,8 +18,8 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _TRACKED_PRODUCTS = 12_000
 # Halfway between the 0.1% that must be reported and the 0.05% that must not.
 _BEST_SELLER_SHARE = 0.00075
-# Task sketches are merged in this many groups before the final merge, which so has a bounded input.
-_MERGE_GROUPS = 256
+# Each task makes one sketch and a single task merges them, so their number is bounded.
+_MAX_SKETCHES = 4_096
 
 
 def active_customers(orders: DataFrame) -> DataFrame:
@@ -69,21 +69,12 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def dominant_products(items: DataFrame) -> DataFrame:
     """Every product on at least 0.1% of the lines, and none on under 0.05%, with an estimated count."""
-    sketches = (
-        items.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("group")
-        .agg(
-            F.count("*").alias("lines"),
-            F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(_TRACKED_PRODUCTS)).alias("sketch"),
-        )
-        .agg(
-            F.sum("lines").alias("total_lines"),
-            F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_PRODUCTS)).alias("sketch"),
-        )
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(_TRACKED_PRODUCTS))
-    return sketches.select(F.inline(leaders).alias("product_id", "estimated_lines"), "total_lines").where(
-        F.col("estimated_lines") >= F.col("total_lines") * _BEST_SELLER_SHARE
+    leaders = F.expr(f"approx_top_k(product_id, {_TRACKED_PRODUCTS}, {_TRACKED_PRODUCTS})")
+    return (
+        items.coalesce(_MAX_SKETCHES)
+        .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
+        .select(F.inline("leaders").alias("product_id", "estimated_lines"), "total_lines")
+        .where(F.col("estimated_lines") >= F.col("total_lines") * _BEST_SELLER_SHARE)
     )
 
 

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ranking import top_rows
-from ledgerloom.schema import CRON_JOB_LOGS, EXCHANGE_RATES, INVENTORY, INVOICES, JOB_RUN_DETAILS, PRODUCTS, STOCK_ALERTS
+from ledgerloom.schema import (
+    CRON_JOB_LOGS,
+    DAILY_SALES_SUMMARY,
+    EXCHANGE_RATES,
+    INVENTORY,
+    INVOICES,
+    JOB_RUN_DETAILS,
+    PRODUCTS,
+    STOCK_ALERTS,
+)
 from ledgerloom.sources.tables import scan_table, scan_tables
 
 
@@ -30,6 +39,11 @@ def list_overdue_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, INVOICES).where(F.col("status") == "overdue")
 
 
+def list_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All days of the stored summary. An extract has none until a job has written them to a state folder."""
+    return scan_table(spark, data_dir, DAILY_SALES_SUMMARY)
+
+
 def list_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts, open or resolved, with the product's ``sku`` and the warehouse's ``quantity_now``."""
     alerts, products, inventory = scan_tables(spark, data_dir, STOCK_ALERTS, PRODUCTS, INVENTORY)

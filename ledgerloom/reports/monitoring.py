@@ -79,6 +79,33 @@ def with_timetable(runs: DataFrame, start: datetime) -> DataFrame:
     return runs.where(schedule.isNotNull()).withColumns({name: schedule[name] for name in ("first_due", "period")})
 
 
+def timetable_status(runs: DataFrame, clock: datetime) -> DataFrame:
+    """Each timetabled job with its period, its last run up to the clock, and when it is next due.
+
+    ``behind`` is true if it has not started since the due time before that.
+    """
+    has_started = F.col("start_time") <= instant(clock)
+    last_due = F.timestamp_micros(F.col("first_due") - F.col("period"))
+    return (
+        with_timetable(runs, clock)
+        .groupBy("jobname", "first_due", "period")
+        .agg(F.max(F.when(has_started, F.struct("start_time", "id", "status"))).alias("last_run"))
+        .select(
+            "jobname",
+            (F.col("period") / micros(timedelta(minutes=1))).cast("int").alias("every_minutes"),
+            F.col("last_run.start_time").alias("last_started_at"),
+            F.col("last_run.status").alias("last_status"),
+            F.timestamp_micros("first_due").alias("next_due_at"),
+            F.coalesce(F.col("last_run.start_time") < last_due, F.lit(True)).alias("behind"),
+        )
+    )
+
+
+def list_job_timetable(spark: SparkSession, data_dir: str, clock: datetime = EXTRACT_CLOCK) -> DataFrame:
+    """The scheduled jobs of all sites, and whether each keeps up; see ``timetable_status``."""
+    return timetable_status(scan_table(spark, data_dir, JOB_RUN_DETAILS), clock)
+
+
 def missed_runs(runs: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The due times from ``start`` until before ``end`` after which a job did not start before the next one.
 

@@ -44,6 +44,16 @@ class StateFolder:
         """The table as it is now. Later changes do not affect the DataFrame."""
         return self.begin().read(table)
 
+    def obsolete_folders(self, table: Table) -> list[str]:
+        """Folders of a table that its latest version has no file in: replaced ones, and unfinished writes.
+
+        Nothing here removes them. It is safe to do so while no job or reader is at work.
+        """
+        home = self.location / table.name
+        in_use = {path.removeprefix(f"{home}/").partition("/")[0] for path in self.begin().paths(table)}
+        folders = home.subfolders() if home.exists() else []
+        return [folder for folder in folders if folder.removeprefix(f"{home}/") not in in_use]
+
     def begin(self) -> "Transaction":
         return Transaction(self)
 
@@ -55,17 +65,25 @@ class StateFolder:
         transaction.commit()
 
 
+def table_paths(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> list[list[str]]:
+    """The Parquet paths of tables in an extract, or in the latest version of a state folder."""
+    state = StateFolder(spark, data_dir)
+    if state.exists():
+        return list(map(state.begin().paths, tables))
+    return [extract_paths(spark, str(state.location), table) for table in tables]
+
+
 def open_state(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> StateFolder:
-    """Open a state folder, or start it from the tables of the extract in ``data_dir`` if it is new.
+    """Open a state folder. A new one starts from the tables in ``data_dir``, which it never changes.
 
     Without ``state_dir``, a new one is made in the shared checkpoint folder.
     """
     state = StateFolder(spark, state_dir or fresh_path(spark, "state"))
     if not state.exists():
-        extract = str(Location(spark, data_dir))
+        tables = (*ERP_TABLES, INBOUND_RECORDS)
         with state.transaction() as transaction:
-            for table in (*ERP_TABLES, INBOUND_RECORDS):
-                transaction.attach(table, extract_paths(spark, extract, table))
+            for table, paths in zip(tables, table_paths(spark, data_dir, tables)):
+                transaction.attach(table, paths)
     return state
 
 
@@ -88,22 +106,26 @@ class Transaction:
         self._relied_on: set[str] = set()
 
     def read(self, table: Table) -> DataFrame:
-        return scan_paths(self.spark, table.ddl, self._paths(table))
+        return scan_paths(self.spark, table.ddl, self.paths(table))
+
+    def paths(self, table: Table) -> list[str]:
+        """The Parquet files and folders that the table consists of."""
+        return [path if urlsplit(path).scheme else self._root + path for path in self._get(table.name).get("paths", [])]
 
     def attach(self, table: Table, paths: Sequence[str]) -> None:
-        """Let the table consist of these existing Parquet paths."""
+        """Let the table consist of these paths. Own ones are noted relative, so that the folder can be moved."""
         self._set(table.name, paths=[path.removeprefix(self._root) for path in paths])
 
     def owns(self, table: Table) -> bool:
         """Whether the table has been written to the state folder and needs nothing outside it."""
-        paths = self._paths(table)
+        paths = self.paths(table)
         return bool(paths) and all(path.startswith(self._root) for path in paths)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones. Returns the added rows."""
         path, count, added = self._write(table, rows)
         if count:
-            self.attach(table, [*self._paths(table), path])
+            self.attach(table, [*self.paths(table), path])
         self.changes[table.name, "inserted"] += count
         return added
 
@@ -111,7 +133,7 @@ class Transaction:
         """Add rows, in one pass, to a folder for each of the few values of ``column``."""
         path = self._new_path(table)
         rows.withColumn("folder", F.col(column)).write.partitionBy("folder").parquet(path)
-        self.attach(table, [*self._paths(table), *Location(self.spark, path).subfolders()])
+        self.attach(table, [*self.paths(table), *Location(self.spark, path).subfolders()])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let the table consist of these rows. It is for the caller to count any ``changes``."""
@@ -184,10 +206,6 @@ class Transaction:
     def _set(self, name: str, **values) -> None:
         self._changed[name] = {**self._get(name), **values}
 
-    def _paths(self, table: Table) -> list[str]:
-        """Paths inside the folder are listed relative to it, so that it can be moved."""
-        return [path if urlsplit(path).scheme else self._root + path for path in self._get(table.name).get("paths", [])]
-
     def _new_path(self, table: Table) -> str:
         return f"{self._root}{table.name}/{uuid4().hex}"
 
@@ -201,7 +219,7 @@ class Transaction:
 
     def _files_holding(self, table: Table, affected: Transform) -> dict[str, int]:
         """The number of affected rows in each file that has any."""
-        if not self._paths(table):
+        if not self.paths(table):
             return {}
         located = affected(self.read(table).withColumn("_file", F.col("_metadata.file_path")))
         return {_plain_path(uri): count for uri, count in located.groupBy("_file").count().collect()}

@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schema import Table
-from ledgerloom.sources.extract import extract_paths, scan_paths
-from ledgerloom.sources.state import StateFolder
+from ledgerloom.sources.extract import scan_paths
+from ledgerloom.sources.state import table_paths
 
 
 def scan_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Scan tables with their declared schemas. From a state folder, all come from the same version."""
-    state = StateFolder(spark, data_dir)
-    if state.exists():
-        snapshot = state.begin()
-        return [snapshot.read(table) for table in tables]
-    return [scan_paths(spark, table.ddl, extract_paths(spark, data_dir, table)) for table in tables]
+    return [scan_paths(spark, table.ddl, paths) for table, paths in zip(tables, table_paths(spark, data_dir, tables))]
 
 
 def scan_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -172,7 +172,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def _records(draw: random.Random) -> list[dict]:
     def payload(table):
-        members = {"remark": "not a column"}
+        members = {"remark": "not a column"} if draw.random() < 0.2 else {}
         for field in table.fields:
             good = field.domain or (_WAREHOUSES if field.name == "warehouse" else _GOOD_TEXTS[field.type.split("(")[0]])
             may_be_omitted = field.generated or field.default is not None

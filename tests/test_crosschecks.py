@@ -1,42 +1,45 @@
 """Every query that SQL can state gives the same rows as that statement does in DuckDB."""
 
-import importlib
-import inspect
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import ledgerloom
-from ledgerloom.crosscheck import columns_left_out, crosscheck_names
+from ledgerloom.cli import entry_points
+from ledgerloom.crosscheck import columns_left_out, crosscheck_names, crosscheck_sql
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, values, write_extract
+from tests.support import assert_same_rows, duckdb_rows, write_extract
 
+QUERIES = {name: function for name, function in entry_points().items() if name in crosscheck_names()}
 
-def _entry_points() -> dict:
-    """The library's functions of ``(spark, data_dir)`` that have a statement of the same name."""
-    modules = [importlib.import_module(info.name) for info in pkgutil.walk_packages(ledgerloom.__path__, "ledgerloom.")]
+
+@pytest.fixture(scope="module")
+def extracts(medium_extract, tmp_path_factory):
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if name in crosscheck_names() and "data_dir" in inspect.signature(function).parameters
+        "typical": medium_extract,
+        "awkward": write_extract(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        "empty": write_extract(tmp_path_factory.mktemp("empty"), {}),
     }
 
 
-QUERIES = _entry_points()
+@pytest.fixture(scope="module")
+def results(request, spark, extracts):
+    """The selected queries, started several at a time, since one alone leaves most cores idle on small data."""
 
+    def run(name, kind):
+        return QUERIES[name](spark, extracts[kind]).toArrow()
 
-@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
-def extract_dir(request, medium_extract, tmp_path_factory):
-    if request.param == "typical":
-        return medium_extract
-    return write_extract(tmp_path_factory.mktemp("extract"), awkward_tables(1) if request.param == "awkward" else {})
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["kind"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_its_sql(spark, extract_dir, name):
-    result = QUERIES[name](spark, extract_dir)
-    assert_matches_sql(result, name, extract_dir)
+@pytest.mark.parametrize("kind", ["typical", "awkward", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(results, extracts, name, kind):
+    result = results[name, kind].result()
+    expected = duckdb_rows(extracts[kind], crosscheck_sql(name))
+    assert expected or kind != "typical"
+    assert_same_rows(result.drop_columns(columns_left_out(name)).to_pylist(), expected)
     if "id" in columns_left_out(name):
-        ids = values(result, "id")
-        assert None not in ids and len(set(ids)) == len(ids)
+        assert len(result["id"].drop_null().unique()) == result.num_rows
