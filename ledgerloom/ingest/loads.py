@@ -11,7 +11,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.ingest.quarantine import flag_orphans, not_valid, quarantine
+from ledgerloom.ingest.quarantine import flag_orphans, quarantine, rejected_by_verdict
 from ledgerloom.ingest.records import examine, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.schema import EXCHANGE_RATES, INBOUND_RECORDS, LOADABLE_TABLES, SALES_ORDERS, Table, plain_table
@@ -40,22 +40,32 @@ def load_inserts(state: StateFolder, records: DataFrame, tables: Sequence[Table]
     inserts = records.where((F.col("write_mode") != "upsert") & ~F.col("table_name").isin(left_out))
     with state.transaction() as transaction:
         examined = _examine_new(transaction, inserts)
+        stored = {table: transaction.read(table) for table in tables}
         decided: dict[Table, DataFrame] = {}
 
         def parent_rows(parent: Table) -> DataFrame:
-            stored = transaction.read(parent).select("id")
-            return stored.union(_loaded(decided[parent]).select("id").dropna()) if parent in decided else stored
+            if parent not in tables:
+                return transaction.read(parent)
+            return stored[parent].select("id").union(_loaded(decided[parent]).select("id").dropna())
 
         def decide(table: Table) -> None:
             rows = flag_orphans(typed_rows(examined, table), table, parent_rows)
-            decided[table] = materialize(admit(rows, transaction.read(table), table))
+            decided[table] = materialize(admit(rows, stored[table], table))
 
         def store(table: Table) -> None:
-            rows = _with_ids(transaction, table, _loaded(decided[table])).select(*table.columns)
+            # An assigned id must not give an orphan a parent by chance.
+            mentioned = [
+                children.select(F.col(field.name).alias("id"))
+                for child in tables
+                for field in child.foreign_keys
+                if field.references == table.name
+                for children in (stored[child], decided[child])
+            ]
+            rows = _with_ids(transaction, table, _loaded(decided[table]), *mentioned).select(*table.columns)
             if transaction.owns(table):
                 transaction.append(table, rows)
             else:
-                transaction.replace(table, append_rows(transaction.read(table), rows))
+                transaction.replace(table, append_rows(stored[table], rows))
 
         for generation in _parents_first(tables):
             run_concurrently(state.spark, decide, generation)
@@ -137,10 +147,10 @@ def _loaded(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("outcome") == "loaded")
 
 
-def _with_ids(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
-    """Keep sent ids, and give the other rows ids that neither a stored nor a sent row has."""
+def _with_ids(transaction: Transaction, table: Table, rows: DataFrame, *avoided: DataFrame) -> DataFrame:
+    """Keep sent ids, and give the other rows ids that are neither stored, sent nor otherwise to be avoided."""
     with_sent_id = rows.where(F.col("id").isNotNull())
-    transaction.reserve_ids(table, with_sent_id)
+    transaction.reserve_ids(table, append_rows(with_sent_id.select("id"), *avoided))
     return append_rows(with_sent_id, transaction.with_new_ids(table, rows.where(F.col("id").isNull()), ["record_id"]))
 
 
@@ -153,7 +163,7 @@ def _record_outcomes(transaction: Transaction, examined: DataFrame, decided: dic
         )
     )
     refused = verdicts.where(F.col("outcome") != "loaded").drop("table_name")
-    unfit = not_valid(examined)
+    unfit = rejected_by_verdict(examined)
     quarantine(transaction, append_rows(unfit, examined.select(*INBOUND_RECORDS.columns).join(refused, "record_id")))
     return transaction.append(LOAD_OUTCOMES, append_rows(unfit, verdicts).select(*LOAD_OUTCOMES.columns))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest.loads import load_inserts
-from ledgerloom.ingest.quarantine import flag_orphans, not_valid, quarantine
+from ledgerloom.ingest.quarantine import flag_orphans, quarantine, rejected_by_verdict
 from ledgerloom.ingest.records import examine, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows, upsert
 from ledgerloom.operators.ranking import latest_per_key
@@ -48,7 +48,7 @@ def merge_upserts(state: StateFolder, records: DataFrame, table: Table, version:
         rows = flag_orphans(typed_rows(examined, table, keep=INBOUND_RECORDS.columns), table, transaction.read)
         is_orphan = F.col("orphan_reason").isNotNull()
         orphans = rows.where(is_orphan).withColumns({"outcome": F.lit("orphan"), "reason": F.col("orphan_reason")})
-        quarantine(transaction, append_rows(not_valid(examined), orphans))
+        quarantine(transaction, append_rows(rejected_by_verdict(examined), orphans))
 
         winners = newest_versions(rows.where(~is_orphan), table, version).select(*table.columns, "record_id")
         source = materialize(transaction.with_new_ids(table, winners, keys))

@@ -17,8 +17,8 @@ def quarantine(transaction: Transaction, rejected: DataFrame) -> None:
     transaction.append(QUARANTINE, unseen.select(*QUARANTINE.columns))
 
 
-def not_valid(examined: DataFrame) -> DataFrame:
-    """The malformed and invalid records, with their verdict as ``outcome``."""
+def rejected_by_verdict(examined: DataFrame) -> DataFrame:
+    """The malformed and invalid records in the quarantine's columns, with their verdict as ``outcome``."""
     rejected = examined.where(F.col("verdict") != "valid")
     return rejected.withColumnRenamed("verdict", "outcome").select(*QUARANTINE.columns)
 

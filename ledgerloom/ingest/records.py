@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.parsing import json_members, safe_form, type_fault_sql
 from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, NOW, Field, Table
 
+WRITE_MODES = ("insert", "upsert")
 REQUIRED_FAULTS = ("omitted", "explicit_null")
 BOUND_FAULTS = ("unreadable", "overflow", "too_long")
 DOMAIN_FAULTS = ("outside_domain",)
@@ -33,7 +34,7 @@ _PARSED_TYPES = sorted({field.type for table in LOADABLE_TABLES for field in tab
 
 _DEFECT_SQL = f"""CASE
     WHEN table_name NOT IN {tuple(table.name for table in LOADABLE_TABLES)} THEN 'unknown table'
-    WHEN write_mode NOT IN ('insert', 'upsert') THEN 'unknown write mode'
+    WHEN write_mode NOT IN {WRITE_MODES} THEN 'unknown write mode'
     WHEN members IS NULL THEN 'payload is not a JSON object'
 END"""
 _COLUMN_FAULT_SQL = f"""CASE
@@ -80,12 +81,17 @@ def examine(records: DataFrame) -> DataFrame:
 
 
 def is_plainly_valid() -> Column:
-    """Whether a single pattern shows a payload to be free of faults, as it does for most.
+    """Whether a single pattern shows a record to be valid, as it does for most.
 
     It is a shortcut only: any other payload is checked column by column, at several times the cost.
     """
     cases = (f"WHEN '{table.name}' THEN payload RLIKE r'{_plain_payload(table)}'" for table in LOADABLE_TABLES)
-    return F.expr(f"CASE table_name {' '.join(cases)} END IS TRUE")
+    return F.expr(f"write_mode IN {WRITE_MODES} AND CASE table_name {' '.join(cases)} END IS TRUE")
+
+
+def not_valid(records: DataFrame) -> DataFrame:
+    """The malformed and invalid records, examined. Plainly valid ones are dropped without being parsed."""
+    return examine(records.where(~is_plainly_valid())).where("verdict <> 'valid'")
 
 
 def typed_value_sql(field: Field) -> str:

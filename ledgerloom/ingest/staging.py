@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.ingest.quarantine import quarantine
-from ledgerloom.ingest.records import examine, typed_value_sql
+from ledgerloom.ingest.quarantine import quarantine, rejected_by_verdict
+from ledgerloom.ingest.records import examine, not_valid, typed_value_sql
+from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.joins import lookup
 from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, Table, plain_table
 from ledgerloom.sources.scratch import materialize
@@ -18,8 +19,8 @@ _VALUE_TYPES = {field.name: field.type for table in LOADABLE_TABLES for field in
 STAGING = plain_table("staging", **_RECORD_TYPES, **_VALUE_TYPES)
 
 
-def stage(transaction: Transaction, examined: DataFrame) -> None:
-    """Write the valid records to the staging folders of their tables, unless they are there already."""
+def stage(transaction: Transaction, records: DataFrame) -> None:
+    """Write each valid record to the staging folder of its table, unless it is there already."""
 
     def value_sql(name: str) -> str:
         cases = (
@@ -30,8 +31,8 @@ def stage(transaction: Transaction, examined: DataFrame) -> None:
         )
         return f"CASE table_name {' '.join(cases)} END AS {name}"
 
-    unseen = examined.where(F.col("verdict") == "valid").join(transaction.read(STAGING), "record_id", "anti")
-    typed = unseen.selectExpr(*_RECORD_TYPES, *map(value_sql, _VALUE_TYPES))
+    unseen = records.distinct().join(transaction.read(STAGING), "record_id", "anti")
+    typed = examine(unseen).where("verdict = 'valid'").selectExpr(*_RECORD_TYPES, *map(value_sql, _VALUE_TYPES))
     transaction.append_in_folders(STAGING, typed, "table_name")
 
 
@@ -40,15 +41,12 @@ def staged_rows(staging: DataFrame, table: Table) -> DataFrame:
     return staging.where(F.col("table_name") == table.name).select(*_RECORD_TYPES, *table.columns)
 
 
-def batch_verdicts(examined: DataFrame) -> DataFrame:
-    """Count each batch's records and those that are not valid. It is ``released`` if there are none."""
-    is_bad = F.col("verdict") != "valid"
-    counted = examined.groupBy("batch_id").agg(
-        F.count("*").alias("record_count"),
-        F.count_if(is_bad).alias("bad_records"),
-        F.min(F.when(is_bad, F.col("record_id"))).alias("first_bad_record_id"),
+def batch_verdicts(records: DataFrame, bad_records: DataFrame) -> DataFrame:
+    """Count each batch's records and those among them that are bad. It is ``released`` if none is."""
+    sizes = records.groupBy("batch_id").agg(F.count_distinct("record_id").alias("record_count"))
+    return sizes.join(_refusals(bad_records), "batch_id", "left").withColumns(
+        {"bad_records": F.zeroifnull("bad_records"), "released": F.col("bad_records").isNull()}
     )
-    return counted.withColumn("released", F.col("bad_records") == 0)
 
 
 def gate_load_batches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -57,19 +55,23 @@ def gate_load_batches(spark: SparkSession, data_dir: str, state_dir: str | None
     Released records are staged. Every record of a refused batch is quarantined, the good ones as
     ``held_back``. Keys and references are left to the load. Returns the ``batch_verdicts``.
     """
-    examined = materialize(examine(scan_table(spark, data_dir, INBOUND_RECORDS).distinct()).drop("faults"))
-    verdicts = batch_verdicts(examined)
-    refusals = verdicts.where(~F.col("released")).select("batch_id", "first_bad_record_id")
-    gated = lookup(examined, refusals, ["batch_id"])
-
-    is_refused = F.col("first_bad_record_id").isNotNull()
-    refused = gated.where(is_refused).withColumns(
-        {
-            "outcome": F.when(F.col("verdict") == "valid", "held_back").otherwise(F.col("verdict")),
-            "reason": F.coalesce("reason", F.format_string("record %d of its batch is bad", "first_bad_record_id")),
-        }
+    records = scan_table(spark, data_dir, INBOUND_RECORDS)
+    bad_records = materialize(rejected_by_verdict(not_valid(records)).distinct())
+    refusals = _refusals(bad_records)
+    reason = F.format_string("record %d of its batch is bad", "first_bad_record_id")
+    held_back = (
+        lookup(records, refusals, ["batch_id"], "inner")
+        .distinct()
+        .join(bad_records, "record_id", "anti")
+        .withColumns({"outcome": F.lit("held_back"), "reason": reason})
     )
     with open_state(spark, data_dir, state_dir).transaction() as transaction:
-        stage(transaction, gated.where(~is_refused))
-        quarantine(transaction, refused)
-    return verdicts
+        stage(transaction, lookup(records, refusals, ["batch_id"], "anti"))
+        quarantine(transaction, append_rows(bad_records, held_back))
+    return batch_verdicts(records, bad_records)
+
+
+def _refusals(bad_records: DataFrame) -> DataFrame:
+    return bad_records.groupBy("batch_id").agg(
+        F.count("*").alias("bad_records"), F.min("record_id").alias("first_bad_record_id")
+    )

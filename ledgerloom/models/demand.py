@@ -95,8 +95,9 @@ def peak_factors(history: DataFrame, expected: DataFrame, service_level: float)
         .groupBy("demand_class", step.alias("step"))
         .agg(F.count("*").alias("weeks"))
     )
+    highest_first = Window.partitionBy("demand_class").orderBy(F.desc("step"))
     return (
-        histogram.withColumn("reaching", F.sum("weeks").over(Window.partitionBy("demand_class").orderBy(F.desc("step"))))
+        histogram.withColumn("reaching", F.sum("weeks").over(highest_first))
         .join(class_sizes, "demand_class")
         .where(F.col("reaching") > F.col("products") * week_count * (1 - service_level))
         .groupBy("demand_class")

@@ -19,6 +19,8 @@ from ledgerloom.sources.tables import scan_tables
 SCORING_START = date(2025, 3, 1)
 # A customer's record is pulled towards the overall rate as if by this many invoices.
 _PRIOR_INVOICES = 3
+# The regression is trained on invoice counts per grid cell, so its passes do not grow with the invoices.
+_CELLS_PER_UNIT = 8
 # Coefficients are rounded, which removes the noise of summing floats in varying order.
 _COEFFICIENT_PLACES = 6
 
@@ -58,15 +60,13 @@ def late_payment_scores(
     overall = history.agg(*tallies).first()
     base_rate = (overall.seen_late + 1) / (overall.seen + 2)
     records = history.groupBy("customer_id").agg(*tallies)
-    seen, seen_late, label = F.col("seen"), F.col("seen_late"), F.col("late").cast("int")
+    seen, seen_late = F.col("seen"), F.col("seen_late")
 
     probability = F.lit(base_rate)
     if 0 < overall.seen_late < overall.seen:
-        # An invoice's own outcome is taken out of its customer's record, or the model would learn to read it there.
-        features = array_to_vector(F.array(*_features(seen - 1, seen_late - label, base_rate)))
-        training = lookup(history, records, ["customer_id"]).select(features.alias("features"), label.alias("label"))
-        model = LogisticRegression(regParam=0.001).fit(training)
-        intercept, *weights = (round(float(w), _COEFFICIENT_PLACES) for w in (model.intercept, *model.coefficients))
+        # An invoice's own outcome is taken out of its customer's record, or the model would read it there.
+        features = _features(seen - 1, seen_late - F.col("late").cast("int"), base_rate)
+        intercept, *weights = _fit(lookup(history, records, ["customer_id"]), features)
         log_odds = sum((w * x for w, x in zip(weights, _features(seen, seen_late, base_rate))), F.lit(intercept))
         probability = 1 / (1 + F.exp(-log_odds))
     return lookup(outcomes.where(F.col("issue_date") >= start), records, ["customer_id"]).select(
@@ -83,6 +83,15 @@ def predict_late_payment(
     return late_payment_scores(*scan_tables(spark, data_dir, INVOICES, PAYMENTS, SALES_ORDERS), start, day_of(clock))
 
 
+def _fit(history: DataFrame, features: list[Column]) -> list[float]:
+    """The intercept and the feature weights of a logistic regression for ``late``."""
+    cell = F.array(*(F.rint(feature * _CELLS_PER_UNIT) / _CELLS_PER_UNIT for feature in features))
+    cells = materialize(history.groupBy(cell.alias("cell"), F.col("late").cast("int").alias("label")).count())
+    regression = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5)
+    model = regression.fit(cells.withColumn("features", array_to_vector("cell")))
+    return [round(float(weight), _COEFFICIENT_PLACES) for weight in (model.intercept, *model.coefficients)]
+
+
 def _features(seen: Column, seen_late: Column, base_rate: float) -> list[Column]:
     late_rate = (F.zeroifnull(seen_late) + _PRIOR_INVOICES * base_rate) / (F.zeroifnull(seen) + _PRIOR_INVOICES)
     return [

@@ -23,6 +23,8 @@ from ledgerloom.sources.tables import scan_tables
 LEARN_BEFORE = date(2025, 4, 1)
 # A circle's ranking is pulled towards overall popularity as if it had this many average customers more.
 _PRIOR_CUSTOMERS = 10
+# A customer who has bought most of the range reads the rankings in pages of this size, spread over tasks.
+_PLACES_PER_PAGE = 256
 
 
 def purchases_before(orders: DataFrame, items: DataFrame, products: DataFrame, day: date) -> DataFrame:
@@ -47,7 +49,8 @@ def taste_circles(purchases: DataFrame) -> DataFrame:
     )
     buyers = lookup(purchases, first_choices, ["customer_id"]).groupBy("product_id", "circle").count()
     homes = latest_per_key(buyers, ["product_id"], ["count", "circle"]).drop("count")
-    pulls = lookup(purchases, homes, ["product_id"]).groupBy("customer_id", "circle").agg(F.sum("telling").alias("pull"))
+    by_circle = lookup(purchases, homes, ["product_id"]).groupBy("customer_id", "circle")
+    pulls = by_circle.agg(F.sum("telling").alias("pull"))
     return latest_per_key(pulls, ["customer_id"], ["pull", "circle"]).drop("pull")
 
 
@@ -73,22 +76,18 @@ def suggestions(orders: DataFrame, items: DataFrame, products: DataFrame, before
     customer_count = bought.agg(F.count_distinct("customer_id")).scalar()
     popularity = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     # A purchase says little if everyone buys the product, and links to no one if nobody else does.
-    telling = F.col("lines") * -F.log("reach") * F.log("buyers")
+    # In whole thousandths, sums of these weights do not depend on the order of rows.
+    telling = F.col("lines") * F.floor(-1000 * F.log("reach") * F.log("buyers"))
     purchases = materialize(
         lookup(bought, popularity, ["product_id"])
         .withColumn("reach", F.col("buyers") / customer_count)
-        .withColumn("telling", telling.cast("decimal(28,6)"))
+        .withColumn("telling", telling)
     )
     circles = materialize(taste_circles(purchases))
 
     list_place = F.struct("circle", "rank").alias("list_place")
     rankings = product_rankings(purchases, circles).select(list_place, "product_id", "score")
-    readings = (
-        circles.join(bought.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer_id")
-        .withColumn("circle", F.explode(F.array("circle", F.lit(None))))
-        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("owned") + count - 1)))
-        .select("customer_id", list_place)
-    )
+    readings = _places_to_read(circles, bought, count).select("customer_id", list_place)
     candidates = (
         lookup(readings, rankings, ["list_place"], "inner")
         .groupBy("customer_id", "product_id")
@@ -102,3 +101,15 @@ def suggestions(orders: DataFrame, items: DataFrame, products: DataFrame, before
 def recommend_products(spark: SparkSession, data_dir: str, before: date = LEARN_BEFORE, count: int = 10) -> DataFrame:
     """Ten new products for each customer, best first; see ``suggestions``."""
     return suggestions(*scan_tables(spark, data_dir, SALES_ORDERS, SALES_ORDER_ITEMS, PRODUCTS), before, count)
+
+
+def _places_to_read(circles: DataFrame, bought: DataFrame, count: int) -> DataFrame:
+    """For each customer, every ``rank`` that they must read in their ``circle`` and in the overall ranking."""
+    depths = bought.groupBy("customer_id").agg((F.count("*") + count - 1).alias("last_rank"))
+    return (
+        circles.join(depths, "customer_id")
+        .withColumn("page", F.expr(f"explode(sequence(0, last_rank, {_PLACES_PER_PAGE}))"))
+        .repartition("customer_id", "page")
+        .withColumn("rank", F.expr(f"explode(sequence(page, least(page + {_PLACES_PER_PAGE - 1}, last_rank)))"))
+        .withColumn("circle", F.expr("explode(array(circle, NULL))"))
+    )

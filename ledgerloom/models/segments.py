@@ -58,12 +58,13 @@ def segment_customers(
 
 def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
     """Each value scaled to mean 0 and variance 1 over the rows; 0 if it is constant."""
-    moments = rows.agg(*(F.array(F.round(F.avg(x), _PLACES), F.round(F.stddev_pop(x), _PLACES)) for x in values))
-    return [(x - mean) / deviation if deviation else F.lit(0.0) for x, (mean, deviation) in zip(values, moments.first())]
+    aggregates = [F.array(F.round(F.avg(x), _PLACES), F.round(F.stddev_pop(x), _PLACES)) for x in values]
+    moments = rows.agg(*aggregates).first()
+    return [(x - mean) / deviation if deviation else F.lit(0.0) for x, (mean, deviation) in zip(values, moments)]
 
 
 def _centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
-    cell = F.array(*(F.round(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for x in point))
+    cell = F.array(*(F.rint(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for x in point))
     cells = materialize(rows.groupBy(cell.alias("cell")).agg(F.count("*").alias("customers")))
     centres = [row.cell for row in cells.take(segments + 1)]
     if len(centres) > segments:

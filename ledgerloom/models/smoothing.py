@@ -3,14 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WEIGHT_STEPS = 2**16
+
 
 def faded_sum(value: Column, age: Column, half_life: float) -> Column:
     """Aggregate whole numbers, each weighted by half for every ``half_life`` of its age.
 
-    The sum is taken in decimals, so unlike a floating-point sum it does not depend on the order of rows.
+    The weights are short binary fractions, which doubles add exactly, so the order of rows has no effect.
     """
-    weight = F.pow(F.lit(0.5), age / half_life).cast("decimal(10,9)")
-    return F.sum(value * weight).cast("double")
+    return F.sum(value * F.rint(F.pow(0.5, age / half_life) * _WEIGHT_STEPS)) / _WEIGHT_STEPS
 
 
 def faded_count(periods: int, half_life: float) -> float:

@@ -22,20 +22,20 @@ _HABIT_KEY = ["customer_id", "currency"]
 # A customer's habit is pulled towards that of the currency as if by this many orders.
 _PRIOR_ORDERS = 5
 # Added to every variance, so that a customer who never varies does not make a few percent look extreme.
-_MIN_VARIANCE = 0.1**2
+_MIN_VARIANCE = 0.01
 
 
 def order_traits(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each order's amount, largest quantity and extreme prices against list, in logs, and its time of day."""
-    list_prices = products.select(F.col("id").alias("product_id"), F.col("unit_price").alias("list_price"))
-    markup = _signed_log(F.col("unit_price")) - _signed_log(F.col("list_price"))
+    list_prices = products.select(F.col("id").alias("product_id"), _magnitude("unit_price").alias("list_price"))
+    markup = _magnitude("unit_price") / F.col("list_price")
     lines = (
         items.join(list_prices, "product_id", "left")
         .groupBy("order_id")
         .agg(
-            F.max(F.abs(_signed_log(F.col("quantity")))).alias("log_quantity"),
-            F.min(markup).alias("lowest_markup"),
-            F.max(markup).alias("highest_markup"),
+            F.log(F.max(_magnitude("quantity"))).alias("log_quantity"),
+            F.log(F.min(markup)).alias("lowest_markup"),
+            F.log(F.max(markup)).alias("highest_markup"),
         )
     )
     angle = F.radians(F.pmod(F.unix_seconds("order_date"), F.lit(SECONDS_PER_DAY)) * 360 / SECONDS_PER_DAY)
@@ -44,7 +44,7 @@ def order_traits(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
         *_HABIT_KEY,
         "order_date",
         "total_amount",
-        _signed_log(F.col("total_amount")).alias("log_amount"),
+        (F.signum("total_amount") * F.log(_magnitude("total_amount"))).alias("log_amount"),
         F.cos(angle).alias("time_x"),
         F.sin(angle).alias("time_y"),
     )
@@ -81,22 +81,25 @@ def detect_unusual_orders(spark: SparkSession, data_dir: str, threshold: float =
     return order_scores(*scan_tables(spark, data_dir, SALES_ORDERS, SALES_ORDER_ITEMS, PRODUCTS), threshold)
 
 
-def _signed_log(value: Column) -> Column:
-    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
+def _magnitude(column: str) -> Column:
+    """A number's size plus one, so that returns and free lines have a logarithm too."""
+    return F.abs(F.col(column).cast("double")) + 1
 
 
 def _moments(trait: str) -> Column:
-    return F.struct(F.count(trait).alias("n"), F.sum(trait).alias("sum"), F.sum(F.col(trait) ** 2).alias("squares"))
+    return F.expr(f"struct(count({trait}) AS n, sum({trait}) AS total, sum({trait} * {trait}) AS squares)")
 
 
 def _deviation(traits: tuple[str, ...]) -> Column:
     """The distance of an order's traits from the habit without it, over the habit's spread; 0 if unknown."""
-    squared_distance, variance = F.lit(0.0), F.lit(_MIN_VARIANCE)
+
+    def usual(trait: str, moment: str, own_part: str) -> str:
+        prior = f"{_PRIOR_ORDERS} * try_divide(all_{trait}.{moment}, all_{trait}.n)"
+        return f"((own_{trait}.{moment} - {own_part} + {prior}) / (own_{trait}.n - 1 + {_PRIOR_ORDERS}))"
+
+    distances, variances = [], [f"{_MIN_VARIANCE}D"]
     for trait in traits:
-        value, own, everyone = F.col(trait), F.col(f"own_{trait}"), F.col(f"all_{trait}")
-        weight, prior = own["n"] - 1 + _PRIOR_ORDERS, F.try_divide(F.lit(_PRIOR_ORDERS), everyone["n"])
-        mean = (own["sum"] - value + prior * everyone["sum"]) / weight
-        mean_square = (own["squares"] - value**2 + prior * everyone["squares"]) / weight
-        squared_distance += (value - mean) ** 2
-        variance += mean_square - mean**2
-    return F.zeroifnull(F.round(F.sqrt(squared_distance / variance), 3))
+        mean, mean_square = usual(trait, "total", trait), usual(trait, "squares", f"{trait} * {trait}")
+        distances.append(f"pow({trait} - {mean}, 2)")
+        variances.append(f"{mean_square} - pow({mean}, 2)")
+    return F.expr(f"coalesce(rint(1000 * sqrt(({' + '.join(distances)}) / ({' + '.join(variances)}))) / 1000, 0)")

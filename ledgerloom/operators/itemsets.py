@@ -1,7 +1,7 @@
 """Frequent itemsets by parallel pattern growth (Li, Wang, Zhang, Zhang and Chang, 2008).
 
-MLlib's ``FPGrowth`` walks its trees recursively, and a single basket of a thousand items overflows an
-executor's stack. This version keeps baskets in flat arrays and has no limit on their size.
+MLlib's ``FPGrowth`` walks its trees recursively, and a single basket of a thousand items can bring down an
+executor. This version keeps baskets in flat arrays, is exact, and has no limit on their size.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,54 +15,75 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.scratch import materialize_and_count
 
+GIANT_BASKET_ITEMS = 1_000
 _ENTRIES_PER_SHARD = 1_000_000
+_BITS_FOR_GIANTS = 63
 
 
 def frequent_itemsets(entries: DataFrame, min_baskets: int) -> DataFrame:
     """All sets of two or more ``items`` that at least ``min_baskets`` baskets contain, with their ``support``.
 
-    ``entries`` has one row per ``basket`` and ``item``, a bigint. Every set is counted in the shard of its
+    ``entries`` has one row per ``basket`` and ``item``, both bigint. Every set is counted in the shard of its
     rarest item, which receives the baskets with that item, cut after it. A very common item therefore
     costs little: only the few items still more common come before it, and equal cuts are sent once.
     """
     entries, entry_count = materialize_and_count(entries)
-    shard_count = max(entry_count // _ENTRIES_PER_SHARD, entries.sparkSession.sparkContext.defaultParallelism)
-    frequent = entries.groupBy("item").agg((-F.count("*")).alias("rarity")).where(-F.col("rarity") >= min_baskets)
+    marked = entries.withColumn("giant_bit", _giant_bit(entries, min_baskets))
+    frequent = (
+        marked.groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.bit_or("giant_bit").alias("giants"))
+        .where(F.col("baskets") >= min_baskets)
+    )
+    commonest_first = F.sort_array(F.collect_list(F.struct("baskets", "item", "giants")), asc=False)
     baskets = (
-        lookup(entries, frequent, ["item"], "inner")
+        lookup(marked.where(F.col("giant_bit") == 0), frequent, ["item"], "inner")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list(F.struct("rarity", "item")))["item"].alias("items"))
+        .agg(commonest_first.alias("entries"))
+        .select(F.col("entries.item").alias("items"), "entries.giants")
     )
-    cuts = _cut_for_shards(baskets, shard_count)
-    return cuts.groupBy("shard").applyInArrow(_shard_miner(min_baskets), "items array<bigint>, support bigint")
+    shard_count = max(entry_count // _ENTRIES_PER_SHARD, entries.sparkSession.sparkContext.defaultParallelism)
+    shards = _cut_for_shards(baskets, shard_count).groupBy("shard")
+    return shards.applyInArrow(_shard_miner(min_baskets), "items array<bigint>, support bigint")
 
 
-def _cut_for_shards(baskets: DataFrame, shard_count: int) -> DataFrame:
-    """Each basket once per shard of its items, cut after the last item that is the shard's ``own``."""
+def _giant_bit(entries: DataFrame, min_baskets: int) -> Column:
+    """A bit of its own for each of the very largest baskets, and 0 for all others.
+
+    These baskets are never assembled. Each item carries the bits of those it is in, and a set gains the
+    support of the bits that all its items share. They are fewer than ``min_baskets``, so every frequent set
+    still turns up in some other basket.
+    """
+    sizes = entries.groupBy("basket").count().where(F.col("count") > GIANT_BASKET_ITEMS)
+    giants = sizes.orderBy(F.desc("count")).take(min(min_baskets - 1, _BITS_FOR_GIANTS))
+    bits = [F.when(F.col("basket") == giant.basket, 1 << place) for place, giant in enumerate(giants)]
+    return F.coalesce(*bits, F.lit(0)).cast("bigint")
 
-    def shard_of(item: Column) -> Column:
-        return F.pmod(F.xxhash64(item), F.lit(shard_count))
 
-    cut_length = F.size("items") + 1 - F.array_position("shards_from_end", F.col("shard")).cast("int")
+def _cut_for_shards(baskets: DataFrame, shard_count: int) -> DataFrame:
+    """Each basket once per shard of its items, cut after the last item that is the shard's ``own``."""
+    shards = f"transform(items, item -> pmod(xxhash64(item), {shard_count}))"
     return (
-        baskets.withColumn("shards_from_end", F.reverse(F.transform("items", shard_of)))
+        baskets.withColumn("shards_from_end", F.reverse(F.expr(shards)))
         .withColumn("shard", F.explode(F.array_distinct("shards_from_end")))
-        .select("shard", F.slice("items", 1, cut_length).alias("items"))
-        .where(F.size("items") > 1)
-        .groupBy("shard", "items")
+        .withColumn("kept", F.expr("size(items) + 1 - CAST(array_position(shards_from_end, shard) AS int)"))
+        .where("kept > 1")
+        .groupBy("shard", *(F.slice(name, 1, "kept").alias(name) for name in ("items", "giants")))
         .agg(F.count("*").alias("weight"))
-        .withColumn("own", F.transform("items", lambda item: shard_of(item) == F.col("shard")))
+        .withColumn("own", F.expr(f"transform({shards}, of_item -> of_item = shard)"))
     )
 
 
 def _shard_miner(min_baskets: int) -> Callable[[pa.Table], pa.Table]:
     """The function that mines one shard. As a closure it is sent whole, so executors need not import it."""
 
-    def grow(items, own, starts, ends, weights) -> Iterator[tuple[list[int], int]]:
-        """Extend sets to the left. A set's baskets are the ranges of ``items`` that lie before it."""
-        pending = [([], starts, ends, weights)]
+    def grow(shard: pa.Table) -> Iterator[dict]:
+        """Extend sets to the left. A set's baskets are held as the ranges of ``items`` that lie before it."""
+        items, giants, own = (pc.list_flatten(shard[name]).to_numpy() for name in ("items", "giants", "own"))
+        lengths = pc.list_value_length(shard["items"]).to_numpy()
+        ends = np.cumsum(lengths)
+        pending = [([], ~0, ends - lengths, ends, shard["weight"].to_numpy())]
         while pending:
-            suffix, starts, ends, weights = pending.pop()
+            suffix, suffix_giants, starts, ends, weights = pending.pop()
             lengths = ends - starts
             basket = np.repeat(np.arange(len(lengths)), lengths)
             place = np.arange(len(basket)) + (ends - np.cumsum(lengths))[basket]
@@ -70,21 +91,19 @@ def _shard_miner(min_baskets: int) -> Callable[[pa.Table], pa.Table]:
                 basket, place = basket[own[place]], place[own[place]]
             by_item = np.argsort(items[place])
             basket, place = basket[by_item], place[by_item]
+
             found, first, count = np.unique(items[place], return_index=True, return_counts=True)
-            support = np.add.reduceat(weights[basket], first)
+            shared_giants = giants[place[first]] & suffix_giants
+            support = np.add.reduceat(weights[basket], first) + np.bitwise_count(shared_giants)
             for index in np.flatnonzero(support >= min_baskets):
                 itemset = [int(found[index]), *suffix]
-                holders = slice(first[index], first[index] + count[index])
-                pending.append((itemset, starts[basket[holders]], place[holders], weights[basket[holders]]))
+                run = slice(first[index], first[index] + count[index])
+                pending.append((itemset, shared_giants[index], starts[basket[run]], place[run], weights[basket[run]]))
                 if suffix:
-                    yield sorted(itemset), int(support[index])
+                    yield {"items": sorted(itemset), "support": int(support[index])}
 
     def mine(shard: pa.Table) -> pa.Table:
-        lengths = pc.list_value_length(shard["items"]).to_numpy()
-        ends = np.cumsum(lengths)
-        items, own = (pc.list_flatten(shard[name]).to_numpy() for name in ("items", "own"))
-        sets = grow(items, own, ends - lengths, ends, shard["weight"].to_numpy())
-        rows = [{"items": itemset, "support": support} for itemset, support in sets]
-        return pa.Table.from_pylist(rows, pa.schema({"items": pa.list_(pa.int64()), "support": pa.int64()}))
+        schema = pa.schema({"items": pa.list_(pa.int64()), "support": pa.int64()})
+        return pa.Table.from_pylist(list(grow(shard)), schema)
 
     return mine

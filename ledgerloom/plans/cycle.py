@@ -44,16 +44,17 @@ _RUN_REPORT = pa.schema(
 )
 
 
-def run_in_order(state: StateFolder, runs: Iterable[tuple[Job, datetime]]) -> DataFrame:
+def run_in_order(state: StateFolder, runs: Iterable[tuple[Job, datetime]], count_tables: bool = False) -> DataFrame:
     """Run jobs at their clocks, each on the tables that the one before has published.
 
     Returns one row per run: ``job_name``, ``run_at``, ``status``, ``rows_changed``, the audit
-    ``message`` and ``table_rows``, the size afterwards of the table that the job maintains.
+    ``message`` and, with ``count_tables``, ``table_rows``: the size afterwards of the table that the job maintains.
     """
     report = []
     for job, clock in runs:
         run = run_job(state, job, clock)
-        values = (job.name, in_utc(clock), run.status, run.rows_changed, run.message, state.read(job.table).count())
+        table_rows = state.read(job.table).count() if count_tables else None
+        values = (job.name, in_utc(clock), run.status, run.rows_changed, run.message, table_rows)
         report.append(dict(zip(_RUN_REPORT.names, values)))
     return state.spark.createDataFrame(pa.Table.from_pylist(report, _RUN_REPORT))
 
@@ -69,7 +70,8 @@ def run_maintenance_cycle(
 
     An error in the rate, summary, invoice or stock job is logged and does not stop the others.
     """
-    report = run_in_order(open_state(spark, data_dir, state_dir), [(job, clock) for job in jobs])
+    rates_first = sorted(jobs, key=lambda job: job.name != UPDATE_RATES.name)
+    report = run_in_order(open_state(spark, data_dir, state_dir), [(job, clock) for job in rates_first])
     return report.select("job_name", "status", "rows_changed", "message")
 
 
@@ -87,5 +89,5 @@ def run_nightly_schedule(
     end: datetime = NIGHT_END,
 ) -> DataFrame:
     """Work through a stretch of the timetable without waiting. Each run has its due time as clock."""
-    report = run_in_order(open_state(spark, data_dir, state_dir), due_runs(start, end))
+    report = run_in_order(open_state(spark, data_dir, state_dir), due_runs(start, end), count_tables=True)
     return report.select("job_name", "run_at", "rows_changed", "table_rows")

@@ -33,14 +33,14 @@ def resume_after_outage(
     and runs each job once: runs missed during the downtime are not made up for.
     """
     state = open_state(spark, data_dir, state_dir)
-    log_before = state.read(CRON_JOB_LOGS)
-    finished = run_in_order(state, [(UPDATE_RATES, clock), (REFRESH_SUMMARY, clock)])
+    first_audit_id = _next_audit_id(state)
+    finished = run_in_order(state, [(UPDATE_RATES, clock), (REFRESH_SUMMARY, clock)], count_tables=True)
     MARK_OVERDUE.work(state.begin(), clock)
 
     restarted = StateFolder(spark, str(state.location))
     jobs = (UPDATE_RATES, REFRESH_SUMMARY, MARK_OVERDUE, CHECK_STOCK, CLEANUP)
-    resumed = run_in_order(restarted, [(job, clock + downtime) for job in jobs])
-    added = _added_audit_rows(restarted, log_before, append_rows(finished, resumed))
+    resumed = run_in_order(restarted, [(job, clock + downtime) for job in jobs], count_tables=True)
+    added = _added_audit_rows(restarted, first_audit_id, append_rows(finished, resumed))
     return added.select("job_name", "run_at", "status", "message", "table_rows")
 
 
@@ -49,12 +49,12 @@ def maintain_with_orders(state: StateFolder, orders: DataFrame, jobs: Sequence[J
 
     A job that fails on the data changes nothing and shows its ``error_message``; the others carry on.
     """
-    log_before = state.read(CRON_JOB_LOGS)
+    first_audit_id = _next_audit_id(state)
     with state.transaction() as transaction:
         numbered = transaction.with_new_ids(SALES_ORDERS, orders, SALES_ORDERS.unique_key)
         transaction.append(SALES_ORDERS, apply_defaults(numbered, SALES_ORDERS, clock))
     report = run_in_order(state, [(job, clock) for job in jobs])
-    return _added_audit_rows(state, log_before, report).select(
+    return _added_audit_rows(state, first_audit_id, report).select(
         "job_name",
         "run_at",
         "status",
@@ -64,7 +64,12 @@ def maintain_with_orders(state: StateFolder, orders: DataFrame, jobs: Sequence[J
     )
 
 
-def _added_audit_rows(state: StateFolder, log_before: DataFrame, report: DataFrame) -> DataFrame:
+def _next_audit_id(state: StateFolder) -> int:
+    with state.transaction() as transaction:
+        return transaction.next_id(CRON_JOB_LOGS)
+
+
+def _added_audit_rows(state: StateFolder, first_id: int, report: DataFrame) -> DataFrame:
     """The rows that the stored audit log has gained, each with the row counts of its run."""
-    added = state.read(CRON_JOB_LOGS).join(log_before, "id", "anti")
+    added = state.read(CRON_JOB_LOGS).where(F.col("id").between(first_id, _next_audit_id(state) - 1))
     return added.join(report.drop("status", "message"), ["job_name", "run_at"], "left")

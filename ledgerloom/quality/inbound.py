@@ -5,14 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.ingest.records import (
-    BOUND_FAULTS,
-    DOMAIN_FAULTS,
-    REQUIRED_FAULTS,
-    examine,
-    is_plainly_valid,
-    typed_value_sql,
-)
+from ledgerloom.ingest.records import BOUND_FAULTS, DOMAIN_FAULTS, REQUIRED_FAULTS, examine, not_valid, typed_value_sql
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.constraints import check_unique, key_entries_sql
 from ledgerloom.operators.joins import lookup
@@ -26,7 +19,7 @@ _PARENT_TABLES = [table for table in LOADABLE_TABLES if table.name in _PARENT_NA
 
 def column_faults(records: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """One row per record and column with a fault of these kinds. Only the faults are shuffled."""
-    faults = examine(records.where(~is_plainly_valid())).select("record_id", "table_name", F.inline("faults"))
+    faults = not_valid(records).select("record_id", "table_name", F.inline("faults"))
     return faults.where(F.col("fault").isin(*kinds)).distinct()
 
 
@@ -51,19 +44,23 @@ def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_clashes(records: DataFrame, stored: dict[Table, DataFrame]) -> DataFrame:
-    """Ids and natural keys that are held twice or more among the stored rows and the valid inserts."""
+    """Ids and natural keys that are held twice or more among the stored rows and the valid inserts.
+
+    Stored keys are unique among themselves, so only those that an insert also holds are counted.
+    """
+    key = ["table_name", "key_name", "key_value"]
     keys_by_table = {table: key_entries_sql(table, typed_value_sql) for table in stored}
     inserts = examine(records.where(F.col("write_mode") == "insert")).where(F.col("verdict") == "valid")
-    holders = append_rows(
-        inserts.select("table_name", _inline_by_table(keys_by_table), "record_id").dropna().distinct(),
+    sent = materialize(inserts.select("table_name", _inline_by_table(keys_by_table), "record_id").dropna().distinct())
+    stored_keys = append_rows(
         *(
             rows.selectExpr(f"'{table.name}' AS table_name", f"inline({key_entries_sql(table)})")
             for table, rows in stored.items()
-        ),
+        )
     )
     return check_unique(
-        holders,
-        ["table_name", "key_name", "key_value"],
+        append_rows(sent, stored_keys.join(sent.select(*key).distinct(), key, "semi")),
+        key,
         F.count_if(F.col("record_id").isNull()).alias("stored_rows"),
         F.count("record_id").alias("inbound_rows"),
         F.min("record_id").alias("first_record_id"),

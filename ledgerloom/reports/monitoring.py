@@ -130,7 +130,7 @@ def missed_job_runs(spark: SparkSession, data_dir: str, clock: datetime = EXTRAC
 
 
 def match_runs_to_logs(runs: DataFrame, logs: DataFrame) -> DataFrame:
-    """Count the audit rows that each run's job wrote from the run's start to its end, and judge the run.
+    """Count the audit rows that each run's job wrote from the run's start to its end, and give a verdict.
 
     Runs are never paired with audit rows. Each reads a running count at its end and subtracts the one at
     its start, so the cost does not depend on how long runs last or how many overlap.

@@ -99,8 +99,8 @@ def home_quotes(rates: DataFrame) -> DataFrame:
 def orders_in_home_currency(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Each order valued at the latest quote at or before its date; null where there is none."""
     amounts = orders.select(F.col("id").alias("order_id"), "currency", "total_amount", "order_date")
-    is_home = F.col("currency") == HOME_CURRENCY
-    foreign = as_of_join(amounts.where(~is_home), home_quotes(rates), ["currency"], "order_date", "fetched_at", "rate_id")
+    is_home, quotes = F.col("currency") == HOME_CURRENCY, home_quotes(rates)
+    foreign = as_of_join(amounts.where(~is_home), quotes, ["currency"], "order_date", "fetched_at", "rate_id")
     domestic = amounts.where(is_home).withColumn("rate", F.lit(1).cast("decimal(18,6)"))
     value = F.round(F.col("total_amount") * F.col("rate"), 2).cast("decimal(28,2)")
     rated = append_rows(foreign, domestic)

@@ -95,11 +95,11 @@ def credit_exposure(customers: DataFrame, orders: DataFrame, invoices: DataFrame
     billed_orders = (
         with_payments(not_cancelled(invoices), payments).groupBy("order_id").agg(F.sum(owed).alias("receivable"))
     )
-    awaits_bill = F.col("order_id").isNull() & F.col("status").isin(*_BILLABLE_STATUSES)
+    unbilled = F.when(F.col("order_id").isNull() & F.col("status").isin(*_BILLABLE_STATUSES), F.col("total_amount"))
     by_customer = (
         orders.join(billed_orders, F.col("id") == F.col("order_id"), "left")
         .groupBy("customer_id")
-        .agg(F.sum("receivable").alias("receivable"), F.sum(F.when(awaits_bill, F.col("total_amount"))).alias("unbilled"))
+        .agg(F.sum("receivable").alias("receivable"), F.sum(unbilled).alias("unbilled"))
     )
     return (
         customers.select(F.col("id").alias("customer_id"), "credit_limit")

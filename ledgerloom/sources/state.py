@@ -8,6 +8,7 @@ that stops earlier has changed nothing. Tables of the extract are listed where t
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import dirname
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
@@ -226,11 +227,19 @@ class Transaction:
 
     def _rewrite(self, table: Table, files: Collection[str], change: Transform) -> DataFrame:
         """Replace some of a table's files by what ``change`` makes of their rows, and keep the others."""
-        kept = sorted(self._files(table).difference(files))
+        kept = self._paths_without(table, files)
         path, count, rewritten = self._write(table, change(scan_paths(self.spark, table.ddl, sorted(files))))
         self.attach(table, [*kept, path] if count or not kept else kept)
         return append_rows(rewritten, scan_paths(self.spark, table.ddl, kept))
 
+    def _paths_without(self, table: Table, files: Collection[str]) -> list[str]:
+        """The rest of a table. A folder that loses no file stays listed as one path."""
+        all_files = self._files(table)
+        if not all_files.issuperset(files):
+            raise ValueError(f"not files of {table.name}: {sorted(set(files) - all_files)}")
+        intact = set(self.paths(table)).difference(map(dirname, files))
+        return sorted({dirname(file) if dirname(file) in intact else file for file in all_files.difference(files)})
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, int, DataFrame]:
         """Write rows to a new folder, and move the table's free ids past those that the rows use."""
         path = self._new_path(table)

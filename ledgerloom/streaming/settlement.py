@@ -49,14 +49,22 @@ def stream_invoice_settlement(spark: SparkSession, data_dir: str, state_dir: str
     return state.read(INVOICE_BALANCES).where(F.col("amount").isNotNull())
 
 
-def _add_to_balances(transaction: Transaction, partial_balances: DataFrame) -> None:
+def summed_balances(partial_balances: DataFrame) -> DataFrame:
+    """One row of ``INVOICE_BALANCES`` per invoice, from any number of partial ones."""
+    totals = partial_balances.groupBy("invoice_id").agg(
+        F.max("amount").alias("amount"),
+        F.sum("payment_count").alias("payment_count"),
+        F.zeroifnull(F.sum("paid_total")).cast("decimal(24,2)").alias("paid_total"),
+        F.max("last_paid_at").alias("last_paid_at"),
+    )
+    return totals.withColumn("balance", (F.col("amount") - F.col("paid_total")).cast("decimal(24,2)"))
+
+
+def _add_to_balances(transaction: Transaction, batch: DataFrame) -> None:
+    additions = summed_balances(batch)
+
     def add(stored: DataFrame) -> DataFrame:
-        by_invoice = append_rows(stored, partial_balances).groupBy("invoice_id")
-        return by_invoice.agg(
-            F.max("amount").alias("amount"),
-            F.sum("payment_count").alias("payment_count"),
-            F.zeroifnull(F.sum("paid_total")).cast("decimal(24,2)").alias("paid_total"),
-            F.max("last_paid_at").alias("last_paid_at"),
-        ).withColumn("balance", (F.col("amount") - F.col("paid_total")).cast("decimal(24,2)"))
-
-    transaction.merge(INVOICE_BALANCES, partial_balances.select("invoice_id").distinct(), ["invoice_id"], add)
+        # Files hold ranges of ids, so long-settled invoices come to rest in files that no batch touches.
+        return summed_balances(append_rows(stored, additions).repartitionByRange("invoice_id"))
+
+    transaction.merge(INVOICE_BALANCES, additions, ["invoice_id"], add)

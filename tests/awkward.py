@@ -115,7 +115,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "customers": table(
             40,
-            email=[None, "", "-", " A@x.example ", "é@x.example", "É@x.example", *(f"{c}@x.example" for c in "abcdefgh")],
+            email=[None, "", "-", " A@x.example ", *(f"{letter}@x.example" for letter in "éÉabcdefgh")],
             phone=[None, "-", "123456", "١٢٣٤٥٦٧", "555-0101", *(f"55501{number:02}" for number in range(14))],
             credit_limit=_AMOUNTS,
         ),
@@ -129,7 +129,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "inventory": list({(row["product_id"], row["warehouse"]): row for row in stock}.values()),
         "stock_alerts": table(
-            40, product_id=parent(20), warehouse=_WAREHOUSES, alert_status=["open", "resolved", "Open"], created_at=moment
+            40,
+            product_id=parent(20),
+            warehouse=_WAREHOUSES,
+            alert_status=["open", "resolved", "Open"],
+            created_at=moment,
         ),
         "sales_orders": table(
             150,

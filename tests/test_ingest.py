@@ -79,6 +79,14 @@ def test_assigned_ids_avoid_sent_ids_even_the_highest(spark, extract, state_dir)
     assert len(set(values(scan_table(spark, state_dir, SALES_ORDERS), "id"))) == len(orders) + 1
 
 
+def test_assigned_ids_give_no_orphan_a_parent(spark, extract):
+    state = open_state(spark, extract(sales_orders=[{"customer_id": missing} for missing in range(1, 9000)]))
+    records = frame(spark, INBOUND_RECORDS, [record(1, "customers", {"code": "NEW", "name": "n"})])
+    load_inserts(state, records, [CUSTOMERS, SALES_ORDERS])
+    (assigned,) = values(state.read(CUSTOMERS), "id")
+    assert assigned not in values(state.read(SALES_ORDERS), "customer_id")
+
+
 def test_feed_ids_do_not_depend_on_input_order_or_sent_ids(spark, extract):
     quote = {"id": "1", "base_currency": "AAA", "quote_currency": "THB", "rate": "0.0000005"}
     records = [record(n, "exchange_rates", quote) for n in range(5)]

@@ -4,7 +4,6 @@ import math
 import random
 from collections import defaultdict
 from datetime import timedelta
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -62,7 +61,8 @@ def table_of(result) -> pd.DataFrame:
 
 def weekly_units(data):
     sql = f"SELECT product_id, date_trunc('week', order_date)::DATE AS week, sum(quantity)::INT AS units FROM {SOLD}"
-    return defaultdict(int, {(r["product_id"], r["week"]): r["units"] for r in duckdb_rows(data, f"{sql} GROUP BY ALL")})
+    rows = duckdb_rows(data, f"{sql} GROUP BY ALL")
+    return defaultdict(int, {(row["product_id"], row["week"]): row["units"] for row in rows})
 
 
 def test_late_payment(spark, data, is_typical, reshuffled):
@@ -80,8 +80,8 @@ def test_late_payment(spark, data, is_typical, reshuffled):
         late, ranks = known.was_late.astype(bool), known.late_probability.rank()
         area_under_curve = (ranks[late].mean() - (late.sum() + 1) / 2) / (~late).sum()
         assert area_under_curve >= 0.7
-        earlier_payments = reshuffled(PAYMENTS, "paid_at", SCORING_START)
-        blind = late_payment_scores(reshuffled(INVOICES), earlier_payments, reshuffled(SALES_ORDERS), SCORING_START, TODAY)
+        earlier = reshuffled(PAYMENTS, "paid_at", SCORING_START)
+        blind = late_payment_scores(reshuffled(INVOICES), earlier, reshuffled(SALES_ORDERS), SCORING_START, TODAY)
         assert values(blind.drop("was_late")) == values(result.drop("was_late"))
 
 
@@ -171,7 +171,8 @@ def test_recommendations(spark, data, is_typical, reshuffled):
         assert hits > 1.1 * baseline_hits
         assert sum(offered[customer] != baseline[customer] for customer in owned) > 0.8 * len(owned)
         earlier = reshuffled(SALES_ORDERS, "order_date", LEARN_BEFORE)
-        assert values(suggestions(earlier, reshuffled(SALES_ORDER_ITEMS), reshuffled(PRODUCTS), LEARN_BEFORE, 10)) == rows
+        blind = suggestions(earlier, reshuffled(SALES_ORDER_ITEMS), reshuffled(PRODUCTS), LEARN_BEFORE, 10)
+        assert values(blind) == rows
 
 
 def test_every_live_order_gets_a_finite_score(spark, data, is_typical):

@@ -66,8 +66,8 @@ def test_damaged_payloads_are_refused_exactly_when_python_refuses_them(spark):
         except ValueError:
             return False
 
-    texts = list({damaged() for _ in range(4000)})
-    assert {text for text, members in members_of(spark, texts).items() if (members is not None) != is_object(text)} == set()
+    parsed = members_of(spark, list({damaged() for _ in range(4000)}))
+    assert {text for text, members in parsed.items() if members is not None} == set(filter(is_object, parsed))
 
 
 def test_integers(spark):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import itemsets
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.itemsets import frequent_itemsets
 from ledgerloom.operators.joins import lookup
@@ -49,8 +50,8 @@ def test_as_of_join_equals_a_search(spark):
     quotes = [{"quote": n, "k": draw.choice("aab"), "quoted_at": draw.randrange(3, 40)} for n in range(60)]
 
     def in_force(ask):
-        known = [(q["quoted_at"], q["quote"]) for q in quotes if q["k"] == ask["k"] and q["quoted_at"] <= ask["asked_at"]]
-        return max(known, default=(None, None))[1]
+        known = [quote for quote in quotes if quote["k"] == ask["k"] and quote["quoted_at"] <= ask["asked_at"]]
+        return max(((quote["quoted_at"], quote["quote"]) for quote in known), default=(None, None))[1]
 
     left, right = (spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (asks, quotes))
     joined = as_of_join(left, right, ["k"], "asked_at", "quoted_at", "quote")
@@ -67,7 +68,8 @@ def test_lookup_lets_spark_split_a_hot_key(spark, skewed):
     counts = skewed.groupBy("k").count()
     with settings(spark, small_cluster):
         assert "skew=true" in executed_plan(lookup(skewed, counts, ["k"]))
-    assert values(lookup(skewed, counts, ["k"]), "id", "count") == values(skewed.join(counts, "k", "left"), "id", "count")
+    expected = skewed.join(counts, "k", "left")
+    assert values(lookup(skewed, counts, ["k"]), "id", "count") == values(expected, "id", "count")
 
 
 def test_components_of_chains_stars_and_random_graphs(spark):
@@ -90,10 +92,12 @@ def entries_of(spark, baskets):
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def test_itemsets_equal_counting_all_subsets(spark):
+@pytest.mark.parametrize("giant_from", [1000, 4])
+def test_itemsets_equal_counting_all_subsets(spark, monkeypatch, giant_from):
+    monkeypatch.setattr(itemsets, "GIANT_BASKET_ITEMS", giant_from)
     draw = random.Random(9)
     baskets = [{int(draw.expovariate(0.2)) - 3 for _ in range(draw.randint(1, 9))} for _ in range(400)]
-    counts = Counter(subset for b in baskets for size in range(2, len(b) + 1) for subset in combinations(sorted(b), size))
+    counts = Counter(part for basket in baskets for size in range(2, 10) for part in combinations(sorted(basket), size))
     expected = sorted((list(subset), count) for subset, count in counts.items() if count >= 5)
     assert max(len(subset) for subset, _ in expected) >= 5
     assert values(frequent_itemsets(entries_of(spark, baskets), 5)) == expected
@@ -102,3 +106,7 @@ def test_itemsets_equal_counting_all_subsets(spark):
 def test_a_basket_of_thousands_of_frequent_items_counts_in_full(spark):
     baskets = [range(4000), *([item] for item in range(4000)), [0, 3999]]
     assert values(frequent_itemsets(entries_of(spark, baskets), 2)) == [([0, 3999], 2)]
+
+
+def test_a_set_that_only_giant_baskets_hold_is_found(spark):
+    assert values(frequent_itemsets(entries_of(spark, [range(2000), range(1998, 4000)]), 2)) == [([1998, 1999], 2)]

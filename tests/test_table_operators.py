@@ -92,13 +92,15 @@ def test_each_check_finds_its_violation(spark):
     products = frame(spark, PRODUCTS, [{"sku": sku} for sku in ("A", "A", "a", None, None)])
     assert values(check_unique(products, ["sku"])) == [("A", 2)]
 
-    orders = frame(spark, SALES_ORDERS, [{"status": "Draft"}, {"status": None, "customer_id": 9}, {"customer_id": None}])
+    rows = [{"status": "Draft"}, {"status": None, "customer_id": 9}, {"customer_id": None}]
+    orders = frame(spark, SALES_ORDERS, rows)
     assert values(check_domain(orders, "status", ORDER_STATUSES), "id") == [1]
     assert values(check_foreign_key(orders, customers, "customer_id"), "id") == [2]
 
 
 def test_scorecard_counts_the_rows_that_break_each_rule(spark, extract):
-    data = extract(customers=[{"name": None, "code": "A"}, {"code": "A"}, {"code": "x" * 21}], payments=[{"method": ""}])
+    customers = [{"name": None, "code": "A"}, {"code": "A"}, {"code": "x" * 21}]
+    data = extract(customers=customers, payments=[{"method": ""}])
     scorecard = values(audit_stored_rules(spark, data))
     assert ("inventory", "product_id|warehouse", "unique", 0) in scorecard
     assert [row for row in scorecard if row[-1]] == [
@@ -122,7 +124,8 @@ def test_wide_amounts_times_rates_are_rounded_once(spark):
 
 
 def test_days_and_hours_are_utc_also_before_the_epoch(spark):
-    runs = frame(spark, JOB_RUN_DETAILS, [{"end_time": at("1969-12-31 23:59:59.999999")}, {"end_time": at("2025-03-09")}])
+    ends = [at("1969-12-31 23:59:59.999999"), at("2025-03-09")]
+    runs = frame(spark, JOB_RUN_DETAILS, [{"end_time": end} for end in ends])
     assert values(runs, utc_date("end_time"), floor_to("end_time", timedelta(hours=1))) == [
         (day("1969-12-31"), at("1969-12-31 23:00")),
         (day("2025-03-09"), at("2025-03-09")),
