@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.ingest.quarantine import flag_orphans, quarantine, rejected_by_verdict
 from ledgerloom.ingest.records import examine, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows
+from ledgerloom.operators.joins import not_yet_in
 from ledgerloom.schema import EXCHANGE_RATES, INBOUND_RECORDS, LOADABLE_TABLES, SALES_ORDERS, Table, plain_table
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.scratch import materialize
@@ -139,7 +140,7 @@ def admit(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 
 def _examine_new(transaction: Transaction, records: DataFrame) -> DataFrame:
     """Parse, once, the records that no earlier load has dealt with, and store them by table."""
-    unseen = records.distinct().join(transaction.read(LOAD_OUTCOMES), "record_id", "anti")
+    unseen = not_yet_in(records.distinct(), transaction.read(LOAD_OUTCOMES), ["record_id"])
     return materialize(examine(unseen).drop("faults").sortWithinPartitions("table_name", "verdict"))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import not_yet_in
 from ledgerloom.schema import INBOUND_RECORDS, TABLES_BY_NAME, Field, Table
 from ledgerloom.sources.state import Transaction
 
@@ -13,7 +14,7 @@ QUARANTINE = Table("quarantine", (*INBOUND_RECORDS.fields, Field("outcome", "str
 
 def quarantine(transaction: Transaction, rejected: DataFrame) -> None:
     """Store records with their ``outcome`` and ``reason``, unless they are there with that outcome already."""
-    unseen = rejected.join(transaction.read(QUARANTINE), ["record_id", "outcome"], "anti")
+    unseen = not_yet_in(rejected, transaction.read(QUARANTINE), ["record_id", "outcome"])
     transaction.append(QUARANTINE, unseen.select(*QUARANTINE.columns))
 
 

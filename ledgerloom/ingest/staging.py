@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.ingest.quarantine import quarantine, rejected_by_verdict
 from ledgerloom.ingest.records import examine, not_valid, typed_value_sql
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, not_yet_in
 from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, Table, plain_table
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.state import Transaction, open_state
@@ -31,7 +31,7 @@ def stage(transaction: Transaction, records: DataFrame) -> None:
         )
         return f"CASE table_name {' '.join(cases)} END AS {name}"
 
-    unseen = records.distinct().join(transaction.read(STAGING), "record_id", "anti")
+    unseen = not_yet_in(records.distinct(), transaction.read(STAGING), ["record_id"])
     typed = examine(unseen).where("verdict = 'valid'").selectExpr(*_RECORD_TYPES, *map(value_sql, _VALUE_TYPES))
     transaction.append_in_folders(STAGING, typed, "table_name")
 

@@ -1,16 +1,18 @@
-"""Running one job: its changes and its audit row are published together, or neither is."""
+"""Running jobs: a run's changes and its audit row are published together, or neither is."""
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.changes import apply_defaults
+from ledgerloom.clock import in_utc
 from ledgerloom.schema import CRON_JOB_LOGS, LOG_MESSAGE_LENGTH, Table
+from ledgerloom.session import attempt_concurrently
 from ledgerloom.sources.state import StateFolder, Transaction
 
 logger = logging.getLogger(__name__)
@@ -40,6 +42,8 @@ class JobRun:
     row. ``rows`` is what the job's work returned, or ``None`` after an error.
     """
 
+    job_name: str
+    run_at: datetime
     status: str
     rows_changed: int
     message: str | None
@@ -49,26 +53,43 @@ class JobRun:
 
 def run_job(state: StateFolder, job: Job, clock: datetime) -> JobRun:
     """Run a job on the stored tables. If it fails, they all stay as they were."""
+    return _publish(state, job, clock, lambda: _work(state, job, clock))
+
+
+def run_side_by_side(state: StateFolder, jobs: Sequence[Job], clock: datetime) -> list[JobRun]:
+    """Let jobs that do not read each other's tables work at the same time, then publish them in order."""
+    attempts = attempt_concurrently(state.spark, lambda job: _work(state, job, clock), jobs)
+    return [_publish(state, job, clock, attempt.result) for job, attempt in zip(jobs, attempts)]
+
+
+def _work(state: StateFolder, job: Job, clock: datetime) -> tuple[Transaction, DataFrame]:
+    transaction = state.begin()
+    return transaction, job.work(transaction, clock)
+
+
+def _publish(
+    state: StateFolder, job: Job, clock: datetime, outcome: Callable[[], tuple[Transaction, DataFrame]]
+) -> JobRun:
+    def commit(transaction: Transaction, status: str, message: str | None, rows: DataFrame | None) -> JobRun:
+        run = JobRun(job.name, in_utc(clock), status, transaction.changes.total(), message, transaction.changes, rows)
+        transaction.commit(last_step=partial(append_audit_row, run=run) if message else None)
+        return run
+
     try:
-        with state.transaction() as transaction:
-            rows = job.work(transaction, clock)
-            count = transaction.changes.total()
-            message = job.message and job.message.format(count=count)
-            if message:
-                append_audit_row(transaction, job.name, clock, "success", message)
-        return JobRun("success", count, message, transaction.changes, rows)
+        transaction, rows = outcome()
+        message = job.message and job.message.format(count=transaction.changes.total())
+        return commit(transaction, "success", message, rows)
     except Exception as error:
         if not job.logs_errors:
             raise
         logger.exception("%s failed at %s", job.name, clock)
-        message = (str(error).strip() or type(error).__name__)[:LOG_MESSAGE_LENGTH]
-        with state.transaction() as transaction:
-            append_audit_row(transaction, job.name, clock, "error", message)
-        return JobRun("error", 0, message, transaction.changes, None)
+        return commit(state.begin(), "error", (str(error).strip() or type(error).__name__)[:LOG_MESSAGE_LENGTH], None)
 
 
-def append_audit_row(transaction: Transaction, job_name: str, clock: datetime, status: str, message: str) -> None:
-    """Add one row to the audit log."""
-    values = {"id": transaction.next_id(CRON_JOB_LOGS), "job_name": job_name, "status": status, "message": message}
-    row = transaction.spark.range(1, numPartitions=1).withColumns({name: F.lit(text) for name, text in values.items()})
-    transaction.append(CRON_JOB_LOGS, apply_defaults(row, CRON_JOB_LOGS, clock))
+def append_audit_row(transaction: Transaction, run: JobRun) -> None:
+    """Add a run's row to the audit log."""
+    row_id = transaction.next_id(CRON_JOB_LOGS)
+    row = transaction.spark.range(row_id, row_id + 1, numPartitions=1).withColumns(
+        {name: F.lit(getattr(run, name)) for name in ("job_name", "run_at", "status", "message")}
+    )
+    transaction.append(CRON_JOB_LOGS, row)

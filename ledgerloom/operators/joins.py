@@ -1,4 +1,4 @@
-"""A many-to-one join that stays parallel when one key holds a large share of the rows."""
+"""Joins in shapes that Spark can execute well when a key is hot or one side dwarfs the other."""
 
 from collections.abc import Sequence
 
@@ -17,3 +17,13 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     others = [name for name in per_key.columns if name not in keys]
     packed = per_key.dropna(subset=list(keys)).select(F.struct(*keys).alias("_key"), *others)
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+
+
+def not_yet_in(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``history``, which holds each key once and may be far larger.
+
+    A plain anti-join would shuffle all of the history for every batch. Narrowing it to the batch's keys
+    first lets Spark broadcast those when they are few, and then the history is only scanned.
+    """
+    known = history.select(*keys).join(rows.select(*keys).distinct(), list(keys), "semi")
+    return rows.join(known, list(keys), "anti")

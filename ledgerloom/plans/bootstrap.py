@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.clock import EXTRACT_CLOCK
 from ledgerloom.ingest.loads import load_inserts
-from ledgerloom.jobs.runner import run_job
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.plans.cycle import MAINTENANCE_JOBS
+from ledgerloom.plans.cycle import MAINTENANCE_JOBS, run_cycle
 from ledgerloom.schema import ERP_TABLES, INBOUND_RECORDS
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.state import StateFolder, open_state
@@ -31,7 +30,7 @@ def load_and_maintain(
     outcomes = load_inserts(state, scan_table(spark, data_dir, INBOUND_RECORDS))
     loaded = _count_by_table(outcomes.where(F.col("outcome") == "loaded"))
     take_over_tables(state)
-    changes = sum((run_job(state, job, clock).changes for job in MAINTENANCE_JOBS), Counter())
+    changes = sum((run.changes for run in run_cycle(state, MAINTENANCE_JOBS, clock)), Counter())
     after = table_sizes(state)
 
     report = [

@@ -2,15 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.clock import EXTRACT_CLOCK, UTC, in_utc
+from ledgerloom.clock import EXTRACT_CLOCK, UTC
 from ledgerloom.jobs.invoices import MARK_OVERDUE, SETTLE_INVOICES
 from ledgerloom.jobs.rates import UPDATE_RATES
 from ledgerloom.jobs.retention import CLEANUP, PURGE_RUNS
-from ledgerloom.jobs.runner import Job, run_job
+from ledgerloom.jobs.runner import Job, JobRun, run_job, run_side_by_side
 from ledgerloom.jobs.sales_summary import REFRESH_SUMMARY
 from ledgerloom.jobs.stock_alerts import CHECK_STOCK, RESOLVE_ALERTS
 from ledgerloom.sources.state import StateFolder, open_state
@@ -44,19 +45,36 @@ _RUN_REPORT = pa.schema(
 )
 
 
-def run_in_order(state: StateFolder, runs: Iterable[tuple[Job, datetime]], count_tables: bool = False) -> DataFrame:
+def run_report(spark: SparkSession, runs: Sequence[JobRun], table_rows: Sequence[int] = ()) -> DataFrame:
+    """One row per run: ``job_name``, ``run_at``, ``status``, ``rows_changed``, ``message`` and ``table_rows``."""
+    rows = [{**vars(run), "table_rows": size} for run, size in zip_longest(runs, table_rows)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _RUN_REPORT))
+
+
+def run_in_order(state: StateFolder, due: Iterable[tuple[Job, datetime]]) -> DataFrame:
     """Run jobs at their clocks, each on the tables that the one before has published.
 
-    Returns one row per run: ``job_name``, ``run_at``, ``status``, ``rows_changed``, the audit
-    ``message`` and, with ``count_tables``, ``table_rows``: the size afterwards of the table that the job maintains.
+    Returns their ``run_report``. ``table_rows`` is the size afterwards of the table that the job maintains.
+    """
+    runs, table_rows = [], []
+    for job, clock in due:
+        runs.append(run_job(state, job, clock))
+        table_rows.append(state.read(job.table).count())
+    return run_report(state.spark, runs, table_rows)
+
+
+def run_cycle(state: StateFolder, jobs: Sequence[Job], clock: datetime) -> list[JobRun]:
+    """Run jobs at one clock, the rate job first and the others in the given order.
+
+    Neighbours that maintain different tables work side by side. Cleanup waits for all jobs before it,
+    since it trims the audit log that they write to.
     """
-    report = []
-    for job, clock in runs:
-        run = run_job(state, job, clock)
-        table_rows = state.read(job.table).count() if count_tables else None
-        values = (job.name, in_utc(clock), run.status, run.rows_changed, run.message, table_rows)
-        report.append(dict(zip(_RUN_REPORT.names, values)))
-    return state.spark.createDataFrame(pa.Table.from_pylist(report, _RUN_REPORT))
+    waves: list[list[Job]] = [[]]
+    for job in sorted(jobs, key=lambda job: job.name != UPDATE_RATES.name):
+        if job.name == CLEANUP.name or any(job.table == other.table for other in waves[-1]):
+            waves.append([])
+        waves[-1].append(job)
+    return [run for wave in waves for run in run_side_by_side(state, wave, clock)]
 
 
 def run_maintenance_cycle(
@@ -70,8 +88,7 @@ def run_maintenance_cycle(
 
     An error in the rate, summary, invoice or stock job is logged and does not stop the others.
     """
-    rates_first = sorted(jobs, key=lambda job: job.name != UPDATE_RATES.name)
-    report = run_in_order(open_state(spark, data_dir, state_dir), [(job, clock) for job in rates_first])
+    report = run_report(spark, run_cycle(open_state(spark, data_dir, state_dir), jobs, clock))
     return report.select("job_name", "status", "rows_changed", "message")
 
 
@@ -89,5 +106,5 @@ def run_nightly_schedule(
     end: datetime = NIGHT_END,
 ) -> DataFrame:
     """Work through a stretch of the timetable without waiting. Each run has its due time as clock."""
-    report = run_in_order(open_state(spark, data_dir, state_dir), due_runs(start, end), count_tables=True)
+    report = run_in_order(open_state(spark, data_dir, state_dir), due_runs(start, end))
     return report.select("job_name", "run_at", "rows_changed", "table_rows")

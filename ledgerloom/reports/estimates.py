@@ -18,7 +18,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _TRACKED_PRODUCTS = 12_000
 # Halfway between the 0.1% that must be reported and the 0.05% that must not.
 _BEST_SELLER_SHARE = 0.00075
-# Each task makes one sketch and a single task merges them, so their number is bounded.
+# Every scanning task makes a sketch of each group, and one task merges a group's, so their number is bounded.
 _MAX_SKETCHES = 4_096
 
 
@@ -26,6 +26,7 @@ def active_customers(orders: DataFrame) -> DataFrame:
     """Estimate the distinct customers of each day with orders, and of the thirty days that end on it."""
     daily = (
         not_cancelled(orders)
+        .coalesce(_MAX_SKETCHES)
         .groupBy(utc_date("order_date").alias("day"))
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", _HLL_BITS).alias("customers"))
     )
@@ -50,8 +51,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """Estimate the median and tail order values by month and currency. Each is an amount that occurs."""
     cents = (F.col("total_amount") * 100).cast("bigint")
-    groups = not_cancelled(orders).groupBy(utc_month("order_date").alias("order_month"), "currency")
-    sketched = groups.agg(
+    live = not_cancelled(orders).coalesce(_MAX_SKETCHES)
+    sketched = live.groupBy(utc_month("order_date").alias("order_month"), "currency").agg(
         F.count("*").alias("total_orders"),
         F.percentile_approx(cents, list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("cents"),
     )

@@ -1,7 +1,7 @@
 """Spark session settings that suit the jobs, and a way to run independent Spark actions at once."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,11 +32,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``action`` for all items at once, so that their Spark jobs share the cluster.
+def attempt_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Future[Result]]:
+    """Call ``action`` for all items at once, so that their Spark jobs share the cluster, and wait for all.
 
-    The threads inherit the caller's job group and tags. Results come in the order of the items.
+    The threads inherit the caller's job group and tags. Each future holds an item's result or error.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        return [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+
+def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Like ``attempt_concurrently``, but return the results, or raise the first error."""
+    return [attempt.result() for attempt in attempt_concurrently(spark, action, items)]

@@ -1,10 +1,12 @@
 """Typed scans of an extract: a folder with one ``<table>.parquet`` file or directory per table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.changes import append_rows
 from ledgerloom.schema import OPTIONAL_TABLES, Table
 from ledgerloom.sources.files import Location
 
@@ -15,9 +17,22 @@ def extract_paths(spark: SparkSession, extract_dir: str, table: Table) -> list[s
     return [] if table in OPTIONAL_TABLES and not Location(spark, path).exists() else [path]
 
 
-def scan_paths(spark: SparkSession, ddl: str, paths: Sequence[str]) -> DataFrame:
-    """Read Parquet paths with a given schema, which is never inferred. No paths give no rows."""
-    return spark.read.schema(ddl).parquet(*paths) if paths else no_rows(spark, ddl)
+def scan_paths(spark: SparkSession, table: Table, paths: Sequence[str], *extra_sql: str) -> DataFrame:
+    """Read Parquet paths with a table's declared schema, which is never inferred. No paths give no rows.
+
+    An extract may keep a table in ``column=value`` folders. Paths within it are therefore read apart from
+    all others, and relative to the table's directory, so that they keep those columns and can be pruned.
+    """
+    by_root = defaultdict(list)
+    for path in paths:
+        parent, directory, _ = f"{path}/".rpartition(f"/{table.name}.parquet/")
+        by_root[parent + directory.rstrip("/")].append(path)
+    scans = []
+    for root, members in by_root.items():
+        options = {"basePath": root} if root and members != [root] else {}
+        rows = spark.read.schema(table.ddl).options(**options).parquet(*members)
+        scans.append(rows.selectExpr(*table.columns, *extra_sql))
+    return append_rows(*scans) if scans else no_rows(spark, table.ddl)
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:

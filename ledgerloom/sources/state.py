@@ -56,7 +56,7 @@ class StateFolder:
         return [folder for folder in folders if folder.removeprefix(f"{home}/") not in in_use]
 
     def begin(self) -> "Transaction":
-        return Transaction(self)
+        return Transaction(self, self.versions.latest()[1])
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -97,17 +97,17 @@ class Transaction:
     may be changed from different threads.
     """
 
-    def __init__(self, state: StateFolder):
+    def __init__(self, state: StateFolder, base: dict[str, dict]):
         self.spark = state.spark
         self.changes: Counter[tuple[str, str]] = Counter()
         self._root = f"{state.location}/"
-        self._versions = state.versions
-        _, self._base = state.versions.latest()
+        self._state = state
+        self._base = base
         self._changed: dict[str, dict] = {}
         self._relied_on: set[str] = set()
 
     def read(self, table: Table) -> DataFrame:
-        return scan_paths(self.spark, table.ddl, self.paths(table))
+        return scan_paths(self.spark, table, self.paths(table))
 
     def paths(self, table: Table) -> list[str]:
         """The Parquet files and folders that the table consists of."""
@@ -190,14 +190,22 @@ class Transaction:
             self._set(name, batch_id=batch_id)
         return is_new
 
-    def commit(self) -> None:
-        """Publish all changes at once. Changes that others made meanwhile to other tables are kept."""
-        while self._changed:
-            number, latest = self._versions.latest()
+    def commit(self, last_step: Callable[["Transaction"], None] | None = None) -> None:
+        """Publish all changes at once. Changes that others made meanwhile to other tables are kept.
+
+        ``last_step`` adds a small change to a table that many writers share. It is made on top of the latest
+        version, and made again if another writer is quicker, so it never causes a clash.
+        """
+        while self._changed or last_step:
+            number, latest = self._state.versions.latest()
             clashes = sorted(name for name in self._relied_on if latest.get(name) != self._base.get(name))
             if clashes:
                 raise ConcurrentChangeError(f"changed by another writer: {', '.join(clashes)}")
-            if self._versions.publish(number + 1, {**latest, **self._changed}):
+            final = Transaction(self._state, {**latest, **self._changed})
+            if last_step:
+                last_step(final)
+            if self._state.versions.publish(number + 1, {**final._base, **final._changed}):
+                self.changes.update(final.changes)
                 return
 
     def _get(self, name: str) -> dict:
@@ -222,15 +230,15 @@ class Transaction:
         """The number of affected rows in each file that has any."""
         if not self.paths(table):
             return {}
-        located = affected(self.read(table).withColumn("_file", F.col("_metadata.file_path")))
+        located = affected(scan_paths(self.spark, table, self.paths(table), "_metadata.file_path AS _file"))
         return {_plain_path(uri): count for uri, count in located.groupBy("_file").count().collect()}
 
     def _rewrite(self, table: Table, files: Collection[str], change: Transform) -> DataFrame:
         """Replace some of a table's files by what ``change`` makes of their rows, and keep the others."""
         kept = self._paths_without(table, files)
-        path, count, rewritten = self._write(table, change(scan_paths(self.spark, table.ddl, sorted(files))))
+        path, count, rewritten = self._write(table, change(scan_paths(self.spark, table, sorted(files))))
         self.attach(table, [*kept, path] if count or not kept else kept)
-        return append_rows(rewritten, scan_paths(self.spark, table.ddl, kept))
+        return append_rows(rewritten, scan_paths(self.spark, table, kept))
 
     def _paths_without(self, table: Table, files: Collection[str]) -> list[str]:
         """The rest of a table. A folder that loses no file stays listed as one path."""

@@ -9,7 +9,7 @@ from ledgerloom.sources.state import table_paths
 
 def scan_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Scan tables with their declared schemas. From a state folder, all come from the same version."""
-    return [scan_paths(spark, table.ddl, paths) for table, paths in zip(tables, table_paths(spark, data_dir, tables))]
+    return [scan_paths(spark, table, paths) for table, paths in zip(tables, table_paths(spark, data_dir, tables))]
 
 
 def scan_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -1,10 +1,14 @@
 """Numbered JSON files, of which the highest says what a state folder holds."""
 
 import json
+from threading import Lock
 from uuid import uuid4
 
 from ledgerloom.sources.files import Location
 
+# Keeps the writers of this process apart also where a rename would overwrite, as on a local disk.
+_PUBLISHING = Lock()
+
 
 class VersionLog:
     """Versions count from 1 without gaps. A version appears whole or not at all, by one rename."""
@@ -26,7 +30,8 @@ class VersionLog:
         """Make ``content`` the version ``number``. Returns false if another writer was first."""
         draft = self._folder / f"draft-{uuid4().hex}"
         draft.create_text(json.dumps(content, indent=1))
-        published = draft.rename_if_free(self._file(number))
+        with _PUBLISHING:
+            published = draft.rename_if_free(self._file(number))
         if published:
             self._seen = (number, content)
         return published

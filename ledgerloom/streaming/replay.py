@@ -12,7 +12,8 @@ from ledgerloom.sources.state import StateFolder
 
 def stream_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """Read the files that are in a folder, or arrive there later, as a stream with a declared schema."""
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    stream = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return stream.selectExpr(*table.columns)
 
 
 def replay(state: StateFolder, data_dir: str, table: Table, batches: int = 3) -> DataFrame:
@@ -22,7 +23,7 @@ def replay(state: StateFolder, data_dir: str, table: Table, batches: int = 3) ->
     few is first split, once, into the state folder, where a restarted stream finds the same files again.
     """
     (source,) = extract_paths(state.spark, data_dir, table)
-    rows = scan_paths(state.spark, table.ddl, [source])
+    rows = scan_paths(state.spark, table, [source])
     if len(rows.inputFiles()) < batches:
         split = state.location / f"_replay/{table.name}"
         if not split.exists():
@@ -30,5 +31,5 @@ def replay(state: StateFolder, data_dir: str, table: Table, batches: int = 3) ->
             rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(str(draft))
             draft.rename_if_free(split)
         source = str(split)
-        rows = scan_paths(state.spark, table.ddl, [source])
+        rows = scan_paths(state.spark, table, [source])
     return stream_folder(state.spark, source, table, ceil(len(rows.inputFiles()) / batches))

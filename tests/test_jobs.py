@@ -163,6 +163,22 @@ def test_a_job_that_fails_after_writing_is_undone_and_its_error_cut(spark, small
     assert audit_log(spark, state_dir) == [("job_mark_overdue_invoices", "error", "é" * 500)]
 
 
+def test_jobs_that_overlap_in_time_share_the_audit_log(spark, small_shop, state_dir):
+    def work_while_another_job_finishes(transaction, clock):
+        check_low_stock(spark, small_shop, state_dir)
+        return MARK_OVERDUE.work(transaction, clock)
+
+    job = replace(MARK_OVERDUE, work=work_while_another_job_finishes)
+    run_job(open_state(spark, small_shop, state_dir), job, CLOCK)
+    assert [message for *_, message in audit_log(spark, state_dir)] == ["4 new alert(s)", "2 invoice(s) marked overdue"]
+
+
+def test_one_failing_job_does_not_stop_the_cycle(spark, extract):
+    data = extract(sales_orders=[{"total_amount": "999999999999.99"}] * 101)
+    statuses = dict(values(run_maintenance_cycle(spark, data), "job_name", "status"))
+    assert statuses.pop("job_daily_sales_summary") == "error" and list(statuses.values()) == ["success"] * 5
+
+
 def test_a_failed_cleanup_keeps_both_tables_logs_nothing_and_raises(spark, extract, state_dir):
     data = extract(cron_job_logs=[{"job_name": "old", "run_at": CLOCK - 9 * DAY}])
     # A deliberately corrupted table, made up for the test.

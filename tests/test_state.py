@@ -54,6 +54,17 @@ def test_only_files_with_affected_rows_are_rewritten(spark, state):
     assert values(state.read(PAYMENTS), "id") == [1, 2, 3, 9]
 
 
+def test_a_partitioned_extract_keeps_its_columns_through_a_rewrite(spark, tmp_path):
+    invoices = frame(spark, INVOICES, [{"status": "paid"}, {"status": "pending"}, {"status": "pending"}]).coalesce(1)
+    by_site_and_status = invoices.withColumn("site", F.lit("north/1")).write.partitionBy("site", "status")
+    by_site_and_status.parquet(str(tmp_path / "invoices.parquet"))
+    state = open_state(spark, str(tmp_path))
+    with state.transaction() as transaction:
+        transaction.delete(INVOICES, F.col("id") == 3)
+    assert values(state.read(INVOICES)) == values(invoices)[:2]
+    assert sum("status=paid" in file for file in state.read(INVOICES).inputFiles()) == 1
+
+
 def test_ids_of_deleted_rows_are_not_reused(state):
     with state.transaction() as transaction:
         transaction.delete(PAYMENTS, F.col("id") > 1)
@@ -68,6 +79,19 @@ def test_writers_of_different_tables_both_succeed(spark, state):
     assert other.read(PAYMENTS).isEmpty() and state.read(INVOICES).isEmpty()
 
 
+def test_a_last_step_is_repeated_when_another_writer_is_quicker(spark, state):
+    def add_payment(transaction):
+        transaction.append(PAYMENTS, frame(spark, PAYMENTS, [{"id": transaction.next_id(PAYMENTS)}]))
+
+    def add_payment_slowly(transaction):
+        add_payment(transaction)
+        if state.read(PAYMENTS).count() == 3:
+            state.begin().commit(add_payment)
+
+    state.begin().commit(add_payment_slowly)
+    assert values(state.read(PAYMENTS), "id") == [1, 2, 3, 4, 5]
+
+
 def test_a_writer_fails_if_a_table_it_has_read_has_changed(state):
     with pytest.raises(ConcurrentChangeError, match="invoices"), state.transaction() as mine:
         mine.read(INVOICES)
