@@ -11,7 +11,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.ingest.quarantine import flag_orphans, quarantine, rejected_by_verdict
+from ledgerloom.ingest.quarantine import flag_orphans, quarantine_by_id, rejected_by_verdict
 from ledgerloom.ingest.records import examine, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.joins import not_yet_in
@@ -71,7 +71,7 @@ def load_inserts(state: StateFolder, records: DataFrame, tables: Sequence[Table]
         for generation in _parents_first(tables):
             run_concurrently(state.spark, decide, generation)
         run_concurrently(state.spark, store, tables)
-        return _record_outcomes(transaction, examined, decided)
+        return _record_outcomes(transaction, inserts, examined, decided)
 
 
 def load_sales_orders(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def load_sales_orders(spark: SparkSession, data_dir: str, state_dir: str | None
         decided = materialize(admit(rows, transaction.read(SALES_ORDERS), SALES_ORDERS))
         orders = _with_ids(transaction, SALES_ORDERS, _loaded(decided).withColumn("sent_id", F.col("id")))
         appended = transaction.append(SALES_ORDERS, orders.select(*SALES_ORDERS.columns, "record_id", "sent_id"))
-        _record_outcomes(transaction, examined, {SALES_ORDERS: decided})
+        _record_outcomes(transaction, records, examined, {SALES_ORDERS: decided})
     return appended.select("record_id", "id", "sent_id", *SALES_ORDERS.columns[1:])
 
 
@@ -104,7 +104,7 @@ def append_rate_feed(spark: SparkSession, data_dir: str, state_dir: str | None =
         quotes = typed_rows(examined, EXCHANGE_RATES).select(*EXCHANGE_RATES.columns, "record_id")
         appended = transaction.append(EXCHANGE_RATES, transaction.with_new_ids(EXCHANGE_RATES, quotes, ["record_id"]))
         decided = appended.withColumns({"outcome": F.lit("loaded"), "reason": F.lit(None).cast("string")})
-        _record_outcomes(transaction, examined, {EXCHANGE_RATES: decided})
+        _record_outcomes(transaction, records, examined, {EXCHANGE_RATES: decided})
     return append_rows(stored, appended).select(
         F.when(F.col("record_id").isNull(), "stored").otherwise("inbound").alias("origin"),
         F.coalesce("record_id", "id").alias("source_id"),
@@ -141,7 +141,7 @@ def admit(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 def _examine_new(transaction: Transaction, records: DataFrame) -> DataFrame:
     """Parse, once, the records that no earlier load has dealt with, and store them by table."""
     unseen = not_yet_in(records.distinct(), transaction.read(LOAD_OUTCOMES), ["record_id"])
-    return materialize(examine(unseen).drop("faults").sortWithinPartitions("table_name", "verdict"))
+    return materialize(examine(unseen).drop("payload", "faults").sortWithinPartitions("table_name", "verdict"))
 
 
 def _loaded(decided: DataFrame) -> DataFrame:
@@ -155,18 +155,17 @@ def _with_ids(transaction: Transaction, table: Table, rows: DataFrame, *avoided:
     return append_rows(with_sent_id, transaction.with_new_ids(table, rows.where(F.col("id").isNull()), ["record_id"]))
 
 
-def _record_outcomes(transaction: Transaction, examined: DataFrame, decided: dict[Table, DataFrame]) -> DataFrame:
+def _record_outcomes(
+    transaction: Transaction, records: DataFrame, examined: DataFrame, decided: dict[Table, DataFrame]
+) -> DataFrame:
     """Quarantine the records that were not loaded, then store and return the outcomes of all."""
-    verdicts = append_rows(
-        *(
-            rows.select("record_id", F.lit(table.name).alias("table_name"), "outcome", "reason")
-            for table, rows in decided.items()
-        )
-    )
-    refused = verdicts.where(F.col("outcome") != "loaded").drop("table_name")
-    unfit = rejected_by_verdict(examined)
-    quarantine(transaction, append_rows(unfit, examined.select(*INBOUND_RECORDS.columns).join(refused, "record_id")))
-    return transaction.append(LOAD_OUTCOMES, append_rows(unfit, verdicts).select(*LOAD_OUTCOMES.columns))
+    by_table = [
+        rows.selectExpr("record_id", f"'{table.name}' AS table_name", "outcome", "reason")
+        for table, rows in decided.items()
+    ]
+    outcomes = append_rows(rejected_by_verdict(examined), *by_table)
+    quarantine_by_id(transaction, records, outcomes.where(F.col("outcome") != "loaded"))
+    return transaction.append(LOAD_OUTCOMES, outcomes.select(*LOAD_OUTCOMES.columns))
 
 
 def _parents_first(tables: Sequence[Table]) -> Iterator[list[Table]]:

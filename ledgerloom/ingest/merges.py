@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest.loads import load_inserts
-from ledgerloom.ingest.quarantine import flag_orphans, quarantine, rejected_by_verdict
+from ledgerloom.ingest.quarantine import flag_orphans, quarantine_by_id, rejected_by_verdict
 from ledgerloom.ingest.records import examine, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows, upsert
 from ledgerloom.operators.ranking import latest_per_key
@@ -42,13 +42,13 @@ def merge_upserts(state: StateFolder, records: DataFrame, table: Table, version:
     A stored row keeps its id, a new one gets an unused id, and sent ids are ignored. Returns the whole
     table with ``merge_result`` (inserted, updated or kept) and the ``record_id`` that was applied.
     """
-    keys = table.unique_key
+    keys, upserts = table.unique_key, records_for(records, table, "upsert")
+    examined = materialize(examine(upserts.distinct()).drop("payload", "faults"))
     with state.transaction() as transaction:
-        examined = materialize(examine(records_for(records, table, "upsert").distinct()).drop("faults"))
-        rows = flag_orphans(typed_rows(examined, table, keep=INBOUND_RECORDS.columns), table, transaction.read)
+        rows = flag_orphans(typed_rows(examined, table), table, transaction.read)
         is_orphan = F.col("orphan_reason").isNotNull()
-        orphans = rows.where(is_orphan).withColumns({"outcome": F.lit("orphan"), "reason": F.col("orphan_reason")})
-        quarantine(transaction, append_rows(rejected_by_verdict(examined), orphans))
+        orphans = rows.where(is_orphan).selectExpr("record_id", "'orphan' AS outcome", "orphan_reason AS reason")
+        quarantine_by_id(transaction, upserts, append_rows(rejected_by_verdict(examined), orphans))
 
         winners = newest_versions(rows.where(~is_orphan), table, version).select(*table.columns, "record_id")
         source = materialize(transaction.with_new_ids(table, winners, keys))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import not_yet_in
+from ledgerloom.operators.joins import lookup, not_yet_in
 from ledgerloom.schema import INBOUND_RECORDS, TABLES_BY_NAME, Field, Table
 from ledgerloom.sources.state import Transaction
 
@@ -18,10 +18,15 @@ def quarantine(transaction: Transaction, rejected: DataFrame) -> None:
     transaction.append(QUARANTINE, unseen.select(*QUARANTINE.columns))
 
 
+def quarantine_by_id(transaction: Transaction, records: DataFrame, rejections: DataFrame) -> None:
+    """Quarantine the raw records for whose ``record_id`` there is an ``outcome`` and ``reason`` in ``rejections``."""
+    rejected = lookup(records, rejections.select("record_id", "outcome", "reason"), ["record_id"], "inner")
+    quarantine(transaction, rejected.distinct())
+
+
 def rejected_by_verdict(examined: DataFrame) -> DataFrame:
-    """The malformed and invalid records in the quarantine's columns, with their verdict as ``outcome``."""
-    rejected = examined.where(F.col("verdict") != "valid")
-    return rejected.withColumnRenamed("verdict", "outcome").select(*QUARANTINE.columns)
+    """The malformed and invalid records, with their verdict as ``outcome``."""
+    return examined.where("verdict <> 'valid'").withColumnRenamed("verdict", "outcome").drop("members", "faults")
 
 
 def flag_orphans(rows: DataFrame, table: Table, parent_rows: Callable[[Table], DataFrame]) -> DataFrame:

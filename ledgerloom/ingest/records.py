@@ -13,7 +13,6 @@ object. Otherwise it is *invalid* if a column has a fault, and *valid* if none h
 
 import json
 import re
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -102,10 +101,11 @@ def typed_value_sql(field: Field) -> str:
     return f"coalesce({sent}, CAST({'received_at' if field.default is NOW else repr(field.default)} AS {field.type}))"
 
 
-def typed_rows(examined: DataFrame, table: Table, keep: Sequence[str] = ("record_id", "received_at")) -> DataFrame:
-    """The valid records of a table as its typed columns, after their own in ``keep``. An omitted id is null."""
+def typed_rows(examined: DataFrame, table: Table) -> DataFrame:
+    """The valid records of a table as ``record_id``, ``received_at`` and its typed columns. An omitted id is null."""
     valid = examined.where(f"table_name = '{table.name}' AND verdict = 'valid'")
-    return valid.selectExpr(*keep, *(f"{typed_value_sql(field)} AS {field.name}" for field in table.fields))
+    columns = [f"{typed_value_sql(field)} AS {field.name}" for field in table.fields]
+    return valid.selectExpr("record_id", "received_at", *columns)
 
 
 def valid_rows(records: DataFrame, table: Table, write_mode: str) -> DataFrame:

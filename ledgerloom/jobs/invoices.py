@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.clock import EXTRACT_CLOCK, day_of
+from ledgerloom.facts import is_unsettled, with_payments
 from ledgerloom.functions.dates import instant
 from ledgerloom.jobs.runner import Job, run_job
 from ledgerloom.operators.changes import update_where
-from ledgerloom.reports.facts import is_unsettled, with_payments
 from ledgerloom.schema import INVOICES, PAYMENTS
 from ledgerloom.sources.state import Transaction, open_state
 

@@ -1,9 +1,7 @@
 """Rolling exchange rates forward, and archiving them before retention deletes them."""
 
-from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +70,7 @@ def update_exchange_rates(
     change: Column | None = None,
 ) -> DataFrame:
     """Append the next rate of every pair to the history. Returns the appended rows: none after an error."""
-    job = replace(UPDATE_RATES, work=partial(_append_next_rates, change=change))
-    run = run_job(open_state(spark, data_dir, state_dir), job, clock)
+    run = run_job(open_state(spark, data_dir, state_dir), UPDATE_RATES.configured(change=change), clock)
     if run.rows is None:
         return no_rows(spark, f"{EXCHANGE_RATES.ddl}, previous_id bigint, previous_rate decimal(18,6)")
     return run.rows

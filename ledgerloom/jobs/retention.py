@@ -40,14 +40,24 @@ PURGE_RUNS = Job("purge_run_details", JOB_RUN_DETAILS, purge_runs, message=None,
 
 
 def cleanup_history(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, clock: datetime = EXTRACT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    clock: datetime = EXTRACT_CLOCK,
+    log_days: int = LOG_DAYS,
+    rate_days: int = RATE_DAYS,
 ) -> DataFrame:
     """Trim the audit log and the rate history together, and list the rows that remain of them."""
-    return run_job(open_state(spark, data_dir, state_dir), CLEANUP, clock).rows
+    job = CLEANUP.configured(log_days=log_days, rate_days=rate_days)
+    return run_job(open_state(spark, data_dir, state_dir), job, clock).rows
 
 
 def purge_run_details(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, clock: datetime = EXTRACT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    clock: datetime = EXTRACT_CLOCK,
+    days: int = RUN_DAYS,
 ) -> DataFrame:
     """Purge the scheduler's run history and return what remains. Writes no audit row."""
-    return run_job(open_state(spark, data_dir, state_dir), PURGE_RUNS, clock).rows
+    return run_job(open_state(spark, data_dir, state_dir), PURGE_RUNS.configured(days=days), clock).rows

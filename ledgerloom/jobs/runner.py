@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -33,6 +33,10 @@ class Job:
     message: str | None
     logs_errors: bool = True
 
+    def configured(self, **options) -> "Job":
+        """The same job with further arguments for its ``work``."""
+        return replace(self, work=partial(self.work, **options))
+
 
 @dataclass(frozen=True)
 class JobRun:

@@ -1,8 +1,6 @@
 """The daily sales summary: order count, revenue and mean order value per UTC day."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +57,7 @@ def refresh_daily_sales_summary(
     """
     state = open_state(spark, data_dir, state_dir)
     if earlier_clock and state.read(DAILY_SALES_SUMMARY).isEmpty():
-        run_job(state, replace(REFRESH_SUMMARY, work=partial(_refresh, future_orders=False)), earlier_clock)
+        run_job(state, REFRESH_SUMMARY.configured(future_orders=False), earlier_clock)
     run_job(state, REFRESH_SUMMARY, clock)
     return state.read(DAILY_SALES_SUMMARY)
 

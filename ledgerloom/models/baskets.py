@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.facts import lines_of, not_cancelled
 from ledgerloom.operators.itemsets import frequent_itemsets
-from ledgerloom.reports.facts import lines_of, not_cancelled
 from ledgerloom.schema import SALES_ORDER_ITEMS, SALES_ORDERS
 from ledgerloom.sources.tables import scan_tables
 

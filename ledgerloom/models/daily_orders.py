@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.facts import not_cancelled
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.models.smoothing import faded_sum
 from ledgerloom.operators.calendar import fill_days
-from ledgerloom.reports.facts import not_cancelled
 from ledgerloom.schema import SALES_ORDERS
 from ledgerloom.sources.tables import scan_table
 

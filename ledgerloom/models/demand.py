@@ -9,11 +9,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.facts import lines_of, not_cancelled
 from ledgerloom.functions.dates import day_start, utc_date
 from ledgerloom.models.daily_orders import FORECAST_START
 from ledgerloom.models.smoothing import faded_count, faded_sum
 from ledgerloom.operators.joins import lookup
-from ledgerloom.reports.facts import lines_of, not_cancelled
 from ledgerloom.schema import PRODUCTS, SALES_ORDER_ITEMS, SALES_ORDERS
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import scan_tables

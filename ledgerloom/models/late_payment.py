@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.clock import EXTRACT_CLOCK, day_of
+from ledgerloom.facts import not_cancelled
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.operators.joins import lookup
-from ledgerloom.reports.facts import not_cancelled
 from ledgerloom.schema import HOME_CURRENCY, INVOICES, PAYMENTS, SALES_ORDERS
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import scan_tables

@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.facts import lines_of, not_cancelled
 from ledgerloom.functions.dates import day_start
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import look_back
 from ledgerloom.operators.ranking import latest_per_key, top_per_key
-from ledgerloom.reports.facts import lines_of, not_cancelled
 from ledgerloom.schema import PRODUCTS, SALES_ORDER_ITEMS, SALES_ORDERS
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import scan_tables

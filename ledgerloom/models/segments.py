@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.clock import EXTRACT_CLOCK, day_of
+from ledgerloom.facts import not_cancelled
 from ledgerloom.functions.dates import day_start, utc_date
-from ledgerloom.reports.facts import not_cancelled
 from ledgerloom.schema import SALES_ORDERS
 from ledgerloom.sources.scratch import materialize, materialize_and_count
 from ledgerloom.sources.tables import scan_table

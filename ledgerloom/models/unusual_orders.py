@@ -3,21 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.facts import not_cancelled
 from ledgerloom.functions.dates import SECONDS_PER_DAY
 from ledgerloom.operators.joins import lookup
-from ledgerloom.reports.facts import not_cancelled
+from ledgerloom.operators.ordered import look_back
 from ledgerloom.schema import PRODUCTS, SALES_ORDER_ITEMS, SALES_ORDERS
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import scan_tables
 
 # The traits behind each aspect of an order. Time of day is a point on a circle, so 23:59 is near 00:01.
 _ASPECTS = {
-    "amount": ("log_amount",),
-    "quantity": ("log_quantity",),
-    "price": ("lowest_markup", "highest_markup"),
-    "timing": ("time_x", "time_y"),
+    "amount": [("log_amount",)],
+    "quantity": [("log_quantity",)],
+    "price": [("lowest_markup", "highest_markup")],
+    "timing": [("time_x", "time_y"), ("log_pause",)],
 }
-_TRAITS = [trait for traits in _ASPECTS.values() for trait in traits]
+_TRAITS = [trait for points in _ASPECTS.values() for point in points for trait in point]
 _HABIT_KEY = ["customer_id", "currency"]
 # A customer's habit is pulled towards that of the currency as if by this many orders.
 _PRIOR_ORDERS = 5
@@ -26,7 +27,7 @@ _MIN_VARIANCE = 0.01
 
 
 def order_traits(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order's amount, largest quantity and extreme prices against list, in logs, and its time of day."""
+    """Each order's amount, largest quantity, extreme prices against list, time of day and hours since the last."""
     list_prices = products.select(F.col("id").alias("product_id"), _magnitude("unit_price").alias("list_price"))
     markup = _magnitude("unit_price") / F.col("list_price")
     lines = (
@@ -39,7 +40,8 @@ def order_traits(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
         )
     )
     angle = F.radians(F.pmod(F.unix_seconds("order_date"), F.lit(SECONDS_PER_DAY)) * 360 / SECONDS_PER_DAY)
-    headers = not_cancelled(orders).select(
+    in_turn = look_back(not_cancelled(orders), _HABIT_KEY, ["order_date", "id"], last={"before": F.col("order_date")})
+    headers = in_turn.select(
         F.col("id").alias("order_id"),
         *_HABIT_KEY,
         "order_date",
@@ -47,6 +49,7 @@ def order_traits(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
         (F.signum("total_amount") * F.log(_magnitude("total_amount"))).alias("log_amount"),
         F.cos(angle).alias("time_x"),
         F.sin(angle).alias("time_y"),
+        F.log1p((F.unix_seconds("order_date") - F.unix_seconds("before")) / 3600).alias("log_pause"),
     )
     return headers.join(lines, "order_id", "left")
 
@@ -61,7 +64,7 @@ def order_scores(orders: DataFrame, items: DataFrame, products: DataFrame, thres
     traits = materialize(order_traits(orders, items, products))
     habits = traits.groupBy(*_HABIT_KEY).agg(*(_moments(trait).alias(f"own_{trait}") for trait in _TRAITS))
     norms = traits.groupBy("currency").agg(*(_moments(trait).alias(f"all_{trait}") for trait in _TRAITS))
-    scores = {f"{aspect}_score": _deviation(names) for aspect, names in _ASPECTS.items()}
+    scores = {f"{aspect}_score": F.array_max(F.array(*map(_deviation, points))) for aspect, points in _ASPECTS.items()}
     scored = lookup(traits, lookup(habits, norms, ["currency"]), _HABIT_KEY).withColumns(scores)
     score = F.greatest(*scores)
     return scored.select(

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.facts import is_unsettled, not_cancelled, payment_totals
 from ledgerloom.functions.dates import at_most_apart, utc_date
 from ledgerloom.operators.ordered import look_back
-from ledgerloom.reports.facts import is_unsettled, not_cancelled, payment_totals
 from ledgerloom.schema import INVOICES, PAYMENTS, SALES_ORDER_ITEMS, SALES_ORDERS
 from ledgerloom.sources.tables import scan_table, scan_tables
 

@@ -31,7 +31,9 @@ def audit_stored_references(
     spark: SparkSession, data_dir: str, tables: tuple[Table, ...] = EXTRACTED_TABLES
 ) -> DataFrame:
     """The orphans among the stored tables; see ``orphaned_rows``."""
-    return orphaned_rows(dict(zip(tables, scan_tables(spark, data_dir, *tables))))
+    parent_names = {field.references for table in tables for field in table.foreign_keys}
+    linked = [table for table in tables if table.foreign_keys or table.name in parent_names]
+    return orphaned_rows(dict(zip(linked, scan_tables(spark, data_dir, *linked))))
 
 
 def rule_scorecard(rows: DataFrame, table: Table) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.facts import not_cancelled
 from ledgerloom.functions.dates import utc_date, utc_month
-from ledgerloom.reports.facts import not_cancelled
 from ledgerloom.schema import SALES_ORDER_ITEMS, SALES_ORDERS
 from ledgerloom.sources.tables import scan_table
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.clock import EXTRACT_CLOCK, in_utc
+from ledgerloom.facts import open_invoices
 from ledgerloom.functions.dates import at_most_apart, instant, micros, utc_date
 from ledgerloom.functions.money import times_rate
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import as_of_join, look_back
 from ledgerloom.operators.ranking import latest_per_key
-from ledgerloom.reports.facts import open_invoices
 from ledgerloom.schema import EXCHANGE_RATES, HOME_CURRENCY, INVOICES, PAYMENTS, SALES_ORDERS
 from ledgerloom.sources.tables import scan_table, scan_tables
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.clock import EXTRACT_CLOCK, day_of
+from ledgerloom.facts import is_unsettled, not_cancelled, open_invoices, with_payments
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.operators.calendar import fill_days
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.reports.facts import is_unsettled, not_cancelled, open_invoices, with_payments
 from ledgerloom.schema import CUSTOMERS, INVOICES, PAYMENTS, SALES_ORDERS
 from ledgerloom.sources.tables import scan_tables
 

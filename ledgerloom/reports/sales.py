@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.clock import EXTRACT_CLOCK, day_of
+from ledgerloom.facts import lines_of, not_cancelled
 from ledgerloom.functions.dates import day_start, utc_date, utc_month
 from ledgerloom.functions.money import checked_cast, mean_in_cents
 from ledgerloom.operators.calendar import fill_days
 from ledgerloom.operators.ranking import top_per_key
-from ledgerloom.reports.facts import lines_of, not_cancelled
 from ledgerloom.schema import HOME_CURRENCY, PRODUCTS, SALES_ORDER_ITEMS, SALES_ORDERS
 from ledgerloom.sources.tables import scan_table, scan_tables
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.clock import EXTRACT_CLOCK, day_of
+from ledgerloom.facts import lines_of, not_cancelled, units_by_product
 from ledgerloom.functions.dates import day_start
 from ledgerloom.ingest.records import valid_rows
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import look_back
-from ledgerloom.reports.facts import lines_of, not_cancelled, units_by_product
 from ledgerloom.schema import (
     INBOUND_RECORDS,
     INVENTORY,

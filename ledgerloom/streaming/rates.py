@@ -18,7 +18,7 @@ def follow_quotes(state: StateFolder, quotes: DataFrame, every: str | None = Non
     def store(transaction: Transaction, changed: DataFrame) -> None:
         overwrite_keys(transaction, CURRENT_RATES, changed, PAIR)
 
-    return start_stream(state, "latest_rates", latest_rates(quotes), store, every)
+    return start_stream(state, "latest_rates", latest_rates(quotes), store, every, few_keys=True)
 
 
 def stream_latest_rates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.clock import EXTRACT_CLOCK
+from ledgerloom.facts import not_cancelled
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.functions.money import checked_cast
 from ledgerloom.ingest.records import valid_rows
 from ledgerloom.jobs.sales_summary import upsert_summary
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.reports.facts import not_cancelled
 from ledgerloom.reports.sales import daily_sales_totals
 from ledgerloom.schema import DAILY_SALES_SUMMARY, INBOUND_RECORDS, SALES_ORDERS, plain_table
 from ledgerloom.sources.scratch import materialized
@@ -48,7 +48,7 @@ def follow_new_orders(
     def store(transaction: Transaction, changed_days: DataFrame) -> None:
         upsert_summary(transaction, changed_days, now())
 
-    return start_stream(state, "daily_sales", daily_sales_totals(orders), store, every)
+    return start_stream(state, "daily_sales", daily_sales_totals(orders), store, every, few_keys=True)
 
 
 def stream_daily_sales(

@@ -1,8 +1,10 @@
 """Applying a stream to stored tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.changes import append_rows
@@ -10,6 +12,9 @@ from ledgerloom.schema import Table
 from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.state import StateFolder, Transaction
 
+_PARTITIONS_FOR_FEW_KEYS = 2
+_CHANGING_SETTINGS = Lock()
+
 
 def start_stream(
     state: StateFolder,
@@ -17,12 +22,14 @@ def start_stream(
     stream: DataFrame,
     apply_batch: Callable[[Transaction, DataFrame], object],
     every: str | None = None,
+    few_keys: bool = False,
 ) -> StreamingQuery:
     """Pass each batch of new or changed rows to ``apply_batch`` in a transaction of its own.
 
     The batch number is published with the changes, so a batch that Spark repeats after a stop is not
     applied again. With ``every``, such as ``"1 minute"``, the stream keeps running; without, it ends when
-    it has caught up. Starting it again under the same name resumes it.
+    it has caught up. Starting it again under the same name resumes it. An aggregation with ``few_keys``
+    keeps its state in few partitions, each of which costs a file per batch, however large the cluster.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +40,9 @@ def start_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", str(state.location / f"_checkpoints/{name}")).start()
+    writer = writer.option("checkpointLocation", str(state.location / f"_checkpoints/{name}"))
+    with _shuffle_partitions(stream.sparkSession, _PARTITIONS_FOR_FEW_KEYS) if few_keys else nullcontext():
+        return writer.start()
 
 
 def overwrite_keys(
@@ -46,3 +55,16 @@ def overwrite_keys(
         return append_rows(stored.join(changed, list(keys), "anti"), kept).select(*table.columns).hint("rebalance")
 
     transaction.merge(table, changed, keys, swap)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
+    setting = "spark.sql.shuffle.partitions"
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

@@ -61,7 +61,7 @@ def test_a_rerun_loads_nothing_twice_whether_the_load_stopped_or_finished(spark,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loads, "quarantine", stop)
+        patch.setattr(loads, "quarantine_by_id", stop)
         load(2)
     assert state.read(EXCHANGE_RATES).isEmpty()
     assert (load(2), load(2), load(3)) == ([0, 1], [], [2])

@@ -187,7 +187,7 @@ def test_planted_oddities_are_flagged_for_their_reason_and_only_for_their_custom
     draw, orders, items = random.Random(8), [], []
 
     def order(customer, amount=100, quantity=2, price=50, hour=0):
-        placed = CLOCK - timedelta(days=len(orders), hours=hour, minutes=draw.randrange(30))
+        placed = CLOCK + timedelta(days=sum(o["customer_id"] == customer for o in orders), hours=hour + draw.random())
         orders.append({"customer_id": customer, "order_date": placed, "total_amount": amount + draw.randrange(20)})
         items.append({"product_id": 1, "quantity": quantity + draw.randrange(2), "unit_price": price})
         return len(orders)
@@ -201,6 +201,7 @@ def test_planted_oddities_are_flagged_for_their_reason_and_only_for_their_custom
         (order(1, quantity=800), "quantity"),
         (order(1, price=1), "price"),
         (order(1, hour=12), "timing"),
+        (order(1, hour=24 * 300), "timing"),
     ]
     data = extract(products=[{"unit_price": 50}], sales_orders=orders, sales_order_items=items)
     assert values(detect_unusual_orders(spark, data).where("needs_review"), "order_id", "main_reason") == planted
