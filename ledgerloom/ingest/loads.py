@@ -11,14 +11,14 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.ingest.quarantine import flag_orphans, quarantine_by_id, rejected_by_verdict
+from ledgerloom.ingest.quarantine import QUARANTINE, flag_orphans, quarantine_by_id, rejected_by_verdict
 from ledgerloom.ingest.records import examine, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.joins import not_yet_in
 from ledgerloom.schema import EXCHANGE_RATES, INBOUND_RECORDS, LOADABLE_TABLES, SALES_ORDERS, Table, plain_table
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.state import StateFolder, Transaction, open_state
+from ledgerloom.sources.state import Transaction, open_state
 from ledgerloom.sources.tables import scan_table
 
 LOAD_OUTCOMES = plain_table("load_outcomes", record_id="bigint", table_name="string", outcome="string")
@@ -26,10 +26,11 @@ LOAD_OUTCOMES = plain_table("load_outcomes", record_id="bigint", table_name="str
 
 def load_erp_tables(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load all inbound records other than upserts into the 14 loadable tables; see ``load_inserts``."""
-    return load_inserts(open_state(spark, data_dir, state_dir), scan_table(spark, data_dir, INBOUND_RECORDS))
+    with open_state(spark, data_dir, state_dir).transaction() as transaction:
+        return load_inserts(transaction, scan_table(spark, data_dir, INBOUND_RECORDS))
 
 
-def load_inserts(state: StateFolder, records: DataFrame, tables: Sequence[Table] = LOADABLE_TABLES) -> DataFrame:
+def load_inserts(transaction: Transaction, records: DataFrame, tables: Sequence[Table] = LOADABLE_TABLES) -> DataFrame:
     """Load records, parents first, and return each one's ``record_id``, ``table_name`` and ``outcome``.
 
     The outcome is ``malformed``, ``invalid``, or what ``admit`` decides. A child may refer to a stored
@@ -39,39 +40,42 @@ def load_inserts(state: StateFolder, records: DataFrame, tables: Sequence[Table]
     """
     left_out = [table.name for table in LOADABLE_TABLES if table not in tables]
     inserts = records.where((F.col("write_mode") != "upsert") & ~F.col("table_name").isin(left_out))
-    with state.transaction() as transaction:
-        examined = _examine_new(transaction, inserts)
-        stored = {table: transaction.read(table) for table in tables}
-        decided: dict[Table, DataFrame] = {}
-
-        def parent_rows(parent: Table) -> DataFrame:
-            if parent not in tables:
-                return transaction.read(parent)
-            return stored[parent].select("id").union(_loaded(decided[parent]).select("id").dropna())
-
-        def decide(table: Table) -> None:
-            rows = flag_orphans(typed_rows(examined, table), table, parent_rows)
-            decided[table] = materialize(admit(rows, stored[table], table))
-
-        def store(table: Table) -> None:
-            # An assigned id must not give an orphan a parent by chance.
-            mentioned = [
-                children.select(F.col(field.name).alias("id"))
-                for child in tables
-                for field in child.foreign_keys
-                if field.references == table.name
-                for children in (stored[child], decided[child])
-            ]
-            rows = _with_ids(transaction, table, _loaded(decided[table]), *mentioned).select(*table.columns)
-            if transaction.owns(table):
-                transaction.append(table, rows)
-            else:
-                transaction.replace(table, append_rows(stored[table], rows))
-
-        for generation in _parents_first(tables):
-            run_concurrently(state.spark, decide, generation)
-        run_concurrently(state.spark, store, tables)
-        return _record_outcomes(transaction, inserts, examined, decided)
+    examined = _examine_new(transaction, inserts)
+    stored = {table: transaction.read(table) for table in tables}
+    decided: dict[Table, DataFrame] = {}
+
+    def parent_rows(parent: Table) -> DataFrame:
+        if parent not in tables:
+            return transaction.read(parent)
+        return stored[parent].select("id").union(_loaded(decided[parent]).select("id").dropna())
+
+    def decide(table: Table) -> None:
+        rows = flag_orphans(typed_rows(examined, table), table, parent_rows)
+        decided[table] = materialize(admit(rows, stored[table], table))
+
+    def store(table: Table) -> None:
+        # An assigned id must not give an orphan a parent by chance.
+        referred_to = [*_references_to(table, stored), *_references_to(table, decided)]
+        rows = _with_ids(transaction, table, _loaded(decided[table]), *referred_to).select(*table.columns)
+        if transaction.owns(table):
+            transaction.append(table, rows)
+        else:
+            transaction.replace(table, append_rows(stored[table], rows))
+
+    for generation in _parents_first(tables):
+        run_concurrently(transaction.spark, decide, generation)
+    run_concurrently(transaction.spark, store, tables)
+    return _record_outcomes(transaction, inserts, examined, decided)
+
+
+def retry_orphans(transaction: Transaction, tables: Sequence[Table] = LOADABLE_TABLES) -> DataFrame:
+    """Load again the inserts that were quarantined as orphans, since a parent can arrive after its child."""
+    is_orphan = (F.col("outcome") == "orphan") & F.col("table_name").isin([table.name for table in tables])
+    is_orphan_insert = is_orphan & (F.col("write_mode") == "insert")
+    records = transaction.read(QUARANTINE).where(is_orphan_insert).select(*INBOUND_RECORDS.columns)
+    transaction.delete(QUARANTINE, is_orphan_insert)
+    transaction.delete(LOAD_OUTCOMES, is_orphan)
+    return load_inserts(transaction, records, tables)
 
 
 def load_sales_orders(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -148,6 +152,16 @@ def _loaded(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("outcome") == "loaded")
 
 
+def _references_to(parent: Table, rows_by_table: dict[Table, DataFrame]) -> list[DataFrame]:
+    """Every column that refers to ``parent``, as ``id``."""
+    return [
+        rows.select(F.col(field.name).alias("id"))
+        for table, rows in rows_by_table.items()
+        for field in table.foreign_keys
+        if field.references == parent.name
+    ]
+
+
 def _with_ids(transaction: Transaction, table: Table, rows: DataFrame, *avoided: DataFrame) -> DataFrame:
     """Keep sent ids, and give the other rows ids that are neither stored, sent nor otherwise to be avoided."""
     with_sent_id = rows.where(F.col("id").isNotNull())

@@ -31,7 +31,8 @@ def merge_product_changes(spark: SparkSession, data_dir: str, state_dir: str | N
     """Load the inbound product categories, then merge new versions of products by SKU. The last received wins."""
     records = scan_table(spark, data_dir, INBOUND_RECORDS)
     state = open_state(spark, data_dir, state_dir)
-    load_inserts(state, records_for(records, PRODUCT_CATEGORIES, "insert"), [PRODUCT_CATEGORIES])
+    with state.transaction() as transaction:
+        load_inserts(transaction, records_for(records, PRODUCT_CATEGORIES, "insert"), [PRODUCT_CATEGORIES])
     return merge_upserts(state, records, PRODUCTS)
 
 

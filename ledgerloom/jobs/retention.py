@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.clock import EXTRACT_CLOCK
 from ledgerloom.jobs.runner import Job, run_job
 from ledgerloom.operators.changes import append_rows, older_than
+from ledgerloom.reports.rates import latest_rates
 from ledgerloom.schema import CRON_JOB_LOGS, EXCHANGE_RATES, JOB_RUN_DETAILS
 from ledgerloom.sources.state import Transaction, open_state
+from ledgerloom.sources.tables import scan_table
 
 LOG_DAYS = 7
 RATE_DAYS = 30
@@ -61,3 +63,16 @@ def purge_run_details(
 ) -> DataFrame:
     """Purge the scheduler's run history and return what remains. Writes no audit row."""
     return run_job(open_state(spark, data_dir, state_dir), PURGE_RUNS.configured(days=days), clock).rows
+
+
+def expiring_rate_pairs(
+    spark: SparkSession, data_dir: str, clock: datetime = EXTRACT_CLOCK, notice_days: int = 7
+) -> DataFrame:
+    """The pairs whose last quote cleanup deletes within ``notice_days``, unless a newer one comes first.
+
+    The rate job continues only pairs that it finds, so such a pair would be gone for good. ``expired`` is
+    true if the next cleanup already deletes it.
+    """
+    latest = latest_rates(scan_table(spark, data_dir, EXCHANGE_RATES))
+    at_risk = latest.where(older_than("fetched_at", clock, RATE_DAYS - notice_days))
+    return at_risk.withColumn("expired", older_than("fetched_at", clock, RATE_DAYS))

@@ -13,7 +13,7 @@ from ledgerloom.operators.changes import append_rows
 from ledgerloom.plans.cycle import MAINTENANCE_JOBS, run_cycle
 from ledgerloom.schema import ERP_TABLES, INBOUND_RECORDS
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources.state import StateFolder, open_state
+from ledgerloom.sources.state import StateFolder, Transaction, open_state
 from ledgerloom.sources.tables import scan_table
 
 
@@ -27,9 +27,10 @@ def load_and_maintain(
     """
     state = open_state(spark, data_dir, state_dir)
     before = table_sizes(state)
-    outcomes = load_inserts(state, scan_table(spark, data_dir, INBOUND_RECORDS))
+    with state.transaction() as transaction:
+        outcomes = load_inserts(transaction, scan_table(spark, data_dir, INBOUND_RECORDS))
+        take_over_tables(transaction)
     loaded = _count_by_table(outcomes.where(F.col("outcome") == "loaded"))
-    take_over_tables(state)
     changes = sum((run.changes for run in run_cycle(state, MAINTENANCE_JOBS, clock)), Counter())
     after = table_sizes(state)
 
@@ -46,11 +47,10 @@ def load_and_maintain(
     return spark.createDataFrame(pa.Table.from_pylist(report))
 
 
-def take_over_tables(state: StateFolder) -> None:
+def take_over_tables(transaction: Transaction) -> None:
     """Write every table that is empty or still lies in the extract, so that the state folder stands alone."""
-    with state.transaction() as transaction:
-        outside = [table for table in ERP_TABLES if not transaction.owns(table)]
-        run_concurrently(state.spark, lambda table: transaction.replace(table, transaction.read(table)), outside)
+    outside = [table for table in ERP_TABLES if not transaction.owns(table)]
+    run_concurrently(transaction.spark, lambda table: transaction.replace(table, transaction.read(table)), outside)
 
 
 def table_sizes(state: StateFolder) -> Counter[str]:

@@ -138,7 +138,7 @@ def match_runs_to_logs(runs: DataFrame, logs: DataFrame) -> DataFrame:
     opening, logging, closing = -1, 0, 1
     can_match = F.col("jobname").isNotNull() & (F.col("start_time") <= F.col("end_time"))
     readings = runs.where(can_match).select(
-        F.concat(F.lit("job_"), F.translate("jobname", "-", "_")).alias("job_name"),
+        F.expr("'job_' || replace(jobname, '-', '_')").alias("job_name"),
         F.stack(F.lit(2), "start_time", F.lit(opening), "end_time", F.lit(closing)).alias("run_at", "side"),
         "id",
     )

@@ -11,9 +11,12 @@ from ledgerloom.sources.state import StateFolder
 
 
 def stream_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
-    """Read the files that are in a folder, or arrive there later, as a stream with a declared schema."""
-    stream = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return stream.selectExpr(*table.columns)
+    """Read the files that are in a folder, or arrive there later, as a stream with a declared schema.
+
+    A file counts however old it is; by default Spark would skip one that is a week older than the newest.
+    """
+    reader = spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(folder).selectExpr(*table.columns)
 
 
 def replay(state: StateFolder, data_dir: str, table: Table, batches: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom.ingest import loads
 from ledgerloom.ingest.inserts import ConstraintViolation, insert_rows
-from ledgerloom.ingest.loads import LOAD_OUTCOMES, append_rate_feed, load_inserts, load_sales_orders
+from ledgerloom.ingest.loads import LOAD_OUTCOMES, append_rate_feed, load_inserts, load_sales_orders, retry_orphans
 from ledgerloom.ingest.merges import merge_order_changes, upsert_inventory
 from ledgerloom.ingest.quarantine import QUARANTINE
 from ledgerloom.ingest.staging import STAGING, gate_load_batches, staged_rows
@@ -19,6 +19,11 @@ from tests.support import CLOCK, frame, record, values
 TOP = 2**63 - 1
 
 
+def load_into(state, records, *tables):
+    with state.transaction() as transaction:
+        return load_inserts(transaction, frame(state.spark, INBOUND_RECORDS, records), tables)
+
+
 def test_a_first_load_writes_every_table_and_quarantines_the_rest(spark, extract, state_dir):
     records = [
         record(1, "sales_orders", {"order_no": "early", "customer_id": "50"}),
@@ -54,8 +59,8 @@ def test_a_rerun_loads_nothing_twice_whether_the_load_stopped_or_finished(spark,
     quote = {"base_currency": "AAA", "quote_currency": "THB", "rate": "1"}
 
     def load(count):
-        records = frame(spark, INBOUND_RECORDS, [record(n, "exchange_rates", quote) for n in range(count)])
-        return values(load_inserts(state, records, [EXCHANGE_RATES]), "record_id")
+        records = [record(n, "exchange_rates", quote) for n in range(count)]
+        return values(load_into(state, records, EXCHANGE_RATES), "record_id")
 
     def stop(*_):
         raise InterruptedError
@@ -81,12 +86,23 @@ def test_assigned_ids_avoid_sent_ids_even_the_highest(spark, extract, state_dir)
 
 def test_assigned_ids_give_no_orphan_a_parent(spark, extract):
     state = open_state(spark, extract(sales_orders=[{"customer_id": missing} for missing in range(1, 9000)]))
-    records = frame(spark, INBOUND_RECORDS, [record(1, "customers", {"code": "NEW", "name": "n"})])
-    load_inserts(state, records, [CUSTOMERS, SALES_ORDERS])
+    load_into(state, [record(1, "customers", {"code": "NEW", "name": "n"})], CUSTOMERS, SALES_ORDERS)
     (assigned,) = values(state.read(CUSTOMERS), "id")
     assert assigned not in values(state.read(SALES_ORDERS), "customer_id")
 
 
+def test_an_orphan_is_loaded_on_retry_once_its_parent_has_arrived(spark, extract):
+    state = open_state(spark, extract())
+    records = [record(n, "sales_orders", {"order_no": str(n), "customer_id": str(n)}) for n in (1, 2)]
+    records.append(record(3, "customers", {"id": "1", "code": "LATE", "name": "n"}))
+    assert values(load_into(state, records, SALES_ORDERS), "outcome") == ["orphan", "orphan"]
+    assert values(load_into(state, records, CUSTOMERS), "outcome") == ["loaded"]
+    with state.transaction() as transaction:
+        retry_orphans(transaction, [SALES_ORDERS])
+    assert values(state.read(LOAD_OUTCOMES), "record_id", "outcome") == [(1, "loaded"), (2, "orphan"), (3, "loaded")]
+    assert values(state.read(QUARANTINE), "record_id") == [2] and values(state.read(SALES_ORDERS), "order_no") == ["1"]
+
+
 def test_feed_ids_do_not_depend_on_input_order_or_sent_ids(spark, extract):
     quote = {"id": "1", "base_currency": "AAA", "quote_currency": "THB", "rate": "0.0000005"}
     records = [record(n, "exchange_rates", quote) for n in range(5)]

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerloom.schema import INVOICES, PAYMENTS
@@ -43,6 +44,19 @@ def test_an_error_publishes_nothing_and_its_files_are_listed_as_obsolete(state):
     assert len(abandoned) == 1 and state.obsolete_folders(PAYMENTS) == abandoned
 
 
+def test_tasks_that_die_while_writing_leave_no_row_twice(spark, state):
+    def die_halfway_at_first(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    with state.transaction() as transaction:
+        rows = transaction.with_new_ids(PAYMENTS, spark.range(50_000).toDF("invoice_id"), ["invoice_id"])
+        added = transaction.append(PAYMENTS, rows.mapInArrow(die_halfway_at_first, rows.schema))
+    assert values(added) == values(rows) and transaction.changes.total() == 50_000
+
+
 def test_only_files_with_affected_rows_are_rewritten(spark, state):
     with state.transaction() as transaction:
         added = transaction.append(PAYMENTS, frame(spark, PAYMENTS, [{"id": 8}, {"id": 9}]).repartitionByRange(2, "id"))
