@@ -1,12 +1,9 @@
-"""Strict readers for JSON objects and typed values.
+"""Strict readers for JSON objects and typed values, as Spark SQL expressions.
 
 Spark's own parsers are lenient: they trim, accept partial dates and ignore what follows a JSON value.
 These expressions accept exactly one written form per type and never fail on bad input.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _YEAR = r"(?!0000)[0-9]{4}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _TIME = rf"T{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?"
@@ -33,7 +30,7 @@ _SAFE_FORMS = {
     "timestamp": rf"{_SAFE_DATE}{_TIME}(?:Z|[+-](?:0[0-9]|1[0-4]):[0-5][0-9])",
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Steps from the previous match over whole strings to the next number that stands as a value.
@@ -41,27 +38,25 @@ _NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*
 _NESTED_VALUE = r'"\s*:\s*[\[{]'
 
 
-def json_members(text: Column) -> Column:
-    """The members of a JSON object as a map of texts; null unless the text is one complete object.
+def json_members_sql(text: str) -> str:
+    """SQL for the members of a JSON object as a map of texts; null unless the text is one complete object.
 
     A JSON null gives a null value, and any other value that is not a string gives its JSON text.
-    Numbers are put in quotes before parsing, because Spark would pass them through a double.
+    Numbers are put in quotes before parsing, because Spark would pass them through a double. Nested
+    values, in which that would show, are taken from a second parse.
     """
-    members = _whole_object(F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"'), text)
-    with_nested_values_as_sent = F.map_zip_with(
-        members,
-        _whole_object(text, text),
-        lambda _, quoted, as_sent: F.when(quoted.rlike(r"^[\[{]"), as_sent).otherwise(quoted),
-    )
-    return F.when(text.rlike(_NESTED_VALUE), with_nested_values_as_sent).otherwise(members)
+    members = _whole_object_sql(f"""regexp_replace({text}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')""", text)
+    nested_as_sent = r"(name, quoted, as_sent) -> if(quoted RLIKE r'^[\[{]', as_sent, quoted)"
+    with_nested_values = f"map_zip_with({members}, {_whole_object_sql(text, text)}, {nested_as_sent})"
+    return f"if({text} RLIKE r'{_NESTED_VALUE}', {with_nested_values}, {members})"
 
 
-def _whole_object(text: Column, original: Column) -> Column:
+def _whole_object_sql(text: str, original: str) -> str:
     """Parse ``[text, end mark]``. The mark is the second element only if the text is one object."""
-    mark = F.xxhash64(original).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), mark, F.lit('"}]'))
-    parsed_once = F.array(F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON))
-    return F.transform(parsed_once, lambda both: F.when(F.get(both, 1)["end"] == mark, F.get(both, 0)))[0]
+    mark = f"CAST(xxhash64({original}) AS string)"
+    wrapped = f"""'[' || {text} || ',{{"end":"' || {mark} || '"}}]'"""
+    parsed = f"from_json({wrapped}, 'array<map<string,string>>', {_STRICT_JSON})"
+    return f"transform(array({parsed}), parts -> if(get(parts, 1)['end'] = {mark}, get(parts, 0), NULL))[0]"
 
 
 def type_fault_sql(text: str, sql_type: str) -> str:

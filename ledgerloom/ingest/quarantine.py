@@ -35,7 +35,7 @@ def flag_orphans(rows: DataFrame, table: Table, parent_rows: Callable[[Table], D
     flagged = rows
     for field in table.foreign_keys:
         found = f"_parent_of_{field.name}"
-        parent_ids = parent_rows(TABLES_BY_NAME[field.references]).select(F.col("id").alias(found))
-        flagged = flagged.join(parent_ids, F.col(field.name) == F.col(found), "left")
+        parents = parent_rows(TABLES_BY_NAME[field.references]).selectExpr(f"id AS {field.name}", f"true AS {found}")
+        flagged = lookup(flagged, parents, [field.name])
         reason = F.coalesce(reason, F.when(F.col(found).isNull(), f"{field.name}: not in {field.references}"))
     return flagged.select(*rows.columns, reason.alias("orphan_reason"))

@@ -13,12 +13,11 @@ object. Otherwise it is *invalid* if a column has a fault, and *valid* if none h
 
 import json
 import re
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.parsing import json_members, safe_form, type_fault_sql
+from ledgerloom.functions.parsing import json_members_sql, safe_form, type_fault_sql
 from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, NOW, Field, Table
 
 WRITE_MODES = ("insert", "upsert")
@@ -67,11 +66,11 @@ def examine(records: DataFrame) -> DataFrame:
     of each failing column), ``verdict`` (valid, invalid or malformed) and ``reason``, null if valid.
     Repeated deliveries stay repeated.
     """
-    members, rules = _members_and_rules()
+    members = f"if(plain, from_json(payload, 'map<string,string>'), {json_members_sql('payload')})"
     findings = f"struct(members, if(plain OR defect IS NOT NULL, array(), {_FAULTS_SQL}) AS faults, defect)"
     return (
         records.withColumn("plain", is_plainly_valid())
-        .withColumns({"members": members, "rules": rules})
+        .selectExpr("*", f"{members} AS members", f"if(plain, NULL, {_rules_sql()}) AS rules")
         .withColumn("defect", F.expr(_DEFECT_SQL))
         # Filters cannot be pushed below a generator, where each would parse the payload once more.
         .selectExpr(*INBOUND_RECORDS.columns, f"inline(array({findings}))")
@@ -126,15 +125,11 @@ def _plain_payload(table: Table) -> str:
     return rf'\A{all_sent}\{{(?:"(?:{member})"(?:, ?(?=")|(?=\}})))++\}}\z'
 
 
-@cache
-def _members_and_rules() -> tuple[Column, Column]:
-    """A record's payload as a map, and, unless it is ``plain``, the rules of its table's columns."""
+def _rules_sql() -> str:
+    """SQL for the rules of the columns of a record's table, looked up in one constant."""
     attributes = ("name", "type", "max_length", "domain", "required", "must_be_sent")
     rules = {
         table.name: [{name: getattr(field, name) for name in attributes} for field in table.fields]
         for table in LOADABLE_TABLES
     }
-    rules_by_table = F.from_json(F.lit(json.dumps(rules)), f"map<string, array<{_RULE_TYPE}>>")
-    payload, plain = F.col("payload"), F.col("plain")
-    members = F.when(plain, F.from_json(payload, "map<string,string>")).otherwise(json_members(payload))
-    return members, F.when(~plain, rules_by_table[F.col("table_name")])
+    return f"from_json('{json.dumps(rules)}', 'map<string, array<{_RULE_TYPE}>>')[table_name]"

@@ -9,6 +9,7 @@ from ledgerloom.clock import EXTRACT_CLOCK
 from ledgerloom.functions.dates import instant
 from ledgerloom.jobs.runner import Job, run_job
 from ledgerloom.operators.changes import update_where
+from ledgerloom.operators.joins import lookup
 from ledgerloom.schema import INVENTORY, PRODUCTS, STOCK_ALERTS
 from ledgerloom.sources.extract import no_rows
 from ledgerloom.sources.state import Transaction, open_state
@@ -20,7 +21,7 @@ STOCK_KEY = list(INVENTORY.unique_key)
 def low_stock(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """The stock rows of active products that are at or under the ``reorder_level``, which is added."""
     levels = products.where("is_active").select(F.col("id").alias("product_id"), "reorder_level")
-    return inventory.join(levels, "product_id").where(F.col("quantity") <= F.col("reorder_level"))
+    return lookup(inventory, levels, ["product_id"], "inner").where(F.col("quantity") <= F.col("reorder_level"))
 
 
 def low_stock_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to an aggregate with one row per key. Null keys match nothing.
+    """Join rows to a table or aggregate with one row per key. Null keys match nothing.
 
-    Adaptive execution splits an oversized join partition only if both inputs come straight from a
-    shuffle. An aggregate is already partitioned by its key and would skip that shuffle, which leaves a
-    hot key in one task. Joining on the keys packed into a struct gives each side a shuffle of its own.
-    Spark still broadcasts ``per_key`` when it measures it to be small.
+    Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle
+    and no later step reuses the join's partitioning. An aggregate on the same key, before or after the join,
+    breaks that and leaves a hot key in one task. Joining on the keys packed into a struct gives the join a
+    partitioning of its own. Spark still broadcasts ``per_key`` when it measures it to be small.
     """
     others = [name for name in per_key.columns if name not in keys]
     packed = per_key.dropna(subset=list(keys)).select(F.struct(*keys).alias("_key"), *others)

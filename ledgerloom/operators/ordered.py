@@ -65,7 +65,7 @@ def as_of_join(
     """
     values = [name for name in history.columns if name not in keys]
     events = append_rows(
-        # The hash gives rows of one key and instant an order, so that they too can be cut into slices.
+        # The hash sorts rows after the history of their instant, which has none, and lets them be cut into slices.
         rows.withColumns({"_time": F.col(time), "_asker": F.xxhash64(*rows.columns)}),
         history.select(
             *keys,

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.parsing import json_members
+from ledgerloom.functions.parsing import json_members_sql
 from ledgerloom.ingest import records as records_module
 from ledgerloom.ingest.records import examine, is_plainly_valid, valid_rows
 from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, SALES_ORDERS
@@ -26,7 +26,7 @@ def faults_of(spark, table_name, base, column, texts):
 
 def members_of(spark, texts):
     rows = frame(spark, INBOUND_RECORDS, [record(n, "any", text) for n, text in enumerate(texts)])
-    parsed = rows.select("record_id", json_members(F.col("payload"))).collect()
+    parsed = rows.selectExpr("record_id", json_members_sql("payload")).collect()
     return {texts[n]: members for n, members in parsed}
 
 

@@ -62,12 +62,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark, skewed):
     small_cluster = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     }
     counts = skewed.groupBy("k").count()
     with settings(spark, small_cluster):
         assert "skew=true" in executed_plan(lookup(skewed, counts, ["k"]))
+        assert "skew=true" in executed_plan(lookup(skewed, counts, ["k"]).groupBy("k", "id").max("count"))
     expected = skewed.join(counts, "k", "left")
     assert values(lookup(skewed, counts, ["k"]), "id", "count") == values(expected, "id", "count")
 
