@@ -8,6 +8,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -63,11 +64,20 @@ _OPTIONS = {
 }
 
 
+def _description(function: Callable) -> str:
+    """A function's docstring, followed by that of the transform it refers the reader to, if any."""
+    text = inspect.getdoc(function)
+    referral = re.search(r"; see ``(\w+)``", text)
+    if referral:
+        text = f"{text.replace(referral[0], '')}\n\n{inspect.getdoc(function.__globals__[referral[1]])}"
+    return text.replace("``", "")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=ledgerloom.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in entry_points().items():
-        about = inspect.getdoc(function).replace("``", "")
+        about = _description(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(function=function)
         command.add_argument("data_dir", help="an extract or a state folder")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.changes import append_rows, apply_defaults
 from ledgerloom.operators.constraints import check_bounds, check_columns, check_foreign_key, check_unique
 from ledgerloom.schema import TABLES_BY_NAME, Table
-from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.state import Transaction
 
 
@@ -28,15 +27,15 @@ def insert_rows(transaction: Transaction, table: Table, rows: DataFrame, clock:
     ``ConstraintViolation``, and appends nothing, if any row breaks a rule.
     """
     # Written out first, every row keeps its serial number through retries, even among equal rows.
-    with materialized(transaction.spark, rows.withColumn("_serial", F.monotonically_increasing_id())) as given:
-        _refuse_any(table, check_bounds(given, table))
-        if "id" in given.columns:
-            transaction.reserve_ids(table, given)
-        else:
-            given = transaction.with_new_ids(table, given, ["_serial"])
-        typed = apply_defaults(given, table, clock).select(*table.columns)
-        _refuse_any(table, append_rows(check_columns(typed, table), *_key_findings(transaction, table, typed)))
-        return transaction.append(table, typed)
+    given = transaction.materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    _refuse_any(table, check_bounds(given, table))
+    if "id" in given.columns:
+        transaction.reserve_ids(table, given)
+    else:
+        given = transaction.with_new_ids(table, given, ["_serial"])
+    typed = apply_defaults(given, table, clock).select(*table.columns)
+    _refuse_any(table, append_rows(check_columns(typed, table), *_key_findings(transaction, table, typed)))
+    return transaction.append(table, typed)
 
 
 def _key_findings(transaction: Transaction, table: Table, rows: DataFrame) -> list[DataFrame]:

@@ -17,7 +17,6 @@ from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.joins import not_yet_in
 from ledgerloom.schema import EXCHANGE_RATES, INBOUND_RECORDS, LOADABLE_TABLES, SALES_ORDERS, Table, plain_table
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.state import Transaction, open_state
 from ledgerloom.sources.tables import scan_table
 
@@ -25,9 +24,13 @@ LOAD_OUTCOMES = plain_table("load_outcomes", record_id="bigint", table_name="str
 
 
 def load_erp_tables(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Load all inbound records other than upserts into the 14 loadable tables; see ``load_inserts``."""
+    """Load all inbound records other than upserts into the 14 loadable tables; see ``load_inserts``.
+
+    Returns the outcomes of this load and of all earlier ones into the same state folder.
+    """
     with open_state(spark, data_dir, state_dir).transaction() as transaction:
-        return load_inserts(transaction, scan_table(spark, data_dir, INBOUND_RECORDS))
+        load_inserts(transaction, scan_table(spark, data_dir, INBOUND_RECORDS))
+        return transaction.read(LOAD_OUTCOMES)
 
 
 def load_inserts(transaction: Transaction, records: DataFrame, tables: Sequence[Table] = LOADABLE_TABLES) -> DataFrame:
@@ -51,7 +54,7 @@ def load_inserts(transaction: Transaction, records: DataFrame, tables: Sequence[
 
     def decide(table: Table) -> None:
         rows = flag_orphans(typed_rows(examined, table), table, parent_rows)
-        decided[table] = materialize(admit(rows, stored[table], table))
+        decided[table] = transaction.materialize(admit(rows, stored[table], table))
 
     def store(table: Table) -> None:
         # An assigned id must not give an orphan a parent by chance.
@@ -88,7 +91,7 @@ def load_sales_orders(spark: SparkSession, data_dir: str, state_dir: str | None
     with open_state(spark, data_dir, state_dir).transaction() as transaction:
         examined = _examine_new(transaction, records)
         rows = flag_orphans(typed_rows(examined, SALES_ORDERS), SALES_ORDERS, transaction.read)
-        decided = materialize(admit(rows, transaction.read(SALES_ORDERS), SALES_ORDERS))
+        decided = transaction.materialize(admit(rows, transaction.read(SALES_ORDERS), SALES_ORDERS))
         orders = _with_ids(transaction, SALES_ORDERS, _loaded(decided).withColumn("sent_id", F.col("id")))
         appended = transaction.append(SALES_ORDERS, orders.select(*SALES_ORDERS.columns, "record_id", "sent_id"))
         _record_outcomes(transaction, records, examined, {SALES_ORDERS: decided})
@@ -143,9 +146,10 @@ def admit(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 
 
 def _examine_new(transaction: Transaction, records: DataFrame) -> DataFrame:
-    """Parse, once, the records that no earlier load has dealt with, and store them by table."""
+    """Parse, once, the records that no earlier load has dealt with, sorted so that a scan can skip other tables."""
     unseen = not_yet_in(records.distinct(), transaction.read(LOAD_OUTCOMES), ["record_id"])
-    return materialize(examine(unseen).drop("payload", "faults").sortWithinPartitions("table_name", "verdict"))
+    examined = examine(unseen).drop("payload", "faults")
+    return transaction.materialize(examined.sortWithinPartitions("table_name", "verdict"))
 
 
 def _loaded(decided: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from ledgerloom.ingest.records import examine, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows, upsert
 from ledgerloom.operators.ranking import latest_per_key
 from ledgerloom.schema import INBOUND_RECORDS, INVENTORY, PRODUCT_CATEGORIES, PRODUCTS, SALES_ORDERS, Table
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.state import StateFolder, open_state
 from ledgerloom.sources.tables import scan_table
 
@@ -44,15 +43,15 @@ def merge_upserts(state: StateFolder, records: DataFrame, table: Table, version:
     table with ``merge_result`` (inserted, updated or kept) and the ``record_id`` that was applied.
     """
     keys, upserts = table.unique_key, records_for(records, table, "upsert")
-    examined = materialize(examine(upserts.distinct()).drop("payload", "faults"))
     with state.transaction() as transaction:
+        examined = transaction.materialize(examine(upserts.distinct()).drop("payload", "faults"))
         rows = flag_orphans(typed_rows(examined, table), table, transaction.read)
         is_orphan = F.col("orphan_reason").isNotNull()
         orphans = rows.where(is_orphan).selectExpr("record_id", "'orphan' AS outcome", "orphan_reason AS reason")
         quarantine_by_id(transaction, upserts, append_rows(rejected_by_verdict(examined), orphans))
 
         winners = newest_versions(rows.where(~is_orphan), table, version).select(*table.columns, "record_id")
-        source = materialize(transaction.with_new_ids(table, winners, keys))
+        source = transaction.materialize(transaction.with_new_ids(table, winners, keys))
         merged = transaction.merge(table, source, keys, lambda stored: upsert(stored, source, keys, version=version))
     return merged.fillna({"merge_result": "kept"})
 

@@ -89,7 +89,7 @@ def daily_bars(rates: DataFrame) -> DataFrame:
 
 
 def archive_daily_rates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge the ``daily_bars`` of the rate history into the archive, and return the archive.
+    """Merge the rate history into the archive by day, and return the archive; see ``daily_bars``.
 
     Archived days outlive their quotes, and a day that retention has begun to delete keeps its fuller bar.
     """

@@ -95,7 +95,7 @@ def stale_days(summary: DataFrame, orders: DataFrame, clock: datetime) -> DataFr
 
 
 def find_stale_summary_days(spark: SparkSession, data_dir: str, clock: datetime = EXTRACT_CLOCK) -> DataFrame:
-    """The ``stale_days`` of a complete summary once the waiting order changes are merged. Stores nothing."""
+    """The days of a complete summary that the waiting order changes would leave wrong; see ``stale_days``."""
     orders, records, customers = scan_tables(spark, data_dir, SALES_ORDERS, INBOUND_RECORDS, CUSTOMERS)
     changes = valid_rows(records, SALES_ORDERS, "upsert")
     accepted = changes.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "semi")

@@ -125,7 +125,7 @@ def missed_runs(runs: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
 
 def missed_job_runs(spark: SparkSession, data_dir: str, clock: datetime = EXTRACT_CLOCK, days: int = 7) -> DataFrame:
-    """The ``missed_runs`` of the retained week. They matter because missed runs are never made up for."""
+    """Runs that were due in the retained week but never happened, and never will; see ``missed_runs``."""
     return missed_runs(scan_table(spark, data_dir, JOB_RUN_DETAILS), in_utc(clock) - timedelta(days=days), clock)
 
 

@@ -157,7 +157,7 @@ def purchase_proposals(
 
 
 def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``purchase_proposals``, with the open purchases taken from the valid inbound inserts."""
+    """What to buy, counting the open purchases among the valid inbound inserts; see ``purchase_proposals``."""
     *stored, records = scan_tables(
         spark, data_dir, PRODUCTS, INVENTORY, SALES_ORDERS, SALES_ORDER_ITEMS, INBOUND_RECORDS
     )

@@ -52,13 +52,16 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A new folder inside ``parent`` under a random name: the only kind of path that is ever removed."""
+    """A new folder inside ``parent`` under a random name: the only kind of path that is ever removed.
+
+    It goes when the application ends, if not before.
+    """
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/ledgerloom-work-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+        self._files.cancelDeleteOnExit(self._path)

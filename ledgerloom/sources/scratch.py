@@ -30,11 +30,7 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return a scan of them. The files last until the application ends."""
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    rows.write.parquet(str(folder))
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    return _write_and_scan(rows.sparkSession, rows)[1]
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -45,10 +41,13 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the scan belongs to ``spark`` and the files go when the block ends."""
+    """Like ``materialize``, but the scan belongs to ``spark`` and the files go once the block has succeeded."""
+    folder, scan = _write_and_scan(spark, rows)
+    yield scan
+    folder.remove()
+
+
+def _write_and_scan(spark: SparkSession, rows: DataFrame) -> tuple[TemporaryFolder, DataFrame]:
     folder = TemporaryFolder(spark, shared_folder(spark))
-    try:
-        rows.write.parquet(str(folder))
-        yield spark.read.schema(rows.schema).parquet(str(folder))
-    finally:
-        folder.remove()
+    rows.write.mode("append").parquet(str(folder))
+    return folder, spark.read.schema(rows.schema).parquet(str(folder))

@@ -7,7 +7,7 @@ that stops earlier has changed nothing. Tables of the extract are listed where t
 
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from posixpath import dirname
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -20,7 +20,7 @@ from ledgerloom.operators.ids import IdRange, assign_ids, free_id_range
 from ledgerloom.schema import ERP_TABLES, INBOUND_RECORDS, Table
 from ledgerloom.sources.extract import extract_paths, scan_paths
 from ledgerloom.sources.files import Location
-from ledgerloom.sources.scratch import fresh_path
+from ledgerloom.sources.scratch import fresh_path, materialized
 from ledgerloom.sources.versions import VersionLog
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -71,6 +71,8 @@ def table_paths(spark: SparkSession, data_dir: str, tables: Sequence[Table]) ->
     state = StateFolder(spark, data_dir)
     if state.exists():
         return list(map(state.begin().paths, tables))
+    if not state.location.exists():
+        raise FileNotFoundError(f"no extract or state folder at {state.location}")
     return [extract_paths(spark, str(state.location), table) for table in tables]
 
 
@@ -105,6 +107,7 @@ class Transaction:
         self._base = base
         self._changed: dict[str, dict] = {}
         self._relied_on: set[str] = set()
+        self._scratch = ExitStack()
 
     def read(self, table: Table) -> DataFrame:
         return scan_paths(self.spark, table, self.paths(table))
@@ -113,6 +116,10 @@ class Transaction:
         """The Parquet files and folders that the table consists of."""
         return [path if urlsplit(path).scheme else self._root + path for path in self._get(table.name).get("paths", [])]
 
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute an intermediate result once and return a scan of it, which lasts until the commit."""
+        return self._scratch.enter_context(materialized(self.spark, rows))
+
     def attach(self, table: Table, paths: Sequence[str]) -> None:
         """Let the table consist of these paths. Own ones are noted relative, so that the folder can be moved."""
         self._set(table.name, paths=[path.removeprefix(self._root) for path in paths])
@@ -206,7 +213,8 @@ class Transaction:
                 last_step(final)
             if self._state.versions.publish(number + 1, {**final._base, **final._changed}):
                 self.changes.update(final.changes)
-                return
+                break
+        self._scratch.close()
 
     def _get(self, name: str) -> dict:
         self._relied_on.add(name)

@@ -37,7 +37,7 @@ def routing_counts(staging: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 
 def stream_inbound_records(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Replay the inbound records through ``follow_inbound_records`` and count what was written."""
+    """Replay the inbound records as a stream and count what was written; see ``follow_inbound_records``."""
     state = open_state(spark, data_dir, state_dir)
     follow_inbound_records(state, replay(state, data_dir, INBOUND_RECORDS)).awaitTermination()
     return routing_counts(state.read(STAGING), state.read(QUARANTINE))

@@ -43,7 +43,7 @@ def follow_error_rates(state: StateFolder, logs: DataFrame, every: str | None =
 
 
 def stream_job_error_rates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Replay the audit log through ``follow_error_rates`` and return the failing periods."""
+    """Replay the audit log as a stream and return the failing periods; see ``follow_error_rates``."""
     state = open_state(spark, data_dir, state_dir)
     follow_error_rates(state, replay(state, data_dir, CRON_JOB_LOGS)).awaitTermination()
     return state.read(FAILING_PERIODS)
@@ -80,7 +80,7 @@ def follow_incidents(state: StateFolder, logs: DataFrame, every: str | None = No
 
 
 def stream_job_incidents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Replay the audit log through ``follow_incidents`` and return the incidents."""
+    """Replay the audit log as a stream and return the incidents; see ``follow_incidents``."""
     state = open_state(spark, data_dir, state_dir)
     follow_incidents(state, replay(state, data_dir, CRON_JOB_LOGS)).awaitTermination()
     return state.read(JOB_INCIDENTS)

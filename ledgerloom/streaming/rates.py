@@ -22,7 +22,7 @@ def follow_quotes(state: StateFolder, quotes: DataFrame, every: str | None = Non
 
 
 def stream_latest_rates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Replay the rate history through ``follow_quotes`` and return the table of current rates."""
+    """Replay the rate history as a stream and return the current rates; see ``follow_quotes``."""
     state = open_state(spark, data_dir, state_dir)
     follow_quotes(state, replay(state, data_dir, EXCHANGE_RATES)).awaitTermination()
     return state.read(CURRENT_RATES)

@@ -16,7 +16,6 @@ from ledgerloom.jobs.sales_summary import upsert_summary
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.reports.sales import daily_sales_totals
 from ledgerloom.schema import DAILY_SALES_SUMMARY, INBOUND_RECORDS, SALES_ORDERS, plain_table
-from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.state import StateFolder, Transaction, open_state
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sink import start_stream
@@ -54,7 +53,7 @@ def follow_new_orders(
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, clock: datetime = EXTRACT_CLOCK
 ) -> DataFrame:
-    """Replay the orders through ``follow_new_orders`` and return the figures of the summary."""
+    """Replay the orders as a stream and return the figures of the summary; see ``follow_new_orders``."""
     state = open_state(spark, data_dir, state_dir)
     follow_new_orders(state, replay(state, data_dir, SALES_ORDERS), lambda: clock).awaitTermination()
     return state.read(DAILY_SALES_SUMMARY).drop("id", "generated_at")
@@ -75,7 +74,7 @@ def follow_order_changes(state: StateFolder, records: DataFrame, every: str | No
 
 
 def stream_sales_with_changes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Replay the inbound records through ``follow_order_changes`` and return the daily totals."""
+    """Replay the order changes as a stream and return the daily totals; see ``follow_order_changes``."""
     state = open_state(spark, data_dir, state_dir)
     follow_order_changes(state, replay(state, data_dir, INBOUND_RECORDS)).awaitTermination()
     return state.read(LIVE_DAILY_SALES)
@@ -108,16 +107,16 @@ def version_swaps(known: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _apply_order_changes(transaction: Transaction, changes: DataFrame) -> None:
     known = append_rows(transaction.read(SALES_ORDERS), transaction.read(APPLIED_ORDER_CHANGES))
-    with materialized(transaction.spark, version_swaps(known, changes)) as swaps:
-        corrections = not_cancelled(swaps).select(
-            utc_date("order_date").alias("summary_date"),
-            F.col("sign").alias("total_orders"),
-            (F.col("sign") * F.col("total_amount")).alias("total_revenue"),
-        )
-        days = append_rows(transaction.read(LIVE_DAILY_SALES), corrections).groupBy("summary_date")
-        totals = days.agg(
-            F.sum("total_orders").alias("total_orders"),
-            checked_cast(F.sum("total_revenue"), "decimal(16,2)", "total_revenue"),
-        )
-        transaction.replace(LIVE_DAILY_SALES, totals.where(F.col("total_orders") > 0))
-        transaction.append(APPLIED_ORDER_CHANGES, swaps.where(F.col("sign") > 0).drop("sign"))
+    swaps = transaction.materialize(version_swaps(known, changes))
+    corrections = not_cancelled(swaps).select(
+        utc_date("order_date").alias("summary_date"),
+        F.col("sign").alias("total_orders"),
+        (F.col("sign") * F.col("total_amount")).alias("total_revenue"),
+    )
+    days = append_rows(transaction.read(LIVE_DAILY_SALES), corrections).groupBy("summary_date")
+    totals = days.agg(
+        F.sum("total_orders").alias("total_orders"),
+        checked_cast(F.sum("total_revenue"), "decimal(16,2)", "total_revenue"),
+    )
+    transaction.replace(LIVE_DAILY_SALES, totals.where(F.col("total_orders") > 0))
+    transaction.append(APPLIED_ORDER_CHANGES, swaps.where(F.col("sign") > 0).drop("sign"))

@@ -43,7 +43,7 @@ def follow_settlements(
 
 
 def stream_invoice_settlement(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Replay invoices and payments through ``follow_settlements`` and return the balance of every invoice."""
+    """Replay invoices and payments as streams and return each invoice's balance; see ``follow_settlements``."""
     state = open_state(spark, data_dir, state_dir)
     follow_settlements(state, replay(state, data_dir, INVOICES), replay(state, data_dir, PAYMENTS)).awaitTermination()
     return state.read(INVOICE_BALANCES).where(F.col("amount").isNotNull())

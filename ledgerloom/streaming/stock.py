@@ -24,7 +24,7 @@ def follow_stock_readings(state: StateFolder, records: DataFrame, every: str | N
 
 
 def stream_low_stock_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Replay the inbound records through ``follow_stock_readings`` and return the alerts the extract lacks."""
+    """Replay the stock readings as a stream and return the new alerts; see ``follow_stock_readings``."""
     state = open_state(spark, data_dir, state_dir)
     follow_stock_readings(state, replay(state, data_dir, INBOUND_RECORDS)).awaitTermination()
     return state.read(STOCK_ALERTS).join(scan_table(spark, data_dir, STOCK_ALERTS), "id", "anti")

@@ -14,8 +14,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
-        # Tests run many short queries, for which the optimising compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     # Tasks get a second attempt, as they do on a cluster.
     session = build_session("local[*,2]", settings)

@@ -125,6 +125,12 @@ def test_a_state_folder_serves_as_input_also_when_copied(spark, state, tmp_path)
     assert values(scan_table(spark, copy, PAYMENTS), "id") == [2, 3]
 
 
+def test_a_mistyped_extract_starts_no_state(spark, tmp_path, state_dir):
+    with pytest.raises(FileNotFoundError):
+        open_state(spark, str(tmp_path / "missing"), state_dir)
+    assert not Path(state_dir).exists()
+
+
 def test_the_latest_of_many_versions_is_found_and_a_number_is_taken_once(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     for number in range(1, 12):
