@@ -74,6 +74,8 @@ def _work(state: StateFolder, job: Job, clock: datetime) -> tuple[Transaction, D
 def _publish(
     state: StateFolder, job: Job, clock: datetime, outcome: Callable[[], tuple[Transaction, DataFrame]]
 ) -> JobRun:
+    """Commit the work that ``outcome`` returns with its audit row or, if it raises, only a row for the error."""
+
     def commit(transaction: Transaction, status: str, message: str | None, rows: DataFrame | None) -> JobRun:
         run = JobRun(job.name, in_utc(clock), status, transaction.changes.total(), message, transaction.changes, rows)
         transaction.commit(last_step=partial(append_audit_row, run=run) if message else None)

@@ -136,7 +136,9 @@ def _carries(
         *(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in last.items()),
         *(F.sum(value).alias(name) for name, value in total.items()),
     )
-    carried = _over_earlier_rows(keys, ["_slice"], *({name: F.col(name) for name in kind} for kind in (last, total)))
+    carried = _over_earlier_rows(
+        keys, ["_slice"], last={name: F.col(name) for name in last}, total={name: F.col(name) for name in total}
+    )
     return per_slice.withColumns(carried).select(
         F.struct("_slice", *keys).alias("_group"), F.struct(*carried).alias("_carry")
     )

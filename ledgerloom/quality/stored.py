@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.constraints import check_foreign_key, check_unique, column_rules
-from ledgerloom.schema import ERP_TABLES, OPTIONAL_TABLES, TABLES_BY_NAME, Table
+from ledgerloom.schema import EXTRACTED_TABLES, TABLES_BY_NAME, Table
 from ledgerloom.sources.tables import scan_tables
 
-EXTRACTED_TABLES = tuple(table for table in ERP_TABLES if table not in OPTIONAL_TABLES)
-
 
 def orphaned_rows(tables: dict[Table, DataFrame]) -> DataFrame:
     """One row per stored row and reference without a parent, for the references among these tables."""
@@ -45,7 +43,7 @@ def rule_scorecard(rows: DataFrame, table: Table) -> DataFrame:
         for key in table.keys
     ]
     tallies = [
-        F.named_struct(*map(F.lit, ("column_name", field.name, "rule", rule, "violations", F.count(fault))))
+        F.struct(F.lit(field.name).alias("column_name"), F.lit(rule).alias("rule"), F.count(fault).alias("violations"))
         for field, faults in column_rules(table).items()
         for rule, fault in faults.items()
     ]

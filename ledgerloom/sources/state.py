@@ -185,9 +185,11 @@ class Transaction:
 
     def reserve_ids(self, table: Table, chosen: DataFrame) -> None:
         """Keep new ids clear of the ``id`` values that a sender has chosen."""
-        known = self._get(table.name).get("free_ids")
-        used = chosen.select("id") if known else chosen.select("id").union(self.read(table).select("id"))
-        self._set(table.name, free_ids=list(free_id_range(used, IdRange(*known or ()))))
+        if "free_ids" in self._get(table.name):
+            free = free_id_range(chosen, within=self._free_ids(table))
+        else:
+            free = free_id_range(chosen.select("id").union(self.read(table).select("id")))
+        self._set(table.name, free_ids=list(free))
 
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Note that this transaction applies a stream's batch. Returns false if an earlier one did."""

@@ -13,11 +13,11 @@ import pyarrow.parquet as pq
 
 from ledgerloom.clock import EXTRACT_CLOCK, UTC
 from ledgerloom.crosscheck import columns_left_out, crosscheck_sql
-from ledgerloom.schema import ERP_TABLES, INBOUND_RECORDS, NOW, OPTIONAL_TABLES
+from ledgerloom.schema import EXTRACTED_TABLES, INBOUND_RECORDS, NOW, OPTIONAL_TABLES
 
 CLOCK = EXTRACT_CLOCK
 TODAY = CLOCK.date()
-EXTRACTED = [table for table in (*ERP_TABLES, INBOUND_RECORDS) if table not in OPTIONAL_TABLES]
+EXTRACTED = (*EXTRACTED_TABLES, INBOUND_RECORDS)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
