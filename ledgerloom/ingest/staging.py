@@ -8,6 +8,7 @@ from ledgerloom.ingest.records import examine, not_valid, typed_value_sql
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.joins import lookup, not_yet_in
 from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, Table, plain_table
+from ledgerloom.session import run_concurrently
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.state import Transaction, open_state
 from ledgerloom.sources.tables import scan_table
@@ -36,6 +37,12 @@ def stage(transaction: Transaction, records: DataFrame) -> None:
     transaction.append_in_folders(STAGING, typed, "table_name")
 
 
+def route(transaction: Transaction, records: DataFrame, rejected: DataFrame) -> None:
+    """Stage the valid ``records`` and, at the same time, quarantine the ``rejected`` ones."""
+    writes = {stage: records, quarantine: rejected}
+    run_concurrently(transaction.spark, lambda write: write(transaction, writes[write]), writes)
+
+
 def staged_rows(staging: DataFrame, table: Table) -> DataFrame:
     """The staged records of one table, with its own columns only."""
     return staging.where(F.col("table_name") == table.name).select(*_RECORD_TYPES, *table.columns)
@@ -66,8 +73,7 @@ def gate_load_batches(spark: SparkSession, data_dir: str, state_dir: str | None
         .withColumns({"outcome": F.lit("held_back"), "reason": reason})
     )
     with open_state(spark, data_dir, state_dir).transaction() as transaction:
-        stage(transaction, lookup(records, refusals, ["batch_id"], "anti"))
-        quarantine(transaction, append_rows(bad_records, held_back))
+        route(transaction, lookup(records, refusals, ["batch_id"], "anti"), append_rows(bad_records, held_back))
     return batch_verdicts(records, bad_records)
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.dates import utc_date
-from ledgerloom.ingest.quarantine import QUARANTINE, quarantine, rejected_by_verdict
+from ledgerloom.ingest.quarantine import QUARANTINE, rejected_by_verdict
 from ledgerloom.ingest.records import not_valid
-from ledgerloom.ingest.staging import STAGING, stage
+from ledgerloom.ingest.staging import STAGING, route
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.schema import INBOUND_RECORDS
 from ledgerloom.sources.state import StateFolder, Transaction, open_state
@@ -23,7 +23,7 @@ def follow_inbound_records(state: StateFolder, records: DataFrame, every: str |
     Repeats are recognised by what the two tables hold, so there is no time limit on them and the
     executors keep no state.
     """
-    return start_stream(state, "inbound_records", records, _route, every)
+    return start_stream(state, "inbound_records", records, _route_batch, every)
 
 
 def routing_counts(staging: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -43,6 +43,5 @@ def stream_inbound_records(spark: SparkSession, data_dir: str, state_dir: str |
     return routing_counts(state.read(STAGING), state.read(QUARANTINE))
 
 
-def _route(transaction: Transaction, records: DataFrame) -> None:
-    stage(transaction, records)
-    quarantine(transaction, rejected_by_verdict(not_valid(records)).distinct())
+def _route_batch(transaction: Transaction, records: DataFrame) -> None:
+    route(transaction, records, rejected_by_verdict(not_valid(records)).distinct())
