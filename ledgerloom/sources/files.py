@@ -24,6 +24,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def subfolders(self) -> list[str]:
         return sorted(entry.getPath().toString() for entry in self._files.listStatus(self._path) if entry.isDirectory())
 
@@ -59,7 +62,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/ledgerloom-work-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create_folder()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

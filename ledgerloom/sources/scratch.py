@@ -28,6 +28,11 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/ledgerloom-{label}-{uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder, for files that last until the application ends."""
+    return str(TemporaryFolder(spark, shared_folder(spark)) / name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return a scan of them. The files last until the application ends."""
     return _write_and_scan(rows.sparkSession, rows)[1]
