@@ -21,7 +21,7 @@ from ledgerloom.sources.tables import scan_tables
 # In weeks.
 _SHARE_HALF_LIFE = 26
 _VOLUME_HALF_LIFE = 4
-_SWING_HISTORY = 26
+_SWING_HALF_LIFE = 13
 # A product's units per line are pulled towards the overall mean as if by this many lines, to damp bulk orders.
 _PRIOR_LINES = 50
 # Products pool their swings in classes of which two span a doubling of demand.
@@ -82,18 +82,18 @@ def forecast_product_demand(
 def peak_factors(history: DataFrame, expected: DataFrame, service_level: float) -> DataFrame:
     """For each ``demand_class``, the ``factor`` on expected units that ``service_level`` of its weeks stay within.
 
-    A week's swing is its units over the product's share of that week's total. A class that sells nothing in
-    nearly all weeks gets no row.
+    A week's swing is its units over the product's share of that week's total. Every week of the history
+    counts, older ones for less. A class that sells nothing in nearly all weeks gets no row.
     """
-    recent = history.where(F.col("week") >= -_SWING_HISTORY)
-    week_totals = recent.groupBy("week").agg(F.sum("units").alias("week_units")).where(F.col("week_units") > 0)
-    week_count = week_totals.agg(F.count("*")).scalar()
+    weighted_weeks = faded_sum(F.lit(1), -1 - F.col("week"), _SWING_HALF_LIFE)
+    week_totals = history.groupBy("week").agg(F.sum("units").alias("week_units")).where(F.col("week_units") > 0)
+    week_count = week_totals.agg(weighted_weeks).scalar()
     class_sizes = expected.groupBy("demand_class").agg(F.count("*").alias("products"))
     step = F.ceil(F.log(F.col("units") / (F.col("share") * F.col("week_units"))) * _STEPS_PER_LOG)
     histogram = (
-        lookup(recent.where(F.col("units") > 0).join(expected, "product_id"), week_totals, ["week"], "inner")
+        lookup(history.where(F.col("units") > 0).join(expected, "product_id"), week_totals, ["week"], "inner")
         .groupBy("demand_class", step.alias("step"))
-        .agg(F.count("*").alias("weeks"))
+        .agg(weighted_weeks.alias("weeks"))
     )
     highest_first = Window.partitionBy("demand_class").orderBy(F.desc("step"))
     return (

@@ -10,8 +10,9 @@ def faded_sum(value: Column, age: Column, half_life: float) -> Column:
     """Aggregate whole numbers, each weighted by half for every ``half_life`` of its age.
 
     The weights are short binary fractions, which doubles add exactly, so the order of rows has no effect.
+    None fades to zero.
     """
-    return F.sum(value * F.rint(F.pow(0.5, age / half_life) * _WEIGHT_STEPS)) / _WEIGHT_STEPS
+    return F.sum(value * F.greatest(F.rint(F.pow(0.5, age / half_life) * _WEIGHT_STEPS), F.lit(1))) / _WEIGHT_STEPS
 
 
 def faded_count(periods: int, half_life: float) -> float:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import day_start
 from ledgerloom.models.daily_orders import FORECAST_START, daily_order_forecast, forecast_daily_sales
-from ledgerloom.models.demand import demand_forecast, forecast_product_demand, reorder_levels, tune_reorder_levels
+from ledgerloom.models.demand import (
+    demand_forecast,
+    forecast_product_demand,
+    peak_factors,
+    reorder_levels,
+    tune_reorder_levels,
+)
 from ledgerloom.models.late_payment import SCORING_START, late_payment_scores, predict_late_payment
 from ledgerloom.models.recommendations import LEARN_BEFORE, recommend_products, suggestions
 from ledgerloom.models.segments import customer_segments, segment_customers
@@ -133,6 +139,18 @@ def test_reorder_levels(spark, data, is_typical, reshuffled):
         assert values(blind) == rows
 
 
+def test_swings_of_long_ago_still_count(spark):
+    def factor(first_week):
+        """Two products share each week's 100 units evenly, but over half a year ago one took 90 of them."""
+        history = spark.range(first_week, 0).selectExpr(
+            "id AS week", "stack(2, 1, if(id < -26, 90, 50), 2, if(id < -26, 10, 50)) AS (product_id, units)"
+        )
+        expected = spark.range(1, 3).selectExpr("id AS product_id", "0.5D AS share", "0 AS demand_class")
+        return values(peak_factors(history, expected, 0.95), "factor")[0]
+
+    assert (factor(-26), factor(-80)) == pytest.approx((1, 1.8), rel=0.03)
+
+
 def test_segments(spark, data, is_typical, reshuffled):
     result = segment_customers(spark, data)
     measures = """
