@@ -11,24 +11,29 @@ from ledgerloom.sources.tables import scan_table
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 _TRAILING_DAYS = 30
-# A quantile's rank is off by about the number of values divided by this at most.
-_QUANTILE_ACCURACY = 2_000
+# At this size of a KLL sketch, a quantile's rank is off by less than 0.1% of the values in 99 runs of 100.
+_QUANTILE_SKETCH_SIZE = 4_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # With this many counters, a count is off by less than 0.025% of all lines.
 _TRACKED_PRODUCTS = 12_000
 # Halfway between the 0.1% that must be reported and the 0.05% that must not.
 _BEST_SELLER_SHARE = 0.00075
-# Every scanning task makes a sketch of each group, and one task merges a group's, so their number is bounded.
-_MAX_SKETCHES = 4_096
+# Every scanning task makes a sketch of each group. This many tasks merge a share of those each, and one the rest.
+_MERGERS = 1_024
+
+
+def _with_merger(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merger", F.spark_partition_id() % _MERGERS)
 
 
 def active_customers(orders: DataFrame) -> DataFrame:
     """Estimate the distinct customers of each day with orders, and of the thirty days that end on it."""
     daily = (
-        not_cancelled(orders)
-        .coalesce(_MAX_SKETCHES)
-        .groupBy(utc_date("order_date").alias("day"))
+        _with_merger(not_cancelled(orders))
+        .groupBy(utc_date("order_date").alias("day"), "merger")
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", _HLL_BITS).alias("customers"))
+        .groupBy("day")
+        .agg(F.sum("orders").alias("orders"), F.hll_union_agg("customers").alias("customers"))
     )
     is_own_day = F.col("day") == F.col("sales_date")
     return (
@@ -51,10 +56,16 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """Estimate the median and tail order values by month and currency. Each is an amount that occurs."""
     cents = (F.col("total_amount") * 100).cast("bigint")
-    live = not_cancelled(orders).coalesce(_MAX_SKETCHES)
-    sketched = live.groupBy(utc_month("order_date").alias("order_month"), "currency").agg(
-        F.count("*").alias("total_orders"),
-        F.percentile_approx(cents, list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("cents"),
+    ranks = F.lit(list(_QUANTILES.values()))
+    sketched = (
+        _with_merger(not_cancelled(orders))
+        .groupBy(utc_month("order_date").alias("order_month"), "currency", "merger")
+        .agg(F.count("*").alias("orders"), F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("order_month", "currency")
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), ranks).alias("cents"),
+        )
     )
     amounts = {
         name: (F.col("cents")[index].cast("decimal(14,0)") / 100).cast("decimal(14,2)")
@@ -70,10 +81,15 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def dominant_products(items: DataFrame) -> DataFrame:
     """Every product on at least 0.1% of the lines, and none on under 0.05%, with an estimated count."""
-    leaders = F.expr(f"approx_top_k(product_id, {_TRACKED_PRODUCTS}, {_TRACKED_PRODUCTS})")
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_PRODUCTS}), {_TRACKED_PRODUCTS})")
     return (
-        items.coalesce(_MAX_SKETCHES)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
+        _with_merger(items)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Grouping by a constant gives no row, rather than an empty sketch, when there are no lines.
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("lines").alias("total_lines"))
         .select(F.inline("leaders").alias("product_id", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= F.col("total_lines") * _BEST_SELLER_SHARE)
     )
