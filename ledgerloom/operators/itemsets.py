@@ -1,109 +1,79 @@
-"""Frequent itemsets by parallel pattern growth (Li, Wang, Zhang, Zhang and Chang, 2008).
+"""Frequent itemsets, counted exactly and level by level with joins and aggregates alone.
 
-MLlib's ``FPGrowth`` walks its trees recursively, and a single basket of a thousand items can bring down an
-executor. This version keeps baskets in flat arrays, is exact, and has no limit on their size.
+No basket is ever assembled and no task collects the baskets of an item, so neither can be too large. Items are
+ordered rarest first, and a set is only extended by a more common item: a hot item is looked up, never expanded.
 """
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.changes import append_rows
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sources.scratch import materialize_and_count
-
-GIANT_BASKET_ITEMS = 1_000
-_ENTRIES_PER_SHARD = 1_000_000
-_BITS_FOR_GIANTS = 63
+from ledgerloom.operators.ranking import top_per_key
+from ledgerloom.sources.scratch import materialize, materialize_and_count
 
 
 def frequent_itemsets(entries: DataFrame, min_baskets: int) -> DataFrame:
     """All sets of two or more ``items`` that at least ``min_baskets`` baskets contain, with their ``support``.
 
-    ``entries`` has one row per ``basket`` and ``item``, both bigint. Every set is counted in the shard of its
-    rarest item, which receives the baskets with that item, cut after it. A very common item therefore
-    costs little: only the few items still more common come before it, and equal cuts are sent once.
+    ``entries`` has one row per ``basket`` and ``item``, both bigint. Each size of set takes one pass.
     """
-    entries, entry_count = materialize_and_count(entries)
-    marked = entries.withColumn("giant_bit", _giant_bit(entries, min_baskets))
-    frequent = (
-        marked.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or("giant_bit").alias("giants"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    commonest_first = F.sort_array(F.collect_list(F.struct("baskets", "item", "giants")), asc=False)
-    baskets = (
-        lookup(marked.where(F.col("giant_bit") == 0), frequent, ["item"], "inner")
-        .groupBy("basket")
-        .agg(commonest_first.alias("entries"))
-        .select(F.col("entries.item").alias("items"), "entries.giants")
-    )
-    shard_count = max(entry_count // _ENTRIES_PER_SHARD, entries.sparkSession.sparkContext.defaultParallelism)
-    shards = _cut_for_shards(baskets, shard_count).groupBy("shard")
-    return shards.applyInArrow(_shard_miner(min_baskets), "items array<bigint>, support bigint")
-
-
-def _giant_bit(entries: DataFrame, min_baskets: int) -> Column:
-    """A bit of its own for each of the very largest baskets, and 0 for all others.
-
-    These baskets are never assembled. Each item carries the bits of those it is in, and a set gains the
-    support of the bits that all its items share. They are fewer than ``min_baskets``, so every frequent set
-    still turns up in some other basket.
+    entries = _frequent_entries(materialize(entries), min_baskets)
+    pairs, found = materialize_and_count(_frequent_pairs(entries, min_baskets))
+    partners = pairs.select(F.col("items")[0].alias("last"), "next")
+    next_in_basket = entries.select("basket", F.col("item").alias("next"))
+
+    def extended(occurrences: DataFrame, extensions: DataFrame) -> DataFrame:
+        tried = occurrences.join(extensions.select("items", "next"), "items")
+        return tried.join(next_in_basket, ["basket", "next"], "semi")
+
+    levels, occurrences = [pairs], extended(entries.select("basket", F.array("item").alias("items")), pairs)
+    while found:
+        # A larger set needs a frequent pair of its last two items, and to be frequent without the earlier of them.
+        siblings = levels[-1].withColumnRenamed("next", "last").join(partners, "last")
+        candidates = _closed(siblings.join(levels[-1], ["items", "next"], "semi"), "last")
+        occurrences = materialize(extended(_closed(occurrences, "next"), candidates))
+        counted = occurrences.groupBy("items", "next").agg(F.count("*").alias("support"))
+        level, found = materialize_and_count(counted.where(F.col("support") >= min_baskets))
+        levels.append(level)
+    return _closed(append_rows(*levels), "next").select(F.sort_array("items").alias("items"), "support")
+
+
+def _closed(sets: DataFrame, column: str) -> DataFrame:
+    """Move the item in ``column`` to the end of ``items``."""
+    return sets.withColumn("items", F.array_append("items", F.col(column))).drop(column)
+
+
+def _frequent_entries(entries: DataFrame, min_baskets: int) -> DataFrame:
+    """The entries of frequent items, with the number of the item's ``baskets`` and whether it is ``set_aside``.
+
+    Two items that share ``min_baskets`` baskets still meet if each is taken out of its ``min_baskets - 1`` largest
+    (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). An item is set aside in those of them that outweigh all
+    its remaining baskets, which spares forming the pairs of huge baskets, however many there are.
     """
-    sizes = entries.groupBy("basket").count().where(F.col("count") > GIANT_BASKET_ITEMS)
-    giants = sizes.orderBy(F.desc("count")).take(min(min_baskets - 1, _BITS_FOR_GIANTS))
-    bits = [F.when(F.col("basket") == giant.basket, 1 << place) for place, giant in enumerate(giants)]
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
-
-
-def _cut_for_shards(baskets: DataFrame, shard_count: int) -> DataFrame:
-    """Each basket once per shard of its items, cut after the last item that is the shard's ``own``."""
-    shards = f"transform(items, item -> pmod(xxhash64(item), {shard_count}))"
-    return (
-        baskets.withColumn("shards_from_end", F.reverse(F.expr(shards)))
-        .withColumn("shard", F.explode(F.array_distinct("shards_from_end")))
-        .withColumn("kept", F.expr("size(items) + 1 - CAST(array_position(shards_from_end, shard) AS int)"))
-        .where("kept > 1")
-        .groupBy("shard", *(F.slice(name, 1, "kept").alias(name) for name in ("items", "giants")))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("own", F.expr(f"transform({shards}, of_item -> of_item = shard)"))
+    counts = entries.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    sized = materialize(lookup(lookup(entries, counts, ["item"], "inner"), sizes, ["basket"], "inner"))
+    totals = sized.groupBy("item").agg(F.sum("size").alias("total"))
+    largest = top_per_key(sized, ["item"], [F.desc("size"), "basket"], min_baskets - 1).join(totals, "item")
+    remaining = F.col("total") - F.sum("size").over(Window.partitionBy("item"))
+    aside = largest.select("basket", "item", (F.col("size") > remaining).alias("set_aside")).where("set_aside")
+    return materialize(sized.join(aside, ["basket", "item"], "left").fillna({"set_aside": False}).drop("size"))
+
+
+def _frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
+    """The rarer item of each frequent pair as ``items``, the other as ``next``, and their ``support``."""
+    kept, aside = entries.where("NOT set_aside"), entries.where("set_aside")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("basket", F.col("item").alias(name), F.struct("baskets", "item").alias(f"rank_{name}"))
+
+    meetings = side(kept, "a").join(side(kept, "b"), "basket").where(F.col("rank_a") < F.col("rank_b"))
+    met = materialize(meetings.groupBy("a", "b").agg(F.count("*").alias("support")))
+    missed = append_rows(
+        met.join(side(aside, "a"), "a").join(side(entries, "b"), ["basket", "b"], "semi"),
+        met.join(side(aside, "b"), "b").join(side(kept, "a"), ["basket", "a"], "semi"),
     )
-
-
-def _shard_miner(min_baskets: int) -> Callable[[pa.Table], pa.Table]:
-    """The function that mines one shard. As a closure it is sent whole, so executors need not import it."""
-
-    def grow(shard: pa.Table) -> Iterator[dict]:
-        """Extend sets to the left. A set's baskets are held as the ranges of ``items`` that lie before it."""
-        items, giants, own = (pc.list_flatten(shard[name]).to_numpy() for name in ("items", "giants", "own"))
-        lengths = pc.list_value_length(shard["items"]).to_numpy()
-        ends = np.cumsum(lengths)
-        pending = [([], ~0, ends - lengths, ends, shard["weight"].to_numpy())]
-        while pending:
-            suffix, suffix_giants, starts, ends, weights = pending.pop()
-            lengths = ends - starts
-            basket = np.repeat(np.arange(len(lengths)), lengths)
-            place = np.arange(len(basket)) + (ends - np.cumsum(lengths))[basket]
-            if not suffix:
-                basket, place = basket[own[place]], place[own[place]]
-            by_item = np.argsort(items[place])
-            basket, place = basket[by_item], place[by_item]
-
-            found, first, count = np.unique(items[place], return_index=True, return_counts=True)
-            shared_giants = giants[place[first]] & suffix_giants
-            support = np.add.reduceat(weights[basket], first) + np.bitwise_count(shared_giants)
-            for index in np.flatnonzero(support >= min_baskets):
-                itemset = [int(found[index]), *suffix]
-                run = slice(first[index], first[index] + count[index])
-                pending.append((itemset, shared_giants[index], starts[basket[run]], place[run], weights[basket[run]]))
-                if suffix:
-                    yield {"items": sorted(itemset), "support": int(support[index])}
-
-    def mine(shard: pa.Table) -> pa.Table:
-        schema = pa.schema({"items": pa.list_(pa.int64()), "support": pa.int64()})
-        return pa.Table.from_pylist(list(grow(shard)), schema)
-
-    return mine
+    counted = append_rows(met, missed.select("a", "b", F.lit(1).alias("support"))).groupBy("a", "b")
+    frequent = counted.agg(F.sum("support").alias("support")).where(F.col("support") >= min_baskets)
+    return frequent.select(F.array("a").alias("items"), F.col("b").alias("next"), "support")

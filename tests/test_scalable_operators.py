@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import itemsets
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.itemsets import frequent_itemsets
 from ledgerloom.operators.joins import lookup
@@ -94,9 +93,7 @@ def entries_of(spark, baskets):
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-@pytest.mark.parametrize("giant_from", [1000, 4])
-def test_itemsets_equal_counting_all_subsets(spark, monkeypatch, giant_from):
-    monkeypatch.setattr(itemsets, "GIANT_BASKET_ITEMS", giant_from)
+def test_itemsets_equal_counting_all_subsets(spark):
     draw = random.Random(9)
     baskets = [{int(draw.expovariate(0.2)) - 3 for _ in range(draw.randint(1, 9))} for _ in range(400)]
     counts = Counter(part for basket in baskets for size in range(2, 10) for part in combinations(sorted(basket), size))
@@ -112,3 +109,17 @@ def test_a_basket_of_thousands_of_frequent_items_counts_in_full(spark):
 
 def test_a_set_that_only_giant_baskets_hold_is_found(spark):
     assert values(frequent_itemsets(entries_of(spark, [range(2000), range(1998, 4000)]), 2)) == [([1998, 1999], 2)]
+
+
+def test_many_large_baskets_and_a_hot_item_equal_intersecting_sets(spark):
+    draw = random.Random(3)
+    baskets = [{0, *draw.sample(range(1, 9), 5), *draw.sample(range(9, 4000), 1100)} for _ in range(25)]
+    baskets += [{0, draw.randint(1, 12), *draw.sample(range(9, 400), 2)} for _ in range(3000)]
+    holders = {item: {n for n, basket in enumerate(baskets) if item in basket} for item in range(4000)}
+    singles = {item: held for item, held in holders.items() if len(held) >= 20}
+    expected, level = [], [([item], held) for item, held in singles.items()]
+    while level:
+        grown = (([*items, new], held & singles[new]) for items, held in level for new in singles if new > items[-1])
+        level = [(items, held) for items, held in grown if len(held) >= 20]
+        expected += [(items, len(held)) for items, held in level]
+    assert len(expected) > 100 and values(frequent_itemsets(entries_of(spark, baskets), 20)) == sorted(expected)
