@@ -11,6 +11,7 @@ import pkgutil
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -20,11 +21,14 @@ from ledgerloom.jobs.runner import Job
 from ledgerloom.plans.cycle import JOBS_BY_NAME
 from ledgerloom.session import build_session
 
+_COMMAND_PACKAGES = ("ingest", "jobs", "models", "plans", "quality", "reports", "streaming")
+
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir)`` that return a DataFrame, by name."""
     found = {}
-    for module in pkgutil.walk_packages(ledgerloom.__path__, "ledgerloom."):
+    packages = [importlib.import_module(f"ledgerloom.{name}") for name in _COMMAND_PACKAGES]
+    for module in chain(*(pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages)):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             signature = inspect.signature(function)
             required = [each.name for each in signature.parameters.values() if each.default is each.empty]

@@ -1,56 +1,51 @@
 """Inserting typed rows as one statement: either all of them keep the table's rules, or none is stored."""
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.changes import append_rows, apply_defaults
-from ledgerloom.operators.constraints import check_bounds, check_columns, check_foreign_key, check_unique
-from ledgerloom.schema import TABLES_BY_NAME, Table
+from ledgerloom.ingest.loads import admit
+from ledgerloom.operators.changes import apply_defaults
+from ledgerloom.operators.constraints import first_fault
+from ledgerloom.schema import Table
 from ledgerloom.sources.state import Transaction
 
+OUTCOMES = ("invalid", "orphan", "duplicate")
+
 
 class ConstraintViolation(ValueError):
-    """Rows break declared rules. ``counts`` has the number of findings by column and fault."""
+    """Rows break declared rules.
+
+    ``bad_rows`` counts them by outcome and ``reasons`` by reason. ``rows`` are all offered rows with their
+    ``outcome`` and ``reason``, null for the good ones; they can be read until the transaction is committed.
+    """
 
-    def __init__(self, table: Table, counts: dict[tuple[str, str], int]):
-        listed = "; ".join(f"{column} {fault} ({count})" for (column, fault), count in sorted(counts.items()))
-        super().__init__(f"{table.name}: {listed}")
-        self.counts = counts
+    def __init__(self, table: Table, rows: DataFrame, counts: list[tuple[str, str, int]]):
+        self.rows = rows
+        self.bad_rows = sum((Counter({outcome: count}) for outcome, _, count in counts), Counter())
+        self.reasons = {reason: count for _, reason, count in sorted(counts)}
+        super().__init__(f"{table.name}: " + "; ".join(f"{reason} ({count})" for reason, count in self.reasons.items()))
 
 
 def insert_rows(transaction: Transaction, table: Table, rows: DataFrame, clock: datetime) -> DataFrame:
     """Append rows that give some of the table's columns, and return them as stored.
 
     The other columns take their defaults, and without an ``id`` column ids are assigned. Raises
-    ``ConstraintViolation``, and appends nothing, if any row breaks a rule.
+    ``ConstraintViolation``, and appends nothing, if any row is ``invalid``, else an ``orphan``, or else the
+    ``duplicate`` of a stored row or of one with a lower id.
     """
+    given_id = ["id"] if "id" in rows.columns else []
     # Written out first, every row keeps its serial number through retries, even among equal rows.
-    given = transaction.materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    _refuse_any(table, check_bounds(given, table))
-    if "id" in given.columns:
-        transaction.reserve_ids(table, given)
-    else:
-        given = transaction.with_new_ids(table, given, ["_serial"])
-    typed = apply_defaults(given, table, clock).select(*table.columns)
-    _refuse_any(table, append_rows(check_columns(typed, table), *_key_findings(transaction, table, typed)))
-    return transaction.append(table, typed)
-
-
-def _key_findings(transaction: Transaction, table: Table, rows: DataFrame) -> list[DataFrame]:
-    def labelled(findings: DataFrame, column: str, fault: str) -> DataFrame:
-        return findings.select(F.lit(column).alias("column_name"), F.lit(fault).alias("fault"))
-
-    pooled = append_rows(transaction.read(table), rows)
-    found = [labelled(check_unique(pooled, key), "|".join(key), "duplicate") for key in table.keys]
-    for field in table.foreign_keys:
-        parents = transaction.read(TABLES_BY_NAME[field.references])
-        found.append(labelled(check_foreign_key(rows, parents, field.name), field.name, "orphan"))
-    return found
-
-
-def _refuse_any(table: Table, findings: DataFrame) -> None:
-    counted = findings.groupBy("column_name", "fault").count().collect()
-    if counted:
-        raise ConstraintViolation(table, {(column, fault): count for column, fault, count in counted})
+    serial = F.struct(*given_id, F.monotonically_increasing_id().alias("serial"))
+    given = transaction.materialize(rows.withColumns({"record_id": serial, "fault": first_fault(table, rows.columns)}))
+    valid = apply_defaults(given.where(F.col("fault").isNull()), table, clock)
+    refused = admit(valid, transaction.read(table), table, transaction.read).where(F.col("outcome") != "loaded")
+    invalid = given.where(F.col("fault").isNotNull()).selectExpr("record_id", "'invalid' AS outcome", "fault AS reason")
+    findings = transaction.materialize(invalid.union(refused.select(*invalid.columns)))
+
+    if counts := findings.groupBy("outcome", "reason").count().collect():
+        raise ConstraintViolation(table, given.join(findings, "record_id", "left").drop("record_id", "fault"), counts)
+    numbered = valid if given_id else transaction.with_new_ids(table, valid, ["record_id"])
+    return transaction.append(table, numbered.select(*table.columns))

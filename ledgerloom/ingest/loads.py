@@ -5,22 +5,33 @@ skips records that have an outcome already, so it can be run again after a stop,
 grown, without loading anything twice.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest.quarantine import QUARANTINE, flag_orphans, quarantine_by_id, rejected_by_verdict
-from ledgerloom.ingest.records import examine, records_for, typed_rows
+from ledgerloom.ingest.records import examine, mentioned_ids, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.operators.joins import not_yet_in
-from ledgerloom.schema import EXCHANGE_RATES, INBOUND_RECORDS, LOADABLE_TABLES, SALES_ORDERS, Table, plain_table
+from ledgerloom.operators.joins import narrowed_to, not_yet_in
+from ledgerloom.schema import (
+    EXCHANGE_RATES,
+    INBOUND_RECORDS,
+    LOADABLE_TABLES,
+    SALES_ORDERS,
+    Table,
+    by_id_range,
+    plain_table,
+)
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources.state import Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import Transaction
 from ledgerloom.sources.tables import scan_table
 
-LOAD_OUTCOMES = plain_table("load_outcomes", record_id="bigint", table_name="string", outcome="string")
+LOAD_OUTCOMES = plain_table(
+    "load_outcomes", by_id_range("record_id"), record_id="bigint", table_name="string", outcome="string"
+)
 
 
 def load_erp_tables(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -33,19 +44,31 @@ def load_erp_tables(spark: SparkSession, data_dir: str, state_dir: str | None =
         return transaction.read(LOAD_OUTCOMES)
 
 
-def load_inserts(transaction: Transaction, records: DataFrame, tables: Sequence[Table] = LOADABLE_TABLES) -> DataFrame:
+def load_inserts(
+    transaction: Transaction,
+    records: DataFrame,
+    tables: Sequence[Table] = LOADABLE_TABLES,
+    reserved_ids: DataFrame | None = None,
+) -> DataFrame:
     """Load records, parents first, and return each one's ``record_id``, ``table_name`` and ``outcome``.
 
     The outcome is ``malformed``, ``invalid``, or what ``admit`` decides. A child may refer to a stored
     parent or to the sent id of a loaded one, so the children of a rejected parent become orphans. The
     first load also writes each table's stored rows to the state folder; later ones only append.
     Records of loadable tables that are not among ``tables`` are left for another load.
+
+    No id is assigned that a stored, loaded or quarantined row refers to, or that ``reserved_ids`` lists for its
+    ``table_name``.
     """
     left_out = [table.name for table in LOADABLE_TABLES if table not in tables]
     inserts = records.where((F.col("write_mode") != "upsert") & ~F.col("table_name").isin(left_out))
     examined = _examine_new(transaction, inserts)
     stored = {table: transaction.read(table) for table in tables}
     decided: dict[Table, DataFrame] = {}
+    reserved = [] if reserved_ids is None else [reserved_ids]
+    if transaction.paths(QUARANTINE):
+        orphans = transaction.read(QUARANTINE).where(F.col("outcome") == "orphan")
+        reserved.append(transaction.materialize(mentioned_ids(orphans)))
 
     def parent_rows(parent: Table) -> DataFrame:
         if parent not in tables:
@@ -53,12 +76,12 @@ def load_inserts(transaction: Transaction, records: DataFrame, tables: Sequence[
         return stored[parent].select("id").union(_loaded(decided[parent]).select("id").dropna())
 
     def decide(table: Table) -> None:
-        rows = flag_orphans(typed_rows(examined, table), table, parent_rows)
-        decided[table] = transaction.materialize(admit(rows, stored[table], table))
+        decided[table] = transaction.materialize(admit(typed_rows(examined, table), stored[table], table, parent_rows))
 
     def store(table: Table) -> None:
         # An assigned id must not give an orphan a parent by chance.
         referred_to = [*_references_to(table, stored), *_references_to(table, decided)]
+        referred_to += [ids.where(F.col("table_name") == table.name) for ids in reserved]
         rows = _with_ids(transaction, table, _loaded(decided[table]), *referred_to).select(*table.columns)
         if transaction.owns(table):
             transaction.append(table, rows)
@@ -71,16 +94,6 @@ def load_inserts(transaction: Transaction, records: DataFrame, tables: Sequence[
     return _record_outcomes(transaction, inserts, examined, decided)
 
 
-def retry_orphans(transaction: Transaction, tables: Sequence[Table] = LOADABLE_TABLES) -> DataFrame:
-    """Load again the inserts that were quarantined as orphans, since a parent can arrive after its child."""
-    is_orphan = (F.col("outcome") == "orphan") & F.col("table_name").isin([table.name for table in tables])
-    is_orphan_insert = is_orphan & (F.col("write_mode") == "insert")
-    records = transaction.read(QUARANTINE).where(is_orphan_insert).select(*INBOUND_RECORDS.columns)
-    transaction.delete(QUARANTINE, is_orphan_insert)
-    transaction.delete(LOAD_OUTCOMES, is_orphan)
-    return load_inserts(transaction, records, tables)
-
-
 def load_sales_orders(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Append the order inserts that are valid, name a stored customer and repeat no key.
 
@@ -90,8 +103,8 @@ def load_sales_orders(spark: SparkSession, data_dir: str, state_dir: str | None
     records = records_for(scan_table(spark, data_dir, INBOUND_RECORDS), SALES_ORDERS, "insert")
     with open_state(spark, data_dir, state_dir).transaction() as transaction:
         examined = _examine_new(transaction, records)
-        rows = flag_orphans(typed_rows(examined, SALES_ORDERS), SALES_ORDERS, transaction.read)
-        decided = transaction.materialize(admit(rows, transaction.read(SALES_ORDERS), SALES_ORDERS))
+        rows = typed_rows(examined, SALES_ORDERS)
+        decided = transaction.materialize(admit(rows, transaction.read(SALES_ORDERS), SALES_ORDERS, transaction.read))
         orders = _with_ids(transaction, SALES_ORDERS, _loaded(decided).withColumn("sent_id", F.col("id")))
         appended = transaction.append(SALES_ORDERS, orders.select(*SALES_ORDERS.columns, "record_id", "sent_id"))
         _record_outcomes(transaction, records, examined, {SALES_ORDERS: decided})
@@ -119,12 +132,13 @@ def append_rate_feed(spark: SparkSession, data_dir: str, state_dir: str | None =
     )
 
 
-def admit(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Decide the ``outcome`` and ``reason`` of typed rows that carry an ``orphan_reason``.
+def admit(batch: DataFrame, stored: DataFrame, table: Table, parent_rows: Callable[[Table], DataFrame]) -> DataFrame:
+    """Decide the ``outcome`` and ``reason`` of typed rows. For a small batch, stored tables are only scanned.
 
     A row with a missing parent is an ``orphan`` and claims no key. Any other row is a ``duplicate`` if
     its sent id or natural key is stored or claimed by a lower record id, and is otherwise ``loaded``.
     """
+    rows = flag_orphans(batch, table, parent_rows)
     claimants = rows.where(F.col("orphan_reason").isNull())
     clash = F.lit(None).cast("string")
     decided = rows
@@ -132,7 +146,8 @@ def admit(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
         # Claims shrink to one per key before the shuffle and come back by record id, so a key that
         # many records share never gathers them in one task.
         first_claims = claimants.dropna(subset=list(key)).groupBy(*key).agg(F.min("record_id").alias("record_id"))
-        granted = first_claims.join(stored, list(key), "anti").select("record_id", F.lit(True).alias(f"_has_{number}"))
+        taken = narrowed_to(stored.select(*key), batch, key)
+        granted = first_claims.join(taken, list(key), "anti").select("record_id", F.lit(True).alias(f"_has_{number}"))
         decided = decided.join(granted, "record_id", "left")
         is_refused = F.col(key[0]).isNotNull() & F.col(f"_has_{number}").isNull()
         clash = F.coalesce(clash, F.when(is_refused, f"{', '.join(key)}: taken"))
@@ -168,9 +183,8 @@ def _references_to(parent: Table, rows_by_table: dict[Table, DataFrame]) -> list
 
 def _with_ids(transaction: Transaction, table: Table, rows: DataFrame, *avoided: DataFrame) -> DataFrame:
     """Keep sent ids, and give the other rows ids that are neither stored, sent nor otherwise to be avoided."""
-    with_sent_id = rows.where(F.col("id").isNotNull())
-    transaction.reserve_ids(table, append_rows(with_sent_id.select("id"), *avoided))
-    return append_rows(with_sent_id, transaction.with_new_ids(table, rows.where(F.col("id").isNull()), ["record_id"]))
+    with_sent_id, without = rows.where(F.col("id").isNotNull()), rows.where(F.col("id").isNull())
+    return append_rows(with_sent_id, transaction.with_new_ids(table, without, ["record_id"], with_sent_id, *avoided))
 
 
 def _record_outcomes(

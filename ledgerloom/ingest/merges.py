@@ -1,5 +1,7 @@
 """Merging inbound upserts, each a whole new version of a row, into the stored tables by natural key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,15 @@ from ledgerloom.ingest.loads import load_inserts
 from ledgerloom.ingest.quarantine import flag_orphans, quarantine_by_id, rejected_by_verdict
 from ledgerloom.ingest.records import examine, records_for, typed_rows
 from ledgerloom.operators.changes import append_rows, upsert
+from ledgerloom.operators.joins import narrowed_to
 from ledgerloom.operators.ranking import latest_per_key
-from ledgerloom.schema import INBOUND_RECORDS, INVENTORY, PRODUCT_CATEGORIES, PRODUCTS, SALES_ORDERS, Table
-from ledgerloom.sources.state import StateFolder, open_state
+from ledgerloom.schema import INBOUND_RECORDS, INVENTORY, PRODUCT_CATEGORIES, PRODUCTS, SALES_ORDERS, Table, plain_table
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder
 from ledgerloom.sources.tables import scan_table
 
+_ARRIVAL = {"received_at": "timestamp", "record_id": "bigint"}
+
 
 def upsert_inventory(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge stock readings by product and warehouse. A reading never replaces a newer one."""
@@ -38,7 +44,8 @@ def merge_product_changes(spark: SparkSession, data_dir: str, state_dir: str | N
 def merge_upserts(state: StateFolder, records: DataFrame, table: Table, version: str | None = None) -> DataFrame:
     """Apply a table's upsert records, and quarantine those that are not valid or lack a parent.
 
-    ``version`` names the column that tells which of two rows is newer; without one, arrival does.
+    ``version`` names the column that tells which of two rows is newer; without one, arrival does, also
+    against the records of earlier merges.
     A stored row keeps its id, a new one gets an unused id, and sent ids are ignored. Returns the whole
     table with ``merge_result`` (inserted, updated or kept) and the ``record_id`` that was applied.
     """
@@ -50,8 +57,14 @@ def merge_upserts(state: StateFolder, records: DataFrame, table: Table, version:
         orphans = rows.where(is_orphan).selectExpr("record_id", "'orphan' AS outcome", "orphan_reason AS reason")
         quarantine_by_id(transaction, upserts, append_rows(rejected_by_verdict(examined), orphans))
 
-        winners = newest_versions(rows.where(~is_orphan), table, version).select(*table.columns, "record_id")
-        source = transaction.materialize(transaction.with_new_ids(table, winners, keys))
+        winners = newest_versions(rows.where(~is_orphan), table, version)
+        if not version:
+            applied = narrowed_to(transaction.read(applied_changes(table)), typed_rows(examined, table), keys)
+            winners = _received_after(winners, applied, keys)
+        numbered = transaction.materialize(transaction.with_new_ids(table, winners, keys))
+        if not version:
+            transaction.append(applied_changes(table), numbered.select(*keys, *_ARRIVAL))
+        source = numbered.select(*table.columns, "record_id")
         merged = transaction.merge(table, source, keys, lambda stored: upsert(stored, source, keys, version=version))
     return merged.fillna({"merge_result": "kept"})
 
@@ -59,3 +72,14 @@ def merge_upserts(state: StateFolder, records: DataFrame, table: Table, version:
 def newest_versions(rows: DataFrame, table: Table, version: str | None = None) -> DataFrame:
     """The newest typed record of each natural key. Ties go to the highest record id."""
     return latest_per_key(rows, table.unique_key, [version or "received_at", "record_id"])
+
+
+def applied_changes(table: Table) -> Table:
+    """The log of the upsert records that have been merged into a table: natural key and arrival."""
+    return plain_table(f"{table.name}_changes", **{key: table.type_of(key) for key in table.unique_key}, **_ARRIVAL)
+
+
+def _received_after(changes: DataFrame, applied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    latest = applied.groupBy(*keys).agg(F.max(F.struct(*_ARRIVAL)).alias("applied"))
+    is_newer = F.col("applied").isNull() | (F.struct(*_ARRIVAL) > F.col("applied"))
+    return changes.join(latest, list(keys), "left").where(is_newer).drop("applied")

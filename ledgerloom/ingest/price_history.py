@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.ingest.records import valid_rows
 from ledgerloom.operators.ordered import look_back
 from ledgerloom.schema import INBOUND_RECORDS, PRODUCTS, plain_table
+from ledgerloom.sources.intake import open_state
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.state import open_state
 from ledgerloom.sources.tables import scan_table
 
 PRICE_HISTORY = plain_table(

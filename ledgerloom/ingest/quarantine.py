@@ -2,19 +2,28 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, not_yet_in
-from ledgerloom.schema import INBOUND_RECORDS, TABLES_BY_NAME, Field, Table
+from ledgerloom.operators.joins import lookup, narrowed_to, not_yet_in
+from ledgerloom.schema import INBOUND_RECORDS, TABLES_BY_NAME, Field, Table, by_id_range, plain_table
 from ledgerloom.sources.state import Transaction
 
-QUARANTINE = Table("quarantine", (*INBOUND_RECORDS.fields, Field("outcome", "string"), Field("reason", "string")))
+QUARANTINE = Table(
+    "quarantine",
+    (*INBOUND_RECORDS.fields, Field("outcome", "string"), Field("reason", "string")),
+    layout=by_id_range("record_id"),
+)
+# Typed rows, which came in no record, are kept as JSON.
+QUARANTINED_ROWS = plain_table("quarantined_rows", table_name="string", row="string", outcome="string", reason="string")
 
 
-def quarantine(transaction: Transaction, rejected: DataFrame) -> None:
-    """Store records with their ``outcome`` and ``reason``, unless they are there with that outcome already."""
-    unseen = not_yet_in(rejected, transaction.read(QUARANTINE), ["record_id", "outcome"])
+def quarantine(transaction: Transaction, rejected: DataFrame, id_range: Column | str = "true") -> None:
+    """Store records with their ``outcome`` and ``reason``, unless they are there with that outcome already.
+
+    ``id_range`` is a filter that all their record ids pass. It spares reading the rest of the quarantine.
+    """
+    unseen = not_yet_in(rejected, transaction.read(QUARANTINE).where(id_range), ["record_id", "outcome"])
     transaction.append(QUARANTINE, unseen.select(*QUARANTINE.columns))
 
 
@@ -24,6 +33,14 @@ def quarantine_by_id(transaction: Transaction, records: DataFrame, rejections: D
     quarantine(transaction, rejected.distinct())
 
 
+def quarantine_rows(transaction: Transaction, table: Table, rejected: DataFrame) -> None:
+    """Store typed rows with their ``outcome`` and ``reason``."""
+    values = F.struct(*rejected.drop("outcome", "reason").columns)
+    row = F.to_json(values, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})
+    rows = rejected.select(F.lit(table.name), row, "outcome", "reason")
+    transaction.append(QUARANTINED_ROWS, rows.toDF(*QUARANTINED_ROWS.columns))
+
+
 def rejected_by_verdict(examined: DataFrame) -> DataFrame:
     """The malformed and invalid records, with their verdict as ``outcome``."""
     return examined.where("verdict <> 'valid'").withColumnRenamed("verdict", "outcome").drop("members", "faults")
@@ -36,6 +53,6 @@ def flag_orphans(rows: DataFrame, table: Table, parent_rows: Callable[[Table], D
     for field in table.foreign_keys:
         found = f"_parent_of_{field.name}"
         parents = parent_rows(TABLES_BY_NAME[field.references]).selectExpr(f"id AS {field.name}", f"true AS {found}")
-        flagged = lookup(flagged, parents, [field.name])
+        flagged = lookup(flagged, narrowed_to(parents, rows, [field.name]), [field.name])
         reason = F.coalesce(reason, F.when(F.col(found).isNull(), f"{field.name}: not in {field.references}"))
     return flagged.select(*rows.columns, reason.alias("orphan_reason"))

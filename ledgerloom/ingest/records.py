@@ -112,6 +112,17 @@ def valid_rows(records: DataFrame, table: Table, write_mode: str) -> DataFrame:
     return typed_rows(examine(records_for(records, table, write_mode)), table)
 
 
+def mentioned_ids(records: DataFrame) -> DataFrame:
+    """Every ``id`` that a record, valid or not, sends or refers to, with the ``table_name`` that it belongs to."""
+
+    def ids_sql(table: Table) -> str:
+        owners = {"id": table.name, **{field.name: field.references for field in table.foreign_keys}}
+        return ", ".join(f"'{owner}', try_cast(members['{column}'] AS bigint)" for column, owner in owners.items())
+
+    cases = " ".join(f"WHEN '{table.name}' THEN map({ids_sql(table)})" for table in LOADABLE_TABLES)
+    return examine(records).selectExpr(f"explode(CASE table_name {cases} END) AS (table_name, id)").dropna()
+
+
 def _plain_payload(table: Table) -> str:
     """A pattern for a flat object of declared columns only, each a string of a safe form without escapes."""
 

@@ -1,27 +1,28 @@
 """Staging: valid records, typed and with defaults, in one folder per table, ready to be loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest.quarantine import quarantine, rejected_by_verdict
 from ledgerloom.ingest.records import examine, not_valid, typed_value_sql
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.operators.joins import lookup, not_yet_in
-from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, Table, plain_table
+from ledgerloom.operators.joins import lookup, not_yet_in, range_of
+from ledgerloom.schema import INBOUND_RECORDS, LOADABLE_TABLES, Layout, Table, plain_table
 from ledgerloom.session import run_concurrently
+from ledgerloom.sources.intake import open_state
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.state import Transaction, open_state
+from ledgerloom.sources.state import Transaction
 from ledgerloom.sources.tables import scan_table
 
 _RECORD_TYPES = {field.name: field.type for field in INBOUND_RECORDS.fields if field.name != "payload"}
 # Columns of the same name have the same type in all tables, so one pass can stage records of any mix of
 # them. The columns of other tables are null, which takes no room in Parquet.
 _VALUE_TYPES = {field.name: field.type for table in LOADABLE_TABLES for field in table.fields}
-STAGING = plain_table("staging", **_RECORD_TYPES, **_VALUE_TYPES)
+STAGING = plain_table("staging", Layout("table_name", order=("record_id",)), **_RECORD_TYPES, **_VALUE_TYPES)
 
 
-def stage(transaction: Transaction, records: DataFrame) -> None:
-    """Write each valid record to the staging folder of its table, unless it is there already."""
+def stage(transaction: Transaction, records: DataFrame, id_range: Column) -> None:
+    """Write each valid record to the staging folder of its table, unless it is among those of ``id_range`` there."""
 
     def value_sql(name: str) -> str:
         cases = (
@@ -32,15 +33,15 @@ def stage(transaction: Transaction, records: DataFrame) -> None:
         )
         return f"CASE table_name {' '.join(cases)} END AS {name}"
 
-    unseen = not_yet_in(records.distinct(), transaction.read(STAGING), ["record_id"])
+    unseen = not_yet_in(records.distinct(), transaction.read(STAGING).where(id_range), ["record_id"])
     typed = examine(unseen).where("verdict = 'valid'").selectExpr(*_RECORD_TYPES, *map(value_sql, _VALUE_TYPES))
-    transaction.append_in_folders(STAGING, typed, "table_name")
+    transaction.append(STAGING, typed)
 
 
-def route(transaction: Transaction, records: DataFrame, rejected: DataFrame) -> None:
-    """Stage the valid ``records`` and, at the same time, quarantine the ``rejected`` ones."""
-    writes = {stage: records, quarantine: rejected}
-    run_concurrently(transaction.spark, lambda write: write(transaction, writes[write]), writes)
+def route(transaction: Transaction, delivery: DataFrame, records: DataFrame, rejected: DataFrame) -> None:
+    """Stage the valid ``records`` of a delivery and, at the same time, quarantine its ``rejected`` ones."""
+    writes, id_range = {stage: records, quarantine: rejected}, range_of(delivery, "record_id")
+    run_concurrently(transaction.spark, lambda write: write(transaction, writes[write], id_range), writes)
 
 
 def staged_rows(staging: DataFrame, table: Table) -> DataFrame:
@@ -73,7 +74,8 @@ def gate_load_batches(spark: SparkSession, data_dir: str, state_dir: str | None
         .withColumns({"outcome": F.lit("held_back"), "reason": reason})
     )
     with open_state(spark, data_dir, state_dir).transaction() as transaction:
-        route(transaction, lookup(records, refusals, ["batch_id"], "anti"), append_rows(bad_records, held_back))
+        released = lookup(records, refusals, ["batch_id"], "anti")
+        route(transaction, records, released, append_rows(bad_records, held_back))
     return batch_verdicts(records, bad_records)
 
 

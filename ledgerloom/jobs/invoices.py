@@ -11,7 +11,8 @@ from ledgerloom.functions.dates import instant
 from ledgerloom.jobs.runner import Job, run_job
 from ledgerloom.operators.changes import update_where
 from ledgerloom.schema import INVOICES, PAYMENTS
-from ledgerloom.sources.state import Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import Transaction
 
 
 def falls_overdue(clock: datetime) -> Column:
@@ -43,24 +44,25 @@ def mark_overdue_invoices(
     return state.read(INVOICES).withColumn("marked", F.lit(False)) if run.rows is None else run.rows
 
 
-def settle(invoices: DataFrame, payments: DataFrame, clock: datetime) -> DataFrame:
-    """All invoices, with pending and overdue ones turned ``paid`` where payments up to the clock cover them.
+def covered_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """The ``id`` and ``previous_status`` of the pending and overdue invoices that their payments cover."""
+    balances = with_payments(invoices.where(is_unsettled()), payments)
+    return balances.where(F.col("paid_total") >= F.col("amount")).select("id", F.col("status").alias("previous_status"))
 
-    Adds ``previous_status``, ``paid_total`` and ``settled``, which is true for the rows that changed.
-    """
-    balances = with_payments(invoices, payments.where(F.col("paid_at") <= instant(clock)))
-    return update_where(
-        balances.select(*invoices.columns, F.col("status").alias("previous_status"), "paid_total"),
-        is_unsettled() & (F.col("paid_total") >= F.col("amount")),
-        {"status": F.lit("paid")},
-        flag="settled",
-    )
+
+def _payments_until(transaction: Transaction, clock: datetime) -> DataFrame:
+    return transaction.read(PAYMENTS).where(F.col("paid_at") <= instant(clock))
 
 
 def _store_settled(transaction: Transaction, clock: datetime) -> DataFrame:
-    invoices = transaction.replace(INVOICES, settle(transaction.read(INVOICES), transaction.read(PAYMENTS), clock))
-    transaction.changes[INVOICES.name, "updated"] += invoices.where("settled").count()
-    return invoices
+    """Rewrite the periods that hold covered invoices, if there are any, and return all invoices."""
+    covered = transaction.materialize(covered_invoices(transaction.read(INVOICES), _payments_until(transaction, clock)))
+
+    def mark_paid(invoices: DataFrame) -> DataFrame:
+        status = F.when(F.col("previous_status").isNull(), F.col("status")).otherwise("paid")
+        return invoices.join(covered, "id", "left").withColumn("status", status).select(*INVOICES.columns)
+
+    return transaction.update(INVOICES, lambda rows: rows.where(is_unsettled()).join(covered, "id", "semi"), mark_paid)
 
 
 SETTLE_INVOICES = Job("job_settle_paid_invoices", INVOICES, _store_settled, "{count} invoice(s) marked paid")
@@ -71,4 +73,7 @@ def settle_paid_invoices(
 ) -> DataFrame:
     """Mark covered invoices as paid, without an audit row. Returns all with their status before and after."""
     with open_state(spark, data_dir, state_dir).transaction() as transaction:
-        return _store_settled(transaction, clock).select("id", "amount", "previous_status", "status", "paid_total")
+        before = transaction.read(INVOICES).select("id", F.col("status").alias("previous_status"))
+        _store_settled(transaction, clock)
+    after = with_payments(transaction.read(INVOICES), _payments_until(transaction, clock))
+    return after.join(before, "id").select("id", "amount", "previous_status", "status", "paid_total")

@@ -14,7 +14,8 @@ from ledgerloom.operators.changes import upsert
 from ledgerloom.reports.rates import MAX_STEP, PAIR, latest_rates
 from ledgerloom.schema import EXCHANGE_RATES, plain_table
 from ledgerloom.sources.extract import no_rows
-from ledgerloom.sources.state import Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import Transaction
 
 DAILY_RATES = plain_table(
     "daily_rates",

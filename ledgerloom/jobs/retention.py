@@ -10,7 +10,8 @@ from ledgerloom.jobs.runner import Job, run_job
 from ledgerloom.operators.changes import append_rows, older_than
 from ledgerloom.reports.rates import latest_rates
 from ledgerloom.schema import CRON_JOB_LOGS, EXCHANGE_RATES, JOB_RUN_DETAILS
-from ledgerloom.sources.state import Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import Transaction
 from ledgerloom.sources.tables import scan_table
 
 LOG_DAYS = 7
@@ -21,7 +22,7 @@ RUN_DAYS = 7
 def trim_history(
     transaction: Transaction, clock: datetime, log_days: int = LOG_DAYS, rate_days: int = RATE_DAYS
 ) -> DataFrame:
-    """Delete old audit rows and old rates, even a pair's last one.
+    """Delete old audit rows and old rates, even a pair's last one, and gather the day's single audit rows.
 
     Returns the ``table_name``, ``id`` and ``row_time`` of the rows that remain.
     """
@@ -29,6 +30,8 @@ def trim_history(
     for table, time_column, days in ((CRON_JOB_LOGS, "run_at", log_days), (EXCHANGE_RATES, "fetched_at", rate_days)):
         rows = transaction.delete(table, older_than(time_column, clock, days))
         remaining.append(rows.select(F.lit(table.name).alias("table_name"), "id", F.col(time_column).alias("row_time")))
+    if transaction.owns(CRON_JOB_LOGS):
+        transaction.compact(CRON_JOB_LOGS)
     return append_rows(*remaining)
 
 

@@ -94,7 +94,7 @@ def _publish(
 
 def append_audit_row(transaction: Transaction, run: JobRun) -> None:
     """Add a run's row to the audit log."""
-    row_id = transaction.next_id(CRON_JOB_LOGS)
+    row_id = transaction.free_ids(CRON_JOB_LOGS).first
     row = transaction.spark.range(row_id, row_id + 1, numPartitions=1).withColumns(
         {name: F.lit(getattr(run, name)) for name in ("job_name", "run_at", "status", "message")}
     )

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.clock import EXTRACT_CLOCK, UTC, day_of
+from ledgerloom.clock import EXTRACT_CLOCK, day_of
 from ledgerloom.functions.dates import instant
 from ledgerloom.ingest.merges import newest_versions
 from ledgerloom.ingest.records import valid_rows
@@ -13,12 +13,10 @@ from ledgerloom.jobs.runner import Job, run_job
 from ledgerloom.operators.changes import apply_defaults, upsert
 from ledgerloom.reports.sales import LOOKBACK_DAYS, daily_sales_totals, orders_in_lookback
 from ledgerloom.schema import CUSTOMERS, DAILY_SALES_SUMMARY, INBOUND_RECORDS, SALES_ORDERS
-from ledgerloom.sources.state import Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import Transaction
 from ledgerloom.sources.tables import scan_tables
 
-# The last nightly refresh before the weekend that precedes the extract.
-EARLIER_REFRESH = datetime(2025, 6, 27, 1, tzinfo=UTC)
-
 
 def upsert_summary(transaction: Transaction, totals: DataFrame, clock: datetime) -> DataFrame:
     """Overwrite or add the days of ``totals``. A day that is there keeps its id, and none is ever deleted.
@@ -30,8 +28,9 @@ def upsert_summary(transaction: Transaction, totals: DataFrame, clock: datetime)
     return transaction.replace(DAILY_SALES_SUMMARY, upsert(transaction.read(DAILY_SALES_SUMMARY), days, keys))
 
 
-def _refresh(transaction: Transaction, clock: datetime, future_orders: bool = True) -> DataFrame:
-    orders = orders_in_lookback(transaction.read(SALES_ORDERS), clock)
+def _refresh(transaction: Transaction, clock: datetime, lookback_days: int, future_orders: bool) -> DataFrame:
+    recent_periods = transaction.read_periods(SALES_ORDERS, day_of(clock) - timedelta(days=lookback_days))
+    orders = orders_in_lookback(recent_periods, clock, lookback_days)
     if not future_orders:
         orders = orders.where(F.col("order_date") <= instant(clock))
     written = upsert_summary(transaction, daily_sales_totals(orders), clock).where(F.col("merge_result") != "kept")
@@ -40,7 +39,14 @@ def _refresh(transaction: Transaction, clock: datetime, future_orders: bool = Tr
     return written
 
 
-REFRESH_SUMMARY = Job("job_daily_sales_summary", DAILY_SALES_SUMMARY, _refresh, "summary upserted for last 7 days")
+def refresh_job(lookback_days: int = LOOKBACK_DAYS, future_orders: bool = True) -> Job:
+    """The job that sums the orders from ``lookback_days`` before the clock's date on, or only up to the clock."""
+    message = f"summary upserted for last {lookback_days} days"
+    job = Job("job_daily_sales_summary", DAILY_SALES_SUMMARY, _refresh, message)
+    return job.configured(lookback_days=lookback_days, future_orders=future_orders)
+
+
+REFRESH_SUMMARY = refresh_job()
 
 
 def refresh_daily_sales_summary(
@@ -48,17 +54,11 @@ def refresh_daily_sales_summary(
     data_dir: str,
     state_dir: str | None = None,
     clock: datetime = EXTRACT_CLOCK,
-    earlier_clock: datetime | None = EARLIER_REFRESH,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Refresh the summary from seven days before the clock's date on, and return the whole summary.
-
-    An extract has no summary. A summary that is still empty first gets the run of ``earlier_clock``,
-    on the orders dated up to then.
-    """
+    """Refresh the summary from ``lookback_days`` before the clock's date on, and return the whole summary."""
     state = open_state(spark, data_dir, state_dir)
-    if earlier_clock and state.read(DAILY_SALES_SUMMARY).isEmpty():
-        run_job(state, REFRESH_SUMMARY.configured(future_orders=False), earlier_clock)
-    run_job(state, REFRESH_SUMMARY, clock)
+    run_job(state, refresh_job(lookback_days), clock)
     return state.read(DAILY_SALES_SUMMARY)
 
 

@@ -12,7 +12,8 @@ from ledgerloom.operators.changes import update_where
 from ledgerloom.operators.joins import lookup
 from ledgerloom.schema import INVENTORY, PRODUCTS, STOCK_ALERTS
 from ledgerloom.sources.extract import no_rows
-from ledgerloom.sources.state import Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import Transaction
 from ledgerloom.sources.tables import scan_tables
 
 STOCK_KEY = list(INVENTORY.unique_key)

@@ -30,6 +30,18 @@ def check_columns(rows: DataFrame, table: Table) -> DataFrame:
     return _faults(rows, {field.name: F.coalesce(*tests.values()) for field, tests in column_rules(table).items()})
 
 
+def first_fault(table: Table, given: Sequence[str]) -> Column:
+    """The first broken rule, as ``column: fault``, of a row that has the ``given`` columns; null if there is none."""
+    rules, faults = column_rules(table), []
+    for field in table.fields:
+        if field.name in given:
+            fault = F.coalesce(_out_of_bounds(field), *rules.get(field, {}).values())
+            faults.append(F.concat(F.lit(f"{field.name}: "), fault))
+        elif field.must_be_sent:
+            faults.append(F.lit(f"{field.name}: missing"))
+    return F.coalesce(*faults, F.lit(None).cast("string"))
+
+
 def column_rules(table: Table) -> dict[Field, dict[str, Column]]:
     """For each column with rules beyond its type, the fault that each of them finds, or null."""
     rules = defaultdict(dict)

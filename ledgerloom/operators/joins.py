@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,11 +19,21 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
-def not_yet_in(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``history``, which holds each key once and may be far larger.
+def narrowed_to(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose key occurs in ``rows``.
 
-    A plain anti-join would shuffle all of the history for every batch. Narrowing it to the batch's keys
-    first lets Spark broadcast those when they are few, and then the history is only scanned.
+    An outer or anti-join of a batch with the whole history would shuffle all of it. Narrowing it first lets Spark
+    broadcast the batch's keys when they are few, and then the history is only scanned.
     """
-    known = history.select(*keys).join(rows.select(*keys).distinct(), list(keys), "semi")
-    return rows.join(known, list(keys), "anti")
+    return history.join(rows.select(*keys).distinct(), list(keys), "semi")
+
+
+def not_yet_in(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``history``, which holds each key once and may be far larger."""
+    return rows.join(narrowed_to(history.select(*keys), rows, keys), list(keys), "anti")
+
+
+def range_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the values from the lowest to the highest in ``rows``. Scans skip sorted files outside it."""
+    (bounds,) = rows.agg(F.min(column), F.max(column)).toArrow().to_pylist()
+    return F.col(column).between(*map(F.lit, bounds.values()))

@@ -13,7 +13,8 @@ from ledgerloom.operators.changes import append_rows
 from ledgerloom.plans.cycle import MAINTENANCE_JOBS, run_cycle
 from ledgerloom.schema import ERP_TABLES, INBOUND_RECORDS
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources.state import StateFolder, Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder, Transaction
 from ledgerloom.sources.tables import scan_table
 
 
@@ -50,7 +51,7 @@ def load_and_maintain(
 def take_over_tables(transaction: Transaction) -> None:
     """Write every table that is empty or still lies in the extract, so that the state folder stands alone."""
     outside = [table for table in ERP_TABLES if not transaction.owns(table)]
-    run_concurrently(transaction.spark, lambda table: transaction.replace(table, transaction.read(table)), outside)
+    run_concurrently(transaction.spark, transaction.compact, outside)
 
 
 def table_sizes(state: StateFolder) -> Counter[str]:

@@ -14,7 +14,8 @@ from ledgerloom.jobs.retention import CLEANUP, PURGE_RUNS
 from ledgerloom.jobs.runner import Job, JobRun, run_job, run_side_by_side
 from ledgerloom.jobs.sales_summary import REFRESH_SUMMARY
 from ledgerloom.jobs.stock_alerts import CHECK_STOCK, RESOLVE_ALERTS
-from ledgerloom.sources.state import StateFolder, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder
 from ledgerloom.timetable import TIMETABLE
 
 # Jobs that are due together run in this order: rates roll forward before cleanup can delete a pair's last one.

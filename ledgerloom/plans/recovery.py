@@ -16,7 +16,8 @@ from ledgerloom.jobs.stock_alerts import CHECK_STOCK
 from ledgerloom.operators.changes import append_rows, apply_defaults
 from ledgerloom.plans.cycle import run_in_order
 from ledgerloom.schema import CRON_JOB_LOGS, SALES_ORDERS
-from ledgerloom.sources.state import StateFolder, open_state
+from ledgerloom.sources.intake import new_state
+from ledgerloom.sources.state import StateFolder
 
 
 def resume_after_outage(
@@ -31,16 +32,18 @@ def resume_after_outage(
     The rate and summary jobs finish. The invoice job writes its files but never publishes them, as in a
     crash, so it leaves neither a change nor an audit row. The restart knows nothing but the state folder
     and runs each job once: runs missed during the downtime are not made up for.
+
+    The rehearsal runs ahead of the clock, so it refuses a ``state_dir`` that holds tables.
     """
-    state = open_state(spark, data_dir, state_dir)
-    first_audit_id = _next_audit_id(state)
+    state = new_state(spark, data_dir, state_dir)
+    earlier_log = state.read(CRON_JOB_LOGS)
     finished = run_in_order(state, [(UPDATE_RATES, clock), (REFRESH_SUMMARY, clock)])
     MARK_OVERDUE.work(state.begin(), clock)
 
     restarted = StateFolder(spark, str(state.location))
     jobs = (UPDATE_RATES, REFRESH_SUMMARY, MARK_OVERDUE, CHECK_STOCK, CLEANUP)
     resumed = run_in_order(restarted, [(job, clock + downtime) for job in jobs])
-    added = _added_audit_rows(restarted, first_audit_id, append_rows(finished, resumed))
+    added = _added_audit_rows(restarted, earlier_log, append_rows(finished, resumed))
     return added.select("job_name", "run_at", "status", "message", "table_rows")
 
 
@@ -49,12 +52,12 @@ def maintain_with_orders(state: StateFolder, orders: DataFrame, jobs: Sequence[J
 
     A job that fails on the data changes nothing and shows its ``error_message``; the others carry on.
     """
-    first_audit_id = _next_audit_id(state)
+    earlier_log = state.read(CRON_JOB_LOGS)
     with state.transaction() as transaction:
         numbered = transaction.with_new_ids(SALES_ORDERS, orders, SALES_ORDERS.unique_key)
         transaction.append(SALES_ORDERS, apply_defaults(numbered, SALES_ORDERS, clock))
     report = run_in_order(state, [(job, clock) for job in jobs])
-    return _added_audit_rows(state, first_audit_id, report).select(
+    return _added_audit_rows(state, earlier_log, report).select(
         "job_name",
         "run_at",
         "status",
@@ -64,12 +67,7 @@ def maintain_with_orders(state: StateFolder, orders: DataFrame, jobs: Sequence[J
     )
 
 
-def _next_audit_id(state: StateFolder) -> int:
-    with state.transaction() as transaction:
-        return transaction.next_id(CRON_JOB_LOGS)
-
-
-def _added_audit_rows(state: StateFolder, first_id: int, report: DataFrame) -> DataFrame:
+def _added_audit_rows(state: StateFolder, earlier_log: DataFrame, report: DataFrame) -> DataFrame:
     """The rows that the stored audit log has gained, each with the row counts of its run."""
-    added = state.read(CRON_JOB_LOGS).where(F.col("id").between(first_id, _next_audit_id(state) - 1))
+    added = state.read(CRON_JOB_LOGS).join(earlier_log, ["id", "run_at"], "anti")
     return added.join(report.drop("status", "message"), ["job_name", "run_at"], "left")

@@ -28,13 +28,36 @@ class Field:
         return self.required and self.default is None and not self.generated
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored: a folder per ``width`` days or ids of ``column``, or per text, sorted by ``order``."""
+
+    column: str
+    order: tuple[str, ...]
+    width: int = 1
+
+
+def by_period(column: str, days: int, *sorted_first: str) -> Layout:
+    """Periods of so many UTC days, sorted by some columns and then by time."""
+    return Layout(column, (*sorted_first, column), days)
+
+
+def by_id_range(column: str) -> Layout:
+    """Sorted ranges of 16 million ids, so that old rows come to rest in folders that no change touches."""
+    return Layout(column, (column,), 2**24)
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table. ``unique_key`` is its natural key, where it has one beside ``id``."""
+    """A table. ``unique_key`` is its natural key, where it has one beside ``id``.
+
+    A table without a ``layout`` is rewritten whole when a row changes, which suits small and append-only ones.
+    """
 
     name: str
     fields: tuple[Field, ...]
     unique_key: tuple[str, ...] = ()
+    layout: Layout | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -54,18 +77,18 @@ class Table:
         primary = ("id",) if "id" in self.columns else ()
         return [key for key in (primary, self.unique_key) if key]
 
-    @property
-    def generates_ids(self) -> bool:
-        return any(field.generated for field in self.fields)
+    def type_of(self, column: str) -> str:
+        return self.fields[self.columns.index(column)].type
 
 
-def plain_table(name: str, /, **types: str) -> Table:
+def plain_table(name: str, layout: Layout | None = None, /, **types: str) -> Table:
     """Declare a table that has column types but no rules."""
-    return Table(name, tuple(Field(column, sql_type, required=False) for column, sql_type in types.items()))
+    fields = tuple(Field(column, sql_type, required=False) for column, sql_type in types.items())
+    return Table(name, fields, layout=layout)
 
 
-def _table(name: str, *fields: Field, unique_key: tuple[str, ...] = ()) -> Table:
-    return Table(name, (Field("id", "bigint", generated=True), *fields), unique_key)
+def _table(name: str, *fields: Field, unique_key: tuple[str, ...] = (), layout: Layout | None = None) -> Table:
+    return Table(name, (Field("id", "bigint", generated=True), *fields), unique_key, layout)
 
 
 HOME_CURRENCY = "THB"
@@ -128,6 +151,7 @@ PRODUCTS = _table(
     Field("reorder_level", "int", default=10),
     Field("is_active", "boolean", default=True),
     unique_key=("sku",),
+    layout=by_id_range("id"),
 )
 INVENTORY = _table(
     "inventory",
@@ -136,6 +160,7 @@ INVENTORY = _table(
     Field("quantity", "int", default=0),
     Field("updated_at", "timestamp", default=NOW),
     unique_key=("product_id", "warehouse"),
+    layout=by_id_range("product_id"),
 )
 SALES_ORDERS = _table(
     "sales_orders",
@@ -146,6 +171,7 @@ SALES_ORDERS = _table(
     Field("currency", "string", 3, default=HOME_CURRENCY),
     Field("total_amount", "decimal(14,2)", default=0),
     unique_key=("order_no",),
+    layout=by_period("order_date", 28),
 )
 SALES_ORDER_ITEMS = _table(
     "sales_order_items",
@@ -179,6 +205,7 @@ INVOICES = _table(
     Field("amount", "decimal(14,2)"),
     Field("status", "string", default="pending", domain=INVOICE_STATUSES),
     unique_key=("invoice_no",),
+    layout=by_period("due_date", 28, "status"),
 )
 PAYMENTS = _table(
     "payments",
@@ -193,6 +220,7 @@ EXCHANGE_RATES = _table(
     Field("quote_currency", "string", 3),
     Field("rate", "decimal(18,6)"),
     Field("fetched_at", "timestamp", default=NOW),
+    layout=by_period("fetched_at", 21, "base_currency", "quote_currency"),
 )
 DAILY_SALES_SUMMARY = _table(
     "daily_sales_summary",
@@ -211,6 +239,7 @@ STOCK_ALERTS = _table(
     Field("reorder_level", "int"),
     Field("alert_status", "string", default="open", domain=ALERT_STATUSES),
     Field("created_at", "timestamp", default=NOW),
+    layout=by_period("created_at", 28, "alert_status"),
 )
 CRON_JOB_LOGS = _table(
     "cron_job_logs",
@@ -218,11 +247,13 @@ CRON_JOB_LOGS = _table(
     Field("run_at", "timestamp", default=NOW),
     Field("status", "string", default="success", domain=LOG_STATUSES),
     Field("message", "string", LOG_MESSAGE_LENGTH, required=False),
+    layout=by_period("run_at", 2, "job_name"),
 )
 
 # The run history that the scheduler keeps. It is read and purged here, never added to.
 JOB_RUN_DETAILS = plain_table(
     "job_run_details",
+    by_period("end_time", 2),
     id="bigint",
     jobname="string",
     status="string",
@@ -242,6 +273,12 @@ INBOUND_RECORDS = plain_table(
     payload="string",
 )
 
+# The purchase book, which the buyers keep outside the database. Nothing but its ids and types can be relied on.
+BOOKED_SUPPLIERS = Table("booked_suppliers", tuple(field for field in SUPPLIERS.fields if field.name != "created_at"))
+BOOKED_PURCHASE_ORDERS = Table("booked_purchase_orders", PURCHASE_ORDERS.fields)
+BOOKED_PURCHASE_ITEMS = Table("booked_purchase_items", PURCHASE_ORDER_ITEMS.fields)
+PURCHASE_BOOK = (BOOKED_SUPPLIERS, BOOKED_PURCHASE_ORDERS, BOOKED_PURCHASE_ITEMS)
+
 # The tables that inbound records may name.
 LOADABLE_TABLES = (
     DEPARTMENTS,

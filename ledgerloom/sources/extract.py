@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.schema import OPTIONAL_TABLES, Table
+from ledgerloom.schema import OPTIONAL_TABLES, PURCHASE_BOOK, Table
 from ledgerloom.sources.files import Location
 
 
 def extract_paths(spark: SparkSession, extract_dir: str, table: Table) -> list[str]:
     """Where an extract keeps a table: one path, or none for an optional table that it leaves out."""
     path = f"{str(extract_dir).rstrip('/')}/{table.name}.parquet"
-    return [] if table in OPTIONAL_TABLES and not Location(spark, path).exists() else [path]
+    return [] if table in (*OPTIONAL_TABLES, *PURCHASE_BOOK) and not Location(spark, path).exists() else [path]
 
 
 def scan_paths(spark: SparkSession, table: Table, paths: Sequence[str], *extra_sql: str) -> DataFrame:

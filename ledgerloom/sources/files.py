@@ -10,7 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unqualified)
         self._text = self._path.toString()
@@ -24,6 +24,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
+    def total_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -54,17 +60,25 @@ class Location:
         return False
 
 
-class TemporaryFolder(Location):
-    """A new folder inside ``parent`` under a random name: the only kind of path that is ever removed.
+class OwnFolder(Location):
+    """A new folder inside ``parent`` under a random name: the only kind of path that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, f"{parent}/{prefix}{uuid4().hex}")
 
-    It goes when the application ends, if not before.
-    """
+    def remove(self, part: str | None = None) -> None:
+        """Remove the folder, or the part of it at this path."""
+        target = Location(self._spark, part) if part else self
+        if not f"{target}/".startswith(f"{self}/"):
+            raise ValueError(f"{target} does not lie in {self}")
+        self._files.delete(target._path, True)
+        self._files.cancelDeleteOnExit(target._path)
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that goes when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/ledgerloom-work-{uuid4().hex}")
+        super().__init__(spark, parent, "ledgerloom-work-")
         self.create_folder()
         self._files.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)

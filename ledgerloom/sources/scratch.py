@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +22,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/ledgerloom-{label}-{uuid4().hex}"
-
-
 def temporary_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for files that last until the application ends."""
     return str(TemporaryFolder(spark, shared_folder(spark)) / name)

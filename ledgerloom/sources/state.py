@@ -1,33 +1,33 @@
 """A state folder: Parquet tables that change together or not at all.
 
-Parquet files cannot be updated, and overwriting a folder shows readers half a result. So a job only
-ever writes new folders, and then publishes one small file that lists the paths of every table. A job
-that stops earlier has changed nothing. Tables of the extract are listed where they lie, not copied.
+Tables are stored in folders by period or id range (``schema.Layout``). A job writes new folders for the parts that
+it changes, and then publishes, by one rename, a small manifest of the folders that every table consists of. A job
+that stops earlier has changed nothing. Tables of the extract are listed where they lie until a row of them changes.
 """
 
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from posixpath import dirname
-from urllib.parse import unquote, urlsplit
-from uuid import uuid4
+from datetime import date, timedelta
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.changes import append_rows, delete_where
 from ledgerloom.operators.ids import IdRange, assign_ids, free_id_range
-from ledgerloom.schema import ERP_TABLES, INBOUND_RECORDS, Table
-from ledgerloom.sources.extract import extract_paths, scan_paths
-from ledgerloom.sources.files import Location
-from ledgerloom.sources.scratch import fresh_path, materialized
+from ledgerloom.schema import Table
+from ledgerloom.sources.extract import extract_paths, no_rows, scan_paths
+from ledgerloom.sources.files import Location, OwnFolder
+from ledgerloom.sources.layout import NO_VALUE, PART, arranged, may_hold_days, part_of_folder, part_of_row
+from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.versions import VersionLog
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another writer has changed a table that this transaction relied on."""
+    """Another writer has changed a table in a way that this transaction cannot be added to."""
 
 
 class StateFolder:
@@ -37,6 +37,8 @@ class StateFolder:
         self.spark = spark
         self.location = Location(spark, path)
         self.versions = VersionLog(self.location / "_versions")
+        self._written: dict[str, OwnFolder] = {}
+        self._replaced_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self.versions.latest()[0] > 0
@@ -45,16 +47,6 @@ class StateFolder:
         """The table as it is now. Later changes do not affect the DataFrame."""
         return self.begin().read(table)
 
-    def obsolete_folders(self, table: Table) -> list[str]:
-        """Folders of a table that its latest version has no file in: replaced ones, and unfinished writes.
-
-        Nothing here removes them. It is safe to do so while no job or reader is at work.
-        """
-        home = self.location / table.name
-        in_use = {path.removeprefix(f"{home}/").partition("/")[0] for path in self.begin().paths(table)}
-        folders = home.subfolders() if home.exists() else []
-        return [folder for folder in folders if folder.removeprefix(f"{home}/") not in in_use]
-
     def begin(self) -> "Transaction":
         return Transaction(self, self.versions.latest()[1])
 
@@ -65,6 +57,24 @@ class StateFolder:
         yield transaction
         transaction.commit()
 
+    def reclaim(self, grace: timedelta) -> None:
+        """Remove the folders that were written through this object and replaced at least ``grace`` ago.
+
+        Nothing that another run wrote is ever removed; ``obsolete_folders`` lists that for outside housekeeping.
+        """
+        for path, replaced_at in list(self._replaced_at.items()):
+            if monotonic() - replaced_at >= grace.total_seconds() and self._replaced_at.pop(path, None):
+                folder = self._written.pop(path)
+                folder.remove(path if folder in list(self._written.values()) else None)
+
+    def obsolete_folders(self, table: Table) -> list[str]:
+        """The replaced and unfinished folders of a table. They can go while no job or reader is at work."""
+        home, in_use, obsolete = self.location / table.name, set(self.begin().paths(table)), []
+        for write in home.subfolders() if home.exists() else []:
+            parts = Location(self.spark, write).subfolders()
+            obsolete += [write] if in_use.isdisjoint([write, *parts]) else sorted(set(parts) - in_use)
+        return obsolete
+
 
 def table_paths(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> list[list[str]]:
     """The Parquet paths of tables in an extract, or in the latest version of a state folder."""
@@ -76,45 +86,43 @@ def table_paths(spark: SparkSession, data_dir: str, tables: Sequence[Table]) ->
     return [extract_paths(spark, str(state.location), table) for table in tables]
 
 
-def open_state(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> StateFolder:
-    """Open a state folder. A new one starts from the tables in ``data_dir``, which it never changes.
-
-    Without ``state_dir``, a new one is made in the shared checkpoint folder.
-    """
-    state = StateFolder(spark, state_dir or fresh_path(spark, "state"))
-    if not state.exists():
-        tables = (*ERP_TABLES, INBOUND_RECORDS)
-        with state.transaction() as transaction:
-            for table, paths in zip(tables, table_paths(spark, data_dir, tables)):
-                transaction.attach(table, paths)
-    return state
-
-
 class Transaction:
     """Changes on top of one version. It reads its own changes; others see them only after ``commit``.
 
     Methods that write return rows as read back from storage. Columns beyond the declared ones, such as
     the record that a row came from, are stored and show there, but not in later reads of the table.
-    ``changes`` counts rows by table name and ``inserted``, ``updated`` or ``deleted``. Different tables
-    may be changed from different threads.
+    ``changes`` counts rows by table name and ``inserted``, ``updated`` or ``deleted``. ``notes`` are small
+    values that are published with the tables. Different tables may be changed from different threads.
     """
 
     def __init__(self, state: StateFolder, base: dict[str, dict]):
         self.spark = state.spark
         self.changes: Counter[tuple[str, str]] = Counter()
+        self.notes: dict = dict(base.get("notes", {}))
         self._root = f"{state.location}/"
         self._state = state
-        self._base = base
-        self._changed: dict[str, dict] = {}
-        self._relied_on: set[str] = set()
+        self._base = {"tables": {}, "notes": {}, **base}
+        self._changed: dict[str, list[str]] = {}
+        self._grown: set[str] = set()
+        self._dropped: set[str] = set()
         self._scratch = ExitStack()
 
     def read(self, table: Table) -> DataFrame:
         return scan_paths(self.spark, table, self.paths(table))
 
+    def read_periods(self, table: Table, first: date, last: date = date.max) -> DataFrame:
+        """The rows of the periods that overlap these days. No other folder is listed or opened."""
+        paths = [path for path in self.paths(table) if may_hold_days(table, path, first, last)]
+        return scan_paths(self.spark, table, paths)
+
     def paths(self, table: Table) -> list[str]:
-        """The Parquet files and folders that the table consists of."""
-        return [path if urlsplit(path).scheme else self._root + path for path in self._get(table.name).get("paths", [])]
+        """The folders that the table consists of."""
+        return self._qualified(self._changed.get(table.name, self._base["tables"].get(table.name, [])))
+
+    def owns(self, table: Table) -> bool:
+        """Whether the table has been written to the state folder and needs nothing outside it."""
+        paths = self.paths(table)
+        return bool(paths) and all(path.startswith(self._root) for path in paths)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once and return a scan of it, which lasts until the commit."""
@@ -122,157 +130,134 @@ class Transaction:
 
     def attach(self, table: Table, paths: Sequence[str]) -> None:
         """Let the table consist of these paths. Own ones are noted relative, so that the folder can be moved."""
-        self._set(table.name, paths=[path.removeprefix(self._root) for path in paths])
-
-    def owns(self, table: Table) -> bool:
-        """Whether the table has been written to the state folder and needs nothing outside it."""
-        paths = self.paths(table)
-        return bool(paths) and all(path.startswith(self._root) for path in paths)
+        self._dropped.update(set(self.paths(table)).difference(paths))
+        self._changed[table.name] = [path.removeprefix(self._root) for path in paths]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones. Returns the added rows."""
-        path, count, added = self._write(table, rows)
+        paths, count, added = self._write(table, rows)
         if count:
-            self.attach(table, [*self.paths(table), path])
+            self.attach(table, [*self.paths(table), *paths])
+            self._grown.add(table.name)
         self.changes[table.name, "inserted"] += count
         return added
 
-    def append_in_folders(self, table: Table, rows: DataFrame, column: str) -> None:
-        """Add rows, in one pass, to a folder for each of the few values of ``column``."""
-        path = self._new_path(table)
-        rows.withColumn("folder", F.col(column)).write.partitionBy("folder").parquet(path)
-        self.attach(table, [*self.paths(table), *Location(self.spark, path).subfolders()])
-
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let the table consist of these rows. It is for the caller to count any ``changes``."""
-        path, _, stored = self._write(table, rows)
-        self.attach(table, [path])
+        paths, _, stored = self._write(table, rows, even_if_empty=True)
+        self.attach(table, paths)
+        self._grown.add(table.name)
         return stored
 
     def update(self, table: Table, affected: Transform, change: Transform) -> DataFrame:
-        """Pass the files that hold ``affected`` rows through ``change``. Returns the whole table."""
-        hits = self._files_holding(table, affected)
-        self.changes[table.name, "updated"] += sum(hits.values())
-        return self._rewrite(table, hits, change)
+        """Pass the parts that hold ``affected`` rows through ``change``. Returns the whole table."""
+        return self._change_parts(table, affected, change, "updated")
+
+    def delete(self, table: Table, condition: Column) -> DataFrame:
+        """Delete the rows for which the condition is true. Returns the whole table."""
+        return self._change_parts(
+            table, lambda rows: rows.where(condition), lambda rows: delete_where(rows, condition), "deleted"
+        )
 
     def merge(self, table: Table, source: DataFrame, keys: Sequence[str], change: Transform) -> DataFrame:
-        """Pass the files that share a key with ``source`` through ``change``. Returns the whole table.
+        """Replace the rows that share a key with ``source`` by what ``change`` makes of them, new rows included.
 
-        It is for the caller to count any ``changes``.
+        The other rows of their parts are carried over by an anti-join, so a few keys cost no shuffle by key.
+        Returns the whole table. It is for the caller to count any ``changes``.
         """
-        files = self._files(table)
-        if len(files) > 1:
-            files = self._files_holding(table, lambda rows: rows.join(source.select(*keys), list(keys), "semi"))
-        return self._rewrite(table, files, change)
 
-    def delete(self, table: Table, condition: Column) -> DataFrame:
-        """Delete the rows for which the condition is true, whose ids stay used. Returns the whole table."""
-        hits = self._files_holding(table, lambda rows: rows.where(condition))
-        if not hits:
-            return self.read(table)
-        if table.generates_ids:
-            self._free_ids(table)
-        self.changes[table.name, "deleted"] += sum(hits.values())
-        return self._rewrite(table, hits, lambda rows: delete_where(rows, condition))
-
-    def with_new_ids(self, table: Table, rows: DataFrame, distinct_by: Sequence[str]) -> DataFrame:
-        """Give rows ids that the table has never used. Write them before asking for more."""
-        return assign_ids(rows, self._free_ids(table), distinct_by)
-
-    def next_id(self, table: Table) -> int:
-        """An unused id for a single row. Write the row before asking for more."""
-        return self._free_ids(table).first
-
-    def reserve_ids(self, table: Table, chosen: DataFrame) -> None:
-        """Keep new ids clear of the ``id`` values that a sender has chosen."""
-        if "free_ids" in self._get(table.name):
-            free = free_id_range(chosen, within=self._free_ids(table))
-        else:
-            free = free_id_range(chosen.select("id").union(self.read(table).select("id")))
-        self._set(table.name, free_ids=list(free))
+        def joined(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(source.select(*keys), list(keys), how).select(*table.columns)
 
-    def claim_batch(self, stream: str, batch_id: int) -> bool:
-        """Note that this transaction applies a stream's batch. Returns false if an earlier one did."""
-        name = f"stream:{stream}"
-        is_new = batch_id > self._get(name).get("batch_id", -1)
-        if is_new:
-            self._set(name, batch_id=batch_id)
-        return is_new
+        keys_tell_the_part = table.layout is None or table.layout.column in keys
+        parts = self._rows_by_part(table, source if keys_tell_the_part else joined(self.read(table), "semi"))
+        self._grown.add(table.name)
+        return self._rewrite(table, parts, lambda rows: append_rows(change(joined(rows, "semi")), joined(rows, "anti")))
+
+    def compact(self, table: Table) -> None:
+        """Store the table in its layout with one folder per part. Parts that are like that already stay."""
+        paths = self.paths(table)
+        folders = Counter(map(part_of_folder, paths))
+        untidy = {part_of_folder(path) for path in paths if not path.startswith(self._root)}
+        if parts := untidy | {part for part, count in folders.items() if count > 1}:
+            self._rewrite(table, folders if None in parts else parts, lambda rows: rows)
+        elif not paths:
+            self.replace(table, no_rows(self.spark, table.ddl))
+
+    def free_ids(self, table: Table, *avoided: DataFrame) -> IdRange:
+        """Ids that no row holds or held when the transaction began, and that are no ``id`` in ``avoided``."""
+        paths = sorted({*self._qualified(self._base["tables"].get(table.name, [])), *self.paths(table)})
+        holders = [*avoided, scan_paths(self.spark, table, paths)] if paths else avoided
+        return free_id_range(append_rows(*(rows.select("id") for rows in holders))) if holders else IdRange()
+
+    def with_new_ids(self, table: Table, rows: DataFrame, distinct_by: Sequence[str], *avoided: DataFrame) -> DataFrame:
+        """Give rows ``free_ids``. Write them before asking for more."""
+        return assign_ids(rows, self.free_ids(table, *avoided), distinct_by)
 
     def commit(self, last_step: Callable[["Transaction"], None] | None = None) -> None:
-        """Publish all changes at once. Changes that others made meanwhile to other tables are kept.
+        """Publish all changes at once, on top of whatever others have published meanwhile.
 
         ``last_step`` adds a small change to a table that many writers share. It is made on top of the latest
         version, and made again if another writer is quicker, so it never causes a clash.
         """
-        while self._changed or last_step:
+        while self._changed or last_step or self.notes != self._base["notes"]:
             number, latest = self._state.versions.latest()
-            clashes = sorted(name for name in self._relied_on if latest.get(name) != self._base.get(name))
-            if clashes:
-                raise ConcurrentChangeError(f"changed by another writer: {', '.join(clashes)}")
-            final = Transaction(self._state, {**latest, **self._changed})
+            final = self._replayed_on(latest)
             if last_step:
                 last_step(final)
-            if self._state.versions.publish(number + 1, {**final._base, **final._changed}):
+            manifest = {"tables": final._base["tables"] | final._changed, "notes": final.notes}
+            if self._state.versions.publish(number + 1, manifest):
                 self.changes.update(final.changes)
+                self._state._replaced_at |= dict.fromkeys(self._dropped & self._state._written.keys(), monotonic())
                 break
         self._scratch.close()
 
-    def _get(self, name: str) -> dict:
-        self._relied_on.add(name)
-        return self._changed.get(name) or self._base.get(name, {})
-
-    def _set(self, name: str, **values) -> None:
-        self._changed[name] = {**self._get(name), **values}
-
-    def _new_path(self, table: Table) -> str:
-        return f"{self._root}{table.name}/{uuid4().hex}"
-
-    def _free_ids(self, table: Table) -> IdRange:
-        if "free_ids" not in self._get(table.name):
-            self._set(table.name, free_ids=list(free_id_range(self.read(table))))
-        return IdRange(*self._get(table.name)["free_ids"])
-
-    def _files(self, table: Table) -> set[str]:
-        return {_plain_path(uri) for uri in self.read(table).inputFiles()}
-
-    def _files_holding(self, table: Table, affected: Transform) -> dict[str, int]:
-        """The number of affected rows in each file that has any."""
-        if not self.paths(table):
-            return {}
-        located = affected(scan_paths(self.spark, table, self.paths(table), "_metadata.file_path AS _file"))
-        return {_plain_path(uri): count for uri, count in located.groupBy("_file").count().collect()}
+    def _replayed_on(self, latest: dict[str, dict]) -> "Transaction":
+        """Updates and deletes commute with the appends of others. Any other overlap on a table is refused."""
+        final = Transaction(self._state, latest)
+        final.notes |= {name: value for name, value in self.notes.items() if value != self._base["notes"].get(name)}
+        for name, folders in self._changed.items():
+            before, now = self._base["tables"].get(name, []), final._base["tables"].get(name, [])
+            if before != (now if name in self._grown else now[: len(before)]):
+                raise ConcurrentChangeError(f"changed by another writer: {name}")
+            final._changed[name] = list(dict.fromkeys([*folders, *now[len(before) :]]))
+        return final
+
+    def _qualified(self, paths: Sequence[str]) -> list[str]:
+        return [path if ":/" in path else self._root + path for path in paths]
+
+    def _rows_by_part(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(part_of_row(table)).count().collect()) if self.paths(table) else {}
+
+    def _change_parts(self, table: Table, affected: Transform, change: Transform, kind: str) -> DataFrame:
+        stored = self.read(table)
+        hits = self._rows_by_part(table, affected(stored))
+        if not hits:
+            return append_rows(change(no_rows(self.spark, table.ddl)), stored)
+        self.changes[table.name, kind] += sum(hits.values())
+        return self._rewrite(table, hits, change)
 
-    def _rewrite(self, table: Table, files: Collection[str], change: Transform) -> DataFrame:
-        """Replace some of a table's files by what ``change`` makes of their rows, and keep the others."""
-        kept = self._paths_without(table, files)
-        path, count, rewritten = self._write(table, change(scan_paths(self.spark, table, sorted(files))))
-        self.attach(table, [*kept, path] if count or not kept else kept)
+    def _rewrite(self, table: Table, parts: Collection[str | None], change: Transform) -> DataFrame:
+        """Replace the folders that can hold rows of these parts by what ``change`` makes of their rows."""
+        touched = [path for path in self.paths(table) if parts and part_of_folder(path) in {None, *parts}]
+        kept = [path for path in self.paths(table) if path not in touched]
+        paths, _, rewritten = self._write(table, change(scan_paths(self.spark, table, touched)), not kept)
+        self.attach(table, [*kept, *paths])
         return append_rows(rewritten, scan_paths(self.spark, table, kept))
 
-    def _paths_without(self, table: Table, files: Collection[str]) -> list[str]:
-        """The rest of a table. A folder that loses no file stays listed as one path."""
-        all_files = self._files(table)
-        if not all_files.issuperset(files):
-            raise ValueError(f"not files of {table.name}: {sorted(set(files) - all_files)}")
-        intact = set(self.paths(table)).difference(map(dirname, files))
-        return sorted({dirname(file) if dirname(file) in intact else file for file in all_files.difference(files)})
-
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, int, DataFrame]:
-        """Write rows to a new folder, and move the table's free ids past those that the rows use."""
-        path = self._new_path(table)
-        free = self._get(table.name).get("free_ids")
-        metrics = [F.count("*").alias("count")]
-        if free:
-            metrics.append(F.max(F.when(F.col("id").between(*free), F.col("id"))).alias("highest_id"))
-        observation = Observation()
-        rows.observe(observation, *metrics).write.parquet(path)
-        observed = observation.get
-        if observed.get("highest_id") is not None:
-            self._set(table.name, free_ids=[observed["highest_id"] + 1, free[1]])
-        return path, observed["count"], self.spark.read.schema(rows.schema).parquet(path)
-
-
-def _plain_path(uri: str) -> str:
-    """A file's percent-encoded URI, as Spark reports it, in the form in which Hadoop prints paths."""
-    return unquote(uri).replace(":///", ":/", 1)
+    def _write(self, table: Table, rows: DataFrame, even_if_empty: bool = False) -> tuple[list[str], int, DataFrame]:
+        """Write rows to new folders, and return those, the number of rows and a scan of them."""
+        folder, written = OwnFolder(self.spark, self._root + table.name), Observation()
+        if table.layout:
+            arranged(rows, table).observe(written, F.count("*")).write.partitionBy(PART).parquet(str(folder))
+        else:
+            rows.observe(written, F.count("*")).write.parquet(str(folder))
+        paths = folder.subfolders() if table.layout else [str(folder)]
+        if not paths and even_if_empty:
+            paths = [f"{folder}/{PART}={NO_VALUE}"]
+            rows.limit(0).write.parquet(paths[0])
+        if not paths:
+            folder.remove()
+            return [], 0, rows.limit(0)
+        self._state._written.update(dict.fromkeys(paths, folder))
+        return paths, sum(written.get.values()), self.spark.read.schema(rows.schema).parquet(*paths)

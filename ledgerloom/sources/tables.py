@@ -1,9 +1,12 @@
 """Reading declared tables from a folder, be it an extract or the state that the jobs maintain."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schema import Table
 from ledgerloom.sources.extract import scan_paths
+from ledgerloom.sources.layout import layout_date, may_hold_days
 from ledgerloom.sources.state import table_paths
 
 
@@ -15,3 +18,10 @@ def scan_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 def scan_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan one table with its declared schema."""
     return scan_tables(spark, data_dir, table)[0]
+
+
+def scan_days(spark: SparkSession, data_dir: str, table: Table, first: date, last: date) -> DataFrame:
+    """Scan the rows of a range of days from a table that is stored by period, opening only the periods it overlaps."""
+    (paths,) = table_paths(spark, data_dir, [table])
+    rows = scan_paths(spark, table, [path for path in paths if may_hold_days(table, path, first, last)])
+    return rows.where(layout_date(table).between(first, last))

@@ -10,7 +10,8 @@ from ledgerloom.ingest.records import not_valid
 from ledgerloom.ingest.staging import STAGING, route
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.schema import INBOUND_RECORDS
-from ledgerloom.sources.state import StateFolder, Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder, Transaction
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sink import start_stream
 
@@ -44,4 +45,4 @@ def stream_inbound_records(spark: SparkSession, data_dir: str, state_dir: str |
 
 
 def _route_batch(transaction: Transaction, records: DataFrame) -> None:
-    route(transaction, records, rejected_by_verdict(not_valid(records)).distinct())
+    route(transaction, records, records, rejected_by_verdict(not_valid(records)).distinct())

@@ -6,19 +6,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.dates import at_most_apart, floor_to
+from ledgerloom.functions.dates import at_most_apart, floor_to, micros, utc_date
 from ledgerloom.operators.changes import append_rows
+from ledgerloom.operators.joins import narrowed_to, range_of
 from ledgerloom.reports.monitoring import is_error
-from ledgerloom.schema import CRON_JOB_LOGS, plain_table
-from ledgerloom.sources.state import StateFolder, Transaction, open_state
+from ledgerloom.schema import CRON_JOB_LOGS, by_period, plain_table
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder, Transaction
 from ledgerloom.streaming.replay import replay
-from ledgerloom.streaming.sink import overwrite_keys, start_stream
+from ledgerloom.streaming.sink import fold_into, start_stream
 
-FAILING_PERIODS = plain_table(
-    "failing_periods", job_name="string", period_start="timestamp", runs="bigint", errors="bigint"
-)
+_PERIOD_KEY = ["job_name", "period_start"]
+_PERIOD_TYPES = {"job_name": "string", "period_start": "timestamp", "runs": "bigint", "errors": "bigint"}
+PERIOD_COUNTS = plain_table("job_period_counts", by_period("period_start", 7, "job_name"), **_PERIOD_TYPES)
+FAILING_PERIODS = plain_table("failing_periods", by_period("period_start", 28, "job_name"), **_PERIOD_TYPES)
 JOB_INCIDENTS = plain_table(
-    "job_incidents", job_name="string", started_at="timestamp", ended_at="timestamp", errors="bigint"
+    "job_incidents",
+    by_period("ended_at", 28, "job_name"),
+    job_name="string",
+    started_at="timestamp",
+    ended_at="timestamp",
+    errors="bigint",
 )
 
 INCIDENT_GAP = timedelta(minutes=90)
@@ -27,19 +35,23 @@ INCIDENT_GAP = timedelta(minutes=90)
 def follow_error_rates(state: StateFolder, logs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the six-hour periods, one from each full hour, in which at least half of a job's runs failed.
 
-    A period is withdrawn when late successes bring it under that share.
+    A period is withdrawn when late successes bring it under that share. The counts of all periods are stored by
+    date, and a batch rewrites only the dates that it touches.
     """
-    periods = (
-        logs.groupBy("job_name", F.window("run_at", "6 hours", "1 hour"))
-        .agg(F.count("*").alias("runs"), F.count_if(is_error()).alias("errors"))
-        .select("job_name", F.col("window.start").alias("period_start"), "runs", "errors")
-    )
+    return start_stream(state, "job_error_rates", logs.select("job_name", "run_at", "status"), _count_runs, every)
+
 
-    def store(transaction: Transaction, changed: DataFrame) -> None:
-        mostly_failed = F.col("errors") * 2 >= F.col("runs")
-        overwrite_keys(transaction, FAILING_PERIODS, changed, ["job_name", "period_start"], keep=mostly_failed)
+def _count_runs(transaction: Transaction, logs: DataFrame) -> None:
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*_PERIOD_KEY).agg(F.sum("runs").alias("runs"), F.sum("errors").alias("errors"))
 
-    return start_stream(state, "job_error_rates", periods, store, every)
+    period_start = F.window("run_at", "6 hours", "1 hour")["start"].alias("period_start")
+    runs = logs.select("job_name", period_start, F.lit(1).alias("runs"), is_error().cast("int").alias("errors"))
+    additions = transaction.materialize(summed(runs))
+    counts = fold_into(transaction, PERIOD_COUNTS, additions, _PERIOD_KEY, summed)
+    changed = narrowed_to(counts.where(range_of(additions, "period_start")), additions, _PERIOD_KEY)
+    failing = changed.where(F.col("errors") * 2 >= F.col("runs"))
+    transaction.merge(FAILING_PERIODS, additions, _PERIOD_KEY, lambda _withdrawn: failing)
 
 
 def stream_job_error_rates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -71,12 +83,18 @@ def extend_incidents(incidents: DataFrame, errors: DataFrame, gap: timedelta = I
 
 def follow_incidents(state: StateFolder, logs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each job's spells of errors as incidents, open ones too. A late error can join two into one."""
-
-    def store(transaction: Transaction, errors: DataFrame) -> None:
-        jobs = errors.select("job_name").distinct()
-        transaction.merge(JOB_INCIDENTS, jobs, ["job_name"], lambda incidents: extend_incidents(incidents, errors))
-
-    return start_stream(state, "job_incidents", logs.where(is_error()).select("job_name", "run_at"), store, every)
+    errors = logs.where(is_error()).select("job_name", "run_at")
+    return start_stream(state, "job_incidents", errors, _add_errors, every)
+
+
+def _add_errors(transaction: Transaction, errors: DataFrame) -> None:
+    """Redo only the incidents that have not ended long before their job's earliest new error."""
+    reach = errors.groupBy("job_name").agg(F.timestamp_micros(F.min(F.unix_micros("run_at")) - micros(INCIDENT_GAP)))
+    reach = reach.toDF("job_name", "reach")
+    if first_day := reach.agg(F.min(utc_date("reach"))).first()[0]:
+        recent = transaction.read_periods(JOB_INCIDENTS, first_day).join(reach, "job_name")
+        near = recent.where(F.col("ended_at") >= F.col("reach")).drop("reach")
+        transaction.merge(JOB_INCIDENTS, near, ["job_name", "ended_at"], lambda known: extend_incidents(known, errors))
 
 
 def stream_job_incidents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

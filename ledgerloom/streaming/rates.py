@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.reports.rates import PAIR, latest_rates
+from ledgerloom.operators.changes import append_rows
+from ledgerloom.reports.rates import latest_rates
 from ledgerloom.schema import EXCHANGE_RATES, plain_table
-from ledgerloom.sources.state import StateFolder, Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder, Transaction
 from ledgerloom.streaming.replay import replay
-from ledgerloom.streaming.sink import overwrite_keys, start_stream
+from ledgerloom.streaming.sink import start_stream
 
 CURRENT_RATES = plain_table("current_rates", **{field.name: field.type for field in EXCHANGE_RATES.fields})
 
 
 def follow_quotes(state: StateFolder, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the newest quote of each pair. The stream's state is that one quote, so a late one never wins."""
+    """Keep the newest quote of each pair. A batch competes with the stored quotes, so a late one never wins."""
 
-    def store(transaction: Transaction, changed: DataFrame) -> None:
-        overwrite_keys(transaction, CURRENT_RATES, changed, PAIR)
+    def store(transaction: Transaction, batch: DataFrame) -> None:
+        transaction.replace(CURRENT_RATES, latest_rates(append_rows(transaction.read(CURRENT_RATES), batch)))
 
-    return start_stream(state, "latest_rates", latest_rates(quotes), store, every, few_keys=True)
+    return start_stream(state, "latest_rates", quotes, store, every)
 
 
 def stream_latest_rates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

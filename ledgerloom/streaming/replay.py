@@ -1,38 +1,40 @@
 """Streams over folders of Parquet files: live drop folders, or a stored table replayed from its start."""
 
 from math import ceil
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schema import Table
 from ledgerloom.sources.extract import extract_paths, scan_paths
+from ledgerloom.sources.files import Location
 from ledgerloom.sources.state import StateFolder
 
+BATCH_BYTES = 2**34
 
-def stream_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
+
+def stream_folder(spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the files that are in a folder, or arrive there later, as a stream with a declared schema.
 
-    A file counts however old it is; by default Spark would skip one that is a week older than the newest.
+    A batch takes whole files, at least one, up to ``batch_bytes``. A file counts however old it is; by default
+    Spark would skip one that is a week older than the newest.
     """
-    reader = spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.schema(table.ddl).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return reader.parquet(folder).selectExpr(*table.columns)
 
 
 def replay(state: StateFolder, data_dir: str, table: Table, batches: int = 3) -> DataFrame:
-    """Stream a table of the extract in about ``batches`` batches.
+    """Stream a table of the extract in about ``batches`` batches, or more where they would exceed ``BATCH_BYTES``.
 
-    A batch consists of whole files. A table with enough of them is streamed where it lies. One with too
-    few is first split, once, into the state folder, where a restarted stream finds the same files again.
+    Spark cannot end a batch inside a file. So on every start, the files that are new since the last one are first
+    copied into the state folder, exactly once and cut to size. To spare that copy, use ``stream_folder``.
     """
-    (source,) = extract_paths(state.spark, data_dir, table)
-    rows = scan_paths(state.spark, table, [source])
-    if len(rows.inputFiles()) < batches:
-        split = state.location / f"_replay/{table.name}"
-        if not split.exists():
-            draft = state.location / f"_replay/draft-{uuid4().hex}"
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(str(draft))
-            draft.rename_if_free(split)
-        source = str(split)
-        rows = scan_paths(state.spark, table, [source])
-    return stream_folder(state.spark, source, table, ceil(len(rows.inputFiles()) / batches))
+    spark, copy = state.spark, state.location / f"_replay/{table.name}"
+    (source,) = extract_paths(spark, data_dir, table)
+    rows_per_file = ceil(scan_paths(spark, table, [source]).count() / batches)
+    # A stream accepts a single file only as a pattern.
+    readable = source if Location(spark, source).is_folder() else source.removesuffix("parquet") + "{parquet}"
+    writer = stream_folder(spark, readable, table).writeStream.trigger(availableNow=True)
+    checkpoint = str(state.location / f"_checkpoints/replay_{table.name}")
+    copying = writer.start(str(copy), "parquet", checkpointLocation=checkpoint, maxRecordsPerFile=rows_per_file)
+    copying.awaitTermination()
+    return stream_folder(spark, str(copy), table, min(copy.total_bytes() // batches + 1, BATCH_BYTES))

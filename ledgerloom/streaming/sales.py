@@ -3,26 +3,31 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.clock import EXTRACT_CLOCK
 from ledgerloom.facts import not_cancelled
 from ledgerloom.functions.dates import utc_date
-from ledgerloom.functions.money import checked_cast
+from ledgerloom.functions.money import checked_cast, mean_in_cents
 from ledgerloom.ingest.records import valid_rows
 from ledgerloom.jobs.sales_summary import upsert_summary
 from ledgerloom.operators.changes import append_rows
+from ledgerloom.operators.joins import narrowed_to, not_yet_in, range_of
+from ledgerloom.operators.ranking import latest_per_key
 from ledgerloom.reports.sales import daily_sales_totals
 from ledgerloom.schema import DAILY_SALES_SUMMARY, INBOUND_RECORDS, SALES_ORDERS, plain_table
-from ledgerloom.sources.state import StateFolder, Transaction, open_state
+from ledgerloom.session import run_concurrently
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder, Transaction
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sink import start_stream
 
-LIVE_DAILY_SALES = plain_table(
-    "live_daily_sales", summary_date="date", total_orders="bigint", total_revenue="decimal(16,2)"
-)
+_DAY_TYPES = {"summary_date": "date", "total_orders": "bigint", "total_revenue": "decimal(16,2)"}
+LIVE_DAILY_SALES = plain_table("live_daily_sales", **_DAY_TYPES)
+# The totals of all orders that the stream of new orders has carried.
+STREAMED_SALES = plain_table("streamed_sales", **_DAY_TYPES)
 # Every change that has been applied to the totals. An order without one counts as it is stored.
 APPLIED_ORDER_CHANGES = plain_table(
     "applied_order_changes",
@@ -38,16 +43,49 @@ APPLIED_ORDER_CHANGES = plain_table(
 def follow_new_orders(
     state: StateFolder, orders: DataFrame, now: Callable[[], datetime], every: str | None = None
 ) -> StreamingQuery:
-    """Upsert into the daily summary the days that each batch of new orders changes, stamped with ``now()``.
+    """Add each batch of new orders to its days in the daily summary, stamped with ``now()``, however late it is.
 
-    The stream must carry all orders of the days it touches. Its state is one row per day, so it needs no
-    watermark, and an order counts however late it arrives.
+    Orders that are not stored yet join the stored orders, so a later refresh keeps them. They are added to what
+    the summary says of their day. A replayed order is stored already, and a backfill or refresh may have counted
+    it; it counts through the stream's own totals, which take over once they cover more orders of the day.
     """
 
-    def store(transaction: Transaction, changed_days: DataFrame) -> None:
-        upsert_summary(transaction, changed_days, now())
+    def store(transaction: Transaction, batch: DataFrame) -> None:
+        stored = transaction.read(SALES_ORDERS).where(range_of(batch, "id"))
+        writes = {
+            SALES_ORDERS: lambda: transaction.append(SALES_ORDERS, not_yet_in(batch, stored, ["id"])),
+            STREAMED_SALES: lambda: transaction.replace(STREAMED_SALES, _plus(transaction.read(STREAMED_SALES), batch)),
+        }
+        new_orders, streamed = run_concurrently(state.spark, lambda table: writes[table](), writes)
+        extended = _plus(transaction.read(DAILY_SALES_SUMMARY), new_orders)
+        candidates = append_rows(streamed.withColumn("rank", F.lit(0)), extended.withColumn("rank", F.lit(1)))
+        touched = narrowed_to(candidates, _as_sums(batch), ["summary_date"])
+        days = latest_per_key(touched, ["summary_date"], ["total_orders", "rank"]).drop("rank")
+        mean = mean_in_cents(F.col("total_revenue"), F.col("total_orders"))
+        upsert_summary(transaction, days.withColumn("avg_order_value", mean), now())
+
+    return start_stream(state, "daily_sales", orders, store, every)
+
+
+def _as_sums(orders: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """What each order adds to its day."""
+    return not_cancelled(orders).select(
+        utc_date("order_date").alias("summary_date"),
+        F.lit(sign).alias("total_orders"),
+        (F.col("total_amount") * sign).alias("total_revenue"),
+    )
 
-    return start_stream(state, "daily_sales", daily_sales_totals(orders), store, every, few_keys=True)
+
+def _plus(days: DataFrame, orders: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """Daily totals with orders added or, where ``sign`` is -1, taken out."""
+    return (
+        append_rows(days, _as_sums(orders, sign))
+        .groupBy("summary_date")
+        .agg(
+            F.sum("total_orders").alias("total_orders"),
+            checked_cast(F.sum("total_revenue"), "decimal(16,2)", "total_revenue"),
+        )
+    )
 
 
 def stream_daily_sales(
@@ -107,16 +145,7 @@ def version_swaps(known: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _apply_order_changes(transaction: Transaction, changes: DataFrame) -> None:
     known = append_rows(transaction.read(SALES_ORDERS), transaction.read(APPLIED_ORDER_CHANGES))
-    swaps = transaction.materialize(version_swaps(known, changes))
-    corrections = not_cancelled(swaps).select(
-        utc_date("order_date").alias("summary_date"),
-        F.col("sign").alias("total_orders"),
-        (F.col("sign") * F.col("total_amount")).alias("total_revenue"),
-    )
-    days = append_rows(transaction.read(LIVE_DAILY_SALES), corrections).groupBy("summary_date")
-    totals = days.agg(
-        F.sum("total_orders").alias("total_orders"),
-        checked_cast(F.sum("total_revenue"), "decimal(16,2)", "total_revenue"),
-    )
+    swaps = transaction.materialize(version_swaps(known.where(range_of(changes, "order_no")), changes))
+    totals = _plus(transaction.read(LIVE_DAILY_SALES), swaps, F.col("sign"))
     transaction.replace(LIVE_DAILY_SALES, totals.where(F.col("total_orders") > 0))
     transaction.append(APPLIED_ORDER_CHANGES, swaps.where(F.col("sign") > 0).drop("sign"))

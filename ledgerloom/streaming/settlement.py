@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.schema import INVOICES, PAYMENTS, plain_table
-from ledgerloom.sources.state import StateFolder, Transaction, open_state
+from ledgerloom.schema import INVOICES, PAYMENTS, by_id_range, plain_table
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder, Transaction
 from ledgerloom.streaming.replay import replay
-from ledgerloom.streaming.sink import start_stream
+from ledgerloom.streaming.sink import fold_into, start_stream
 
 # A row without an amount holds payments that wait for their invoice.
 INVOICE_BALANCES = plain_table(
     "invoice_balances",
+    by_id_range("invoice_id"),
     invoice_id="bigint",
     amount="decimal(14,2)",
     payment_count="bigint",
@@ -61,10 +63,4 @@ def summed_balances(partial_balances: DataFrame) -> DataFrame:
 
 
 def _add_to_balances(transaction: Transaction, batch: DataFrame) -> None:
-    additions = summed_balances(batch)
-
-    def add(stored: DataFrame) -> DataFrame:
-        # Files hold ranges of ids, so long-settled invoices come to rest in files that no batch touches.
-        return summed_balances(append_rows(stored, additions).repartitionByRange("invoice_id"))
-
-    transaction.merge(INVOICE_BALANCES, additions, ["invoice_id"], add)
+    fold_into(transaction, INVOICE_BALANCES, summed_balances(batch), ["invoice_id"], summed_balances)

@@ -1,19 +1,22 @@
-"""Applying a stream to stored tables exactly once."""
+"""Applying a stream to stored tables exactly once.
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
-from threading import Lock
+The streams keep no state in Spark. What they must remember is in the stored tables, so it needs no watermark,
+does not grow in the executors' memory and is not tied to a number of partitions.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.schema import Table
 from ledgerloom.sources.scratch import materialized
-from ledgerloom.sources.state import StateFolder, Transaction
+from ledgerloom.sources.state import ConcurrentChangeError, StateFolder, Transaction, Transform
 
-_PARTITIONS_FOR_FEW_KEYS = 2
-_CHANGING_SETTINGS = Lock()
+_ATTEMPTS = 5
 
 
 def start_stream(
@@ -22,49 +25,44 @@ def start_stream(
     stream: DataFrame,
     apply_batch: Callable[[Transaction, DataFrame], object],
     every: str | None = None,
-    few_keys: bool = False,
+    grace: timedelta = timedelta(hours=6),
 ) -> StreamingQuery:
-    """Pass each batch of new or changed rows to ``apply_batch`` in a transaction of its own.
+    """Pass each batch of new rows to ``apply_batch`` in a transaction of its own.
 
-    The batch number is published with the changes, so a batch that Spark repeats after a stop is not
-    applied again. With ``every``, such as ``"1 minute"``, the stream keeps running; without, it ends when
-    it has caught up. Starting it again under the same name resumes it. An aggregation with ``few_keys``
-    keeps its state in few partitions, each of which costs a file per batch, however large the cluster.
+    The batch number is published with the changes, so a batch that Spark repeats after a stop is not applied
+    again. A batch that collides with another writer is redone on the newer tables. With ``every``, such as
+    ``"1 minute"``, the stream keeps running; without, it ends when it has caught up. Starting it again under the
+    same name resumes it. Folders that the stream has written and replaced go once readers have had ``grace``.
     """
 
+    def apply_once(rows: DataFrame, batch_id: int) -> None:
+        with state.transaction() as transaction:
+            if claim_batch(transaction, name, batch_id):
+                apply_batch(transaction, rows)
+
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        state.reclaim(grace)
         # Written out, a batch is computed once and has a known size for the planning of joins.
-        with materialized(state.spark, batch) as rows, state.transaction() as transaction:
-            if transaction.claim_batch(name, batch_id):
-                apply_batch(transaction, rows)
+        with materialized(state.spark, batch) as rows:
+            for _ in range(_ATTEMPTS - 1):
+                with suppress(ConcurrentChangeError):
+                    return apply_once(rows, batch_id)
+            return apply_once(rows, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
+    writer = stream.writeStream.foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer = writer.option("checkpointLocation", str(state.location / f"_checkpoints/{name}"))
-    with _shuffle_partitions(stream.sparkSession, _PARTITIONS_FOR_FEW_KEYS) if few_keys else nullcontext():
-        return writer.start()
-
-
-def overwrite_keys(
-    transaction: Transaction, table: Table, changed: DataFrame, keys: Sequence[str], keep: Column | None = None
-) -> None:
-    """Replace the stored rows of the changed keys. Changed rows that fail ``keep`` only delete."""
-    kept = changed if keep is None else changed.where(keep)
+    return writer.option("checkpointLocation", str(state.location / f"_checkpoints/{name}")).start()
 
-    def swap(stored: DataFrame) -> DataFrame:
-        return append_rows(stored.join(changed, list(keys), "anti"), kept).select(*table.columns).hint("rebalance")
 
-    transaction.merge(table, changed, keys, swap)
+def claim_batch(transaction: Transaction, stream: str, batch_id: int) -> bool:
+    """Note that this transaction applies a stream's batch. Returns false if an earlier one did."""
+    last_applied = transaction.notes.get(f"stream:{stream}", -1)
+    transaction.notes[f"stream:{stream}"] = max(last_applied, batch_id)
+    return batch_id > last_applied
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
-    setting = "spark.sql.shuffle.partitions"
-    with _CHANGING_SETTINGS:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
+def fold_into(
+    transaction: Transaction, table: Table, additions: DataFrame, keys: Sequence[str], combine: Transform
+) -> DataFrame:
+    """Combine new partial rows with the stored rows of the same keys, and return the whole table."""
+    return transaction.merge(table, additions, keys, lambda stored: combine(append_rows(stored, additions)))

@@ -8,7 +8,8 @@ from ledgerloom.ingest.records import valid_rows
 from ledgerloom.jobs.stock_alerts import STOCK_KEY, low_stock, raise_alerts
 from ledgerloom.operators.ranking import top_per_key
 from ledgerloom.schema import INBOUND_RECORDS, INVENTORY, PRODUCTS, STOCK_ALERTS
-from ledgerloom.sources.state import StateFolder, Transaction, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder, Transaction
 from ledgerloom.sources.tables import scan_table
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sink import start_stream

@@ -171,6 +171,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "job_run_details": runs,
         "inbound_records": _records(draw),
+        "booked_suppliers": table(20, code=[*"ABCDEFGHIJKLMNOPa", "A ", "📦" * 21], phone=[None, "5" * 50, "5" * 51]),
+        "booked_purchase_orders": table(
+            60,
+            po_no=lambda: draw.choice(["P" * 31, *(f"P{number}" for number in range(40))]),
+            supplier_id=parent(20),
+            status=["draft", "sent", "received", "received", "received", "Received"],
+            order_date=moment,
+            total_amount=_AMOUNTS,
+        ),
+        "booked_purchase_items": table(
+            600, po_id=parent(60), product_id=parent(20), quantity=[-3, 0, 1, 1, 2, 5, 40], unit_cost=_AMOUNTS
+        ),
     }
 
 

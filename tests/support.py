@@ -13,11 +13,11 @@ import pyarrow.parquet as pq
 
 from ledgerloom.clock import EXTRACT_CLOCK, UTC
 from ledgerloom.crosscheck import columns_left_out, crosscheck_sql
-from ledgerloom.schema import EXTRACTED_TABLES, INBOUND_RECORDS, NOW, OPTIONAL_TABLES
+from ledgerloom.schema import EXTRACTED_TABLES, INBOUND_RECORDS, NOW, OPTIONAL_TABLES, PURCHASE_BOOK
 
 CLOCK = EXTRACT_CLOCK
 TODAY = CLOCK.date()
-EXTRACTED = (*EXTRACTED_TABLES, INBOUND_RECORDS)
+EXTRACTED = (*EXTRACTED_TABLES, *PURCHASE_BOOK, INBOUND_RECORDS)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -79,6 +79,16 @@ def write_extract(folder: Path, tables: dict) -> str:
     return str(folder)
 
 
+def add_files(folder: Path, tables: dict) -> str:
+    """Add a file of rows to each named table of an extract whose tables are folders."""
+    for table in EXTRACTED:
+        home = folder / f"{table.name}.parquet"
+        home.mkdir(parents=True, exist_ok=True)
+        if table.name in tables:
+            pq.write_table(arrow_table(table, tables[table.name]), home / f"{len(list(home.iterdir()))}.parquet")
+    return str(folder)
+
+
 def values(rows, *columns) -> list:
     """The rows as sorted tuples, or as sorted values if there is one column. Timestamps are in UTC."""
     listed = [tuple(row.values()) for row in rows.select(*columns or "*").toArrow().to_pylist()]

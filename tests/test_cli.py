@@ -3,7 +3,10 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import cli
-from tests.support import day, values
+from ledgerloom.schema import CRON_JOB_LOGS, DAILY_SALES_SUMMARY
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.tables import scan_table
+from tests.support import at, day, values
 
 
 @pytest.fixture(autouse=True)
@@ -27,6 +30,23 @@ def test_the_clock_defaults_to_now(spark, extract, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "out")), "id", "marked") == [(1, True), (2, False)]
 
 
+def test_a_refresh_is_one_run_with_one_audit_row_and_its_lookback_is_an_option(spark, extract, state_dir):
+    data = extract(sales_orders=[{"order_date": at(text)} for text in ("2025-06-25", "2027-01-03", "2027-01-04")])
+    options = ["--state-dir", state_dir, "--clock", "2027-01-06T01:00", "--lookback-days", "2"]
+    cli.main(["refresh_daily_sales_summary", data, *options])
+    assert values(scan_table(spark, state_dir, DAILY_SALES_SUMMARY), "summary_date") == [day("2027-01-04")]
+    logged = values(scan_table(spark, state_dir, CRON_JOB_LOGS), "run_at", "message")
+    assert logged == [(at("2027-01-06 01:00"), "summary upserted for last 2 days")]
+
+
+@pytest.mark.parametrize("command", ["resume_after_outage", "reclaim_expired_history"])
+def test_commands_that_run_ahead_of_the_clock_refuse_a_state_folder_in_use(spark, extract, state_dir, command):
+    data = extract()
+    open_state(spark, data, state_dir)
+    with pytest.raises(FileExistsError):
+        cli.main([command, data, "--state-dir", state_dir])
+
+
 def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run_maintenance_cycle", "anywhere", "--jobs", "job_unknown"])

@@ -1,18 +1,21 @@
 """What loads, merges and the batch gate store. Payloads are made up for the tests."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
 from ledgerloom.ingest import loads
 from ledgerloom.ingest.inserts import ConstraintViolation, insert_rows
-from ledgerloom.ingest.loads import LOAD_OUTCOMES, append_rate_feed, load_inserts, load_sales_orders, retry_orphans
+from ledgerloom.ingest.loads import LOAD_OUTCOMES, append_rate_feed, load_inserts, load_sales_orders
 from ledgerloom.ingest.merges import merge_order_changes, upsert_inventory
+from ledgerloom.ingest.orphans import reload_orphans, retry_orphans
 from ledgerloom.ingest.quarantine import QUARANTINE
 from ledgerloom.ingest.staging import STAGING, gate_load_batches, staged_rows
 from ledgerloom.plans.bootstrap import load_and_maintain
 from ledgerloom.schema import CUSTOMERS, DEPARTMENTS, ERP_TABLES, EXCHANGE_RATES, INBOUND_RECORDS, SALES_ORDERS
-from ledgerloom.sources.state import StateFolder, open_state
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder
 from ledgerloom.sources.tables import scan_table
 from tests.support import CLOCK, frame, record, values
 
@@ -98,11 +101,27 @@ def test_an_orphan_is_loaded_on_retry_once_its_parent_has_arrived(spark, extract
     assert values(load_into(state, records, SALES_ORDERS), "outcome") == ["orphan", "orphan"]
     assert values(load_into(state, records, CUSTOMERS), "outcome") == ["loaded"]
     with state.transaction() as transaction:
-        retry_orphans(transaction, [SALES_ORDERS])
+        reload_orphans(transaction)
     assert values(state.read(LOAD_OUTCOMES), "record_id", "outcome") == [(1, "loaded"), (2, "orphan"), (3, "loaded")]
     assert values(state.read(QUARANTINE), "record_id") == [2] and values(state.read(SALES_ORDERS), "order_no") == ["1"]
 
 
+def test_a_late_parent_frees_a_chain_of_orphans_and_keeps_its_id(spark, extract, state_dir):
+    early, bill = CLOCK - timedelta(days=9), {"issue_date": "2025-01-01", "due_date": "2025-01-01", "amount": "1"}
+    records = [
+        record(1, "invoices", {"invoice_no": "I", "order_id": "5", **bill}, received_at=early),
+        record(2, "sales_orders", {"id": "5", "order_no": "A", "customer_id": "7"}, received_at=early),
+        record(3, "sales_orders", {"order_no": "B", "customer_id": "7"}, received_at=early),
+        record(4, "customers", {"code": "AUTO", "name": "n"}, received_at=early),
+        record(5, "sales_orders", {"order_no": "B", "customer_id": "7"}),
+        *(record(5 + n, "customers", {"id": str(n), "code": str(n), "name": "n"}) for n in range(1, 8200)),
+    ]
+    outcomes = values(retry_orphans(spark, extract(inbound_records=records), state_dir).drop("table_name"))
+    assert outcomes[:3] == [(1, 1, "orphan", "loaded"), (2, 1, "orphan", "loaded"), (3, 1, "orphan", "duplicate")]
+    assert {row[2:] for row in outcomes[3:]} == {("loaded", "loaded")} and len(outcomes) == len(records)
+    assert values(scan_table(spark, state_dir, QUARANTINE), "record_id", "outcome") == [(3, "duplicate")]
+
+
 def test_feed_ids_do_not_depend_on_input_order_or_sent_ids(spark, extract):
     quote = {"id": "1", "base_currency": "AAA", "quote_currency": "THB", "rate": "0.0000005"}
     records = [record(n, "exchange_rates", quote) for n in range(5)]
@@ -142,6 +161,18 @@ def test_an_order_change_is_a_whole_new_version(spark, extract):
     assert values(merge_order_changes(spark, data), "id", "status", "total_amount") == [(40, "confirmed", 0)]
 
 
+def test_an_older_change_in_a_later_delivery_does_not_win(spark, extract, state_dir):
+    def deliver(record_id, amount, days_ago):
+        payload = {"order_no": "A", "customer_id": "1", "total_amount": amount}
+        change = record(record_id, "sales_orders", payload, "upsert", CLOCK - timedelta(days=days_ago))
+        data = extract(customers=[{}], sales_orders=[{"order_no": "A"}], inbound_records=[change])
+        return values(merge_order_changes(spark, data, state_dir), "id", "total_amount", "merge_result")
+
+    assert deliver(1, "200", days_ago=0) == [(1, 200, "updated")]
+    assert deliver(2, "100", days_ago=1) == [(1, 200, "kept")]
+    assert deliver(3, "300", days_ago=0) == [(1, 300, "updated")]
+
+
 def test_one_bad_record_holds_back_its_batch(spark, extract, state_dir):
     records = [
         record(1, "departments", {"name": "released"}, batch_id=1),
@@ -176,12 +207,12 @@ def test_an_insert_with_any_violation_stores_nothing(spark, extract):
     )
     with pytest.raises(ConstraintViolation) as refusal:
         insert_rows(transaction, SALES_ORDERS, rows, CLOCK)
-    assert refusal.value.counts == {
-        ("order_no", "duplicate"): 1,
-        ("customer_id", "orphan"): 1,
-        ("status", "outside_domain"): 1,
-        ("status", "missing"): 1,
+    assert refusal.value.reasons == {
+        "order_no: taken": 1,
+        "customer_id: not in customers": 1,
+        "status: outside_domain": 1,
+        "status: missing": 1,
     }
-    with pytest.raises(ConstraintViolation, match="total_amount overflow"):
+    with pytest.raises(ConstraintViolation, match="total_amount: overflow"):
         insert_rows(transaction, SALES_ORDERS, rows.selectExpr("*", "1000000000000 AS total_amount"), CLOCK)
     assert transaction.read(SALES_ORDERS).count() == 1

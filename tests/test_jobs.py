@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs.invoices import MARK_OVERDUE, SETTLE_INVOICES, mark_overdue_invoices
 from ledgerloom.jobs.rates import archive_daily_rates, roll_forward, update_exchange_rates
-from ledgerloom.jobs.retention import cleanup_history, purge_run_details
+from ledgerloom.jobs.retention import CLEANUP, cleanup_history, purge_run_details
 from ledgerloom.jobs.runner import run_job
-from ledgerloom.jobs.sales_summary import refresh_daily_sales_summary
+from ledgerloom.jobs.sales_summary import REFRESH_SUMMARY, refresh_daily_sales_summary
 from ledgerloom.jobs.stock_alerts import RESOLVE_ALERTS, check_low_stock
 from ledgerloom.plans.cycle import due_runs, run_maintenance_cycle
-from ledgerloom.plans.recovery import resume_after_outage
+from ledgerloom.plans.recovery import maintain_with_orders, resume_after_outage
 from ledgerloom.reports.listings import list_overdue_invoices, list_sales_summary
 from ledgerloom.reports.sales import daily_sales_totals
-from ledgerloom.schema import CRON_JOB_LOGS, EXCHANGE_RATES, INVOICES, STOCK_ALERTS
-from ledgerloom.sources.state import StateFolder, open_state
+from ledgerloom.schema import CRON_JOB_LOGS, EXCHANGE_RATES, INVOICES, SALES_ORDERS, STOCK_ALERTS
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import StateFolder
 from ledgerloom.sources.tables import scan_table
 from tests.support import CLOCK, TODAY, at, day, frame, values
 
@@ -173,6 +174,28 @@ def test_jobs_that_overlap_in_time_share_the_audit_log(spark, small_shop, state_
     assert [message for *_, message in audit_log(spark, state_dir)] == ["4 new alert(s)", "2 invoice(s) marked overdue"]
 
 
+def test_cleanup_keeps_the_audit_row_of_a_job_that_finishes_meanwhile(spark, extract, state_dir):
+    data = extract(cron_job_logs=[{"run_at": CLOCK - 9 * DAY}, {"job_name": "recent"}])
+
+    def trim_while_another_job_logs(transaction, clock):
+        remaining = CLEANUP.work(transaction, clock)
+        check_low_stock(spark, data, state_dir)
+        return remaining
+
+    run_job(open_state(spark, data, state_dir), replace(CLEANUP, work=trim_while_another_job_logs), CLOCK)
+    assert [name for name, *_ in audit_log(spark, state_dir)] == ["recent", "job_check_low_stock", "job_cleanup"]
+
+
+def test_a_summary_that_overflows_is_rolled_back_and_the_next_job_runs(spark, small_shop, state_dir):
+    summary = values(refresh_daily_sales_summary(spark, small_shop, state_dir))
+    orders = frame(spark, SALES_ORDERS, [{"order_no": f"BIG{n}", "total_amount": "999999999999"} for n in range(101)])
+    runs = maintain_with_orders(StateFolder(spark, state_dir), orders, [REFRESH_SUMMARY, MARK_OVERDUE], CLOCK)
+    failed, succeeded = values(runs.drop("run_at"))
+    assert failed[:4] == ("job_daily_sales_summary", "error", 0, None) and "numeric overflow" in failed[4]
+    assert succeeded == ("job_mark_overdue_invoices", "success", 2, "2 invoice(s) marked overdue", None)
+    assert values(list_sales_summary(spark, state_dir)) == summary
+
+
 def test_one_failing_job_does_not_stop_the_cycle(spark, extract):
     data = extract(sales_orders=[{"total_amount": "999999999999.99"}] * 101)
     statuses = dict(values(run_maintenance_cycle(spark, data), "job_name", "status"))

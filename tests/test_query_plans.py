@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.cli import entry_points
+from ledgerloom.ingest.loads import admit
 from ledgerloom.ingest.records import valid_rows
 from ledgerloom.reports.listings import list_overdue_invoices, recent_job_logs
 from ledgerloom.reports.rates import latest_exchange_rates
 from ledgerloom.reports.sales import recent_daily_sales
 from ledgerloom.schema import INBOUND_RECORDS, SALES_ORDERS
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import scan_table
-from tests.support import settings
+from tests.support import frame, settings
 
 READ_ONLY = {
     name: function
@@ -53,3 +56,33 @@ def test_filters_on_typed_columns_do_not_parse_payloads_again(spark, small_extra
     filtered = plan_of(orders.where("status = 'draft' AND customer_id > 3"))
     assert filtered.count("from_json") == plan_of(orders).count("from_json")
     assert "EqualTo(table_name,sales_orders)" in filtered
+
+
+@pytest.mark.parametrize("name", [name for name in READ_ONLY if name.startswith("approx_")])
+def test_sketches_do_not_limit_the_tasks_of_their_scan(spark, small_extract, name):
+    assert "Coalesce" not in plan_of(READ_ONLY[name](spark, small_extract))
+
+
+def shuffles_above_scans(plan: str, table: str) -> list[bool]:
+    """For each scan of a table, whether its rows meet a shuffle before a join has narrowed them."""
+    nodes = [(re.search(r"\w", line).start(), line) for line in plan.splitlines() if line.strip()]
+    found = []
+    for place, (depth, line) in enumerate(nodes):
+        if f"/{table}.parquet" in line:
+            for parent_depth, parent in reversed(nodes[:place]):
+                if parent_depth < depth and re.search("Exchange|Join", parent):
+                    found.append("Exchange" in parent)
+                    break
+                depth = min(depth, parent_depth)
+    return found
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_tables(spark, medium_extract):
+    batch = materialize(frame(spark, SALES_ORDERS, [{"order_no": "NEW"}]).withColumn("record_id", F.lit(1)))
+
+    def stored(table):
+        return scan_table(spark, medium_extract, table)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1500"}):
+        plan = plan_of(admit(batch, stored(SALES_ORDERS), SALES_ORDERS, stored))
+    assert set(shuffles_above_scans(plan, "sales_orders")) == set(shuffles_above_scans(plan, "customers")) == {False}

@@ -1,6 +1,7 @@
 """State folders and scratch space."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,13 +9,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.storage import list_obsolete_folders
 from ledgerloom.schema import INVOICES, PAYMENTS
 from ledgerloom.sources.files import Location
+from ledgerloom.sources.intake import open_state
 from ledgerloom.sources.scratch import materialized, shared_folder
-from ledgerloom.sources.state import ConcurrentChangeError, StateFolder, open_state
+from ledgerloom.sources.state import ConcurrentChangeError, StateFolder
 from ledgerloom.sources.tables import scan_table
 from ledgerloom.sources.versions import VersionLog
-from tests.support import frame, values
+from tests.support import day, frame, values
 
 
 @pytest.fixture
@@ -57,15 +60,31 @@ def test_tasks_that_die_while_writing_leave_no_row_twice(spark, state):
     assert values(added) == values(rows) and transaction.changes.total() == 50_000
 
 
-def test_only_files_with_affected_rows_are_rewritten(spark, state):
+def test_only_periods_with_affected_rows_are_rewritten(spark, state):
+    due_dates = [day("2020-01-01"), day("2021-01-01"), day("2021-01-01")]
     with state.transaction() as transaction:
-        added = transaction.append(PAYMENTS, frame(spark, PAYMENTS, [{"id": 8}, {"id": 9}]).repartitionByRange(2, "id"))
-    before = set(state.read(PAYMENTS).inputFiles())
+        transaction.replace(INVOICES, frame(spark, INVOICES, [{"due_date": due} for due in due_dates]))
+    older, newer = state.begin().paths(INVOICES)
     with state.transaction() as transaction:
-        transaction.delete(PAYMENTS, F.col("id") == 8)
-    after = set(state.read(PAYMENTS).inputFiles())
-    assert after < before and len(before - after) == 1 and before - after < set(added.inputFiles())
-    assert values(state.read(PAYMENTS), "id") == [1, 2, 3, 9]
+        transaction.delete(INVOICES, F.col("id") == 3)
+    kept, rewritten = state.begin().paths(INVOICES)
+    assert kept == older and rewritten != newer and values(state.read(INVOICES), "id") == [1, 2]
+    assert values(list_obsolete_folders(spark, str(state.location))) == [("invoices", newer)]
+
+
+def test_only_folders_of_the_same_run_are_reclaimed_and_only_after_their_grace(spark, state):
+    def delete_payment(writer, row_id):
+        with writer.transaction() as transaction:
+            transaction.delete(PAYMENTS, F.col("id") == row_id)
+        return transaction.paths(PAYMENTS)
+
+    earlier_run = delete_payment(StateFolder(spark, str(state.location)), 1)
+    this_run = delete_payment(state, 2)
+    delete_payment(state, 3)
+    state.reclaim(timedelta(hours=1))
+    assert state.obsolete_folders(PAYMENTS) == sorted(earlier_run + this_run)
+    state.reclaim(timedelta())
+    assert state.obsolete_folders(PAYMENTS) == earlier_run and state.read(PAYMENTS).isEmpty()
 
 
 def test_a_partitioned_extract_keeps_its_columns_through_a_rewrite(spark, tmp_path):
@@ -76,13 +95,12 @@ def test_a_partitioned_extract_keeps_its_columns_through_a_rewrite(spark, tmp_pa
     with state.transaction() as transaction:
         transaction.delete(INVOICES, F.col("id") == 3)
     assert values(state.read(INVOICES)) == values(invoices)[:2]
-    assert sum("status=paid" in file for file in state.read(INVOICES).inputFiles()) == 1
 
 
-def test_ids_of_deleted_rows_are_not_reused(state):
-    with state.transaction() as transaction:
-        transaction.delete(PAYMENTS, F.col("id") > 1)
-    assert state.begin().next_id(PAYMENTS) == 4
+def test_a_transaction_does_not_reuse_the_ids_that_it_deletes(state):
+    transaction = state.begin()
+    transaction.delete(PAYMENTS, F.col("id") > 1)
+    assert transaction.free_ids(PAYMENTS).first == 4
 
 
 def test_writers_of_different_tables_both_succeed(spark, state):
@@ -95,7 +113,7 @@ def test_writers_of_different_tables_both_succeed(spark, state):
 
 def test_a_last_step_is_repeated_when_another_writer_is_quicker(spark, state):
     def add_payment(transaction):
-        transaction.append(PAYMENTS, frame(spark, PAYMENTS, [{"id": transaction.next_id(PAYMENTS)}]))
+        transaction.append(PAYMENTS, frame(spark, PAYMENTS, [{"id": transaction.free_ids(PAYMENTS).first}]))
 
     def add_payment_slowly(transaction):
         add_payment(transaction)
@@ -106,13 +124,17 @@ def test_a_last_step_is_repeated_when_another_writer_is_quicker(spark, state):
     assert values(state.read(PAYMENTS), "id") == [1, 2, 3, 4, 5]
 
 
-def test_a_writer_fails_if_a_table_it_has_read_has_changed(state):
-    with pytest.raises(ConcurrentChangeError, match="invoices"), state.transaction() as mine:
-        mine.read(INVOICES)
-        mine.delete(PAYMENTS, F.lit(True))
-        with state.transaction() as theirs:
-            theirs.delete(INVOICES, F.lit(True))
-    assert state.read(PAYMENTS).count() == 3
+@pytest.mark.parametrize("mine, theirs", [("append", "append"), ("append", "delete"), ("delete", "delete")])
+def test_the_later_of_two_clashing_writers_changes_nothing(spark, state, mine, theirs):
+    changes = {
+        "append": lambda transaction: transaction.append(PAYMENTS, frame(spark, PAYMENTS, [{"id": 4}])),
+        "delete": lambda transaction: transaction.delete(PAYMENTS, F.col("id") == 1),
+    }
+    with pytest.raises(ConcurrentChangeError, match="payments"), state.transaction() as later:
+        changes[mine](later)
+        with state.transaction() as earlier:
+            changes[theirs](earlier)
+    assert state.begin().paths(PAYMENTS) == earlier.paths(PAYMENTS)
 
 
 def test_a_state_folder_serves_as_input_also_when_copied(spark, state, tmp_path):

@@ -1,6 +1,10 @@
 """Streams give their batch results whatever the arrival order, and across crashes."""
 
+from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,65 +12,138 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerloom.cli import entry_points
-from ledgerloom.schema import CRON_JOB_LOGS, INBOUND_RECORDS, STOCK_ALERTS
-from ledgerloom.sources.state import Transaction, open_state
+from ledgerloom.jobs.sales_summary import backfill_daily_sales_summary, refresh_daily_sales_summary
+from ledgerloom.schema import CRON_JOB_LOGS, DAILY_SALES_SUMMARY, INBOUND_RECORDS, SALES_ORDERS, STOCK_ALERTS
+from ledgerloom.sources.intake import open_state
+from ledgerloom.sources.state import Transaction
+from ledgerloom.streaming import sink
 from ledgerloom.streaming.monitoring import FAILING_PERIODS, JOB_INCIDENTS, follow_error_rates, follow_incidents
 from ledgerloom.streaming.replay import replay, stream_folder
-from ledgerloom.streaming.sales import LIVE_DAILY_SALES, follow_order_changes
+from ledgerloom.streaming.sales import LIVE_DAILY_SALES, follow_new_orders, follow_order_changes
 from ledgerloom.streaming.sink import start_stream
 from ledgerloom.streaming.stock import follow_stock_readings
 from tests.awkward import awkward_tables
-from tests.support import CLOCK, TODAY, arrow_table, assert_matches_sql, day, record, values
+from tests.support import CLOCK, TODAY, add_files, arrow_table, assert_matches_sql, day, record, values, write_extract
 
 STREAMS = {name: function for name, function in entry_points().items() if name.startswith("stream_")}
+STREAMED_TABLES = {
+    "stream_latest_rates": ["exchange_rates"],
+    "stream_daily_sales": ["sales_orders"],
+    "stream_invoice_settlement": ["invoices", "payments"],
+    "stream_job_error_rates": ["cron_job_logs"],
+    "stream_job_incidents": ["cron_job_logs"],
+}
 MINUTE = timedelta(minutes=1)
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Drops rows into a folder as a new file, then starts a stream anew and lets it catch up."""
+    """Drops rows into a folder as a new file, then starts a stream anew and lets it catch up without state in Spark."""
     folder = tmp_path / "drop"
     folder.mkdir()
 
     def drop_and_follow(state, follow, table, rows):
         pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-        follow(state, stream_folder(spark, str(folder), table, files_per_batch=1)).awaitTermination()
+        query = follow(state, stream_folder(spark, str(folder), table))
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
 
     return drop_and_follow
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_crashes_before_and_after_publishing(spark, extract, state_dir, monkeypatch, name):
-    data = extract(**awkward_tables(seed=4))
-    commit, claim = Transaction.commit, Transaction.claim_batch
-    crashes = ["before", "after"]
-
-    def crashing_commit(transaction):
-        if crashes.pop(0) == "after":
-            commit(transaction)
+def for_all_streams(action) -> dict[str, Future]:
+    """Runs the action for all streams at once, since one alone leaves most cores idle on small data."""
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        return {name: pool.submit(action, name) for name in STREAMS}
+
+
+@pytest.fixture(scope="module")
+def crashed_and_resumed(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("crashes")
+    data = write_extract(folder, awkward_tables(seed=4))
+    claim, crashes = sink.claim_batch, defaultdict(lambda: ["before", "after"])
+
+    def crashing_commit(transaction, stream):
+        if crashes[stream].pop(0) == "after":
+            Transaction.commit(transaction)
         raise InterruptedError("power cut")
 
     def claim_and_doom_second_batch(transaction, stream, batch_id):
-        if batch_id == 1 and crashes:
-            transaction.commit = lambda: crashing_commit(transaction)
+        if batch_id == 1 and crashes[stream]:
+            transaction.commit = lambda: crashing_commit(transaction, stream)
         return claim(transaction, stream, batch_id)
 
-    monkeypatch.setattr(Transaction, "claim_batch", claim_and_doom_second_batch)
-    for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            STREAMS[name](spark, data, state_dir)
-    assert_matches_sql(STREAMS[name](spark, data, state_dir), name, data)
-
-
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, extract, tmp_path):
-    folder = tmp_path / "many" / "cron_job_logs.parquet"
-    folder.mkdir(parents=True)
-    for number in range(6):
-        pq.write_table(arrow_table(CRON_JOB_LOGS, [{"id": number}]), folder / f"{number}.parquet")
-    state, sizes = open_state(spark, extract()), []
-    stream = replay(state, str(folder.parent), CRON_JOB_LOGS)
-    start_stream(state, "sizes", stream, lambda _, rows: sizes.append(rows.count())).awaitTermination()
-    assert sizes == [2, 2, 2] and not (state.location / "_replay").exists()
+    def crash_twice_and_resume(name):
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                STREAMS[name](spark, data, str(folder / name))
+        return STREAMS[name](spark, data, str(folder / name))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sink, "claim_batch", claim_and_doom_second_batch)
+        return data, for_all_streams(crash_twice_and_resume)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_survives_crashes_before_and_after_publishing(crashed_and_resumed, name):
+    data, results = crashed_and_resumed
+    assert_matches_sql(results[name].result(), name, data)
+
+
+def test_restarted_streams_take_in_tables_that_grow_from_one_file_to_two_and_four(spark, tmp_path):
+    tables = awkward_tables(seed=5)
+
+    def grow_and_restart(name):
+        growing = STREAMED_TABLES.get(name, ["inbound_records"])
+        data = add_files(tmp_path / name, {table: rows for table, rows in tables.items() if table not in growing})
+        arrived = {table: [] for table in growing}
+        for quarters in ([0], [1], [2, 3]):
+            for quarter, table in product(quarters, growing):
+                add_files(tmp_path / name, {table: tables[table][quarter::4]})
+                arrived[table] += tables[table][quarter::4]
+            so_far = tmp_path / f"{name} after {quarters[-1]}"
+            so_far.mkdir()
+            result = STREAMS[name](spark, data, str(tmp_path / f"{name} state"))
+            assert_matches_sql(result, name, write_extract(so_far, tables | arrived))
+
+    for outcome in for_all_streams(grow_and_restart).values():
+        outcome.result()
+
+
+def test_a_single_file_arrives_in_several_batches(spark, extract):
+    data = extract(cron_job_logs=[{}] * 6000)
+    state, sizes = open_state(spark, data), []
+    stream = replay(state, data, CRON_JOB_LOGS)
+    query = start_stream(state, "sizes", stream, lambda _, rows: sizes.append(rows.count()))
+    query.awaitTermination()
+    assert sizes == [2000, 2000, 2000]
+
+
+def test_a_streamed_order_adds_to_its_backfilled_day_and_a_replayed_one_does_not(spark, extract, state_dir, deliver):
+    stored = [{"id": row_id, "total_amount": 10} for row_id in range(1, 6)]
+    data = extract(sales_orders=stored)
+    backfill_daily_sales_summary(spark, data, state_dir)
+    state = open_state(spark, data, state_dir)
+    for orders in ([{"id": 6, "order_no": "NEW", "total_amount": 1}], stored[:2], stored[2:]):
+        deliver(state, partial(follow_new_orders, now=lambda: CLOCK), SALES_ORDERS, orders)
+        assert values(state.read(DAILY_SALES_SUMMARY).drop("id", "generated_at")) == [(TODAY, 6, 51, 8.5)]
+    assert values(refresh_daily_sales_summary(spark, data, state_dir), "total_orders") == [6]
+
+
+def test_a_batch_that_collides_with_a_job_is_redone(spark, extract, deliver):
+    state, attempts = open_state(spark, extract()), []
+
+    def append_while_another_writer_does(transaction, rows):
+        attempts.append(transaction.append(CRON_JOB_LOGS, rows))
+        if len(attempts) == 1:
+            with state.transaction() as other:
+                other.append(CRON_JOB_LOGS, rows.withColumn("id", F.col("id") + 1))
+
+    def follow(state, logs):
+        return start_stream(state, "copies", logs, append_while_another_writer_does)
+
+    deliver(state, follow, CRON_JOB_LOGS, [{}])
+    assert len(attempts) == 2 and values(state.read(CRON_JOB_LOGS), "id") == [1, 2]
 
 
 def test_a_late_error_joins_two_incidents(spark, extract, deliver):
