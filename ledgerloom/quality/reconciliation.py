@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from ledgerloom.facts import is_unsettled, not_cancelled, payment_totals
 from ledgerloom.functions.dates import at_most_apart, utc_date
 from ledgerloom.operators.ordered import look_back
-from ledgerloom.schema import INVOICES, PAYMENTS, SALES_ORDER_ITEMS, SALES_ORDERS
+from ledgerloom.schema import (
+    BOOKED_PURCHASE_ITEMS,
+    BOOKED_PURCHASE_ORDERS,
+    INVOICES,
+    PAYMENTS,
+    SALES_ORDER_ITEMS,
+    SALES_ORDERS,
+)
 from ledgerloom.sources.tables import scan_table, scan_tables
 
 
-def total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
+def total_mismatches(orders: DataFrame, items: DataFrame, *shown: str) -> DataFrame:
     """The orders of any status whose header total is not exactly the value of their lines."""
     lines = items.groupBy("order_id").agg(
         F.count("*").alias("line_count"), F.sum(F.col("quantity") * F.col("unit_price")).alias("line_total")
     )
     line_total = F.zeroifnull("line_total").cast("decimal(34,2)")
     return (
-        orders.select(F.col("id").alias("order_id"), "total_amount")
+        orders.select(F.col("id").alias("order_id"), *shown, "total_amount")
         .join(lines, "order_id", "left")
         .withColumns(
             {
@@ -37,6 +44,13 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_mismatches(*scan_tables(spark, data_dir, SALES_ORDERS, SALES_ORDER_ITEMS))
 
 
+def reconcile_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked purchase orders whose total differs from their lines; see ``total_mismatches``."""
+    orders, items = scan_tables(spark, data_dir, BOOKED_PURCHASE_ORDERS, BOOKED_PURCHASE_ITEMS)
+    lines = items.withColumnsRenamed({"po_id": "order_id", "unit_cost": "unit_price"})
+    return total_mismatches(orders, lines, "po_no", "supplier_id", "status").withColumnRenamed("order_id", "po_id")
+
+
 def billing_findings(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per order and way in which its invoices, cancelled ones aside, do not fit it."""
     bills = (
