@@ -67,13 +67,14 @@ def pack_documents(
     """
     if capacity < 1 or classes < 1:
         raise ValueError("capacity and classes must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A Python worker keeps its copy of a broadcast, so its tasks share the words remembered in the empty dict.
+    tokenizer = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_path).read_text(encoding="utf-8"), {}))
     schema, end = arrow_schema(_SEQUENCE_COLUMNS), np.array([end_id], TOKEN_TYPE)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = None
         for batch in batches:
-            encoder = encoder or TextEncoder(definition.value)
+            encoder = encoder or TextEncoder(*tokenizer.value)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 yield Piece(doc_id, 0, np.concatenate([ids, end]), len(ids) + 1)
 

@@ -1,8 +1,7 @@
 """Token ids of whole texts from a ``tokenizers`` file, inside a task."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +9,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKEN_TYPE = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 2**22
-_STRINGS_PER_CALL = 2**11
-_REMEMBERED_WORDS = 2**20
+_TEXT_BYTES_AT_ONCE = 2**23
+_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 2**21
+_DIVIDER = "~"
 # Every kind of ASCII white space, between the kinds of characters that tokenizers treat differently.
-_PROBE = " One two,  three's\tfour\n\n5 67 ́é\x0bΟΔΟΣ \x0c's ... <|x|>\r\n中文 end "
+_PROBE = " One two,  three's\tfour.\n\n5 67 ́é\x0bΟΔΟΣ \x0c's ... <|x|>\r\n中文 e.g. end! "
 
 
 def tokenizer_file(name: str) -> str:
@@ -25,44 +25,69 @@ def tokenizer_file(name: str) -> str:
 class TextEncoder:
     """Gives the same ids as the tokenizer does for a whole text without added special tokens.
 
-    Many tokenizers drop white space and never merge across it. For those, each distinct word is encoded once and
-    remembered, which is several times faster and takes little memory however long a text is.
+    Many tokenizers drop white space and merge neither across it nor from a letter to punctuation. For those, each
+    distinct word is encoded once and kept in ``remembered``, which is bounded and may be shared between encoders of
+    the same definition. That is many times faster, and takes little memory however long a text is.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: dict[str, pa.Array] | None = None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        self._by_word = b"".join(self._encode(_PROBE.split())) == self._encode([_PROBE])[0]
+        self._remembered = {} if remembered is None else remembered
+        self._divider_ids = self._ids(_DIVIDER)
+        self._by_word = self._encode_by_word(pa.array([_PROBE]))[0].as_py() == self._ids(_PROBE).tobytes()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order. No text may be null."""
+        if not self._by_word:
+            yield from (self._ids(text.as_py()) for text in texts)
+            return
         group_of_text = np.cumsum(pc.binary_length(texts).to_numpy()) // _TEXT_BYTES_AT_ONCE
         starts = np.flatnonzero(np.diff(group_of_text, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(texts)]):
-            group = texts[start:stop]
-            encoded = self._encode_by_word(group) if self._by_word else self._encode(group.to_pylist())
-            yield from (np.frombuffer(ids, TOKEN_TYPE) for ids in encoded)
-
-    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        words = pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        unseen = [word for word in distinct if word not in self._remembered]
-        self._remembered.update(zip(unseen, self._encode(unseen)))
-        ids_of_words = pa.array([self._remembered[word] for word in distinct], pa.binary()).take(numbered.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids_of_words), b"").to_pylist()
-
-    def _encode(self, strings: list[str]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[start : start + _STRINGS_PER_CALL]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            data = np.fromiter(chain.from_iterable(ids), TOKEN_TYPE).tobytes()
-            ends = (np.cumsum([len(one) for one in ids]) * TOKEN_TYPE.itemsize).tolist()
-            encoded += [data[begin:end] for begin, end in zip([0, *ends], ends)]
-        return encoded
+            yield from (np.frombuffer(ids, TOKEN_TYPE) for ids in self._encode_by_word(texts[start:stop]).to_pylist())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        def end_marks_apart(words: pa.Array) -> pa.Array:
+            return _per_distinct_word(pc.replace_substring_regex(words, "([A-Za-z])([.,])$", r"\1 \2"), self._recall)
+
+        return _per_distinct_word(texts, end_marks_apart)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The memory is two Arrow arrays, a fifth of the size of a dict of the words."""
+        memory = self._remembered
+        if not memory or len(memory["words"]) > _REMEMBERED_WORDS:
+            memory.update(words=pa.array([], pa.string()), ids=pa.array([], pa.binary()))
+        wanted_at = pc.index_in(memory["words"], words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+
+        unseen = words.filter(places < 0).cast(pa.string())
+        places[places < 0] = len(memory["words"]) + np.arange(len(unseen))
+        calls = (unseen[start : start + _WORDS_PER_CALL] for start in range(0, len(unseen), _WORDS_PER_CALL))
+        encoded = [pa.array(self._encode_words(some.to_numpy(zero_copy_only=False)), pa.binary()) for some in calls]
+        all_words, all_ids = pa.concat_arrays([memory["words"], unseen]), pa.concat_arrays([memory["ids"], *encoded])
+        memory.update(words=all_words, ids=all_ids)
+        return all_ids.take(places)
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        """One call for many words costs much less than one each. It is valid if only the dividers gave their id."""
+        ids = self._ids("".join([f"{word} {_DIVIDER} " for word in words]))
+        ends = np.flatnonzero(np.isin(ids, self._divider_ids)).tolist()
+        if len(ends) != len(words) or len(self._divider_ids) != 1:
+            return [self._ids(word).tobytes() for word in words]
+        data, width = ids.tobytes(), TOKEN_TYPE.itemsize
+        return [data[(divider + 1) * width : end * width] for divider, end in zip([-1, *ends], ends)]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_TYPE)
+
+
+def _per_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For each text, the joined bytes that ``encode`` gives for its words. It is called with each word once."""
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.flatten().dictionary_encode()
+    encoded = encode(numbered.dictionary).take(numbered.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, encoded), b"")

@@ -26,7 +26,7 @@ def pack_lengths(lengths, capacity, max_padding, classes=32):
 def test_encoding_equals_the_tokenizer_on_whole_texts(name):
     draw = random.Random(0)
     fragments = [*" \t\n\x0b\x0c\r\x1c\x85\u00a0\u0301'sAΣİ1.<😀中", "'ll", "word"]
-    fragments += ["<|endoftext|>", "<|startof", "text|>"]
+    fragments += ["<|endoftext|>", "<|startof", "text|>", "~", " ~ ", ",", "a."]
     texts = [text or "" for text in ODD_TEXTS] + ["".join(draw.choices(fragments, k=12)) for _ in range(2000)]
     tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(Path(tokenizer_file(name)).read_text())
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
