@@ -52,24 +52,24 @@ def take_in_extract(transaction: Transaction, data_dir: str) -> None:
     extract = str(Location(spark, data_dir))
     if extract in earlier[:-1]:
         raise ExtractError(f"{extract} has been superseded by {earlier[-1]}")
-    if extract in earlier:
-        _refuse_unseen_changes(transaction, extract)
-        return
-
     previous = transaction.notes.get("extract_paths", {})
     current = {table.name: paths for table, paths in zip(_TABLES, table_paths(spark, data_dir, _TABLES))}
-    changed_here = [table for table in ERP_TABLES if transaction.paths(table) != previous.get(table.name, [])]
+    if extract in earlier and current == previous:
+        _refuse_unseen_changes(transaction, [path for paths in current.values() for path in paths])
+        return
 
     def merge(table: Table) -> None:
-        old, new = (scan_paths(spark, table, paths.get(table.name, [])) for paths in (previous, current))
-        transaction.replace(table, _rebased(transaction, table, old, new))
+        old, new = (scan_paths(spark, table, paths[table.name]) for paths in (previous, current))
+        rows = _rebased(transaction, table, old, new)
+        transaction.attach(table, [*transaction.paths(table), *current[table.name]])
+        transaction.replace(table, rows)
 
+    renewed = [table for table in _TABLES if current[table.name] != previous.get(table.name)]
+    changed_here = [table for table in renewed if transaction.paths(table) != previous.get(table.name, [])]
     run_concurrently(spark, merge, changed_here)
-    for table in _TABLES:
-        if table not in changed_here:
-            transaction.attach(table, current[table.name])
-    transaction.notes |= {"extracts": [*earlier, extract], "extract_paths": current}
-    transaction.notes["extract_bytes"] = _table_bytes(spark, extract)
+    for table in set(renewed).difference(changed_here):
+        transaction.attach(table, current[table.name])
+    transaction.notes |= {"extracts": list(dict.fromkeys([*earlier, extract])), "extract_paths": current}
 
 
 def _rebased(transaction: Transaction, table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -93,16 +93,10 @@ def _rebased(transaction: Transaction, table: Table, old: DataFrame, new: DataFr
     return append_rows(rows, undisturbed, renumbered).select(*table.columns)
 
 
-def _refuse_unseen_changes(transaction: Transaction, extract: str) -> None:
+def _refuse_unseen_changes(transaction: Transaction, paths: list[str]) -> None:
     """A table that is still read from the extract shows new files by itself. One that has moved would miss them."""
-    noted, sizes = transaction.notes["extract_bytes"], _table_bytes(transaction.spark, extract)
-    for table in ERP_TABLES:
-        attached = set(transaction.notes["extract_paths"][table.name]).intersection(transaction.paths(table))
-        if not attached and sizes.get(table.name) != noted.get(table.name):
-            raise ExtractError(f"{table.name} has changed in the extract; deliver a new extract in a folder of its own")
-    transaction.notes["extract_bytes"] = sizes
-
-
-def _table_bytes(spark: SparkSession, extract: str) -> dict[str, int]:
-    paths = {table.name: Location(spark, f"{extract}/{table.name}.parquet") for table in ERP_TABLES}
-    return {name: path.total_bytes() for name, path in paths.items() if path.exists()}
+    for path in paths:
+        size_then = transaction.notes.get(f"moved:{path}")
+        if size_then is not None and (source := Location(transaction.spark, path)).exists():
+            if source.total_bytes() != size_then:
+                raise ExtractError(f"{path} has changed in place; deliver a new extract in a folder of its own")

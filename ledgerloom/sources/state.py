@@ -145,7 +145,7 @@ class Transaction:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let the table consist of these rows. It is for the caller to count any ``changes``."""
         paths, _, stored = self._write(table, rows, even_if_empty=True)
-        self.attach(table, paths)
+        self._swap(table, self.paths(table), paths)
         self._grown.add(table.name)
         return stored
 
@@ -242,9 +242,16 @@ class Transaction:
         touched = [path for path in self.paths(table) if parts and part_of_folder(path) in {None, *parts}]
         kept = [path for path in self.paths(table) if path not in touched]
         paths, _, rewritten = self._write(table, change(scan_paths(self.spark, table, touched)), not kept)
-        self.attach(table, [*kept, *paths])
+        self._swap(table, touched, paths)
         return append_rows(rewritten, scan_paths(self.spark, table, kept))
 
+    def _swap(self, table: Table, old: Sequence[str], new: Sequence[str]) -> None:
+        """Put new folders in place of old ones. Of an extract, note the size at which its rows were moved."""
+        for path in old:
+            if not path.startswith(self._root):
+                self.notes[f"moved:{path}"] = Location(self.spark, path).total_bytes()
+        self.attach(table, [*(path for path in self.paths(table) if path not in old), *new])
+
     def _write(self, table: Table, rows: DataFrame, even_if_empty: bool = False) -> tuple[list[str], int, DataFrame]:
         """Write rows to new folders, and return those, the number of rows and a scan of them."""
         folder, written = OwnFolder(self.spark, self._root + table.name), Observation()

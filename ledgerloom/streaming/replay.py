@@ -26,14 +26,18 @@ def replay(state: StateFolder, data_dir: str, table: Table, batches: int = 3) ->
     """Stream a table of the extract in about ``batches`` batches, or more where they would exceed ``BATCH_BYTES``.
 
     Spark cannot end a batch inside a file. So on every start, the files that are new since the last one are first
-    copied into the state folder, exactly once and cut to size. To spare that copy, use ``stream_folder``.
+    copied into the state folder, exactly once and cut to size. Of a newer extract, only rows with new ids are.
+    To spare that copy, use ``stream_folder``.
     """
     spark, copy = state.spark, state.location / f"_replay/{table.name}"
     (source,) = extract_paths(spark, data_dir, table)
     rows_per_file = ceil(scan_paths(spark, table, [source]).count() / batches)
     # A stream accepts a single file only as a pattern.
     readable = source if Location(spark, source).is_folder() else source.removesuffix("parquet") + "{parquet}"
-    writer = stream_folder(spark, readable, table).writeStream.trigger(availableNow=True)
+    arriving = stream_folder(spark, readable, table)
+    if len(state.begin().notes["extracts"]) > 1 and copy.exists():
+        arriving = arriving.join(scan_paths(spark, table, [str(copy)]), table.columns[0], "anti")
+    writer = arriving.writeStream.trigger(availableNow=True)
     checkpoint = str(state.location / f"_checkpoints/replay_{table.name}")
     copying = writer.start(str(copy), "parquet", checkpointLocation=checkpoint, maxRecordsPerFile=rows_per_file)
     copying.awaitTermination()

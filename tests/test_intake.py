@@ -64,5 +64,5 @@ def test_files_that_a_moved_table_would_miss_are_not_ignored(spark, tmp_path, st
     data = add_files(tmp_path / "extract", {"invoices": [LATE]})
     mark_overdue_invoices(spark, data, state_dir)
     add_files(tmp_path / "extract", {"invoices": [{"id": 2}]})
-    with pytest.raises(ExtractError, match="invoices has changed"):
+    with pytest.raises(ExtractError, match="invoices.parquet has changed"):
         mark_overdue_invoices(spark, data, state_dir)

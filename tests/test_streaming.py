@@ -110,6 +110,12 @@ def test_restarted_streams_take_in_tables_that_grow_from_one_file_to_two_and_fou
         outcome.result()
 
 
+def test_a_newer_extract_is_not_replayed_from_its_start(spark, extract, state_dir):
+    for count in (1, 3):
+        data = extract(cron_job_logs=[{"job_name": "j", "status": "error"}] * count)
+        assert values(STREAMS["stream_job_incidents"](spark, data, state_dir), "errors") == [count]
+
+
 def test_a_single_file_arrives_in_several_batches(spark, extract):
     data = extract(cron_job_logs=[{}] * 6000)
     state, sizes = open_state(spark, data), []
