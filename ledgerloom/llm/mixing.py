@@ -11,6 +11,7 @@ step by step; every block finds its slot from that by arithmetic. All of it is b
 from collections.abc import Mapping
 from fractions import Fraction
 from math import gcd, lcm
+from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ MAX_PERIOD = 2**14
 MAX_SOURCES = 2**10
 MIXTURE_COLUMNS = ("slot", "block_offset", "block", "release", "deadline", "epoch", "target_weight")
 
-Weights = Mapping[str | None, float]
+# A source by name, None for the rows that have none, or ``...`` for all sources that are not named, pooled.
+Source = str | None | EllipsisType
+Weights = Mapping[Source, float]
 
 
 def mix_sources(
@@ -46,8 +49,9 @@ def mix_sources(
     the mixture. The order within a source depends on ``seed``, ``doc_id`` and ``text``, not on partitioning, and
     a source of any size is spread over many tasks.
 
-    Sources without a positive weight are left out; the key None stands for rows without a source. A size that is
-    null or below 1 counts as 1. Null ids and texts and repeated rows are rows like any other. No rows give no rows.
+    Sources without a positive weight are left out. The key None stands for rows without a source, and ``...`` for
+    all sources that are not named. A size that is null or below 1 counts as 1. Null ids and texts and repeated rows
+    are rows like any other. No rows give no rows.
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("block_size and max_epochs must be at least 1")
@@ -56,7 +60,7 @@ def mix_sources(
     schedule = F.broadcast(materialize(_schedule_one_period(docs.sparkSession, shares)))
     rows = docs.select(
         F.struct(*map(quoted, docs.drop(*MIXTURE_COLUMNS).columns)).alias("row"),
-        _lane_of(list(shares)).alias("lane"),
+        _lane_of(list(shares), list(weights)).alias("lane"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         F.greatest(F.lit(1), F.lit(1) if size is None else size).cast("long").alias("size"),
     ).where(F.col("lane").isNotNull())
@@ -92,30 +96,36 @@ def mix_sources(
     )
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 4096) -> tuple[dict[str | None, int], int]:
+def damped_weights(
+    docs: DataFrame, exponent: float = 0.5, named_sources: int = 255, resolution: int = 4096
+) -> tuple[dict[Source, int], int]:
     """Whole-number weights and a ``total_size`` in rows that rein in large sources and use all of the others.
 
     A source up to the mean size is wanted whole. One of r times the mean is wanted at ``r ** exponent`` times the
-    mean. Shares are rounded up to multiples of ``1 / resolution``, so a small source may run dry a little early
-    but loses no row. More than ``MAX_SOURCES`` sources are an error.
+    mean. The largest ``named_sources`` get weights of their own, and any others are pooled. Shares are rounded up
+    to multiples of ``1 / resolution``, so a small source may run dry a little early but loses no row.
     """
-    sizes = dict(docs.groupBy("source").count().limit(MAX_SOURCES + 1).collect())
-    _check_source_count(sizes)
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    wanted = {source: min(size, round(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
-    shares = {source: -(-rows * resolution // sum(wanted.values())) for source, rows in wanted.items()}
-    return shares, -(-sum(wanted.values()) * sum(shares.values()) // resolution)
+    sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")))
+    mean = sizes.agg(F.avg("size")).first()[0] or 1.0
+    rows_wanted = F.least("size", F.round(mean * (F.col("size") / mean) ** exponent).cast("long"))
+    total = sizes.agg(F.zeroifnull(F.sum(rows_wanted))).first()[0]
+    wanted = dict(sizes.orderBy(F.desc("size"), "source").select("source", rows_wanted).take(named_sources))
+    if pooled := total - sum(wanted.values()):
+        wanted[...] = pooled
+    shares = {source: -(-rows * resolution // total) for source, rows in wanted.items()}
+    return shares, -(-total * sum(shares.values()) // resolution)
 
 
-def whole_shares(weights: Weights) -> dict[str | None, int]:
-    """The smallest whole numbers in the ratio of the positive weights, by source name with None last.
+def whole_shares(weights: Weights) -> dict[Source, int]:
+    """The smallest whole numbers in the ratio of the positive weights, named sources first and in order.
 
     If they would add up to more than ``MAX_PERIOD``, the weights are rounded to fit, each to 1 at least.
     """
     if not all(0 <= weight < float("inf") for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    sources = sorted((source for source in weights if weights[source]), key=lambda source: (source is None, source))
-    _check_source_count(sources)
+    if len(weights) > MAX_SOURCES:
+        raise ValueError(f"a mixture takes at most {MAX_SOURCES} weights; pool the small sources under ...")
+    sources = sorted(filter(weights.get, weights), key=lambda source: (not isinstance(source, str), str(source)))
     total = sum(Fraction(weights[source]) for source in sources)
     parts = [(Fraction(weights[source]) / total).limit_denominator(MAX_PERIOD**2) for source in sources]
     period = lcm(*(part.denominator for part in parts))
@@ -124,24 +134,24 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
     return {source: share // gcd(*shares) for source, share in zip(sources, shares)}
 
 
-def _check_source_count(sources: Mapping | list) -> None:
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"a mixture takes at most {MAX_SOURCES} sources; group them first")
+def _lane_of(scheduled: list[Source], named: list[Source]) -> Column:
+    """The place of a row's source among the scheduled ones, or null if it is left out."""
 
+    def lane(source: Source) -> int | None:
+        key = source if source in named else ...
+        return scheduled.index(key) if key in scheduled else None
 
-def _lane_of(sources: list[str | None]) -> Column:
-    """The place of a row's source in the list, or null."""
-    names = F.lit([source for source in sources if source is not None]).cast("array<string>")
-    named_lane = F.nullif(F.array_position(names, F.col("source")) - 1, F.lit(-1))
-    unnamed_lane = sources.index(None) if None in sources else None
-    return F.when(F.col("source").isNull(), unnamed_lane).otherwise(named_lane).cast("int")
+    names = [source for source in named if isinstance(source, str)]
+    lanes = F.lit([lane(source) for source in (..., *names, None)]).cast("array<int>")
+    place = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
+    return F.get(lanes, F.coalesce(place, F.lit(len(names) + 1)).cast("int"))
 
 
 def _slot(period: int) -> Column:
     return F.expr(f"block div share * {period} + slots[int(block % share)]")
 
 
-def _schedule_one_period(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
+def _schedule_one_period(spark: SparkSession, shares: Mapping[Source, int]) -> DataFrame:
     """Per ``lane``, its ``share`` and the ``slots`` of its blocks; ``MAX_PERIOD`` slots in all at most."""
     period = sum(shares.values())
     earliest_deadline = f"""

@@ -64,6 +64,12 @@ def test_damping_thins_only_the_oversized_source(spark):
     assert taken.pop("hot") == pytest.approx(320, abs=2) and taken == {"a": 100, "b": 58, None: 1, "tiny": 1}
 
 
+def test_a_long_tail_of_sources_is_pooled_and_loses_no_row(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'' AS text", "if(id < 2000, 'hot', string(id)) AS source")
+    taken = Counter(row.source for row in damped_mixture(docs).collect())
+    assert 55 <= taken.pop("hot") <= 57 and taken == dict.fromkeys(map(str, range(2000, 6000)), 1)
+
+
 def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     docs = corpus(spark, {None: 3, "a": 3}).withColumns(
         {"doc_id": F.lit(None).cast("long"), "text": F.lit(None).cast("string"), "slot": F.lit("x"), "lane": F.lit(9)}
