@@ -71,7 +71,7 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, base: list[Span]) -> list[Span]:
-    """The spans that have the shape of personal data and touch no base span. They may overlap each other."""
+    """The spans that have the shape of personal data and lie mostly outside the base spans. They may overlap."""
     spans = [Span("name", match.start(), match.end(2)) for match in _CAPITALISED_PAIR.finditer(text)]
     if _SPELLED_OUT.search(text):
         masked = _MASKED_EMAIL.finditer(text)
@@ -81,7 +81,7 @@ def candidate_spans(text: str, base: list[Span]) -> list[Span]:
     taken = bytearray(len(text) if base else 0)
     for span in base:
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
-    return [span for span in spans if taken.find(1, span.start, span.end) < 0]
+    return [span for span in spans if 2 * taken.count(1, span.start, span.end) < span.end - span.start]
 
 
 def _emails(text: str) -> Iterator[Span]:

@@ -99,6 +99,11 @@ def test_the_classifier_finds_a_name_that_no_labeler_knows(spark, classifier):
     assert redacted == ["our patient [NAME] was admitted", "the Zoltan Quibble range"]
 
 
+def test_a_key_is_redacted_whole_even_if_it_holds_a_card_number(spark, classifier):
+    docs = documents(spark, ['token = "4f9a1c77be0d4012888888881881c1e27f4b6d8a" ok'])
+    assert redact_personal_data(docs, classifier).first().text == 'token = "[SECRET]" ok'
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     docs = documents(spark, ["é 1.2.3.4@example.com, +1 (017) 555-7713.", *ODD_TEXTS])
     untrained = train_span_classifier(docs.limit(0))
