@@ -3,8 +3,12 @@
 A stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All but the last return
 the columns of ``docs``, so any of them can be run or rerun alone. Each handles nulls, repeated rows, extra columns
 and empty input as the docstring of its operator states.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from ledgerloom.llm.pii.detection import redact_personal_data
 from ledgerloom.llm.quality import keep_quality
 from ledgerloom.llm.queries import damped_mixture, pieces_of, read_table, training_sequences
 from ledgerloom.llm.simhash import drop_near_duplicates
+from ledgerloom.session import build_session
 from ledgerloom.sources.scratch import materialize
 
 
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
