@@ -150,8 +150,7 @@ def _render_until_identical(source: DataFrame, template: ChatTemplate) -> DataFr
 
     *milder, strongest = Escaping
     proved = [F.when(parse_turns(_render(template, level), template) == expected, attempt(level)) for level in milder]
-    # A generator is evaluated once, however often later expressions use its columns.
-    return source.select("*", F.inline_outer(F.array(F.coalesce(*proved, attempt(strongest)))))
+    return source.withColumn("mildest", F.coalesce(*proved, attempt(strongest))).select(*source.columns, "mildest.*")
 
 
 def _verified(template: ChatTemplate) -> Column:
