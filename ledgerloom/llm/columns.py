@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,12 +19,23 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has chosen a size. Results do not depend on it.
+
+    At Spark's default, the buffers that the JVM and each worker keep of a batch add up to hundreds of megabytes.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")
+
+
 def map_values(function: Callable[..., tuple], values: Column, ddl: str) -> Column:
     """A struct with the fields of ``ddl``: what ``function`` returns for each value, computed in Arrow batches.
 
     Only one value at a time becomes a Python object. The result is marked as non-deterministic merely to stop
     the optimizer from evaluating it once for a filter and again for a projection.
     """
+    limit_batch_bytes(SparkSession.active())
     fields = pa.struct(arrow_schema(ddl))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

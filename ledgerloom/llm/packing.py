@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import arrow_schema, text_of
+from ledgerloom.llm.columns import arrow_schema, limit_batch_bytes, text_of
 from ledgerloom.llm.tokens import TOKEN_TYPE, TextEncoder
 
 _SEQUENCE_COLUMNS = (
@@ -67,6 +67,7 @@ def pack_documents(
     """
     if capacity < 1 or classes < 1:
         raise ValueError("capacity and classes must be at least 1")
+    limit_batch_bytes(docs.sparkSession)
     # A Python worker keeps its copy of a broadcast, so its tasks share the words remembered in the empty dict.
     tokenizer = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_path).read_text(encoding="utf-8"), {}))
     schema, end = arrow_schema(_SEQUENCE_COLUMNS), np.array([end_id], TOKEN_TYPE)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKEN_TYPE = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 2**23
+_TEXT_BYTES_AT_ONCE = 2**22
 _WORDS_PER_CALL = 256
 _REMEMBERED_WORDS = 2**21
 _DIVIDER = "~"
@@ -48,6 +48,8 @@ class TextEncoder:
         starts = np.flatnonzero(np.diff(group_of_text, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(texts)]):
             yield from (np.frombuffer(ids, TOKEN_TYPE) for ids in self._encode_by_word(texts[start:stop]).to_pylist())
+            # Arrow would otherwise keep its peak for as long as the worker lives, through all later jobs.
+            pa.default_memory_pool().release_unused()
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         def end_marks_apart(words: pa.Array) -> pa.Array:
