@@ -49,16 +49,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     The row with the smallest ``doc_id`` stays. Null ids come last, and ties go by hashes of the text and the row.
     """
-    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(text_of()).alias("text_hash"))
-    prints = docs.select(identity.alias("identity"), fingerprint(text_of(), shingle_words).alias("fingerprint"))
-    groups = _fingerprint_groups(prints, F.col("identity"), max_distance)
-    keepers = groups.groupBy("group").agg(F.min("first").alias("identity"))
-    among_repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
+    key = {"unnamed": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.xxhash64(text_of())}
+    identity = [value.alias(name) for name, value in key.items()]
+    prints = docs.select(*identity, fingerprint(text_of(), shingle_words).alias("fingerprint"))
+    groups = _fingerprint_groups(prints, F.struct(*key), max_distance)
+    keepers = groups.groupBy("group").agg(F.min("first").alias("keeper")).select("keeper.*")
+    among_repeats = Window.partitionBy(*key).orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
-        docs.select(F.struct("*").alias("row"), identity.alias("identity"))
+        docs.select(F.struct("*").alias("row"), *identity)
         .withColumn("repeat", F.row_number().over(among_repeats))
         .where(F.col("repeat") == 1)
-        .join(keepers, "identity", "semi")
+        .join(keepers, list(key), "semi")
         .select("row.*")
     )
 
