@@ -26,6 +26,7 @@ def look_back(
     order: Sequence[str],
     last: Mapping[str, Column] | None = None,
     total: Mapping[str, Column] | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Add columns that describe the rows of the same key before each row, the row itself excluded.
 
@@ -33,10 +34,11 @@ def look_back(
     ``total`` yields the sum of all earlier values, 0 for the first row. Without keys, all rows form one
     series. Rows that tie in ``order`` come in any order.
 
-    The input is scanned several times, so materialize it first if it is costly to compute.
+    The input is scanned several times, so materialize it first if it is costly to compute. For wide rows,
+    lower ``rows_per_slice``.
     """
     last, total, order = last or {}, total or {}, [name for name in order if name not in keys]
-    cuts, cut_count = _cut_points(rows, keys, order)
+    cuts, cut_count = _cut_points(rows, keys, order, rows_per_slice)
     if not cut_count:
         return rows.withColumns(_over_earlier_rows(keys, order, last, total))
 
@@ -88,14 +90,14 @@ def _over_earlier_rows(
     }
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, int]:
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int) -> tuple[Column, int]:
     """The sorted positions at which to cut the large keys, as a constant array, and how many they are.
 
     They come from a sample. That affects how even the slices are, never the result.
     """
     row_count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(row_count // ROWS_PER_SLICE, cores * _SLICES_PER_CORE), MAX_SLICES)
+    slices = min(max(row_count // rows_per_slice, cores * _SLICES_PER_CORE), MAX_SLICES)
     positions = rows.select(F.struct(*keys, *order).alias("position"))
     sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1)), seed=0)
     key_fills_slice = _same_key_sql(keys, "cut", f"get(sample, place - {_SAMPLES_PER_SLICE - 1})")
