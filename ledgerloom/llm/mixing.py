@@ -23,6 +23,7 @@ from ledgerloom.sources.scratch import materialize
 MAX_PERIOD = 2**14
 MAX_SOURCES = 2**10
 MIXTURE_COLUMNS = ("slot", "block_offset", "block", "release", "deadline", "epoch", "target_weight")
+_DOCUMENTS_PER_TASK = 2**11
 
 # A source by name, None for the rows that have none, or ``...`` for all sources that are not named, pooled.
 Source = str | None | EllipsisType
@@ -45,9 +46,9 @@ def mix_sources(
     whole blocks, and goes through a source ``max_epochs`` times at most; one that runs dry leaves its later slots
     empty. Without ``total_size``, the mixture ends just before any source would run dry.
 
-    Adds ``MIXTURE_COLUMNS``, in place of columns of those names. Order by ``slot`` and ``block_offset`` to read
-    the mixture. The order within a source depends on ``seed``, ``doc_id`` and ``text``, not on partitioning, and
-    a source of any size is spread over many tasks.
+    Adds ``MIXTURE_COLUMNS``, in place of columns of those names. ``in_schedule_order`` sorts by ``slot`` and
+    ``block_offset``. The order within a source depends on ``seed``, ``doc_id`` and ``text``, not on
+    partitioning, and a source of any size is spread over many tasks.
 
     Sources without a positive weight are left out. The key None stands for rows without a source, and ``...`` for
     all sources that are not named. A size that is null or below 1 counts as 1. Null ids and texts and repeated rows
@@ -76,7 +77,7 @@ def mix_sources(
     wanted = F.expr(f"({slot_count}L * share div {period} + 1) * {block_size}")
     last_epoch = F.least(F.lit(max_epochs - 1), F.floor(wanted / F.col("supply"))).cast("int")
     return (
-        look_back(rows, ["lane"], ["draw"], total={"before": F.col("size")})
+        look_back(rows, ["lane"], ["draw"], total={"before": F.col("size")}, rows_per_slice=_DOCUMENTS_PER_TASK)
         .join(schedule, "lane")
         .join(supply, "lane")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
@@ -96,6 +97,14 @@ def mix_sources(
     )
 
 
+def in_schedule_order(mixture: DataFrame, slot_count: int) -> DataFrame:
+    """Sort a mixture of about ``slot_count`` slots. Slots are evenly filled, so no pass has to sample them first."""
+    most = int(mixture.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(slot_count // _DOCUMENTS_PER_TASK + 1, most)
+    of_slot = F.expr(f"int(least(slot div {slot_count // ranges + 1}, {ranges - 1}))")
+    return mixture.repartitionById(ranges, of_slot).sortWithinPartitions("slot", "block_offset")
+
+
 def damped_weights(
     docs: DataFrame, exponent: float = 0.5, named_sources: int = 255, resolution: int = 4096
 ) -> tuple[dict[Source, int], int]:

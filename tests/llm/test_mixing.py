@@ -5,7 +5,7 @@ from math import ceil, floor
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.mixing import MAX_PERIOD, damped_weights, mix_sources, whole_shares
+from ledgerloom.llm.mixing import MAX_PERIOD, damped_weights, in_schedule_order, mix_sources, whole_shares
 from ledgerloom.llm.queries import damped_mixture
 
 
@@ -66,7 +66,9 @@ def test_damping_thins_only_the_oversized_source(spark):
 
 def test_a_long_tail_of_sources_is_pooled_and_loses_no_row(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "'' AS text", "if(id < 2000, 'hot', string(id)) AS source")
-    taken = Counter(row.source for row in damped_mixture(docs).collect())
+    rows = in_schedule_order(damped_mixture(docs), 4100).collect()
+    assert [row.slot for row in rows] == sorted({row.slot for row in rows})
+    taken = Counter(row.source for row in rows)
     assert 55 <= taken.pop("hot") <= 57 and taken == dict.fromkeys(map(str, range(2000, 6000)), 1)
 
 
