@@ -36,19 +36,38 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Steps from the previous match over whole strings to the next number that stands as a value.
 _NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*[,}}\]])'
 _NESTED_VALUE = r'"\s*:\s*[\[{]'
+# One bracket, or all that lies between two. Brackets inside strings do not count.
+_BRACKET_OR_STRETCH = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_JSON_STRING})++'
 
 
 def json_members_sql(text: str) -> str:
     """SQL for the members of a JSON object as a map of texts; null unless the text is one complete object.
 
-    A JSON null gives a null value, and any other value that is not a string gives its JSON text.
-    Numbers are put in quotes before parsing, because Spark would pass them through a double. Nested
-    values, in which that would show, are taken from a second parse.
+    A JSON null gives a null value, and any other value that is not a string gives its JSON text exactly as sent.
+    Numbers, arrays and objects are put in quotes before parsing, because Spark would respell them.
     """
-    members = _whole_object_sql(f"""regexp_replace({text}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')""", text)
-    nested_as_sent = r"(name, quoted, as_sent) -> if(quoted RLIKE r'^[\[{]', as_sent, quoted)"
-    with_nested_values = f"map_zip_with({members}, {_whole_object_sql(text, text)}, {nested_as_sent})"
-    return f"if({text} RLIKE r'{_NESTED_VALUE}', {with_nested_values}, {members})"
+    is_object = f"{_whole_object_sql(_quote_numbers_sql(text), text)} IS NOT NULL"
+    flat = f"CASE WHEN {text} NOT RLIKE r'{_NESTED_VALUE}' THEN {text} WHEN {is_object} THEN {_flatten_sql(text)} END"
+    return _whole_object_sql(_quote_numbers_sql(flat), text)
+
+
+def _quote_numbers_sql(text: str) -> str:
+    return f"""regexp_replace({text}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
+
+
+def _flatten_sql(text: str) -> str:
+    """Turn each array or object among the members of a well-formed object into a string that holds its text."""
+    depth = "so_far.depth + int(token IN ('[', '{')) - int(token IN (']', '}'))"
+    as_string = "btrim(to_json(array(so_far.nested || token)), '[]')"
+    return f"""aggregate(
+        regexp_extract_all({text}, r'{_BRACKET_OR_STRETCH}', 0),
+        named_struct('depth', 0, 'flat', '', 'nested', ''),
+        (so_far, token) -> named_struct(
+            'depth', {depth},
+            'flat', if({depth} > 1, so_far.flat, so_far.flat || if(so_far.depth > 1, {as_string}, token)),
+            'nested', if({depth} > 1, so_far.nested || token, '')
+        )
+    ).flat"""
 
 
 def _whole_object_sql(text: str, original: str) -> str:

@@ -50,6 +50,20 @@ def test_values_other_than_strings_count_as_their_json_text(spark):
     assert members_of(spark, list(expected)) == expected
 
 
+def test_nested_values_keep_the_spelling_in_which_they_were_sent(spark):
+    nested = ["[1.50, 2]", "[ ]", "{\n\t}", '[1e3, {"b" : [[-0]]}]', '["]", "\\"}", "\\\\", "\\u00e9", "é📦"]']
+    expected = {f'{{"a": {value} , "b":2.10,"c":{value}}}': {"a": value, "b": "2.10", "c": value} for value in nested}
+    assert members_of(spark, list(expected)) == expected
+
+
+def test_a_nested_value_is_as_long_as_it_was_sent(spark):
+    limit = next(field.max_length for field in SALES_ORDERS.fields if field.name == "order_no")
+    payloads = [f'{{"customer_id": "1", "order_no": [{" " * (length - 2)}]}}' for length in (limit, limit + 1)]
+    records = [record(n, "sales_orders", payload) for n, payload in enumerate(payloads)]
+    examined = examine(frame(spark, INBOUND_RECORDS, records))
+    assert dict(values(examined, "record_id", "reason")) == {0: None, 1: "order_no: too_long"}
+
+
 def test_damaged_payloads_are_refused_exactly_when_python_refuses_them(spark):
     draw = random.Random(3)
 
