@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.columns import arrow_schema, text_of
 from ledgerloom.llm.storage import create_output_folder, open_for_reading, publish_file
 from ledgerloom.llm.warc_format import Record, encode_record, records_starting_in
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, narrowed_to
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 RECORD_COLUMNS = (
@@ -92,6 +92,20 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 2**25) -> D
     return ranges.repartition(tasks).mapInArrow(read, RECORD_COLUMNS)
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of ``read_archives``, each revisit with the ``payload`` of the record that it refers to.
+
+    That payload is null if the record is not among the rows. Every row stays, once, with all its other columns,
+    even where records are repeated. The rows are scanned several times, so write them out first.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits, others = records.where(is_revisit).drop("payload"), records.where(~is_revisit)
+    referred = narrowed_to(others.select(F.col("record_id").alias("refers_to"), "payload"), revisits, ["refers_to"])
+    payloads = referred.groupBy("refers_to").agg(F.min("payload").alias("payload"))
+    packed = revisits.select("refers_to", F.struct("*").alias("row"))
+    return others.unionByName(lookup(packed, payloads, ["refers_to"]).select("row.*", "payload"))
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """``page``, ``payload`` and, for a revisit, the ``original`` page. Only hashes are shuffled to find those."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))

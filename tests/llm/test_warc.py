@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
-from ledgerloom.llm.warc import read_archives, write_archives
+from ledgerloom.llm.warc import read_archives, resolve_revisits, write_archives
 from ledgerloom.llm.warc_format import CorruptArchiveError, encode_record, records_starting_in
 from tests.llm.support import frame, prose
 
@@ -74,6 +74,20 @@ def test_pages_survive_a_round_trip_through_split_reads(spark, tmp_path):
         write_archives(pages, folder, CAPTURED_AT)
 
 
+def test_resolved_revisits_give_back_every_page_whole(spark, tmp_path):
+    rows = [(n, None, prose(n % 3, 400)) for n in (*range(12), 0, 11)] + [(12, None, None), (None, None, "short")]
+    write_archives(frame(spark, rows, DDL), str(tmp_path / "archives"), CAPTURED_AT)
+    records = read_archives(spark, str(tmp_path / "archives")).withColumn("row", F.col("headers")["warc-page-id"])
+    resolved = resolve_revisits(records)
+    assert resolved.columns == records.columns
+    found = [(record.row or "None", record.payload.decode()) for record in resolved.collect()]
+    assert sorted(found) == sorted((str(page_id), html or "") for page_id, _, html in rows)
+
+    without_originals = resolve_revisits(records.where("record_type = 'revisit'"))
+    assert [record.payload for record in without_originals.collect()] == [None] * 10
+    assert resolve_revisits(records.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("htmls", [[], ["é" * 500] * 30 + ["x" * 999] * 2 + [None, "", "y" * 1000]])
 def test_archived_pages_agree_with_sql(spark, tmp_path, htmls):
     frame(spark, [(n, None, html) for n, html in enumerate(htmls)], DDL).write.parquet(str(tmp_path / "pages.parquet"))
