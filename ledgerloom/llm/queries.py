@@ -153,10 +153,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as shards in training order, and list each slot with a checksum read back from them."""
+    """Write all documents as shards in training order, and list each slot's ``doc_ids`` and a checksum read back."""
     folder = temporary_path(spark, "shards")
     sequences = training_sequences(read_table(spark, data_dir, "documents"))
-    layout = write_shards(sequences, folder, "first epoch", VOCABULARY_SIZE, PAD_ID, SEQUENCE_LENGTH)
+    traced = sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
+    layout = write_shards(
+        traced, folder, "first epoch", VOCABULARY_SIZE, PAD_ID, SEQUENCE_LENGTH, provenance=["doc_ids"]
+    )
     stored = read_shards(spark, folder).select("slot", F.crc32("token_ids").alias("stored_crc32"))
     position = {
         "shard": F.expr(f"slot div {layout.sequences_per_shard}"),

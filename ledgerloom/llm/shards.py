@@ -6,7 +6,7 @@ position of any slot is arithmetic and a stopped run resumes with one seek. A fo
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate, groupby, islice
 
@@ -15,16 +15,17 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerloom.llm.columns import arrow_schema
+from ledgerloom.llm.columns import arrow_schema, quoted
 from ledgerloom.llm.feistel import permute
 from ledgerloom.llm.storage import create_output_folder, open_for_reading, publish_file
 from ledgerloom.llm.tokens import TOKEN_TYPE
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.scratch import materialized
 
-_STAGED_COLUMNS = "sequence_id long, n_tokens int, place long, compressed binary"
-_INDEX_COLUMNS = "slot long, sequence_id long, n_tokens int"
+_STAGED_COLUMNS = "n_tokens int, place long, compressed binary"
+_INDEX_COLUMNS = ("slot", "sequence_id", "n_tokens")
 _READ_COLUMNS = "slot long, token_ids binary"
 _BATCH_BYTES = 2**23
 
@@ -57,13 +58,15 @@ def write_shards(
     pad_id: int,
     sequence_length: int = 4096,
     sequences_per_shard: int = 4096,
+    provenance: Sequence[str] = (),
 ) -> ShardLayout:
     """Shuffle rows of ``sequence_id`` and ``token_ids`` (unsigned 32-bit little-endian) into a new folder.
 
     Sequences are numbered in the order in which they come, and the permutation of ``key`` maps those numbers to
     slots, so the same input and key give the same bytes. Ids take two bytes if the vocabulary allows, else four,
     and short sequences are filled with ``pad_id``. The input is computed once, staged compressed in the shared
-    folder, and shuffled once; a retried task writes the same shard again.
+    folder, and shuffled once; a retried task writes the same shard again. The columns named in ``provenance``, such
+    as the ``pieces`` of packed sequences, go into the index, so that a slot can be traced to its documents.
 
     Null or empty ids give a slot of padding. A sequence that is too long or holds an id beyond the vocabulary
     fails the job. Null and repeated ``sequence_id`` values get slots like any other. Other columns are ignored,
@@ -71,15 +74,20 @@ def write_shards(
     """
     if not 0 <= pad_id < vocabulary_size:
         raise ValueError("pad_id must lie in the vocabulary")
+    if any(name.lower() in _INDEX_COLUMNS for name in provenance):
+        raise ValueError(f"provenance cannot use the names of the index's own columns, {_INDEX_COLUMNS}")
     spark = sequences.sparkSession
     location = create_output_folder(spark, folder)
     token_type = "<u2" if vocabulary_size <= 2**16 else "<u4"
-    with materialized(spark, _compressed(sequences, vocabulary_size, sequence_length, token_type)) as staged:
+    origin = F.struct(F.col("sequence_id").cast("long").alias("sequence_id"), *map(quoted, provenance))
+    rows = sequences.select(origin.alias("origin"), "token_ids")
+    with materialized(spark, _compressed(rows, vocabulary_size, sequence_length, token_type)) as staged:
         # One number per task that staged sequences.
         counts = dict(sorted(staged.groupBy("task").count().collect()))
         layout = ShardLayout(key, sum(counts.values()), sequence_length, sequences_per_shard, token_type, pad_id)
         slotted = _with_slots(staged, dict(zip(counts, accumulate(counts.values(), initial=0))), layout)
-        _write_slot_ranges(slotted, str(location), layout).write.parquet(str(location / "index"))
+        index = _write_slot_ranges(slotted, str(location), layout).select("slot", "origin.*", "n_tokens")
+        index.write.parquet(str(location / "index"))
     (location / "layout.json").create_text(json.dumps(asdict(layout), indent=2))
     return layout
 
@@ -118,8 +126,8 @@ def read_shards(spark: SparkSession, folder: str, start: int = 0) -> DataFrame:
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ``slot``, the ``sequence_id`` that it holds and its ``n_tokens`` before padding."""
-    return spark.read.schema(_INDEX_COLUMNS).parquet(f"{folder}/index")
+    """Per ``slot``, the ``sequence_id`` that it holds, any provenance, and its ``n_tokens`` before padding."""
+    return spark.read.parquet(f"{folder}/index")
 
 
 def _compressed(sequences: DataFrame, vocabulary_size: int, sequence_length: int, token_type: str) -> DataFrame:
@@ -136,11 +144,12 @@ def _compressed(sequences: DataFrame, vocabulary_size: int, sequence_length: int
                     raise ValueError(f"a sequence must be at most {sequence_length} ids below {vocabulary_size}")
                 lengths.append(len(ids))
                 frames.append(compressor.compress(ids.astype(token_type).tobytes()))
-            yield pa.record_batch([batch["sequence_id"], lengths, np.arange(seen, seen + len(batch)), frames], schema)
+            staged = pa.record_batch([lengths, np.arange(seen, seen + len(batch)), frames], schema)
+            yield staged.append_column("origin", batch["origin"])
             seen += len(batch)
 
-    rows = sequences.select(F.col("sequence_id").cast("long"), "token_ids")
-    return rows.mapInArrow(compress, _STAGED_COLUMNS).withColumn("task", F.spark_partition_id())
+    columns = StructType.fromDDL(_STAGED_COLUMNS).add(sequences.schema["origin"])
+    return sequences.mapInArrow(compress, columns).withColumn("task", F.spark_partition_id())
 
 
 def _with_slots(staged: DataFrame, first_of_task: dict[int, int], layout: ShardLayout) -> DataFrame:
@@ -151,7 +160,7 @@ def _with_slots(staged: DataFrame, first_of_task: dict[int, int], layout: ShardL
         numbers = firsts[np.searchsorted(tasks, task.to_numpy())] + place.to_numpy()
         return pa.array(permute(numbers, layout.sequence_count, layout.key))
 
-    return staged.select(slot("task", "place").alias("slot"), "sequence_id", "n_tokens", "compressed")
+    return staged.select(slot("task", "place").alias("slot"), "origin", "n_tokens", "compressed")
 
 
 def _write_slot_ranges(slotted: DataFrame, folder: str, layout: ShardLayout) -> DataFrame:
@@ -173,7 +182,7 @@ def _write_slot_ranges(slotted: DataFrame, folder: str, layout: ShardLayout) ->
 
     shard = F.expr(f"int(slot div {layout.sequences_per_shard})")
     ranges = slotted.repartitionById(max(layout.shard_count, 1), shard).sortWithinPartitions("slot")
-    return ranges.mapInArrow(write, _INDEX_COLUMNS)
+    return ranges.mapInArrow(write, ranges.drop("compressed").schema)
 
 
 def _shard_path(folder: str, shard: int) -> str:

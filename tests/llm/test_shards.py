@@ -3,12 +3,15 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerloom.llm.feistel import permute
-from ledgerloom.llm.queries import PAD_ID, read_table, training_order, training_sequences
+from ledgerloom.llm.packing import pack_documents
+from ledgerloom.llm.queries import PAD_ID, TOKENIZER, VOCABULARY_SIZE, read_table, training_order, training_sequences
 from ledgerloom.llm.shards import iterate_slots, read_index, read_shards, write_shards
 from ledgerloom.llm.storage import publish_file
-from tests.llm.support import frame
+from ledgerloom.llm.tokens import tokenizer_file
+from tests.llm.support import documents, frame, prose
 
 
 def sequences(spark, ids_by_sequence, partitions=3):
@@ -50,6 +53,24 @@ def test_shards_hold_every_sequence_and_resume_anywhere(spark, tmp_path, vocabul
     assert [ids.tolist() for ids in iterate_slots(again)] == padded
 
 
+def test_documents_can_be_put_together_again_from_the_index_and_the_shards(spark, tmp_path):
+    texts, folder = [None, "", *(prose(n, 7 * n) for n in range(1, 20))], str(tmp_path / "shards")
+    packed = pack_documents(documents(spark, texts), tokenizer_file(TOKENIZER), end_id=2, capacity=64)
+    write_shards(packed, folder, "key", VOCABULARY_SIZE, PAD_ID, 64, sequences_per_shard=16, provenance=["pieces"])
+
+    slots, recovered = list(iterate_slots(folder)), [[] for _ in texts]
+    for piece in read_index(spark, folder).select("slot", F.inline("pieces")).sort("start").collect():
+        recovered[piece.doc_id] += slots[piece.slot][piece.offset : piece.offset + piece.length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    assert recovered == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+
+
+def test_provenance_cannot_take_the_place_of_an_index_column(spark, tmp_path):
+    with pytest.raises(ValueError, match="provenance"):
+        write_shards(sequences(spark, [(1, [1])]), str(tmp_path / "shards"), "key", 100, 0, provenance=["slot"])
+    assert not (tmp_path / "shards").exists()
+
+
 def test_ids_that_do_not_fit_leave_no_finished_folder(spark, tmp_path):
     with pytest.raises(Exception, match="at most 8 ids below 100"):
         write_shards(sequences(spark, [(1, [100])]), str(tmp_path / "shards"), "key", 100, 0, 8)
@@ -81,3 +102,5 @@ def test_training_order_stores_each_packed_sequence_once(spark, small_extract):
     rows = training_order(spark, small_extract).collect()
     assert sorted(row.slot for row in rows) == list(range(len(packed)))
     assert {row.sequence_id: row.stored_crc32 for row in rows} == {row[0]: checksum(row.token_ids) for row in packed}
+    doc_ids = {row.sequence_id: [piece.doc_id for piece in row.pieces] for row in packed}
+    assert {row.sequence_id: row.doc_ids for row in rows} == doc_ids
