@@ -2,7 +2,8 @@
 
 In labelled data the names of attacked groups occur mostly in toxic texts, so a plain classifier flags harmless
 mentions too. Here each labelled sentence with an identity term is paired with copies in which that term is swapped,
-and the loss penalises the squared change of the logit. The model is a logistic regression on word counts.
+and the loss penalises the squared change of the logit. The model is a logistic regression on counts of terms: words
+and their beginnings, through which it also knows inflections and compounds that no labelled text holds.
 """
 
 import re
@@ -10,6 +11,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from math import log1p, sqrt
 
 import numpy as np
@@ -36,9 +38,10 @@ IDENTITY_TERMS = (
 )
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_BIAS, _LENGTH, _FIRST_WORD = range(3)
+_STEM_LENGTHS = (3, 5, 7)
+_BIAS, _LENGTH, _FIRST_TERM = range(3)
 _EXAMPLE_COLUMNS = "columns array<int>, values array<double>"
-# The chi-squared statistic that one word in 200 exceeds by chance.
+# The chi-squared statistic that one term in 200 exceeds by chance.
 _SIGNIFICANT = 7.88
 _LEAST_SHRINKAGE = 0.01
 # Counts are damped in texts longer than this and raised in shorter ones, by at most about three times.
@@ -48,7 +51,7 @@ _NO_GROUP = ""
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of a constant, of the text's log length and of the damped count of each word in ``vocabulary``."""
+    """Weights of a constant, of the text's log length and of the damped count of each term in ``vocabulary``."""
 
     vocabulary: Mapping[str, int]
     weights: np.ndarray
@@ -64,25 +67,28 @@ def train_toxicity(
     counterfactual_penalty: float = 4.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_examples: int = 100_000,
-    max_words: int = 20_000,
+    max_terms: int = 20_000,
+    max_entries: int = 2**22,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of the id. The vocabulary is the
-    identity terms and the ``max_words`` words that depend most significantly on the label. The sample's labels are
-    broadcast, so no text is shuffled. Tasks count the words and build the examples and counterfactual pairs; only
-    those bounded sparse vectors are collected to solve for the weights.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of the id, and as many counterfactual
+    changes, the commonest first. The vocabulary is the identity terms and the terms that depend most significantly
+    on the label: ``max_terms`` at most, and no more than make ``max_entries`` entries in all examples together.
+    The sample's labels are broadcast, so no text is shuffled. Tasks count the terms and build the sparse vectors;
+    only those are collected to solve for the weights, and their size is bounded however long the texts are.
 
     Null labels and null ids are skipped, and a document with conflicting labels counts as toxic. A null text is
     empty. Copies of a text count once. Without any labelled document, every score is 0.5.
     """
     swaps = _swaps_by_term(identity_terms)
     labelled = _labelled_sample(docs, labels, max_examples)
-    evidence = dict.fromkeys(swaps, _SIGNIFICANT) | _telling_words(labelled, max_words)
-    vocabulary = {word: column for column, word in enumerate(evidence, _FIRST_WORD)}
+    evidence = dict.fromkeys(swaps, _SIGNIFICANT) | _telling_terms(labelled, max_terms, max_entries)
+    vocabulary = {term: column for column, term in enumerate(evidence, _FIRST_TERM)}
 
     examples = _vectors(labelled, vocabulary).toArrow().sort_by("text_hash")
-    pairs = _counterfactual_differences(labelled, vocabulary, swaps).toArrow()
+    changes = _counterfactual_differences(labelled, vocabulary, swaps)
+    pairs = changes.orderBy(F.desc("count"), "columns", "values").limit(max_examples).toArrow()
     differences = SparseRows.from_lists(pairs["columns"], pairs["values"])
     strength = np.sqrt(counterfactual_penalty * pairs["count"].to_numpy())[differences.rows]
     weights = fit_logistic(
@@ -121,15 +127,20 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _terms(words: list[str]) -> list[str]:
+    """The words and their beginnings. Those end in a hyphen, so that a short word keeps a weight of its own."""
+    return words + [word[:length] + "-" for length in _STEM_LENGTHS for word in words if len(word) >= length]
+
+
 def _features(words: list[str], vocabulary: Mapping[str, int]) -> dict[int, float]:
-    counts = Counter(filter(None, map(vocabulary.get, words)))
+    counts = Counter(filter(None, map(vocabulary.get, _terms(words))))
     damping = sqrt(10 * _TYPICAL_WORDS / (9 * len(words) + _TYPICAL_WORDS))
     damped = {column: log1p(count * damping) for column, count in counts.items()}
     return {_BIAS: 1.0, _LENGTH: log1p(len(words)), **damped}
 
 
 def _shrinkage(evidence: np.ndarray) -> np.ndarray:
-    """How hard each weight is pulled to zero: the constant hardly, and a word the more the weaker its evidence."""
+    """How hard each weight is pulled to zero: the constant hardly, and a term the more the weaker its evidence."""
     return _LEAST_SHRINKAGE + np.concatenate([[0.0, 1.0], (_SIGNIFICANT / evidence) ** 2 / 8])
 
 
@@ -156,20 +167,20 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     return texts.join(F.broadcast(materialize(distinct)), ["doc_id", "text_hash"]).drop("doc_id")
 
 
-def _telling_words(labelled: DataFrame, limit: int) -> dict[str, float]:
-    """The words whose presence depends significantly on the label, with the statistic of the G-test."""
+def _telling_terms(labelled: DataFrame, max_terms: int, max_entries: int) -> dict[str, float]:
+    """The terms whose presence depends most significantly on the label, with the statistic of the G-test."""
     sizes = dict(labelled.groupBy("toxic").count().collect())
     toxic_docs, clean_docs = sizes.get(1, 0), sizes.get(0, 0)
-    ddl = "word string, toxic long, clean long"
+    ddl = "term string, toxic long, clean long"
     schema = arrow_schema(ddl)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs_with, toxic_with = Counter(), Counter()
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                docs_with.update(words := set(_words(text.as_py())))
-                toxic_with.update(words if toxic else ())
-            toxic = np.array([toxic_with.get(word, 0) for word in docs_with], np.int64)
+                docs_with.update(terms := set(_terms(_words(text.as_py()))))
+                toxic_with.update(terms if toxic else ())
+            toxic = np.array([toxic_with.get(term, 0) for term in docs_with], np.int64)
             yield pa.record_batch([list(docs_with), toxic, np.fromiter(docs_with.values(), np.int64) - toxic], schema)
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -178,9 +189,11 @@ def _telling_words(labelled: DataFrame, limit: int) -> dict[str, float]:
     toxic, clean = F.sum("toxic"), F.sum("clean")
     apart = log_likelihood(toxic, clean) + log_likelihood(toxic_docs - toxic, clean_docs - clean)
     statistic = 2 * (apart - log_likelihood(F.lit(toxic_docs), F.lit(clean_docs)))
-    tested = labelled.mapInArrow(count, ddl).groupBy("word").agg(statistic.alias("statistic"))
-    best = tested.where(F.col("statistic") >= _SIGNIFICANT).orderBy(F.desc("statistic"), "word").limit(limit)
-    return dict(best.collect())
+    counted = labelled.mapInArrow(count, ddl).groupBy("term")
+    tested = counted.agg(statistic.alias("statistic"), (toxic + clean).alias("docs"))
+    best = tested.where(F.col("statistic") >= _SIGNIFICANT).orderBy(F.desc("statistic"), "term").take(max_terms)
+    entries = accumulate(row.docs for row in best)
+    return {row.term: row.statistic for row, so_far in zip(best, entries) if so_far <= max_entries}
 
 
 def _counterfactual_differences(

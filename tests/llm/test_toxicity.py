@@ -28,9 +28,9 @@ def test_the_solver_reaches_the_minimum():
 
 
 def test_the_penalty_removes_false_alarms_on_neutral_mentions(spark):
-    # Made up for the test: nonsense words stand for insults, and groups are named almost only beside them.
+    # Made up for the test: unrelated nonsense words stand for insults; groups are named almost only beside them.
     draw = random.Random(0)
-    insults = [f"grr{letter}" for letter in "abcdefgh"]
+    insults = [f"{letter}grr" for letter in "abcdefgh"]
 
     def text(seed, *words):
         return " ".join([prose(seed, 12), *words])
@@ -46,6 +46,23 @@ def test_the_penalty_removes_false_alarms_on_neutral_mentions(spark):
     assert scores(mentions, fair).max() < 0.1 and scores(attacks, fair).min() > 0.7
 
 
+@pytest.fixture(scope="module")
+def inflected_insults(spark):
+    """Made up for the tests: a nonsense insult that has another ending in each of 60 toxic texts."""
+    texts = [f"{prose(n, 12)} grrumble{n}" if n < 60 else prose(n, 13) for n in range(200)]
+    return documents(spark, texts), frame(spark, [(n, int(n < 60)) for n in range(200)], LABEL_DDL)
+
+
+def test_an_unseen_inflection_is_known_by_its_beginning(spark, inflected_insults):
+    unseen = documents(spark, [f"{prose(500, 12)} Grrumblers", prose(500, 13)])
+    insult, harmless = scores(unseen, train_toxicity(*inflected_insults))
+    assert insult > 0.7 and harmless < 0.1
+
+
+def test_the_vocabulary_stops_at_the_bound_on_collected_entries(inflected_insults):
+    assert list(train_toxicity(*inflected_insults, identity_terms=(), max_entries=179).vocabulary) == ["grr-", "grrum-"]
+
+
 def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, medium_extract, tmp_path):
     labels = read_table(spark, medium_extract, "labels")
     scored = toxicity_scores(spark, medium_extract)
