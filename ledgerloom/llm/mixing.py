@@ -106,23 +106,26 @@ def in_schedule_order(mixture: DataFrame, slot_count: int) -> DataFrame:
 
 
 def damped_weights(
-    docs: DataFrame, exponent: float = 0.5, named_sources: int = 255, resolution: int = 4096
+    docs: DataFrame, exponent: float = 0.5, named_sources: int = 255, resolution: int = MAX_PERIOD
 ) -> tuple[dict[Source, int], int]:
-    """Whole-number weights and a ``total_size`` in rows that rein in large sources and use all of the others.
+    """Whole-number weights that rein in large sources, and a ``total_size`` in rows at which none runs dry.
 
     A source up to the mean size is wanted whole. One of r times the mean is wanted at ``r ** exponent`` times the
-    mean. The largest ``named_sources`` get weights of their own, and any others are pooled. Shares are rounded up
-    to multiples of ``1 / resolution``, so a small source may run dry a little early but loses no row.
+    mean. The largest ``named_sources`` get weights of their own; any others, and any too small for one, are pooled.
+
+    The mixture is a whole number of periods of at most ``resolution`` slots, so it has no empty slot and keeps to
+    the weights up to its last row. For that, a source gives up less than one wanted row per period.
     """
     sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")))
     mean = sizes.agg(F.avg("size")).first()[0] or 1.0
     rows_wanted = F.least("size", F.round(mean * (F.col("size") / mean) ** exponent).cast("long"))
     total = sizes.agg(F.zeroifnull(F.sum(rows_wanted))).first()[0]
-    wanted = dict(sizes.orderBy(F.desc("size"), "source").select("source", rows_wanted).take(named_sources))
-    if pooled := total - sum(wanted.values()):
-        wanted[...] = pooled
-    shares = {source: -(-rows * resolution // total) for source, rows in wanted.items()}
-    return shares, -(-total * sum(shares.values()) // resolution)
+    periods = max(-(-total // resolution), 1)
+    largest = sizes.orderBy(F.desc("size"), "source").select("source", rows_wanted).take(named_sources)
+    wanted = {source: rows for source, rows in largest if rows >= periods}
+    wanted[...] = total - sum(wanted.values())
+    shares = {source: rows // periods for source, rows in wanted.items() if rows >= periods}
+    return shares, periods * sum(shares.values())
 
 
 def whole_shares(weights: Weights) -> dict[Source, int]:

@@ -72,6 +72,19 @@ def test_a_long_tail_of_sources_is_pooled_and_loses_no_row(spark):
     assert 55 <= taken.pop("hot") <= 57 and taken == dict.fromkeys(map(str, range(2000, 6000)), 1)
 
 
+def test_damped_weights_leave_no_slot_empty_and_hold_up_to_the_last_row(spark):
+    supply = {"hot": 1500, "a": 203, "b": 97, "c": 4, "d": 5, "e": 7}
+    docs = corpus(spark, supply)
+    shares, total_size = damped_weights(docs, resolution=100)
+    assert (shares, total_size) == ({"hot": 67, "a": 20, "b": 9, ...: 1}, 970)
+
+    rows, served = in_order(mix_sources(docs, shares, total_size=total_size)), Counter()
+    assert [row.slot for row in rows] == list(range(total_size))
+    for elapsed, row in enumerate(rows, 1):
+        served[row.source if row.source in shares else ...] += 1
+        assert all(abs(served[one] - Fraction(elapsed * share, 97)) < 1 for one, share in shares.items())
+
+
 def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     docs = corpus(spark, {None: 3, "a": 3}).withColumns(
         {"doc_id": F.lit(None).cast("long"), "text": F.lit(None).cast("string"), "slot": F.lit("x"), "lane": F.lit(9)}
