@@ -1,15 +1,19 @@
-"""Building the posting lists."""
+"""Building the posting lists, and keeping them for later searches."""
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import bounded_sample
 from ledgerloom.llm.neighbours.centroids import CentroidGraph
 from ledgerloom.llm.neighbours.vectors import as_matrix, usable_vectors
+from ledgerloom.llm.storage import create_output_folder
+from ledgerloom.sources.files import Location
 from ledgerloom.sources.scratch import materialize
 
 _SAMPLES_PER_LIST = 16
@@ -55,3 +59,25 @@ def build_index(
             yield pa.array(lists, pa.list_(pa.int32()))
 
     return PostingIndex(graph, materialize(vectors.withColumn("lists", lists_of("embedding"))))
+
+
+def save_index(index: PostingIndex, folder: str) -> None:
+    """Store an index in a new folder, so that it outlasts the application. ``graph.json`` is written last."""
+    location, graph = create_output_folder(index.entries.sparkSession, folder), index.graph
+    index.entries.write.parquet(str(location / "entries"))
+    stored = {
+        "longest": graph.longest,
+        "dimensions": graph.dimensions,
+        "centroids": graph.centroids.tolist(),
+        "links": graph.links.tolist(),
+    }
+    (location / "graph.json").create_text(json.dumps(stored))
+
+
+def load_index(spark: SparkSession, folder: str) -> PostingIndex:
+    """The index in a folder that ``save_index`` has completed."""
+    location = Location(spark, folder)
+    stored = json.loads((location / "graph.json").read_text())
+    centroids = np.array(stored["centroids"]).reshape(-1, stored["dimensions"] + 1)
+    graph = CentroidGraph(stored["longest"], centroids, np.array(stored["links"], np.int64))
+    return PostingIndex(graph, spark.read.parquet(str(location / "entries")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.neighbours.centroids import CentroidGraph
 from ledgerloom.llm.neighbours.exact import measure_recall
-from ledgerloom.llm.neighbours.index import build_index
+from ledgerloom.llm.neighbours.index import build_index, load_index, save_index
 from ledgerloom.llm.neighbours.search import search
 from ledgerloom.sources.scratch import materialize
 from tests.llm.support import frame
@@ -79,3 +79,16 @@ def test_odd_vectors_ties_and_fewer_candidates_than_k(spark):
 @pytest.mark.parametrize("stored", [[], [(0, [1.0])]])
 def test_no_other_vectors(spark, stored):
     assert search(build_index(frame(spark, stored, DDL)), frame(spark, [(0, [1.0])], DDL), 20).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_a_saved_index_comes_back_exactly(spark, tmp_path, count):
+    folder = str(tmp_path / "index")
+    built = build_index(table(spark, made_up_vectors("clustered")[:count]), list_size=16)
+    save_index(built, folder)
+    loaded = load_index(spark, folder)
+    assert loaded.graph.longest == built.graph.longest and np.array_equal(loaded.graph.centroids, built.graph.centroids)
+    assert loaded.graph.links.tolist() == built.graph.links.tolist()
+    assert sorted(loaded.entries.collect()) == sorted(built.entries.collect())
+    with pytest.raises(FileExistsError):
+        save_index(built, folder)
