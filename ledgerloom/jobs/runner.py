@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.clock import in_utc
 from ledgerloom.schema import CRON_JOB_LOGS, LOG_MESSAGE_LENGTH, Table
 from ledgerloom.session import attempt_concurrently
-from ledgerloom.sources.state import StateFolder, Transaction
+from ledgerloom.sources.state import StateFolder, Transaction, redo_after_clash
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +57,10 @@ class JobRun:
 
 
 def run_job(state: StateFolder, job: Job, clock: datetime) -> JobRun:
-    """Run a job on the stored tables. If it fails, they all stay as they were."""
+    """Run a job on the stored tables. If it fails, they all stay as they were.
+
+    A run that clashes with another writer, as the hourly rates can with the cleanup, is redone on the newer tables.
+    """
     return _publish(state, job, clock, lambda: _work(state, job, clock))
 
 
@@ -81,10 +85,15 @@ def _publish(
         transaction.commit(last_step=partial(append_audit_row, run=run) if message else None)
         return run
 
-    try:
-        transaction, rows = outcome()
+    attempts = chain([outcome], repeat(partial(_work, state, job, clock)))
+
+    def commit_next_attempt() -> JobRun:
+        transaction, rows = next(attempts)()
         message = job.message and job.message.format(count=transaction.changes.total())
         return commit(transaction, "success", message, rows)
+
+    try:
+        return redo_after_clash(commit_next_attempt)
     except Exception as error:
         if not job.logs_errors:
             raise

@@ -7,7 +7,7 @@ that stops earlier has changed nothing. Tables of the extract are listed where t
 
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from datetime import date, timedelta
 from time import monotonic
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.changes import append_rows, delete_where
 from ledgerloom.operators.ids import IdRange, assign_ids, free_id_range
 from ledgerloom.schema import Table
+from ledgerloom.session import Result
 from ledgerloom.sources.extract import extract_paths, no_rows, scan_paths
 from ledgerloom.sources.files import Location, OwnFolder
 from ledgerloom.sources.layout import NO_VALUE, PART, arranged, may_hold_days, part_of_folder, part_of_row
@@ -30,6 +31,14 @@ class ConcurrentChangeError(RuntimeError):
     """Another writer has changed a table in a way that this transaction cannot be added to."""
 
 
+def redo_after_clash(action: Callable[[], Result], attempts: int = 5) -> Result:
+    """Call an action that begins and commits a transaction, and again whenever another writer was quicker."""
+    for _ in range(attempts - 1):
+        with suppress(ConcurrentChangeError):
+            return action()
+    return action()
+
+
 class StateFolder:
     """The tables that jobs read and change, as of their latest published version."""
 

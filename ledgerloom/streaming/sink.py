@@ -5,7 +5,6 @@ does not grow in the executors' memory and is not tied to a number of partitions
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,9 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.operators.changes import append_rows
 from ledgerloom.schema import Table
 from ledgerloom.sources.scratch import materialized
-from ledgerloom.sources.state import ConcurrentChangeError, StateFolder, Transaction, Transform
-
-_ATTEMPTS = 5
+from ledgerloom.sources.state import StateFolder, Transaction, Transform, redo_after_clash
 
 
 def start_stream(
@@ -44,10 +41,7 @@ def start_stream(
         state.reclaim(grace)
         # Written out, a batch is computed once and has a known size for the planning of joins.
         with materialized(state.spark, batch) as rows:
-            for _ in range(_ATTEMPTS - 1):
-                with suppress(ConcurrentChangeError):
-                    return apply_once(rows, batch_id)
-            return apply_once(rows, batch_id)
+            redo_after_clash(lambda: apply_once(rows, batch_id))
 
     writer = stream.writeStream.foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs.invoices import MARK_OVERDUE, SETTLE_INVOICES, mark_overdue_invoices
-from ledgerloom.jobs.rates import archive_daily_rates, roll_forward, update_exchange_rates
+from ledgerloom.jobs.rates import UPDATE_RATES, archive_daily_rates, roll_forward, update_exchange_rates
 from ledgerloom.jobs.retention import CLEANUP, cleanup_history, purge_run_details
 from ledgerloom.jobs.runner import run_job
 from ledgerloom.jobs.sales_summary import REFRESH_SUMMARY, refresh_daily_sales_summary
@@ -186,6 +186,23 @@ def test_cleanup_keeps_the_audit_row_of_a_job_that_finishes_meanwhile(spark, ext
     assert [name for name, *_ in audit_log(spark, state_dir)] == ["recent", "job_check_low_stock", "job_cleanup"]
 
 
+def test_a_rate_update_that_the_cleanup_overtakes_is_redone(spark, extract, state_dir):
+    pair = {"base_currency": "AAA", "quote_currency": "THB"}
+    data, attempts = extract(exchange_rates=[{**pair, "fetched_at": CLOCK - days * DAY} for days in (40, 1)]), []
+
+    def update_while_the_cleanup_runs(transaction, clock):
+        attempts.append(UPDATE_RATES.work(transaction, clock))
+        if len(attempts) == 1:
+            cleanup_history(spark, data, state_dir)
+        return attempts[-1]
+
+    state = open_state(spark, data, state_dir)
+    run = run_job(state, replace(UPDATE_RATES, work=update_while_the_cleanup_runs), CLOCK)
+    assert (run.status, run.rows_changed, len(attempts)) == ("success", 1, 2)
+    assert values(state.read(EXCHANGE_RATES), "fetched_at") == [CLOCK - DAY, CLOCK]
+    assert [name for name, *_ in audit_log(spark, state_dir)] == ["job_cleanup", "job_update_exchange_rates"]
+
+
 def test_a_summary_that_overflows_is_rolled_back_and_the_next_job_runs(spark, small_shop, state_dir):
     summary = values(refresh_daily_sales_summary(spark, small_shop, state_dir))
     orders = frame(spark, SALES_ORDERS, [{"order_no": f"BIG{n}", "total_amount": "999999999999"} for n in range(101)])
