@@ -59,8 +59,10 @@ def mix_sources(
     shares = whole_shares(weights)
     period = max(sum(shares.values()), 1)
     schedule = F.broadcast(materialize(_schedule_one_period(docs.sparkSession, shares)))
+    # Renamed one by one, the caller's columns cannot clash with ours, and those not selected later are not shuffled.
+    carried = {f"carried_{place}": name for place, name in enumerate(docs.drop(*MIXTURE_COLUMNS).columns)}
     rows = docs.select(
-        F.struct(*map(quoted, docs.drop(*MIXTURE_COLUMNS).columns)).alias("row"),
+        *(quoted(name).alias(stand_in) for stand_in, name in carried.items()),
         _lane_of(list(shares), list(weights)).alias("lane"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         F.greatest(F.lit(1), F.lit(1) if size is None else size).cast("long").alias("size"),
@@ -93,7 +95,7 @@ def mix_sources(
             }
         )
         .where(F.col("slot") < slot_count)
-        .select("row.*", *MIXTURE_COLUMNS)
+        .select(*(F.col(stand_in).alias(name) for stand_in, name in carried.items()), *MIXTURE_COLUMNS)
     )
 
 
