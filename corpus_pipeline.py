@@ -42,7 +42,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out oversized sources to their target weights, and put the documents in the order of the schedule."""
     carried = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
-    return damped_mixture(carried).orderBy("slot", "block_offset").select("document.*")
+    return damped_mixture(carried).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

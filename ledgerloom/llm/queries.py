@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.chat import masked_texts, parse_turns
-from ledgerloom.llm.mixing import MIXTURE_COLUMNS, damped_weights, mix_sources
+from ledgerloom.llm.mixing import MIXTURE_COLUMNS, damped_weights, in_schedule_order, mix_sources
 from ledgerloom.llm.neighbours.index import build_index
 from ledgerloom.llm.neighbours.search import search
 from ledgerloom.llm.packing import pack_documents
@@ -123,9 +123,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def damped_mixture(docs: DataFrame) -> DataFrame:
-    """The mixture in which sources above the mean size grow only with the square root of their size."""
+    """The sorted mixture in which sources above the mean size grow only with the square root of their size."""
     weights, total_size = damped_weights(docs)
-    return mix_sources(docs, weights, total_size=total_size)
+    return in_schedule_order(mix_sources(docs, weights, total_size=total_size), total_size)
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
