@@ -12,8 +12,9 @@ from ledgerloom.operators.changes import append_rows, upsert
 from ledgerloom.operators.joins import narrowed_to
 from ledgerloom.operators.ranking import latest_per_key
 from ledgerloom.schema import INBOUND_RECORDS, INVENTORY, PRODUCT_CATEGORIES, PRODUCTS, SALES_ORDERS, Table, plain_table
+from ledgerloom.session import run_concurrently
 from ledgerloom.sources.intake import open_state
-from ledgerloom.sources.state import StateFolder
+from ledgerloom.sources.state import StateFolder, Transaction
 from ledgerloom.sources.tables import scan_table
 
 _ARRIVAL = {"received_at": "timestamp", "record_id": "bigint"}
@@ -49,26 +50,35 @@ def merge_upserts(state: StateFolder, records: DataFrame, table: Table, version:
     A stored row keeps its id, a new one gets an unused id, and sent ids are ignored. Returns the whole
     table with ``merge_result`` (inserted, updated or kept) and the ``record_id`` that was applied.
     """
-    keys, upserts = table.unique_key, records_for(records, table, "upsert")
+    upserts = records_for(records, table, "upsert")
     with state.transaction() as transaction:
         examined = transaction.materialize(examine(upserts.distinct()).drop("payload", "faults"))
-        rows = flag_orphans(typed_rows(examined, table), table, transaction.read)
+        typed = typed_rows(examined, table)
+        rows = flag_orphans(typed, table, transaction.read)
         is_orphan = F.col("orphan_reason").isNotNull()
         orphans = rows.where(is_orphan).selectExpr("record_id", "'orphan' AS outcome", "orphan_reason AS reason")
-        quarantine_by_id(transaction, upserts, append_rows(rejected_by_verdict(examined), orphans))
-
-        winners = newest_versions(rows.where(~is_orphan), table, version)
-        if not version:
-            applied = narrowed_to(transaction.read(applied_changes(table)), typed_rows(examined, table), keys)
-            winners = _received_after(winners, applied, keys)
-        numbered = transaction.materialize(transaction.with_new_ids(table, winners, keys))
-        if not version:
-            transaction.append(applied_changes(table), numbered.select(*keys, *_ARRIVAL))
-        source = numbered.select(*table.columns, "record_id")
-        merged = transaction.merge(table, source, keys, lambda stored: upsert(stored, source, keys, version=version))
+        writes = (
+            lambda: quarantine_by_id(transaction, upserts, append_rows(rejected_by_verdict(examined), orphans)),
+            lambda: _merge_newest(transaction, table, rows.where(~is_orphan), typed, version),
+        )
+        _, merged = run_concurrently(state.spark, lambda write: write(), writes)
     return merged.fillna({"merge_result": "kept"})
 
 
+def _merge_newest(
+    transaction: Transaction, table: Table, accepted: DataFrame, offered: DataFrame, version: str | None
+) -> DataFrame:
+    """Merge the newest ``accepted`` row of each key. The ``offered`` rows include them and cost no join to read."""
+    keys, winners = table.unique_key, newest_versions(accepted, table, version)
+    if not version:
+        winners = _received_after(winners, narrowed_to(transaction.read(applied_changes(table)), offered, keys), keys)
+    numbered = transaction.materialize(transaction.with_new_ids(table, winners, keys))
+    if not version:
+        transaction.append(applied_changes(table), numbered.select(*keys, *_ARRIVAL))
+    source = numbered.select(*table.columns, "record_id")
+    return transaction.merge(table, source, keys, lambda stored: upsert(stored, source, keys, version=version))
+
+
 def newest_versions(rows: DataFrame, table: Table, version: str | None = None) -> DataFrame:
     """The newest typed record of each natural key. Ties go to the highest record id."""
     return latest_per_key(rows, table.unique_key, [version or "received_at", "record_id"])

@@ -9,7 +9,8 @@ from ledgerloom.clock import EXTRACT_CLOCK
 from ledgerloom.jobs.runner import Job, run_job
 from ledgerloom.operators.changes import append_rows, older_than
 from ledgerloom.reports.rates import latest_rates
-from ledgerloom.schema import CRON_JOB_LOGS, EXCHANGE_RATES, JOB_RUN_DETAILS
+from ledgerloom.schema import CRON_JOB_LOGS, EXCHANGE_RATES, JOB_RUN_DETAILS, Table
+from ledgerloom.session import run_concurrently
 from ledgerloom.sources.intake import open_state
 from ledgerloom.sources.state import Transaction
 from ledgerloom.sources.tables import scan_table
@@ -26,10 +27,14 @@ def trim_history(
 
     Returns the ``table_name``, ``id`` and ``row_time`` of the rows that remain.
     """
-    remaining = []
-    for table, time_column, days in ((CRON_JOB_LOGS, "run_at", log_days), (EXCHANGE_RATES, "fetched_at", rate_days)):
+    retention = {CRON_JOB_LOGS: ("run_at", log_days), EXCHANGE_RATES: ("fetched_at", rate_days)}
+
+    def trim(table: Table) -> DataFrame:
+        time_column, days = retention[table]
         rows = transaction.delete(table, older_than(time_column, clock, days))
-        remaining.append(rows.select(F.lit(table.name).alias("table_name"), "id", F.col(time_column).alias("row_time")))
+        return rows.select(F.lit(table.name).alias("table_name"), "id", F.col(time_column).alias("row_time"))
+
+    remaining = run_concurrently(transaction.spark, trim, retention)
     if transaction.owns(CRON_JOB_LOGS):
         transaction.compact(CRON_JOB_LOGS)
     return append_rows(*remaining)
