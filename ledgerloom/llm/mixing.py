@@ -4,8 +4,8 @@ Each source is shuffled and cut into blocks. For weight w, block j (from 0) is r
 is due before slot ``ceil((j + 1) / w)``. Every slot takes the released block with the earliest deadline. After any
 number of slots t, each source has then had w * t blocks to within less than one.
 
-Whole-number weights make the schedule repeat after as many slots as they add up to. One such period is worked out
-step by step; every block finds its slot from that by arithmetic. All of it is built-in expressions.
+Whole-number weights make the schedule repeat after as many slots as they add up to. One such period, however long, is
+worked out by ``fair_schedule``; every block finds its slot from that. All of it is built-in expressions.
 """
 
 from collections.abc import Mapping
@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import quoted
+from ledgerloom.llm.fair_schedule import ceiling_of, fair_schedule, release_and_deadline
 from ledgerloom.operators.ordered import look_back
 from ledgerloom.sources.scratch import materialize
 
+# Applies to fractional weights. Whole numbers make a period of any length.
 MAX_PERIOD = 2**14
 MAX_SOURCES = 2**10
 MIXTURE_COLUMNS = ("slot", "block_offset", "block", "release", "deadline", "epoch", "target_weight")
 _DOCUMENTS_PER_TASK = 2**11
+_BROADCAST_SLOTS = 2**14
 
 # A source by name, None for the rows that have none, or ``...`` for all sources that are not named, pooled.
 Source = str | None | EllipsisType
@@ -58,7 +61,7 @@ def mix_sources(
         raise ValueError("block_size and max_epochs must be at least 1")
     shares = whole_shares(weights)
     period = max(sum(shares.values()), 1)
-    schedule = F.broadcast(materialize(_schedule_one_period(docs.sparkSession, shares)))
+    lanes = _own_lanes(docs.sparkSession, shares)
     # Renamed one by one, the caller's columns cannot clash with ours, and those not selected later are not shuffled.
     carried = {f"carried_{place}": name for place, name in enumerate(docs.drop(*MIXTURE_COLUMNS).columns)}
     rows = docs.select(
@@ -67,30 +70,35 @@ def mix_sources(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         F.greatest(F.lit(1), F.lit(1) if size is None else size).cast("long").alias("size"),
     ).where(F.col("lane").isNotNull())
-    supply = F.broadcast(materialize(rows.groupBy("lane").agg(F.sum("size").alias("supply"))))
+    supply = rows.groupBy("lane").agg(F.sum("size").alias("supply"))
+    sources = materialize(lanes.join(supply, "lane", "left"))
 
     if total_size is None:
         first_missing = F.expr(f"(coalesce(supply, 0) * {max_epochs} + {block_size - 1}) div {block_size}")
-        dry_slots = schedule.join(supply, "lane", "left").withColumn("block", first_missing)
-        slot_count = dry_slots.agg(F.zeroifnull(F.min(_slot(period)))).first()[0]
+        missing = sources.withColumn("block", first_missing)
+        block_count = missing.agg(F.zeroifnull(F.sum("block"))).first()[0]
+        schedule = _schedule_one_period(sources, period, block_count + 1)
+        slot_count = _with_slots(missing, schedule, period).agg(F.zeroifnull(F.min("slot"))).first()[0]
     else:
         slot_count = -(-total_size // block_size)
+        schedule = _schedule_one_period(sources, period, slot_count)
 
-    wanted = F.expr(f"({slot_count}L * share div {period} + 1) * {block_size}")
-    last_epoch = F.least(F.lit(max_epochs - 1), F.floor(wanted / F.col("supply"))).cast("int")
-    return (
+    blocks_released = ceiling_of(slot_count, "share", period)
+    last_epoch = F.least(F.lit(max_epochs - 1), F.floor(blocks_released * block_size / F.col("supply"))).cast("int")
+    blocks = (
         look_back(rows, ["lane"], ["draw"], total={"before": F.col("size")}, rows_per_slice=_DOCUMENTS_PER_TASK)
-        .join(schedule, "lane")
-        .join(supply, "lane")
+        .join(sources, "lane")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("begins_at", F.col("epoch") * F.col("supply") + F.col("before"))
         .withColumn("block", F.expr(f"begins_at div {block_size}"))
+        .where(F.col("block") < blocks_released)
+    )
+    return (
+        _with_slots(blocks, schedule, period)
         .withColumns(
             {
-                "slot": _slot(period),
                 "block_offset": F.col("begins_at") % block_size,
-                "release": F.expr(f"block * {period} div share"),
-                "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
+                **release_and_deadline("block", period),
                 "target_weight": F.col("share") / period,
             }
         )
@@ -107,39 +115,38 @@ def in_schedule_order(mixture: DataFrame, slot_count: int) -> DataFrame:
     return mixture.repartitionById(ranges, of_slot).sortWithinPartitions("slot", "block_offset")
 
 
-def damped_weights(
-    docs: DataFrame, exponent: float = 0.5, named_sources: int = 255, resolution: int = MAX_PERIOD
-) -> tuple[dict[Source, int], int]:
+def damped_weights(docs: DataFrame, exponent: float = 0.5, named_sources: int = 255) -> tuple[dict[Source, int], int]:
     """Whole-number weights that rein in large sources, and a ``total_size`` in rows at which none runs dry.
 
     A source up to the mean size is wanted whole. One of r times the mean is wanted at ``r ** exponent`` times the
-    mean. The largest ``named_sources`` get weights of their own; any others, and any too small for one, are pooled.
+    mean. The largest ``named_sources`` get weights of their own; any others are pooled.
 
-    The mixture is a whole number of periods of at most ``resolution`` slots, so it has no empty slot and keeps to
-    the weights up to its last row. For that, a source gives up less than one wanted row per period.
+    A weight is the number of rows wanted and the mixture is one period, so it holds them all and has no empty slot.
     """
     sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")))
     mean = sizes.agg(F.avg("size")).first()[0] or 1.0
     rows_wanted = F.least("size", F.round(mean * (F.col("size") / mean) ** exponent).cast("long"))
     total = sizes.agg(F.zeroifnull(F.sum(rows_wanted))).first()[0]
-    periods = max(-(-total // resolution), 1)
     largest = sizes.orderBy(F.desc("size"), "source").select("source", rows_wanted).take(named_sources)
-    wanted = {source: rows for source, rows in largest if rows >= periods}
+    wanted = dict(largest)
     wanted[...] = total - sum(wanted.values())
-    shares = {source: rows // periods for source, rows in wanted.items() if rows >= periods}
-    return shares, periods * sum(shares.values())
+    return {source: rows for source, rows in wanted.items() if rows}, total
 
 
 def whole_shares(weights: Weights) -> dict[Source, int]:
     """The smallest whole numbers in the ratio of the positive weights, named sources first and in order.
 
-    If they would add up to more than ``MAX_PERIOD``, the weights are rounded to fit, each to 1 at least.
+    Integers keep their exact ratio. Other weights are rounded, each to 1 at least, if their shares would add up to
+    more than ``MAX_PERIOD``.
     """
     if not all(0 <= weight < float("inf") for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     if len(weights) > MAX_SOURCES:
         raise ValueError(f"a mixture takes at most {MAX_SOURCES} weights; pool the small sources under ...")
     sources = sorted(filter(weights.get, weights), key=lambda source: (not isinstance(source, str), str(source)))
+    if all(isinstance(weights[source], int) for source in sources):
+        divisor = gcd(*(weights[source] for source in sources))
+        return {source: weights[source] // divisor for source in sources}
     total = sum(Fraction(weights[source]) for source in sources)
     parts = [(Fraction(weights[source]) / total).limit_denominator(MAX_PERIOD**2) for source in sources]
     period = lcm(*(part.denominator for part in parts))
@@ -161,30 +168,20 @@ def _lane_of(scheduled: list[Source], named: list[Source]) -> Column:
     return F.get(lanes, F.coalesce(place, F.lit(len(names) + 1)).cast("int"))
 
 
-def _slot(period: int) -> Column:
-    return F.expr(f"block div share * {period} + slots[int(block % share)]")
-
-
-def _schedule_one_period(spark: SparkSession, shares: Mapping[Source, int]) -> DataFrame:
-    """Per ``lane``, its ``share`` and the ``slots`` of its blocks; ``MAX_PERIOD`` slots in all at most."""
-    period = sum(shares.values())
-    earliest_deadline = f"""
-        array_min(transform(done.served, (blocks, lane) ->
-            if(blocks * {period} div shares[lane] <= size(done.lanes),
-               named_struct('deadline', ((blocks + 1) * {period} + shares[lane] - 1) div shares[lane], 'lane', lane),
-               null))).lane"""
-    lane_by_slot = f"""
-        aggregate(
-            array_repeat(0, {period}),
-            named_struct('served', transform(shares, share -> 0), 'lanes', cast(array() AS array<int>)),
-            (done, step) -> transform(array({earliest_deadline}), chosen -> named_struct(
-                'served', transform(done.served, (blocks, lane) -> blocks + int(lane = chosen)),
-                'lanes', concat(done.lanes, array(chosen))))[0]).lanes"""
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.lit(list(shares.values())).cast("array<int>").alias("shares"))
-        .select(F.posexplode_outer(F.expr(lane_by_slot)).alias("slot", "lane"))
-        .where(F.col("lane").isNotNull())
-        .groupBy("lane")
-        .agg(F.count("*").alias("share"), F.sort_array(F.collect_list("slot")).alias("slots"))
-    )
+def _own_lanes(spark: SparkSession, shares: Mapping[Source, int]) -> DataFrame:
+    """A ``lane`` for each ``share``, numbered in their order."""
+    listed = F.lit(list(shares.values())).cast("array<long>")
+    return spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("lane", "share"))
+
+
+def _schedule_one_period(sources: DataFrame, period: int, slot_count: int) -> DataFrame:
+    """The ``slot`` of each ``lane`` and ``turn`` in the first period, as far as ``slot_count`` reaches into it."""
+    lanes = sources.select("lane", "share")
+    schedule = materialize(fair_schedule(lanes, period, min(period, slot_count)))
+    # A short period has too few keys to spread rows over. A hash join spares sorting the texts.
+    return schedule.hint("broadcast" if period <= _BROADCAST_SLOTS else "shuffle_hash")
+
+
+def _with_slots(blocks: DataFrame, schedule: DataFrame, period: int) -> DataFrame:
+    turns = blocks.withColumn("turn", F.expr("block % share")).join(schedule, ["lane", "turn"])
+    return turns.withColumn("slot", F.expr(f"block div share * {period} + slot"))

@@ -5,6 +5,7 @@ from math import ceil, floor
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.fair_schedule import fair_schedule, release_and_deadline
 from ledgerloom.llm.mixing import MAX_PERIOD, damped_weights, in_schedule_order, mix_sources, whole_shares
 from ledgerloom.llm.queries import damped_mixture
 
@@ -31,6 +32,19 @@ def plain_schedule(shares, supply):
         order.append(chosen)
 
 
+def assert_each_source_keeps_to_its_quota(rows, quotas):
+    """A source is furthest behind just before one of its rows and furthest ahead just after it."""
+    total, served = sum(quotas.values()), Counter()
+    assert Counter(row.source for row in rows) == quotas
+    assert [row.slot for row in rows] == list(range(total)) and len({row.doc_id for row in rows}) == total
+    for row in rows:
+        weight, block = Fraction(quotas[row.source], total), served[row.source]
+        assert abs(block - weight * row.slot) < 1 and abs(block + 1 - weight * (row.slot + 1)) < 1
+        assert (row.block, row.release, row.deadline) == (block, floor(block / weight), ceil((block + 1) / weight))
+        assert row.target_weight == float(weight)
+        served[row.source] += 1
+
+
 @pytest.mark.parametrize("shares", [{"a": 5, "b": 3, "c": 2}, {"a": 17, **dict.fromkeys("bcdefg", 2), "h": 1}])
 def test_every_prefix_is_within_one_block_of_the_weights(spark, shares):
     supply = {source: 200 if source == "a" else 45 for source in shares}
@@ -75,14 +89,44 @@ def test_a_long_tail_of_sources_is_pooled_and_loses_no_row(spark):
 def test_damped_weights_leave_no_slot_empty_and_hold_up_to_the_last_row(spark):
     supply = {"hot": 1500, "a": 203, "b": 97, "c": 4, "d": 5, "e": 7}
     docs = corpus(spark, supply)
-    shares, total_size = damped_weights(docs, resolution=100)
-    assert (shares, total_size) == ({"hot": 67, "a": 20, "b": 9, ...: 1}, 970)
+    shares, total_size = damped_weights(docs)
+    assert (shares, total_size) == ({**supply, "hot": 674}, 990)
 
     rows, served = in_order(mix_sources(docs, shares, total_size=total_size)), Counter()
     assert [row.slot for row in rows] == list(range(total_size))
     for elapsed, row in enumerate(rows, 1):
-        served[row.source if row.source in shares else ...] += 1
-        assert all(abs(served[one] - Fraction(elapsed * share, 97)) < 1 for one, share in shares.items())
+        served[row.source] += 1
+        assert all(abs(served[one] - Fraction(elapsed * share, 990)) < 1 for one, share in shares.items())
+
+
+def test_small_sources_stay_whole_in_a_long_mixture(spark):
+    source = "CASE WHEN id < 1 THEN 'one' WHEN id < 20 THEN 'few' WHEN id < 6021 THEN 'a' WHEN id > 6029 THEN 'hot' END"
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "'' AS text", f"{source} AS source")
+    quotas = {"one": 1, "few": 19, "a": 6001, None: 9, "hot": round((8000 * 33_970) ** 0.5)}
+    assert sum(quotas.values()) > MAX_PERIOD
+    assert_each_source_keeps_to_its_quota(damped_mixture(docs).collect(), quotas)
+
+
+@pytest.mark.parametrize("shares", [[7], [1, 1, 1, 2, 97, 131], [89, 55, 34, 21, 13, 8, 5, 3, 2, 1, 1], [3, 200, 1, 2]])
+def test_ranges_of_slots_give_the_schedule_of_going_slot_by_slot(spark, shares):
+    lanes = spark.range(1).select(F.posexplode(F.lit(shares)).alias("lane", "share"))
+    rows = fair_schedule(lanes, sum(shares), sum(shares), slots_per_range=1).orderBy("slot").collect()
+    order = plain_schedule(dict(enumerate(shares)), shares)
+    assert rows == [(lane, order[:slot].count(lane), slot) for slot, lane in enumerate(order)]
+
+
+def test_windows_are_exact_beyond_64_bits(spark):
+    block, share, period = 10**11, 3 * 10**11 + 1, 10**12 + 7
+    row = spark.range(1).withColumns({"block": F.lit(block), "share": F.lit(share)})
+    window = row.select(*release_and_deadline("block", period).values()).first()
+    assert window == (block * period // share, ceil(Fraction((block + 1) * period, share)))
+
+
+def test_large_whole_weights_are_not_rounded(spark):
+    shares, supply = {"a": 2 * 10**12 + 1, "b": 10**12}, {"a": 30, "b": 30}
+    assert whole_shares(shares) == shares
+    rows = in_order(mix_sources(corpus(spark, supply), shares))
+    assert [row.source for row in rows] == plain_schedule(shares, supply)
 
 
 def test_nulls_repeats_clashing_columns_and_no_rows(spark):
