@@ -15,9 +15,11 @@ from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgerloom.llm.columns import quoted
 from ledgerloom.llm.fair_schedule import ceiling_of, fair_schedule, release_and_deadline
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import look_back
 from ledgerloom.sources.scratch import materialize
 
@@ -35,7 +37,7 @@ Weights = Mapping[Source, float]
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int = 1,
     size: Column | None = None,
     total_size: int | None = None,
@@ -53,25 +55,29 @@ def mix_sources(
     ``block_offset``. The order within a source depends on ``seed``, ``doc_id`` and ``text``, not on
     partitioning, and a source of any size is spread over many tasks.
 
-    Sources without a positive weight are left out. The key None stands for rows without a source, and ``...`` for
-    all sources that are not named. A size that is null or below 1 counts as 1. Null ids and texts and repeated rows
-    are rows like any other. No rows give no rows.
+    ``weights`` is a mapping or, for any number of sources, a DataFrame with one row per ``source`` and an integer
+    ``weight``. Sources without a positive weight are left out. None stands for rows without a source, and the key
+    ``...`` for all sources that a mapping does not name. A size that is null or below 1 counts as 1. Null ids and
+    texts and repeated rows are rows like any other. No rows give no rows.
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("block_size and max_epochs must be at least 1")
-    shares = whole_shares(weights)
-    period = max(sum(shares.values()), 1)
-    lanes = _own_lanes(docs.sparkSession, shares)
+    if isinstance(weights, DataFrame):
+        key, lanes = F.struct("source"), _lanes_by_weight(weights)
+    else:
+        shares = whole_shares(weights)
+        key, lanes = _lane_of(list(shares), list(weights)), _own_lanes(docs.sparkSession, shares)
     # Renamed one by one, the caller's columns cannot clash with ours, and those not selected later are not shuffled.
     carried = {f"carried_{place}": name for place, name in enumerate(docs.drop(*MIXTURE_COLUMNS).columns)}
     rows = docs.select(
         *(quoted(name).alias(stand_in) for stand_in, name in carried.items()),
-        _lane_of(list(shares), list(weights)).alias("lane"),
+        key.alias("key"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         F.greatest(F.lit(1), F.lit(1) if size is None else size).cast("long").alias("size"),
-    ).where(F.col("lane").isNotNull())
-    supply = rows.groupBy("lane").agg(F.sum("size").alias("supply"))
-    sources = materialize(lanes.join(supply, "lane", "left"))
+    ).where(F.col("key").isNotNull())
+    supply = rows.groupBy("key").agg(F.sum("size").alias("supply"))
+    sources = materialize(lanes.join(supply, "key", "left"))
+    period = sources.agg(F.sum("share")).first()[0] or 1
 
     if total_size is None:
         first_missing = F.expr(f"(coalesce(supply, 0) * {max_epochs} + {block_size - 1}) div {block_size}")
@@ -85,9 +91,9 @@ def mix_sources(
 
     blocks_released = ceiling_of(slot_count, "share", period)
     last_epoch = F.least(F.lit(max_epochs - 1), F.floor(blocks_released * block_size / F.col("supply"))).cast("int")
+    ranked = look_back(rows, ["key"], ["draw"], total={"before": F.col("size")}, rows_per_slice=_DOCUMENTS_PER_TASK)
     blocks = (
-        look_back(rows, ["lane"], ["draw"], total={"before": F.col("size")}, rows_per_slice=_DOCUMENTS_PER_TASK)
-        .join(sources, "lane")
+        lookup(ranked, sources, ["key"], "inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("begins_at", F.col("epoch") * F.col("supply") + F.col("before"))
         .withColumn("block", F.expr(f"begins_at div {block_size}"))
@@ -115,22 +121,17 @@ def in_schedule_order(mixture: DataFrame, slot_count: int) -> DataFrame:
     return mixture.repartitionById(ranges, of_slot).sortWithinPartitions("slot", "block_offset")
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, named_sources: int = 255) -> tuple[dict[Source, int], int]:
-    """Whole-number weights that rein in large sources, and a ``total_size`` in rows at which none runs dry.
+def damped_weights(docs: DataFrame, exponent: float = 0.5) -> tuple[DataFrame, int]:
+    """A ``weight`` for every ``source`` that reins in large ones, and a ``total_size`` in rows at which none runs dry.
 
     A source up to the mean size is wanted whole. One of r times the mean is wanted at ``r ** exponent`` times the
-    mean. The largest ``named_sources`` get weights of their own; any others are pooled.
-
-    A weight is the number of rows wanted and the mixture is one period, so it holds them all and has no empty slot.
+    mean. A weight is the number of rows wanted and the mixture is one period, so it holds them all, one in every slot.
     """
     sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")))
     mean = sizes.agg(F.avg("size")).first()[0] or 1.0
     rows_wanted = F.least("size", F.round(mean * (F.col("size") / mean) ** exponent).cast("long"))
-    total = sizes.agg(F.zeroifnull(F.sum(rows_wanted))).first()[0]
-    largest = sizes.orderBy(F.desc("size"), "source").select("source", rows_wanted).take(named_sources)
-    wanted = dict(largest)
-    wanted[...] = total - sum(wanted.values())
-    return {source: rows for source, rows in wanted.items() if rows}, total
+    weights = sizes.select("source", rows_wanted.alias("weight"))
+    return weights, weights.agg(F.zeroifnull(F.sum("weight"))).first()[0]
 
 
 def whole_shares(weights: Weights) -> dict[Source, int]:
@@ -142,7 +143,7 @@ def whole_shares(weights: Weights) -> dict[Source, int]:
     if not all(0 <= weight < float("inf") for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     if len(weights) > MAX_SOURCES:
-        raise ValueError(f"a mixture takes at most {MAX_SOURCES} weights; pool the small sources under ...")
+        raise ValueError(f"a mapping takes at most {MAX_SOURCES} weights; pass more as a DataFrame")
     sources = sorted(filter(weights.get, weights), key=lambda source: (not isinstance(source, str), str(source)))
     if all(isinstance(weights[source], int) for source in sources):
         divisor = gcd(*(weights[source] for source in sources))
@@ -169,19 +170,37 @@ def _lane_of(scheduled: list[Source], named: list[Source]) -> Column:
 
 
 def _own_lanes(spark: SparkSession, shares: Mapping[Source, int]) -> DataFrame:
-    """A ``lane`` for each ``share``, numbered in their order."""
+    """A ``lane`` for each ``share``, numbered in their order. That number is also its ``key``."""
     listed = F.lit(list(shares.values())).cast("array<long>")
-    return spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("lane", "share"))
+    lanes = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("lane", "share"))
+    return lanes.withColumns({"key": F.col("lane"), "peers": F.lit(1), "place": F.lit(0)})
+
+
+def _lanes_by_weight(weights: DataFrame) -> DataFrame:
+    """Each source's ``key``, ``share`` and ``lane``, and its ``place`` among the ``peers`` that have the same weight.
+
+    Peers take the turns of one lane in strict rotation. The window of each turn lies within that of the source's own
+    block, so every source keeps its quota and its bound, while a period of n slots has under ``sqrt(2 * n)`` lanes.
+    """
+    if not isinstance(weights.schema["weight"].dataType, IntegralType) or not weights.where("weight < 0").isEmpty():
+        raise ValueError("weights in a DataFrame must be integers and not negative")
+    shares = weights.where("weight > 0").select("source", F.col("weight").cast("long").alias("share"))
+    peers = shares.groupBy("share").agg(F.count("*").alias("peers"))
+    return (
+        look_back(shares, ["share"], ["source"], total={"place": F.lit(1)})
+        .join(F.broadcast(peers), "share")
+        .select(F.struct("source").alias("key"), "share", F.col("share").alias("lane"), "peers", "place")
+    )
 
 
 def _schedule_one_period(sources: DataFrame, period: int, slot_count: int) -> DataFrame:
     """The ``slot`` of each ``lane`` and ``turn`` in the first period, as far as ``slot_count`` reaches into it."""
-    lanes = sources.select("lane", "share")
+    lanes = sources.where("place = 0").selectExpr("lane", "share * peers AS share")
     schedule = materialize(fair_schedule(lanes, period, min(period, slot_count)))
     # A short period has too few keys to spread rows over. A hash join spares sorting the texts.
     return schedule.hint("broadcast" if period <= _BROADCAST_SLOTS else "shuffle_hash")
 
 
 def _with_slots(blocks: DataFrame, schedule: DataFrame, period: int) -> DataFrame:
-    turns = blocks.withColumn("turn", F.expr("block % share")).join(schedule, ["lane", "turn"])
+    turns = blocks.withColumn("turn", F.expr("block % share * peers + place")).join(schedule, ["lane", "turn"])
     return turns.withColumn("slot", F.expr(f"block div share * {period} + slot"))

@@ -78,7 +78,7 @@ def test_damping_thins_only_the_oversized_source(spark):
     assert taken.pop("hot") == pytest.approx(320, abs=2) and taken == {"a": 100, "b": 58, None: 1, "tiny": 1}
 
 
-def test_a_long_tail_of_sources_is_pooled_and_loses_no_row(spark):
+def test_a_long_tail_of_sources_loses_no_row(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "'' AS text", "if(id < 2000, 'hot', string(id)) AS source")
     rows = in_schedule_order(damped_mixture(docs), 4100).collect()
     assert [row.slot for row in rows] == sorted({row.slot for row in rows})
@@ -89,10 +89,11 @@ def test_a_long_tail_of_sources_is_pooled_and_loses_no_row(spark):
 def test_damped_weights_leave_no_slot_empty_and_hold_up_to_the_last_row(spark):
     supply = {"hot": 1500, "a": 203, "b": 97, "c": 4, "d": 5, "e": 7}
     docs = corpus(spark, supply)
-    shares, total_size = damped_weights(docs)
+    weights, total_size = damped_weights(docs)
+    shares = dict(weights.collect())
     assert (shares, total_size) == ({**supply, "hot": 674}, 990)
 
-    rows, served = in_order(mix_sources(docs, shares, total_size=total_size)), Counter()
+    rows, served = in_order(mix_sources(docs, weights, total_size=total_size)), Counter()
     assert [row.slot for row in rows] == list(range(total_size))
     for elapsed, row in enumerate(rows, 1):
         served[row.source] += 1
@@ -107,6 +108,22 @@ def test_small_sources_stay_whole_in_a_long_mixture(spark):
     assert_each_source_keeps_to_its_quota(damped_mixture(docs).collect(), quotas)
 
 
+def test_each_of_many_sources_has_its_own_quota_and_deadlines(spark):
+    source = "if(id < 12000, concat('site', id % 300), string(id))"
+    docs = spark.range(13_500).selectExpr("id AS doc_id", "'' AS text", f"{source} AS source")
+    quotas = {f"site{n}": round((7.5 * 40) ** 0.5) for n in range(300)} | {str(n): 1 for n in range(12_000, 13_500)}
+    assert_each_source_keeps_to_its_quota(damped_mixture(docs).collect(), quotas)
+
+
+def test_a_table_of_weights_leaves_out_other_sources_and_refuses_fractions(spark):
+    docs = corpus(spark, {None: 90, "a": 20, "b": 30, "unwanted": 5, "unnamed": 5})
+    weights = spark.sql("VALUES (null, 3), ('a', 1), ('b', 1), ('unwanted', 0) AS weights(source, weight)")
+    rows = in_order(mix_sources(docs, weights, total_size=100))
+    assert_each_source_keeps_to_its_quota(rows, {None: 60, "a": 20, "b": 20})
+    with pytest.raises(ValueError):
+        mix_sources(docs, weights.withColumn("weight", F.col("weight") / 5))
+
+
 @pytest.mark.parametrize("shares", [[7], [1, 1, 1, 2, 97, 131], [89, 55, 34, 21, 13, 8, 5, 3, 2, 1, 1], [3, 200, 1, 2]])
 def test_ranges_of_slots_give_the_schedule_of_going_slot_by_slot(spark, shares):
     lanes = spark.range(1).select(F.posexplode(F.lit(shares)).alias("lane", "share"))
@@ -135,7 +152,8 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     )
     rows = in_order(mix_sources(docs, {"a": 1, None: 1}))
     assert [(row.slot, row.source, row.lane) for row in rows] == [(n, None if n % 2 else "a", 9) for n in range(6)]
-    assert damped_weights(docs.limit(0)) == ({}, 0) and damped_mixture(docs.limit(0)).collect() == []
+    weights, total_size = damped_weights(docs.limit(0))
+    assert (weights.collect(), total_size) == ([], 0) and damped_mixture(docs.limit(0)).collect() == []
 
 
 def test_weights_become_whole_shares():
