@@ -26,6 +26,9 @@ from ledgerloom.sources.versions import VersionLog
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# About Spark's default limit for a broadcast, 10 MB, at 100 bytes a key.
+_BROADCAST_KEYS = 100_000
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer has changed a table in a way that this transaction cannot be added to."""
@@ -172,14 +175,21 @@ class Transaction:
         """Replace the rows that share a key with ``source`` by what ``change`` makes of them, new rows included.
 
         The other rows of their parts are carried over by an anti-join, so a few keys cost no shuffle by key.
-        Returns the whole table. It is for the caller to count any ``changes``.
+        Many keys are never broadcast: Spark would go by the size of their files, in which repeated values take
+        almost no room. Returns the whole table. It is for the caller to count any ``changes``.
         """
 
         def joined(rows: DataFrame, how: str) -> DataFrame:
-            return rows.join(source.select(*keys), list(keys), how).select(*table.columns)
+            wanted = source.select(*keys)
+            wanted = wanted.hint("shuffle_merge") if key_count > _BROADCAST_KEYS else wanted
+            return rows.join(wanted, list(keys), how).select(*table.columns)
 
-        keys_tell_the_part = table.layout is None or table.layout.column in keys
-        parts = self._rows_by_part(table, source if keys_tell_the_part else joined(self.read(table), "semi"))
+        if table.layout is None or table.layout.column in keys:
+            parts = self._rows_by_part(table, source)
+            key_count = sum(parts.values())
+        else:
+            key_count = source.count()
+            parts = self._rows_by_part(table, joined(self.read(table), "semi"))
         self._grown.add(table.name)
         return self._rewrite(table, parts, lambda rows: append_rows(change(joined(rows, "semi")), joined(rows, "anti")))
 

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.dates import at_most_apart, floor_to, micros, utc_date
 from ledgerloom.operators.changes import append_rows
-from ledgerloom.operators.joins import narrowed_to, range_of
 from ledgerloom.reports.monitoring import is_error
 from ledgerloom.schema import CRON_JOB_LOGS, by_period, plain_table
 from ledgerloom.sources.intake import open_state
@@ -45,13 +44,17 @@ def _count_runs(transaction: Transaction, logs: DataFrame) -> None:
     def summed(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*_PERIOD_KEY).agg(F.sum("runs").alias("runs"), F.sum("errors").alias("errors"))
 
+    def recounted(counts: DataFrame) -> DataFrame:
+        return summed(counts).withColumn("changed", F.lit(True))
+
     period_start = F.window("run_at", "6 hours", "1 hour")["start"].alias("period_start")
     runs = logs.select("job_name", period_start, F.lit(1).alias("runs"), is_error().cast("int").alias("errors"))
     additions = transaction.materialize(summed(runs))
-    counts = fold_into(transaction, PERIOD_COUNTS, additions, _PERIOD_KEY, summed)
-    changed = narrowed_to(counts.where(range_of(additions, "period_start")), additions, _PERIOD_KEY)
+    counts = fold_into(transaction, PERIOD_COUNTS, additions, _PERIOD_KEY, recounted)
+    # Counts only grow, so a period without errors has never been reported and needs no withdrawal.
+    changed = counts.where(F.col("changed") & (F.col("errors") > 0)).drop("changed").dropna(subset=_PERIOD_KEY)
     failing = changed.where(F.col("errors") * 2 >= F.col("runs"))
-    transaction.merge(FAILING_PERIODS, additions, _PERIOD_KEY, lambda _withdrawn: failing)
+    transaction.merge(FAILING_PERIODS, changed, _PERIOD_KEY, lambda _withdrawn: failing)
 
 
 def stream_job_error_rates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

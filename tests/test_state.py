@@ -10,14 +10,14 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.storage import list_obsolete_folders
-from ledgerloom.schema import INVOICES, PAYMENTS
+from ledgerloom.schema import INVOICES, PAYMENTS, by_id_range, plain_table
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.intake import open_state
 from ledgerloom.sources.scratch import materialized, shared_folder
 from ledgerloom.sources.state import ConcurrentChangeError, StateFolder
 from ledgerloom.sources.tables import scan_table
 from ledgerloom.sources.versions import VersionLog
-from tests.support import day, frame, values
+from tests.support import day, executed_plan, frame, values
 
 
 @pytest.fixture
@@ -36,6 +36,26 @@ def test_changes_show_only_after_the_commit(spark, state):
     assert transaction.changes == {("payments", "inserted"): 1, ("invoices", "deleted"): 1}
 
 
+@pytest.mark.parametrize("split_by", ["shelf", "units"])
+@pytest.mark.parametrize(("key_count", "is_broadcast"), [(10, True), (120_000, False)])
+def test_a_merge_broadcasts_only_few_keys_however_small_their_files(spark, state, split_by, key_count, is_broadcast):
+    table = plain_table("shelves", by_id_range(split_by), aisle="bigint", shelf="bigint", units="bigint")
+    plans = []
+
+    def shelves(first, end):
+        return spark.range(first, end).selectExpr("id div 100 AS aisle", "id % 100 AS shelf", "1L AS units")
+
+    def doubled(matches):
+        plans.append(executed_plan(matches))
+        return matches.withColumn("units", F.col("units") * 2)
+
+    with state.transaction() as transaction:
+        transaction.append(table, shelves(-1, 2))
+        transaction.merge(table, transaction.materialize(shelves(0, key_count)), ["aisle", "shelf"], doubled)
+    assert ["BroadcastExchange" in plan for plan in plans] == [is_broadcast]
+    assert values(state.read(table)) == [(0, -1, 1), (0, 0, 2), (0, 1, 2)]
+
+
 def test_an_error_publishes_nothing_and_its_files_are_listed_as_obsolete(state):
     with pytest.raises(ZeroDivisionError), state.transaction() as transaction:
         transaction.delete(PAYMENTS, F.col("id") == 1)

@@ -23,7 +23,18 @@ from ledgerloom.streaming.sales import LIVE_DAILY_SALES, follow_new_orders, foll
 from ledgerloom.streaming.sink import start_stream
 from ledgerloom.streaming.stock import follow_stock_readings
 from tests.awkward import awkward_tables
-from tests.support import CLOCK, TODAY, add_files, arrow_table, assert_matches_sql, day, record, values, write_extract
+from tests.support import (
+    CLOCK,
+    TODAY,
+    add_files,
+    arrow_table,
+    assert_matches_sql,
+    day,
+    executed_plan,
+    record,
+    values,
+    write_extract,
+)
 
 STREAMS = {name: function for name, function in entry_points().items() if name.startswith("stream_")}
 STREAMED_TABLES = {
@@ -172,6 +183,22 @@ def test_late_successes_withdraw_failing_periods(spark, extract, deliver):
     assert values(state.read(FAILING_PERIODS)) == [("j", CLOCK, 1, 1)]
 
 
+def test_large_batches_report_and_withdraw_periods_without_a_broadcast(spark, extract, deliver, monkeypatch):
+    state, write, plans = open_state(spark, extract()), Transaction._write, []
+
+    def note_plan_and_write(transaction, table, rows, *options):
+        plans.append(executed_plan(rows))
+        return write(transaction, table, rows, *options)
+
+    monkeypatch.setattr(Transaction, "_write", note_plan_and_write)
+    runs = [{"job_name": f"j{number}"} for number in range(17_000)]
+    deliver(state, follow_error_rates, CRON_JOB_LOGS, [run | {"status": "error"} for run in runs])
+    assert state.read(FAILING_PERIODS).count() == 6 * len(runs)
+    deliver(state, follow_error_rates, CRON_JOB_LOGS, runs[1:] + runs[2:])
+    assert values(state.read(FAILING_PERIODS), "job_name", "runs", "errors") == [("j0", 1, 1)] * 6 + [("j1", 2, 1)] * 6
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_an_alert_resolved_between_batches_no_longer_suppresses(spark, extract, deliver):
     state = open_state(spark, extract(products=[{}]))
 
